@@ -1,7 +1,7 @@
 """The sun's position, as column expressions.
 
-The series is the short one of Meeus, *Astronomical Algorithms*, chapters 12, 13 and 25, with Saemundsson's
-refraction (chapter 16). It is good to about 0.01 degrees.
+The orbit is the low-precision one of *The Astronomical Almanac* (Michalsky 1988), good to 0.01 degrees from 1950 to
+2050. The refraction is Saemundsson's, as given by Meeus in *Astronomical Algorithms*.
 """
 
 import math
@@ -27,41 +27,34 @@ def add_solar_features(
     rows: DataFrame, latitude: float = FLEET_LATITUDE, longitude: float = FLEET_LONGITUDE
 ) -> DataFrame:
     """Add the sun's apparent height (0 at night) and its bearing clockwise from north, seen from one place."""
-    sin_latitude = double_sql(math.sin(math.radians(latitude)))
-    cos_latitude = double_sql(math.cos(math.radians(latitude)))
     air_density = double_sql(_PRESSURE_HPA / 1010 * 283 / (273 + _TEMPERATURE_CELSIUS))
-    since_j2000 = f"{TIME} - INTERVAL {UTC_OFFSET_HOURS} HOURS - TIMESTAMP_NTZ '2000-01-01 12:00:00'"
-    # Each stage names what the next one uses more than once, so that nothing is computed twice.
-    stages = [
-        {"_days": f"bigint(cast({since_j2000} AS INTERVAL SECOND)) / 86400D"},
-        {
-            "_anomaly": "radians(357.52911D + 0.98560028175D * _days)",
-            "_node": "radians(125.04D - 0.052953758D * _days)",
-            "_sidereal": f"radians((280.46061837D + 360.98564736629D * _days + {double_sql(longitude)}) % 360)",
-        },
-        {
-            "_longitude": """radians(280.46646D + 0.98564736016D * _days - 0.00569D - 0.00478D * sin(_node)
-                + (1.914602D - 0.004817D * _days / 36525) * sin(_anomaly) + 0.019993D * sin(2 * _anomaly))""",
-            "_tilt": "radians(23.4392911D - 0.0130042D * _days / 36525 + 0.00256D * cos(_node))",
-        },
-        # The direction of the sun as a unit vector: among the stars, then turned to the local horizon.
-        {"_x": "cos(_longitude)", "_y": "cos(_tilt) * sin(_longitude)", "_z": "sin(_tilt) * sin(_longitude)"},
-        {
-            "_meridian": "_x * cos(_sidereal) + _y * sin(_sidereal)",
-            "_east": "_y * cos(_sidereal) - _x * sin(_sidereal)",
-        },
-        {
-            "_north": f"_z * {cos_latitude} - _meridian * {sin_latitude}",
-            "_up": f"_z * {sin_latitude} + _meridian * {cos_latitude}",
-        },
-        {"_height": "degrees(atan2(_up, sqrt(_east * _east + _north * _north)))"},
-        {"_seen": f"_height + {air_density} * 1.02D / 60 / tan(radians(_height + 10.3D / (_height + 5.11D)))"},
-        {
-            "solar_altitude": "if(_height < -0.8333D OR _seen < 0, 0D, _seen)",
-            "solar_azimuth": "(degrees(atan2(_east, _north)) + 360) % 360",
-        },
-        {"sun_up": "tinyint(solar_altitude > 0)", "solar_altitude_norm": "solar_altitude / 90"},
-    ]
-    for stage in stages:
+    seen = f"_height + {air_density} * 1.02D / 60 / tan(radians(_height + 10.3D / (_height + 5.11D)))"
+    altitude = f"CASE WHEN _height < -0.8333D THEN 0D WHEN _height IS NOT NULL THEN greatest({seen}, 0D) END"
+    east, north, up = _direction_sql(latitude, longitude)
+    position = {
+        "_height": f"degrees(atan2({up}, sqrt(abs(1 - pow({up}, 2)))))",
+        "_bearing": f"(degrees(atan2({east}, {north})) + 360) % 360",
+    }
+    features = dict(zip(SOLAR_FEATURES, (altitude, "_bearing", f"tinyint({altitude} > 0)", f"{altitude} / 90")))
+    for stage in (position, features):
         rows = rows.withColumns({name: F.expr(formula) for name, formula in stage.items()})
-    return rows.drop(*(name for stage in stages for name in stage if name not in SOLAR_FEATURES))
+    return rows.drop(*position)
+
+
+def _direction_sql(latitude: float, longitude: float) -> tuple[str, str, str]:
+    """The unit vector towards the sun, as east, north and up. Spark evaluates the repeated terms once."""
+    since_j2000 = f"{TIME} - INTERVAL {UTC_OFFSET_HOURS} HOURS - TIMESTAMP_NTZ '2000-01-01 12:00:00'"
+    days = f"(bigint(cast({since_j2000} AS INTERVAL SECOND)) / 86400D)"
+    anomaly = f"radians(357.528D + 0.9856003D * {days})"
+    along_orbit = f"radians(280.460D + 0.9856474D * {days} + 1.915D * sin({anomaly}) + 0.020D * sin(2 * {anomaly}))"
+    tilt = f"radians(23.439D - 0.0000004D * {days})"
+    sidereal = f"radians(280.46061837D + 360.98564736629D * {days} + {double_sql(longitude)})"
+
+    x, y, z = f"cos({along_orbit})", f"cos({tilt}) * sin({along_orbit})", f"sin({tilt}) * sin({along_orbit})"
+    meridian = f"({x} * cos({sidereal}) + {y} * sin({sidereal}))"
+    sine, cosine = double_sql(math.sin(math.radians(latitude))), double_sql(math.cos(math.radians(latitude)))
+    return (
+        f"({y} * cos({sidereal}) - {x} * sin({sidereal}))",
+        f"({z} * {cosine} - {meridian} * {sine})",
+        f"({z} * {sine} + {meridian} * {cosine})",
+    )

@@ -1,6 +1,7 @@
 """Missing values, clipping and other small numeric rules."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +22,18 @@ def double_sql(number: float) -> str:
     return f"double('{float(number)!r}')"
 
 
-def nan_to_null(rows: DataFrame) -> DataFrame:
-    """Make null the only mark of a missing number; Spark's aggregates would take NaN for a value."""
+def replace_columns(rows: DataFrame, columns: Collection[str], template: str) -> DataFrame:
+    """Replace each of ``columns`` in place by a SQL expression in which ``{0}`` stands for it."""
     return rows.selectExpr(
-        *(
-            f"nanvl({quoted(name)}, null) AS {quoted(name)}" if kind in ("double", "float") else quoted(name)
-            for name, kind in rows.dtypes
-        )
+        *(f"{template} AS {{0}}".format(quoted(name)) if name in columns else quoted(name) for name in rows.columns)
     )
 
 
+def nan_to_null(rows: DataFrame) -> DataFrame:
+    """Make null the only mark of a missing number; Spark's aggregates would take NaN for a value."""
+    return replace_columns(rows, {name for name, kind in rows.dtypes if kind in ("double", "float")}, "nanvl({0}, null)")
+
+
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of all columns of numbers, in table order."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
@@ -47,23 +50,23 @@ def weighted_sum(weights: Mapping[str, float]) -> Column:
     return F.expr(" + ".join(f"{double_sql(weight)} * {quoted(name)}" for name, weight in weights.items() if weight))
 
 
-def presence_words(columns: Sequence[str]) -> dict[str, Column]:
+def presence_words(columns: Sequence[str]) -> list[Column]:
     """Integers with one bit per column, set where the row has a value.
 
     Rows show few patterns of gaps, so grouping by these words first lets one aggregate serve all columns.
     """
-    words = {}
-    for start in range(0, len(columns), _BITS_PER_WORD):
-        names = columns[start : start + _BITS_PER_WORD]
-        bits = (f"if({quoted(name)} IS NULL, 0L, {1 << bit}L)" for bit, name in enumerate(names))
-        words[f"_present_{start}"] = F.expr(" | ".join(bits))
-    return words
+    bits = [f"if({quoted(name)} IS NULL, 0L, {1 << at % _BITS_PER_WORD}L)" for at, name in enumerate(columns)]
+    return [F.expr(" | ".join(word)).alias(name) for name, word in zip(word_names(columns), batched(bits, _BITS_PER_WORD))]
+
+
+def word_names(columns: Sequence[str]) -> list[str]:
+    """The names of the :func:`presence_words`."""
+    return [f"_present_{start}" for start in range(0, len(columns), _BITS_PER_WORD)]
 
 
 def unpack_presence(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Repeat each row that carries :func:`presence_words` per column, adding ``column_no`` and ``has_value``."""
-    words = ", ".join(f"_present_{start}" for start in range(0, len(columns), _BITS_PER_WORD))
+    word = f"array({', '.join(word_names(columns))})[int(column_no div {_BITS_PER_WORD})]"
     return patterns.selectExpr("*", f"explode(sequence(0, {len(columns) - 1})) AS column_no").selectExpr(
-        "*",
-        f"getbit(array({words})[int(column_no div {_BITS_PER_WORD})], column_no % {_BITS_PER_WORD}) = 1 AS has_value",
+        "*", f"getbit({word}, column_no % {_BITS_PER_WORD}) = 1 AS has_value"
     )

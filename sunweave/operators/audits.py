@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunweave.functions.values import nan_to_null, presence_words, unpack_presence
+from sunweave.functions.values import nan_to_null, presence_words, unpack_presence, word_names
 from sunweave.operators.blocks import number_rows, sort_key
-from sunweave.operators.fills import Sweep, fill_gaps
+from sunweave.operators.gaps import FillRule, fill_gaps
 from sunweave.operators.lookup import Lookup
 from sunweave.schema import CLUSTER, ROW_ID, SITE, TIME, quoted
 from sunweave.session import run_together, small_table
@@ -80,8 +80,11 @@ def fill_provenance(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     and a site without any measurement borrows from the nearest earlier site that has one.
     """
     rows = rows.where(F.col(SITE).isNotNull()).withColumn("_moment", sort_key([TIME, ROW_ID]))
-    words = presence_words(columns)
-    patterns = rows.withColumns(words).groupBy(SITE, *words).agg(F.count("*").alias("n"), F.max("_moment").alias("last"))
+    patterns = (
+        rows.select(SITE, "_moment", *presence_words(columns))
+        .groupBy(SITE, *word_names(columns))
+        .agg(F.count("*").alias("n"), F.max("_moment").alias("last"))
+    )
     measured = checkpoint(
         unpack_presence(patterns, columns)
         .groupBy(SITE, "column_no")
@@ -98,7 +101,7 @@ def fill_provenance(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     with_lasts, with_givers = run_together(
         rows.sparkSession,
         lambda: Lookup(lasts, [SITE]).attach(rows.select(ROW_ID, SITE, "_moment")),
-        lambda: fill_gaps(givers, ["giver"], ["column_no", SITE], [Sweep(from_later=False, within=("column_no",))]),
+        lambda: fill_gaps(givers, ["giver"], FillRule(("column_no",), (SITE,), prefer_later=False, other_side=False)),
     )
     trailing = (
         with_lasts.groupBy(SITE)

@@ -20,7 +20,7 @@ from sunweave.session import task_count
 BLOCK = "_block"
 KEY = "_key"
 
-LEAST_ROWS_PER_BLOCK = 1_000
+LEAST_ROWS_PER_BLOCK = 10_000
 MOST_ROWS_PER_BLOCK = 1_000_000
 MAX_BLOCKS = 32_768
 
@@ -56,12 +56,13 @@ class Blocks:
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``KEY`` and ``BLOCK``, by a binary search of the limits."""
-        rows = rows.withColumns({KEY: sort_key(self.order), BLOCK: F.lit(0)})
-        for power in reversed(range((self.count - 1).bit_length())):
-            further = F.col(BLOCK) + 2**power
-            reached = F.col(KEY) >= F.get(self._limits, further - 1)
-            rows = rows.withColumn(BLOCK, F.when(reached, further).otherwise(F.col(BLOCK)))
-        return rows
+
+        def advance(block: Column, step: Column) -> Column:
+            return F.when(F.col(KEY) >= F.get(self._limits, block + step - 1), block + step).otherwise(block)
+
+        steps = [2**power for power in reversed(range((self.count - 1).bit_length()))]
+        block = F.aggregate(F.lit(steps), F.lit(0), advance) if steps else F.lit(0)
+        return rows.withColumn(KEY, sort_key(self.order)).withColumn(BLOCK, block)
 
     def distribute(self, located: DataFrame) -> DataFrame:
         """Give every block a task of its own; windows partitioned by ``BLOCK`` then need no further shuffle."""

@@ -9,6 +9,7 @@ from sunweave.functions.centroids import Centroids, cluster_column
 from sunweave.functions.clock import with_hour
 from sunweave.functions.values import non_negative
 from sunweave.operators.fills import fill_clusters_by_site
+from sunweave.operators.gaps import Derived
 from sunweave.operators.lookup import Lookup
 from sunweave.operators.sites import assign_clusters, located_sites, with_clusters
 from sunweave.schema import CLUSTER, COORDINATES, HOUR, MEASURED_TARGET, ROW_ID, SITE, TARGET, TIME
@@ -65,7 +66,13 @@ def means_by_hour(means: DataFrame, centroids: Centroids, measures: Sequence[str
 
 def add_cluster_features(rows: DataFrame, centroids: Centroids, means: Lookup) -> DataFrame:
     """Add ``obs_hour``, every cluster's means of that hour, and the row's closeness to every centre."""
-    return centroids.add_closeness(means.attach(with_hour(rows)))
+    return derived_cluster_features(centroids, means).add(with_hour(rows))
+
+
+def derived_cluster_features(centroids: Centroids, means: Lookup) -> Derived:
+    """The means and closeness of rows that have an ``obs_hour``, for a fill to add."""
+    ratios = [cluster_column(number, "ratio") for number in centroids.numbers]
+    return Derived(lambda rows: centroids.add_closeness(means.attach(rows)), same_gaps=dict.fromkeys(ratios, ratios[0]))
 
 
 def cluster_feature_table(
@@ -76,11 +83,12 @@ def cluster_feature_table(
     Rows of sites without a location are dropped or, with ``keep_unclustered``, kept unfilled. The target is filled
     too unless ``fill_target`` is off; ``nins_measured`` always keeps what the sensor said.
     """
-    featured = add_cluster_features(with_clusters(rows, centroids, keep_unclustered), centroids, means)
+    clustered = with_hour(with_clusters(rows, centroids, keep_unclustered))
     if TARGET in rows.columns:
-        featured = featured.withColumn(MEASURED_TARGET, F.col(TARGET))
-    filled = fill_clusters_by_site(featured, spare=[MEASURED_TARGET] if fill_target else [MEASURED_TARGET, TARGET])
-    return filled.unionByName(featured.where(F.col(CLUSTER).isNull())) if keep_unclustered else filled
+        clustered = clustered.withColumn(MEASURED_TARGET, F.col(TARGET))
+    derived = derived_cluster_features(centroids, means)
+    filled = fill_clusters_by_site(clustered, derived, [MEASURED_TARGET] if fill_target else [MEASURED_TARGET, TARGET])
+    return filled.unionByName(derived.add(clustered.where(F.col(CLUSTER).isNull()))) if keep_unclustered else filled
 
 
 def peer_means(clustered: DataFrame) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from sunweave.functions.calendar import add_calendar_features
-from sunweave.functions.solar import FLEET_LATITUDE, FLEET_LONGITUDE, add_solar_features
+from sunweave.functions.calendar import CALENDAR_FEATURES, add_calendar_features
+from sunweave.functions.solar import FLEET_LATITUDE, FLEET_LONGITUDE, SOLAR_FEATURES, add_solar_features
 from sunweave.functions.values import numeric_columns
 from sunweave.functions.weather import add_weather_interactions
 from sunweave.operators.fills import fill_across_sites, fill_within_site
+from sunweave.operators.gaps import Derived
 from sunweave.schema import (
     CLUSTER,
     LABEL,
     LINE_ID,
     MEASURED_TARGET,
     MESSAGE_ID,
+    POSITION,
     ROW_ID,
     SITE,
     TARGET,
@@ -21,7 +23,7 @@ from sunweave.schema import (
 )
 
 # Numbers that identify a row or give the target away: a site's energy output follows its irradiance.
-NEVER_FEATURES = (ROW_ID, MESSAGE_ID, LINE_ID, "position", "fold", "energy", TARGET, MEASURED_TARGET, LABEL)
+NEVER_FEATURES = (ROW_ID, MESSAGE_ID, LINE_ID, POSITION, "fold", "energy", TARGET, MEASURED_TARGET, LABEL)
 
 _FILLS = {"fleet": fill_across_sites, "site": fill_within_site}
 FILL_SCOPES = tuple(_FILLS)
@@ -48,7 +50,10 @@ def engineer_features(
     A derived feature is filled like a measured one, not recomputed from filled inputs. With ``fill_scope="site"``
     no value crosses from one site to the next. A table without site ids is not filled.
     """
-    featured = add_row_features(rows, latitude, longitude)
+    # Whatever is derived from the time alone is missing exactly where the time is.
+    of_time = dict.fromkeys([*CALENDAR_FEATURES, *SOLAR_FEATURES], "month")
+    derived = Derived(lambda some: add_row_features(some, latitude, longitude), same_gaps=of_time)
+    featured = derived.add(rows)
     if SITE not in rows.columns:
         return featured
-    return _FILLS[fill_scope](featured, [name for name in feature_columns(featured) if name != CLUSTER])
+    return _FILLS[fill_scope](rows, [name for name in feature_columns(featured) if name != CLUSTER], derived)

@@ -1,153 +1,58 @@
-"""Filling gaps from neighbouring rows, exactly, however long the gap and however large the site.
-
-The table is cut into balanced blocks (see :mod:`sunweave.operators.blocks`). All that a block can need from outside
-is, per column, the last row before it and the first row after it that have a value. A narrow aggregate finds these
-*donors*; copies of them join the block during the one shuffle, ordinary windows fill the block, and the copies are
-dropped again.
-"""
+"""The four fills of observations: within a site, across sites, and within a cluster by site or by hour."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunweave.functions.values import presence_words, unpack_presence
-from sunweave.operators.blocks import BLOCK, KEY, Blocks
-from sunweave.schema import CLUSTER, HOUR, ROW_ID, SITE, TIME, quoted
-from sunweave.storage import checkpoint
+from sunweave.functions.values import replace_columns
+from sunweave.operators.gaps import Derived, FillRule, fill_gaps
+from sunweave.schema import CLUSTER, HOUR, POSITION, ROW_ID, SITE, TIME
 
-_HOME_BLOCK = "_home_block"
 _UNFILLED_HOUR = "_unfilled_hour"
 
 
-@dataclass(frozen=True)
-class Sweep:
-    """One pass of a fill: a gap takes the nearest later, or earlier, value of its group ``within``."""
-
-    from_later: bool
-    within: tuple[str, ...] = ()
-
-
-def fill_gaps(
-    rows: DataFrame,
-    columns: Sequence[str],
-    order: Sequence[str],
-    sweeps: Sequence[Sweep],
-    position: str | None = None,
+def fill_within_site(
+    rows: DataFrame, columns: Sequence[str], derived: Derived = Derived(), order: Sequence[str] = (TIME, ROW_ID)
 ) -> DataFrame:
-    """Fill each of ``columns`` on its own by one sweep after another along ``order`` (nulls last).
-
-    ``order`` must identify a row and begin with each sweep's group. If ``position`` is given, a column of that name
-    numbers the rows in the same order at no further shuffle.
-    """
-    if not columns and not position:
-        return rows
-    blocks = Blocks(rows, order)
-    located = blocks.locate(rows)
-    donors = checkpoint(_find_donors(located, columns, blocks.count))
-    lent = donors.select(F.explode("column_nos").alias("column_no")).agg(F.collect_set("column_no")).first()[0]
-    fillable = {columns[column_no] for column_no in lent}
-    if not fillable and not position:
-        return rows
-
-    filled = blocks.distribute(_copy_donors(located, donors))
-    for sweep in sweeps:
-        so_far = f"{blocks.window_sql(sweep.within, reverse=sweep.from_later)} ROWS UNBOUNDED PRECEDING"
-        filled = filled.selectExpr(
-            *(
-                f"last({quoted(name)}, true) OVER ({so_far}) AS {quoted(name)}" if name in fillable else quoted(name)
-                for name in filled.columns
-            )
-        )
-    filled = filled.where(F.col(BLOCK) == F.col(_HOME_BLOCK))
-    if position:
-        filled = blocks.number(filled, {position: "true"})
-    return filled.drop(BLOCK, _HOME_BLOCK)
-
-
-def _find_donors(located: DataFrame, columns: Sequence[str], n_blocks: int) -> DataFrame:
-    """The keys of the rows that other blocks need, with the range of those blocks: two per block and column at most.
-
-    A column without gaps, or without values, has no donors.
-    """
-    words = presence_words(columns)
-    patterns = (
-        located.withColumns(words).groupBy(BLOCK, *words).agg(F.min(KEY).alias("first"), F.max(KEY).alias("last"))
-    )
-    column = Window.partitionBy("column_no")
-    edges = (
-        unpack_presence(patterns, columns)
-        .groupBy("column_no", "has_value", BLOCK)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("is_complete", F.bool_and("has_value").over(column))
-        .where("has_value AND NOT is_complete")
-    )
-    previous_block = F.lag(BLOCK, 1, 0).over(column.orderBy(BLOCK))
-    next_block = F.lead(BLOCK, 1, n_blocks - 1).over(column.orderBy(BLOCK))
-    loans = F.array(
-        F.struct(F.col("first").alias(KEY), previous_block.alias("low"), F.col(BLOCK).alias("high")),
-        F.struct(F.col("last").alias(KEY), F.col(BLOCK).alias("low"), next_block.alias("high")),
-    )
-    return (
-        edges.select("column_no", loans.alias("loans"))
-        .select("column_no", F.inline("loans"))
-        .groupBy(KEY)
-        .agg(F.min("low").alias("_low"), F.max("high").alias("_high"), F.collect_set("column_no").alias("column_nos"))
-    )
-
-
-def _copy_donors(located: DataFrame, donors: DataFrame) -> DataFrame:
-    """Repeat each donor for every block that needs it; all other rows stay in their own block."""
-    needed_in = f"sequence(nvl(_low, {_HOME_BLOCK}), nvl(_high, {_HOME_BLOCK}))"
-    return (
-        located.withColumnRenamed(BLOCK, _HOME_BLOCK)
-        .join(F.broadcast(donors.drop("column_nos")), KEY, "left")
-        .selectExpr("*", f"explode({needed_in}) AS {BLOCK}")
-        .drop("_low", "_high")
-    )
-
-
-def fill_within_site(rows: DataFrame, columns: Sequence[str], order: Sequence[str] = (TIME, ROW_ID)) -> DataFrame:
     """A gap takes its site's next value, else its last one. Rows without a site neither give nor take values."""
-    sweeps = [Sweep(from_later=True, within=(SITE,)), Sweep(from_later=False, within=(SITE,))]
-    filled = fill_gaps(rows.where(F.col(SITE).isNotNull()), columns, (SITE, *order), sweeps)
-    return filled.unionByName(rows.where(F.col(SITE).isNull()))
+    rule = FillRule((SITE,), tuple(order), prefer_later=True)
+    filled = fill_gaps(rows.where(F.col(SITE).isNotNull()), columns, rule, derived)
+    return filled.unionByName(derived.add(rows.where(F.col(SITE).isNull())))
 
 
-def fill_across_sites(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fill_across_sites(rows: DataFrame, columns: Sequence[str], derived: Derived = Derived()) -> DataFrame:
     """A gap takes its site's next value, else the last value before it, however many sites back.
 
     Values of rows without a site are not trusted: they are dropped, and these rows, which sort last, are filled too.
     """
-    cleared = rows.selectExpr(
-        *(
-            f"if({SITE} IS NULL, null, {quoted(name)}) AS {quoted(name)}" if name in columns else quoted(name)
-            for name in rows.columns
-        )
-    )
-    sweeps = [Sweep(from_later=True, within=(SITE,)), Sweep(from_later=False)]
-    return fill_gaps(cleared, columns, (SITE, TIME, ROW_ID), sweeps)
+
+    def add_and_clear(some: DataFrame) -> DataFrame:
+        return replace_columns(derived.add(some), columns, f"if({SITE} IS NULL, null, {{0}})")
+
+    rule = FillRule((SITE,), (TIME, ROW_ID), prefer_later=True, across_groups=True)
+    return fill_gaps(rows, columns, rule, replace(derived, add=add_and_clear))
 
 
-def fill_clusters_by_site(rows: DataFrame, spare: Sequence[str] = ()) -> DataFrame:
+def fill_clusters_by_site(rows: DataFrame, derived: Derived = Derived(), spare: Sequence[str] = ()) -> DataFrame:
     """Fill every column but ``spare`` within each cluster, site after site and hour after hour.
 
-    A gap takes the nearest earlier value, even another site's, else the nearest later one.
+    A gap takes the nearest earlier value, even another site's, else the nearest later one. Rows without a cluster go.
     """
-    return _fill_clusters(rows, (SITE, _UNFILLED_HOUR, ROW_ID), spare)
+    return _fill_clusters(rows, (SITE, _UNFILLED_HOUR, ROW_ID), derived, spare)
 
 
-def fill_clusters_by_hour(rows: DataFrame, spare: Sequence[str] = ()) -> DataFrame:
-    """Fill within each cluster in hour order across its sites, and add each row's ``position`` in that order."""
-    return _fill_clusters(rows, (_UNFILLED_HOUR, ROW_ID), spare, position="position")
+def fill_clusters_by_hour(rows: DataFrame, derived: Derived = Derived()) -> DataFrame:
+    """The same in hour order across the cluster's sites, adding each row's ``position`` in that order."""
+    return _fill_clusters(rows, (_UNFILLED_HOUR, ROW_ID), derived, position=POSITION)
 
 
 def _fill_clusters(
-    rows: DataFrame, order: Sequence[str], spare: Sequence[str], position: str | None = None
+    rows: DataFrame, order: tuple[str, ...], derived: Derived, spare: Sequence[str] = (), position: str | None = None
 ) -> DataFrame:
-    columns = [name for name in rows.columns if name not in (ROW_ID, SITE, CLUSTER, *spare)]
-    sweeps = [Sweep(from_later=False, within=(CLUSTER,)), Sweep(from_later=True, within=(CLUSTER,))]
+    columns = [name for name in derived.add(rows).columns if name not in (ROW_ID, SITE, CLUSTER, *spare)]
     # The hour is filled like any other column, so the order uses a copy of it.
     clustered = rows.where(F.col(CLUSTER).isNotNull()).withColumn(_UNFILLED_HOUR, F.col(HOUR))
-    return fill_gaps(clustered, columns, (CLUSTER, *order), sweeps, position).drop(_UNFILLED_HOUR)
+    rule = FillRule((CLUSTER,), order, prefer_later=False)
+    return fill_gaps(clustered, columns, rule, derived, position).drop(_UNFILLED_HOUR)

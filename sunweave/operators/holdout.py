@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunweave.operators.blocks import number_rows
@@ -20,9 +20,9 @@ DEFAULT_SEED = 42
 DEFAULT_RATIO = 0.1
 
 
-def site_digest(seed: int) -> Column:
-    """The text by which sites are put in a random but repeatable order."""
-    return F.md5(F.concat(F.col(SITE), F.lit(f":{seed}")))
+def site_digest_sql(seed: int) -> str:
+    """SQL for the text by which sites are put in a random but repeatable order."""
+    return f"md5({SITE} || ':{int(seed)}')"
 
 
 def held_out_count(n_sites: int, ratio: float | Fraction) -> int:
@@ -32,15 +32,15 @@ def held_out_count(n_sites: int, ratio: float | Fraction) -> int:
     return math.ceil(Fraction(str(ratio)) * n_sites)
 
 
-def choose_held_out(rows: DataFrame, ratio: float = DEFAULT_RATIO, seed: int = DEFAULT_SEED) -> Column:
-    """A condition that is true for the rows of the held-out sites, and false for all others.
+def choose_held_out(rows: DataFrame, ratio: float = DEFAULT_RATIO, seed: int = DEFAULT_SEED) -> str:
+    """A SQL condition that is true for the rows of the held-out sites, and false for all others.
 
     These are the sites with the smallest digests, so comparing with the last of them replaces a join.
     """
     sites = checkpoint(distinct_sites(rows))
     drawn = _in_draw_order(sites, seed).where(F.col("draw") < held_out_count(sites.count(), ratio))
     last_digest = drawn.agg(F.max("digest")).first()[0]
-    return F.coalesce(site_digest(seed) <= F.lit(last_digest), F.lit(False))
+    return f"nvl({site_digest_sql(seed)} <= '{last_digest or ''}', false)"
 
 
 def split_by_site(
@@ -48,7 +48,7 @@ def split_by_site(
 ) -> tuple[DataFrame, DataFrame]:
     """The training rows, among them those without a site, and the validation rows."""
     held_out = choose_held_out(rows, ratio, seed)
-    return rows.where(~held_out), rows.where(held_out)
+    return rows.where(f"NOT {held_out}"), rows.where(held_out)
 
 
 def site_folds(rows: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> Lookup:
@@ -73,4 +73,4 @@ def summarize_splits(rows: DataFrame, percents: Sequence[int], seed: int = DEFAU
 
 
 def _in_draw_order(sites: DataFrame, seed: int) -> DataFrame:
-    return number_rows(sites.withColumn("digest", site_digest(seed)), ["digest", SITE], "draw")
+    return number_rows(sites.withColumn("digest", F.expr(site_digest_sql(seed))), ["digest", SITE], "draw")

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from sunweave.functions.values import non_negative
 from sunweave.operators.blocks import number_rows
-from sunweave.schema import MODEL_NAME, PREDICTION, ROW_ID, TARGET
+from sunweave.schema import MODEL_NAME, POSITION, PREDICTION, ROW_ID, TARGET
 from sunweave.session import run_together
 from sunweave.storage import checkpoint
 
 IN_SAMPLE = "_in_sample"
-POSITION = "position"
 
 
 def target_or_last(columns: Sequence[str]) -> str:

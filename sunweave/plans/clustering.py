@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunweave import storage
 from sunweave.functions.centroids import Centroids
+from sunweave.functions.clock import with_hour
 from sunweave.operators.audits import verify_rows_kept
 from sunweave.operators.cluster_means import (
-    add_cluster_features,
     cluster_feature_table,
+    derived_cluster_features,
     filled_hourly_means,
     hourly_means,
     means_by_hour,
@@ -84,10 +85,10 @@ class ClusterFolder:
     def export_in_hour_order(self, source: Source) -> DataFrame:
         """Write cluster features from the rows' own means as CSV, filled and ordered by cluster and hour."""
         centroids = self.centroids()
-        clustered = with_clusters(source.rows, centroids)
-        featured = add_cluster_features(clustered, centroids, means_by_hour(hourly_means(clustered), centroids))
+        clustered = with_hour(with_clusters(source.rows, centroids))
+        derived = derived_cluster_features(centroids, means_by_hour(hourly_means(clustered), centroids))
         # The fill leaves consecutive blocks in consecutive partitions, so no further shuffle is needed.
-        in_order = fill_clusters_by_hour(featured).sortWithinPartitions("position")
+        in_order = fill_clusters_by_hour(clustered, derived).sortWithinPartitions("position")
         return publish_csv(in_order, f"{self.folder}/hour_ordered")
 
     def _means(self, kind: str) -> Snapshot:

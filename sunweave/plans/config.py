@@ -14,9 +14,10 @@ from sunweave.operators.engineering import FILL_SCOPES
 from sunweave.operators.holdout import DEFAULT_RATIO, DEFAULT_SEED
 from sunweave.operators.kmeans import DEFAULT_CLUSTERS
 from sunweave.operators.submission import COLUMN_RULES
+from sunweave.plans.split import SPLIT_FORMATS
 
 _CHOICES = {
-    "split_format": ("parquet", "csv"),
+    "split_format": SPLIT_FORMATS,
     "validation_means": ("raw", "filled"),
     "fill_scope": FILL_SCOPES,
     "model_size": tuple(SIZES),

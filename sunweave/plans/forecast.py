@@ -19,7 +19,7 @@ from sunweave.plans.inference import Inference, infer
 from sunweave.plans.split import SIDES, read_split, split_sites
 from sunweave.plans.training import Validation, train_models, validate
 from sunweave.schema import SITE, TARGET
-from sunweave.session import run_for_each, small_table
+from sunweave.session import run_for_each, small_table, tune_for_wide_rows
 from sunweave.sources.observations import Source, SubmissionForm, read_form
 from sunweave.sources.versions import Versions, recipe_tag
 
@@ -46,7 +46,7 @@ class ForecastRun:
     def __init__(self, spark: SparkSession, config: RunConfig):
         if config is None:
             raise ValueError("a run needs a configuration")
-        self.spark = spark
+        self.spark = tune_for_wide_rows(spark)
         self.config = config
         prepared_dir = config.prepared_dir or config.output_dir
         self.split_dir = f"{prepared_dir}/split"

@@ -1,13 +1,14 @@
 """Storing the training and validation sides of a site hold-out."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from sunweave.operators.holdout import DEFAULT_RATIO, DEFAULT_SEED, split_by_site
+from sunweave.operators.holdout import DEFAULT_RATIO, DEFAULT_SEED, choose_held_out
 from sunweave.schema import ROW_ID, SITE
-from sunweave.session import run_for_each, use_all_cores
+from sunweave.session import run_together, use_all_cores
 from sunweave.sources.csv_files import write_csv
 from sunweave.sources.observations import Source
 from sunweave.sources.versions import MissingOutputError, Versions, recipe_tag
@@ -15,8 +16,7 @@ from sunweave.sources.versions import MissingOutputError, Versions, recipe_tag
 log = logging.getLogger(__name__)
 
 SIDES = ("train", "val")
-
-_WRITERS = {"csv": write_csv, "parquet": lambda rows, path: rows.write.parquet(path)}
+SPLIT_FORMATS = ("csv", "parquet", "view")
 
 
 def split_sites(
@@ -24,21 +24,34 @@ def split_sites(
 ) -> dict[str, bool]:
     """Write the folders ``train`` and ``val``, which share no site; per side, tell whether it had to be written.
 
-    A run with other data or settings replaces the earlier output; a run with the same ones keeps it.
+    The format ``view`` stores only which sites were drawn, and reads their rows from the source, which must then stay
+    as it is. A run with other data or settings replaces the earlier output; a run with the same ones keeps it.
     """
+    if file_format not in SPLIT_FORMATS:
+        raise ValueError(f"the format must be one of {', '.join(SPLIT_FORMATS)}, not {file_format!r}")
     spark = source.spark
     tag = recipe_tag(source.tag, ratio, seed, file_format)
     outputs = {side: Versions(spark, f"{output_dir}/{side}") for side in SIDES}
     if all(output.is_current(tag) for output in outputs.values()):
         return dict.fromkeys(SIDES, False)
-    sides = dict(zip(SIDES, split_by_site(source.rows, ratio, seed)))
-
-    def store(side: str) -> bool:
-        n_rows, n_sites = sides[side].agg(F.count("*"), F.count_distinct(SITE)).first()
-        log.info("%s side: %d rows of %d sites", side, n_rows, n_sites)
-        return outputs[side].ensure(lambda path: _WRITERS[file_format](use_all_cores(sides[side], ROW_ID), path), tag)
-
-    return run_for_each(spark, store, SIDES)
+    held_out = choose_held_out(source.rows, ratio, seed)
+    conditions = {"train": f"NOT {held_out}", "val": held_out}
+
+    def write(side: str, path: str) -> None:
+        if file_format == "view":
+            source.write_view(conditions[side], path)
+        elif file_format == "csv":
+            write_csv(use_all_cores(source.rows.where(conditions[side]), ROW_ID), path)
+        else:
+            use_all_cores(source.rows.where(conditions[side]), ROW_ID).write.parquet(path)
+
+    def report() -> None:
+        sites = source.rows.groupBy(SITE).count()
+        for is_val, n_rows, n_sites in sites.groupBy(F.expr(held_out)).agg(F.sum("count"), F.count(SITE)).collect():
+            log.info("%s side: %d rows of %d sites", "val" if is_val else "train", n_rows, n_sites)
+
+    stores = (partial(outputs[side].ensure, partial(write, side), tag) for side in SIDES)
+    return dict(zip(SIDES, run_together(spark, *stores, report)))
 
 
 def read_split(spark: SparkSession, folder: str) -> dict[str, Source]:

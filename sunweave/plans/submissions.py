@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunweave.functions.values import as_column
-from sunweave.operators.submission import IN_SAMPLE, POSITION, match_by_id, match_by_position, target_or_last
-from sunweave.schema import MODEL_NAME, PREDICTION, ROW_ID
+from sunweave.operators.submission import IN_SAMPLE, match_by_id, match_by_position, target_or_last
+from sunweave.schema import MODEL_NAME, POSITION, PREDICTION, ROW_ID
 from sunweave.session import run_together
 from sunweave.sources.csv_files import publish_csv
 from sunweave.sources.observations import SubmissionForm

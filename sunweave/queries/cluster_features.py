@@ -115,11 +115,14 @@ def cluster_baseline_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 BASELINE_ERRORS_SQL = f"""
     WITH sites AS {sql.nearest(sql.locations(sql.VAL_SIDE))},
+    weighted AS (
+        SELECT pv_id, obs_hour, m.nins,
+               1 / pow(1 + sqrt(pow(s.coord1 - c.coord1, 2) + pow(s.coord2 - c.coord2, 2)), 2) AS weight
+        FROM sites s, cluster_centroids c, {sql.hour_means(sql.clustered(sql.TRAIN_SIDE))} m
+        WHERE m.cluster_no = c.cluster_no AND m.nins IS NOT NULL),
     estimates AS (
-        SELECT pv_id, obs_hour, greatest(weighted_avg(
-                   m.nins, 1 / pow(1 + sqrt(pow(s.coord1 - c.coord1, 2) + pow(s.coord2 - c.coord2, 2)), 2)), 0) AS estimate
-        FROM sites s, cluster_centroids c JOIN {sql.hour_means(sql.clustered(sql.TRAIN_SIDE))} m USING (cluster_no)
-        WHERE m.nins IS NOT NULL GROUP BY ALL)
+        SELECT pv_id, obs_hour, greatest(sum(nins * weight) / sum(weight), 0) AS estimate
+        FROM weighted GROUP BY pv_id, obs_hour)
     SELECT pv_id, cluster_no, count(estimate - nins) AS n_scored, avg(abs(estimate - nins)) AS mae
     FROM {sql.clustered(sql.VAL_SIDE)} LEFT JOIN estimates USING (pv_id, obs_hour)
     GROUP BY ALL"""

@@ -41,16 +41,13 @@ def row_features_sql(rows: str) -> str:
             SELECT DISTINCT obs_time, trunc(epoch(obs_time) - epoch(TIMESTAMP '2000-01-01 21:00:00')) / 86400 AS d
             FROM given),
         orbit AS (
-            SELECT *, radians(357.52911 + 0.98560028175 * d) AS m, radians(125.04 - 0.052953758 * d) AS node FROM days),
-        ecliptic AS (
-            SELECT *, radians(280.46646 + 0.98564736016 * d + (1.914602 - 0.004817 * d / 36525) * sin(m)
-                              + 0.019993 * sin(2 * m) - 0.00569 - 0.00478 * sin(node)) AS lon,
-                   radians(23.4392911 - 0.0130042 * d / 36525 + 0.00256 * cos(node)) AS tilt
-            FROM orbit),
+            SELECT *, radians(357.528 + 0.9856003 * d) AS m, radians(23.439 - 0.0000004 * d) AS tilt,
+                   radians(280.460 + 0.9856474 * d + 1.915 * sin(m) + 0.020 * sin(2 * m)) AS lon
+            FROM days),
         sky AS (
             SELECT obs_time, radians(36) AS lat, asin(sin(tilt) * sin(lon)) AS decl,
-                   radians((280.46061837 + 360.98564736629 * d + 128) % 360) - atan2(cos(tilt) * sin(lon), cos(lon)) AS h
-            FROM ecliptic),
+                   radians(280.46061837 + 360.98564736629 * d + 128) - atan2(cos(tilt) * sin(lon), cos(lon)) AS h
+            FROM orbit),
         horizon AS (
             SELECT obs_time, degrees(asin(sin(lat) * sin(decl) + cos(lat) * cos(decl) * cos(h))) AS height,
                    180 + degrees(atan2(sin(h), cos(h) * sin(lat) - tan(decl) * cos(lat))) AS solar_azimuth

@@ -24,8 +24,13 @@ def ingest_observation_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested.all_lines().select(LINE_ID, FILE_NAME, STATUS, *OBSERVATION_TYPES)
 
 
-_FIELD_SQL = "list_filter([{0}(fields[list_position(names, '{1}')])], lambda f: f NOT IN ('', 'NaN', 'nan', 'NA', 'null'))[1]"
-PARSED_LINES_SQL = rf"""
+_PRESENT = "list_filter([{0}], lambda f: f NOT IN ('', 'NaN', 'nan', 'NA', 'null'))[1]"
+_TEXT_FIELD = _PRESENT.format("fields[list_position(names, '{0}')]")
+_TRIMMED_FIELD = _PRESENT.format("trim(fields[list_position(names, '{0}')], ' ')")
+_TIME_PARTS = r"^(\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)(?:([+-])([01]\d|2[0-3]):([0-5]\d))?$"
+_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+
+PARSED_LINES_SQL = f"""
     WITH split AS (
         SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"][^,]*|),', 1) AS raw,
                list_transform(raw, lambda f: if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)) AS fields
@@ -35,22 +40,20 @@ PARSED_LINES_SQL = rf"""
         WINDOW file AS (PARTITION BY file_name ORDER BY line_id)
         QUALIFY row_number() OVER file > 1 AND line_text != ''),
     texts AS (
-        SELECT *, {_FIELD_SQL.format("trim", "time")} AS time_text, {_FIELD_SQL.format("", "pv_id")} AS pv_id,
-               {_FIELD_SQL.format("", "type")} AS obs_type,
-               {sql.each(_FIELD_SQL.format("trim", "{0}") + " AS {0}_text", sql.NUMBERS)}
+        SELECT *, {_TEXT_FIELD.format("pv_id")} AS pv_id, {_TEXT_FIELD.format("type")} AS obs_type,
+               {sql.each(_TRIMMED_FIELD + " AS {0}_text", ("time", *sql.NUMBERS))},
+               unnest(regexp_extract(time_text, '{_TIME_PARTS}', ['clock', 'sign', 'hh', 'mm']))
         FROM body),
     typed AS (
         SELECT *, {sql.each("try_cast({0}_text AS DOUBLE) AS {0}", sql.NUMBERS)},
-               regexp_extract(time_text, '^(\d{{4}}-\d\d-\d\d (?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)(?:([+-])(\d\d):(\d\d))?$',
-                              ['clock', 'sign', 'h', 'm']) AS t,
-               try_cast(t.clock AS TIMESTAMP) + to_minutes(coalesce(
-                   540 - try_cast(t.sign || t.h AS INT) * 60 - try_cast(t.sign || t.m AS INT), 0)) AS obs_time,
+               try_cast(clock AS TIMESTAMP) + to_minutes(coalesce(
+                   540 - try_cast(sign || hh AS INT) * 60 - try_cast(sign || mm AS INT), 0)) AS obs_time,
                CASE
                  WHEN NOT list_has_all(names, ['time', 'pv_id', 'coord1', 'coord2']) THEN 'missing_columns'
                  WHEN len(fields) != len(names) OR array_to_string(raw, ',') != line_text THEN 'bad_shape'
                  WHEN time_text IS NOT NULL AND obs_time IS NULL THEN 'bad_value'
                  WHEN len(list_filter([{sql.each("{0}_text", sql.NUMBERS)}],
-                      lambda n: NOT regexp_full_match(n, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))) > 0 THEN 'bad_value'
+                                      lambda n: NOT regexp_full_match(n, '{_NUMBER}'))) > 0 THEN 'bad_value'
                  ELSE 'ok'
                END AS status
         FROM texts)

@@ -11,6 +11,7 @@ from sunweave.operators.lookup import Lookup
 from sunweave.operators.sites import site_clusters
 from sunweave.plans.config import RunConfig
 from sunweave.plans.forecast import ForecastRun
+from sunweave.session import tune_for_wide_rows
 from sunweave.sources.observations import Source, SubmissionForm, conform, read_form
 from sunweave.sources.versions import recipe_tag
 from sunweave.storage import scratch_folder, shared_folder
@@ -20,7 +21,7 @@ class Tables:
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``; the README lists the tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        self.spark = tune_for_wide_rows(spark)
         self.data_dir = str(data_dir).rstrip("/")
 
     def path(self, table: str) -> str:
@@ -96,5 +97,5 @@ class Tables:
 
     def forecast_in_service(self, label: str, **settings) -> ForecastRun:
         """A forecast run with the centres in service; all such runs share the prepared tables of the workspace."""
-        shared = {"centroids_path": self.path("cluster_centroids"), "prepared_dir": self.workspace}
+        shared = {"centroids_path": self.path("cluster_centroids"), "prepared_dir": self.workspace, "split_format": "view"}
         return self.forecast(label, **{**shared, **settings})

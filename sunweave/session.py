@@ -16,10 +16,24 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_METHOD_LIMIT_BYTES = 4000
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one; the master and all sizing come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName("sunweave").config(map=dict(settings or {})).getOrCreate()
+    return tune_for_wide_rows(SparkSession.builder.appName("sunweave").config(map=dict(settings or {})).getOrCreate())
+
+
+def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Limit the size of generated methods, unless the session sets a limit itself. Results do not depend on it.
+
+    For rows of some sixty columns and more, Spark fuses a stage into one method that is too large for the JVM to
+    compile, and which then runs several times slower than the separate operators do.
+    """
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, _METHOD_LIMIT_BYTES)
+    return spark
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

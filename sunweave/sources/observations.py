@@ -20,6 +20,7 @@ _DECLARED_TYPES = {**LABELLED_TYPES, **FEED_TYPES}
 _OWN_NAMES = {delivered: own for own, delivered in DELIVERED_NAMES.items()}
 _FOREIGN_CSV = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
 _MAX_ROWS_FOR_TOP_K = 100_000
+_VIEW_FILE = "_view.json"
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,11 @@ class Source:
         """Equal for the same data, so that outputs made from it can be reused."""
         return f"{input_tag(self.spark, self.path)}_{self.first_rows}"
 
+    def write_view(self, condition: str, path: str) -> None:
+        """Make ``path`` read like the rows that meet a SQL condition, without copying them."""
+        view = {"path": str(self.path), "first_rows": self.first_rows, "condition": condition}
+        storage.write_json(self.spark, f"{path}/{_VIEW_FILE}", view)
+
 
 @dataclass(frozen=True)
 class SubmissionForm:
@@ -62,13 +68,15 @@ def read_observations(spark: SparkSession, path: str, first_rows: int | None = N
     without ``row_id`` is numbered in file order. ``first_rows`` keeps only the start of the data, for a trial run.
     """
     files = resolve(spark, str(path))
-    if is_exported_csv(spark, files):
-        rows = _numbered(read_csv(spark, files))
+    if storage.exists(spark, f"{files}/{_VIEW_FILE}"):
+        view = storage.read_json(spark, f"{files}/{_VIEW_FILE}")
+        rows = read_observations(spark, view["path"], view["first_rows"]).where(view["condition"])
+    elif is_exported_csv(spark, files):
+        rows = conform(_numbered(read_csv(spark, files)))
     elif _holds_csv(spark, files):
-        rows = _read_foreign_csv(spark, files)
+        rows = conform(_read_foreign_csv(spark, files))
     else:
-        rows = _numbered(spark.read.parquet(files))
-    rows = conform(rows)
+        rows = conform(_numbered(spark.read.parquet(files)))
     return rows if first_rows is None else keep_first_rows(rows, first_rows)
 
 
