@@ -29,7 +29,7 @@ def to_utc(name: str = TIME) -> Column:
 
 def instant_to_local_sql(instant: str) -> str:
     """SQL for the local wall clock of a zone-aware timestamp."""
-    return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({instant} - timestamp_micros(0)) + {_OFFSET}"
+    return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL 1 MICROSECOND + {_OFFSET}"
 
 
 def parse_local_time_sql(text: str) -> str:

@@ -115,10 +115,11 @@ def cluster_baseline_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 BASELINE_ERRORS_SQL = f"""
     WITH sites AS {sql.nearest(sql.locations(sql.VAL_SIDE))},
+    means AS {sql.hour_means(sql.clustered(sql.TRAIN_SIDE))},
     weighted AS (
         SELECT pv_id, obs_hour, m.nins,
                1 / pow(1 + sqrt(pow(s.coord1 - c.coord1, 2) + pow(s.coord2 - c.coord2, 2)), 2) AS weight
-        FROM sites s, cluster_centroids c, {sql.hour_means(sql.clustered(sql.TRAIN_SIDE))} m
+        FROM sites s, cluster_centroids c, means m
         WHERE m.cluster_no = c.cluster_no AND m.nins IS NOT NULL),
     estimates AS (
         SELECT pv_id, obs_hour, greatest(sum(nins * weight) / sum(weight), 0) AS estimate
@@ -161,23 +162,21 @@ def unlabelled_cluster_features_job(spark: SparkSession, data_dir: str) -> DataF
     return _cluster_features(folder, training, "test", tables.source("pv_test"), "raw")
 
 
-def cluster_features_sql(rows: str, means_from: str, own_columns: list[str]) -> str:
-    """Rows with their cluster, the hourly means of other clustered rows and their closeness, filled within clusters."""
-    with_means = f"(SELECT * FROM {sql.clustered(rows)} LEFT JOIN {sql.wide_means(means_from)} USING (obs_hour))"
-    return sql.filled_in_clusters(sql.with_ratios(with_means), [*own_columns, *sql.MEAN_COLUMNS, *sql.RATIO_COLUMNS])
-
+_TRAINING_SIDE = sql.clustered(sql.TRAIN_SIDE)
+_PACKED = f"SELECT * EXCLUDE ({', '.join([*sql.MEAN_COLUMNS, *sql.RATIO_COLUMNS])}), {sql.CLUSTER_ARRAYS} FROM "
 
-TEST_FILLABLE = [*(name for name in sql.FILLABLE if name not in ("energy", "nins")), "snow_depth"]
-CLUSTER_ARRAYS_SQL = ", ".join(
-    f"[{sql.each('cluster_{0}_' + name, sql.CLUSTER_NUMBERS)}] AS cluster_{name}" for name in (*CLUSTER_MEASURES, "ratio")
+# These two hold for a folder whose stored centres are the ones that the jobs fit.
+TRAINING_CLUSTER_FEATURES_SQL = _PACKED + sql.cluster_features(_TRAINING_SIDE, _TRAINING_SIDE)
+HOUR_ORDERED_CLUSTER_FEATURES_SQL = _PACKED + sql.cluster_features(
+    sql.numbered_by_hour(_TRAINING_SIDE), _TRAINING_SIDE, order="position"
 )
-_PACKED = f"SELECT * EXCLUDE ({', '.join([*sql.MEAN_COLUMNS, *sql.RATIO_COLUMNS])}), {CLUSTER_ARRAYS_SQL} FROM "
-_TRAINING_SIDE = sql.clustered(sql.TRAIN_SIDE)
 
-VALIDATION_CLUSTER_FEATURES_SQL = _PACKED + cluster_features_sql(
-    sql.VAL_SIDE, sql.filled_in_clusters(_TRAINING_SIDE), sql.FILLABLE
+VALIDATION_CLUSTER_FEATURES_SQL = _PACKED + sql.cluster_features(
+    sql.clustered(sql.VAL_SIDE), sql.filled_in_clusters(_TRAINING_SIDE)
+)
+UNLABELLED_CLUSTER_FEATURES_SQL = _PACKED + sql.cluster_features(
+    sql.clustered(sql.TEST), _TRAINING_SIDE, sql.TEST_FILLABLE
 )
-UNLABELLED_CLUSTER_FEATURES_SQL = _PACKED + cluster_features_sql(sql.TEST, _TRAINING_SIDE, TEST_FILLABLE)
 
 
 def _stored_split(tables: Tables) -> dict[str, Source]:

@@ -8,7 +8,6 @@ from sunweave.functions.weather import WEATHER_INTERACTIONS, add_weather_interac
 from sunweave.operators.alignment import with_label
 from sunweave.plans.features import FeatureCache
 from sunweave.queries import sql
-from sunweave.queries.cluster_features import CLUSTER_ARRAYS_SQL, TEST_FILLABLE, cluster_features_sql
 from sunweave.queries.packing import cluster_arrays, pack, stack
 from sunweave.queries.tables import Tables
 from sunweave.schema import LABEL, MEASUREMENTS, ROW_ID, TARGET, TIME, WEATHER
@@ -119,18 +118,19 @@ _NUMERIC_FEATURES = [*MEASUREMENTS, *sql.MEAN_COLUMNS, *sql.RATIO_COLUMNS, *ROW_
 
 
 def _processed_sql(dataset: str, rows: str, own_columns: list[str]) -> str:
-    with_clusters = cluster_features_sql(rows, sql.clustered(sql.TRAIN_SIDE), own_columns)
-    return f"SELECT '{dataset}' AS dataset, * FROM {sql.filled_across_sites(row_features_sql(with_clusters), _NUMERIC_FEATURES)}"
+    with_clusters = sql.cluster_features(sql.clustered(rows), sql.clustered(sql.TRAIN_SIDE), own_columns)
+    engineered = sql.filled_across_sites(row_features_sql(with_clusters), _NUMERIC_FEATURES)
+    return f"SELECT '{dataset}' AS dataset, * FROM {engineered}"
 
 
 _PROCESSED = f"""(
     {_processed_sql("train", sql.TRAIN_SIDE, sql.FILLABLE)} WHERE nins IS NOT NULL
     UNION ALL BY NAME {_processed_sql("val", sql.VAL_SIDE, sql.FILLABLE)}
-    UNION ALL BY NAME {_processed_sql("test", sql.TEST, TEST_FILLABLE)})"""
+    UNION ALL BY NAME {_processed_sql("test", sql.TEST, sql.TEST_FILLABLE)})"""
 
 PROCESSED_FEATURES_SQL = f"""
     SELECT dataset, row_id, obs_time, pv_id, coord1, coord2, [{", ".join(WEATHER)}] AS weather, obs_type, energy, nins,
-           cluster_no, {CLUSTER_ARRAYS_SQL}, {", ".join(ROW_FEATURES)}
+           cluster_no, {sql.CLUSTER_ARRAYS}, {", ".join(ROW_FEATURES)}
     FROM {_PROCESSED}"""
 
 FEATURE_MATRIX_SQL = f"""
@@ -143,5 +143,5 @@ FEATURE_MATRIX_SQL = f"""
                {sql.each("coalesce(processed.{0}::DOUBLE, training.{0}, 0) AS {0}", _NUMERIC_FEATURES)}
         FROM processed, training)
     SELECT dataset, row_id, nins, if(nins < 0, 0, nins) AS label, coord1, coord2, [{", ".join(WEATHER)}] AS weather,
-           cluster_code, {CLUSTER_ARRAYS_SQL}, {", ".join(ROW_FEATURES)}
+           cluster_code, {sql.CLUSTER_ARRAYS}, {", ".join(ROW_FEATURES)}
     FROM complete"""

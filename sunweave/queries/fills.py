@@ -27,9 +27,7 @@ def cluster_fill_hour_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILLED_BY_HOUR_SQL = "SELECT * FROM " + sql.filled_in_clusters(
-    f"""(SELECT row_id, row_number() OVER (ORDER BY cluster_no, obs_hour, row_id) - 1 AS position, * EXCLUDE (row_id)
-         FROM {sql.clustered(sql.TRAIN)})""",
-    order="position",
+    sql.numbered_by_hour(sql.clustered(sql.TRAIN)), order="position"
 )
 
 

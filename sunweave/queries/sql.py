@@ -10,6 +10,8 @@ NUMBERS = (*MEASUREMENTS, "energy", "nins")
 MEAN_COLUMNS = [f"cluster_{number}_{measure}" for number in CLUSTER_NUMBERS for measure in CLUSTER_MEASURES]
 RATIO_COLUMNS = [f"cluster_{number}_ratio" for number in CLUSTER_NUMBERS]
 FILLABLE = [name for name in (*OBSERVATION_TYPES, "obs_hour") if name != "pv_id"]
+TEST_FILLABLE = [*(name for name in FILLABLE if name not in ("energy", "nins")), "snow_depth"]
+SITE_ORDER = "pv_id, obs_hour, row_id"
 FIXED_BLEND = "0.10::DOUBLE * p_leafwise + 0.88::DOUBLE * p_squared + 0.02::DOUBLE * p_absolute"
 
 
@@ -114,12 +116,30 @@ def filled(rows: str, columns: Sequence[str], earlier: str, later: str, later_fi
                later AS ({later} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))"""
 
 
-def filled_in_clusters(rows: str, columns: Sequence[str] = FILLABLE, order: str = "pv_id, obs_hour, row_id") -> str:
+def filled_in_clusters(rows: str, columns: Sequence[str] = FILLABLE, order: str = SITE_ORDER) -> str:
     """The cluster fill."""
     window = f"PARTITION BY cluster_no ORDER BY {order}"
     return filled(rows, columns, window, window, later_first=False)
 
 
+def numbered_by_hour(rows: str) -> str:
+    """Clustered rows with their position by cluster and hour."""
+    return f"""(
+        SELECT row_id, row_number() OVER (ORDER BY cluster_no, obs_hour, row_id) - 1 AS position, * EXCLUDE (row_id)
+        FROM {rows})"""
+
+
+def cluster_features(rows: str, means_from: str, own_columns: Sequence[str] = FILLABLE, order: str = SITE_ORDER) -> str:
+    """Clustered rows with the hourly means of other clustered rows and their closeness, after the cluster fill."""
+    with_means = f"(SELECT * FROM {rows} LEFT JOIN {wide_means(means_from)} USING (obs_hour))"
+    return filled_in_clusters(with_ratios(with_means), [*own_columns, *MEAN_COLUMNS, *RATIO_COLUMNS], order)
+
+
+CLUSTER_ARRAYS = ", ".join(
+    f"[{each('cluster_{0}_' + name, CLUSTER_NUMBERS)}] AS cluster_{name}" for name in (*CLUSTER_MEASURES, "ratio")
+)
+
+
 def filled_in_sites(rows: str, columns: Sequence[str], order: str = "obs_time, row_id") -> str:
     """The fill within sites."""
     window = f"PARTITION BY pv_id ORDER BY {order}"
@@ -129,4 +149,5 @@ def filled_in_sites(rows: str, columns: Sequence[str], order: str = "obs_time, r
 def filled_across_sites(rows: str, columns: Sequence[str]) -> str:
     """The fill that carries values on to later sites."""
     cleared = f"(SELECT * REPLACE ({each('CASE WHEN pv_id IS NOT NULL THEN {0} END AS {0}', columns)}) FROM {rows})"
-    return filled(cleared, columns, "ORDER BY pv_id, obs_time, row_id", "PARTITION BY pv_id ORDER BY obs_time, row_id", True)
+    whole_table, own_site = "ORDER BY pv_id, obs_time, row_id", "PARTITION BY pv_id ORDER BY obs_time, row_id"
+    return filled(cleared, columns, whole_table, own_site, later_first=True)

@@ -11,8 +11,9 @@ from sunweave.sources.versions import Versions
 _TYPES_FILE = "_column_types.json"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 # Null is written as an empty field and empty text as "". Spark reads both as null unless nullValue is something else.
-_READING = {**_DIALECT, "multiLine": True, "nullValue": "\x00null\x00", "mode": "FAILFAST"}
+_NO_SUCH_TEXT = "\x00null\x00"
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[str] = (), folder_per: str | None = None) -> None:
@@ -24,8 +25,10 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str] = (), folder_per:
     folders = [folder_per] if folder_per else []
     if order:
         rows = rows.orderBy(*folders, *order).drop(*(name for name in order if name.startswith("_")))
-    rows.write.options(**_WRITING).partitionBy(*folders).csv(path)
-    storage.write_json(rows.sparkSession, f"{path}/{_TYPES_FILE}", dict(rows.dtypes))
+    # A lone null would make an empty line, which is left out and would move all later rows up.
+    null_field = '""' if len(rows.columns) - len(folders) == 1 else ""
+    rows.write.options(**_WRITING, nullValue=null_field).partitionBy(*folders).csv(path)
+    storage.write_json(rows.sparkSession, f"{path}/{_TYPES_FILE}", {"types": dict(rows.dtypes), "null": null_field})
 
 
 def is_exported_csv(spark: SparkSession, path: str) -> bool:
@@ -35,8 +38,9 @@ def is_exported_csv(spark: SparkSession, path: str) -> bool:
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by :func:`write_csv` with the schema it was written with."""
-    types = storage.read_json(spark, f"{path}/{_TYPES_FILE}")
-    return spark.read.schema(ddl(types)).options(**_READING).csv(path)
+    written = storage.read_json(spark, f"{path}/{_TYPES_FILE}")
+    null_mark = "" if written["null"] else _NO_SUCH_TEXT
+    return spark.read.schema(ddl(written["types"])).options(**_READING, nullValue=null_mark).csv(path)
 
 
 def publish_csv(rows: DataFrame, folder: str, order: Sequence[str] = (), folder_per: str | None = None) -> DataFrame:
