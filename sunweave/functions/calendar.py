@@ -5,28 +5,29 @@ from pyspark.sql import functions as F
 
 from sunweave.schema import TIME
 
-_MINUTE = f"(60 * hour({TIME}) + minute({TIME}))"
+_MINUTE = "(60 * hour({0}) + minute({0}))"
 _DAY_ANGLE = f"2 * pi() * {_MINUTE} / 1440"
-_YEAR_ANGLE = f"2 * pi() * dayofyear({TIME}) / 365.25D"
+_YEAR_ANGLE = "2 * pi() * dayofyear({0}) / 365.25D"
 
+# SQL in which {0} stands for the time.
 CALENDAR_FEATURES = {
     "hour_sin": f"sin({_DAY_ANGLE})",
     "hour_cos": f"cos({_DAY_ANGLE})",
-    "day_of_year": f"dayofyear({TIME})",
+    "day_of_year": "dayofyear({0})",
     "day_sin": f"sin({_YEAR_ANGLE})",
     "day_cos": f"cos({_YEAR_ANGLE})",
-    "week_of_year": f"weekofyear({TIME})",
-    "is_weekend": f"tinyint(weekday({TIME}) >= 5)",
-    "month": f"tinyint(month({TIME}))",
-    "season": f"tinyint(quarter(add_months({TIME}, 1)))",
+    "week_of_year": "weekofyear({0})",
+    "is_weekend": "tinyint(weekday({0}) >= 5)",
+    "month": "tinyint(month({0}))",
+    "season": "tinyint(quarter(add_months({0}, 1)))",
     "minute_of_day": f"smallint({_MINUTE})",
 }
 
 
-def add_calendar_features(rows: DataFrame) -> DataFrame:
+def add_calendar_features(rows: DataFrame, time: str = TIME) -> DataFrame:
     """Add the calendar features of the local wall clock; all are null where the time is.
 
     Sine and cosine pairs put midnight next to 23:59 and New Year next to December. Weeks are ISO weeks, and
     seasons run from 1 (December to February) to 4.
     """
-    return rows.withColumns({name: F.expr(formula) for name, formula in CALENDAR_FEATURES.items()})
+    return rows.withColumns({name: F.expr(formula.format(time)) for name, formula in CALENDAR_FEATURES.items()})

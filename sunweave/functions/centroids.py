@@ -1,6 +1,6 @@
 """The centres of the location clusters, and how near a row lies to them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,11 +58,11 @@ class Centroids:
                 (coord1 - c.x) * (coord1 - c.x) + (coord2 - c.y) * (coord2 - c.y) AS squared_distance,
                 c.number AS {CLUSTER}))))""")
 
-    def add_closeness(self, rows: DataFrame) -> DataFrame:
-        """Add ``cluster_<n>_ratio`` for every centre: 1 / (1 + distance)^2 from the row's own coordinates."""
+    def add_closeness(self, rows: DataFrame, place: Sequence[str] = COORDINATES) -> DataFrame:
+        """Add ``cluster_<n>_ratio`` for every centre: 1 / (1 + distance)^2 from the columns ``place``."""
         ratios = {}
         for number in self.numbers:
             x, y = map(double_sql, self.points[number])
-            distance = f"sqrt(pow(coord1 - {x}, 2) + pow(coord2 - {y}, 2))"
+            distance = f"sqrt(pow({place[0]} - {x}, 2) + pow({place[1]} - {y}, 2))"
             ratios[cluster_column(number, "ratio")] = F.expr(f"1 / pow(1 + {distance}, 2)")
         return rows.withColumns(ratios)

@@ -24,13 +24,13 @@ _TEMPERATURE_CELSIUS = 12.0
 
 
 def add_solar_features(
-    rows: DataFrame, latitude: float = FLEET_LATITUDE, longitude: float = FLEET_LONGITUDE
+    rows: DataFrame, latitude: float = FLEET_LATITUDE, longitude: float = FLEET_LONGITUDE, time: str = TIME
 ) -> DataFrame:
     """Add the sun's apparent height (0 at night) and its bearing clockwise from north, seen from one place."""
     air_density = double_sql(_PRESSURE_HPA / 1010 * 283 / (273 + _TEMPERATURE_CELSIUS))
     seen = f"_height + {air_density} * 1.02D / 60 / tan(radians(_height + 10.3D / (_height + 5.11D)))"
     altitude = f"CASE WHEN _height < -0.8333D THEN 0D WHEN _height IS NOT NULL THEN greatest({seen}, 0D) END"
-    east, north, up = _direction_sql(latitude, longitude)
+    east, north, up = _direction_sql(time, latitude, longitude)
     position = {
         "_height": f"degrees(atan2({up}, sqrt(abs(1 - pow({up}, 2)))))",
         "_bearing": f"(degrees(atan2({east}, {north})) + 360) % 360",
@@ -41,9 +41,9 @@ def add_solar_features(
     return rows.drop(*position)
 
 
-def _direction_sql(latitude: float, longitude: float) -> tuple[str, str, str]:
+def _direction_sql(time: str, latitude: float, longitude: float) -> tuple[str, str, str]:
     """The unit vector towards the sun, as east, north and up. Spark evaluates the repeated terms once."""
-    since_j2000 = f"{TIME} - INTERVAL {UTC_OFFSET_HOURS} HOURS - TIMESTAMP_NTZ '2000-01-01 12:00:00'"
+    since_j2000 = f"{time} - INTERVAL {UTC_OFFSET_HOURS} HOURS - TIMESTAMP_NTZ '2000-01-01 12:00:00'"
     days = f"(bigint(cast({since_j2000} AS INTERVAL SECOND)) / 86400D)"
     anomaly = f"radians(357.528D + 0.9856003D * {days})"
     along_orbit = f"radians(280.460D + 0.9856474D * {days} + 1.915D * sin({anomaly}) + 0.020D * sin(2 * {anomaly}))"

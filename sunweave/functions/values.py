@@ -31,7 +31,8 @@ def replace_columns(rows: DataFrame, columns: Collection[str], template: str) ->
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Make null the only mark of a missing number; Spark's aggregates would take NaN for a value."""
-    return replace_columns(rows, {name for name, kind in rows.dtypes if kind in ("double", "float")}, "nanvl({0}, null)")
+    fractional = {name for name, kind in rows.dtypes if kind in ("double", "float")}
+    return replace_columns(rows, fractional, "nanvl({0}, null)")
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -56,7 +57,8 @@ def presence_words(columns: Sequence[str]) -> list[Column]:
     Rows show few patterns of gaps, so grouping by these words first lets one aggregate serve all columns.
     """
     bits = [f"if({quoted(name)} IS NULL, 0L, {1 << at % _BITS_PER_WORD}L)" for at, name in enumerate(columns)]
-    return [F.expr(" | ".join(word)).alias(name) for name, word in zip(word_names(columns), batched(bits, _BITS_PER_WORD))]
+    words = (F.expr(" | ".join(word)) for word in batched(bits, _BITS_PER_WORD))
+    return [word.alias(name) for word, name in zip(words, word_names(columns))]
 
 
 def word_names(columns: Sequence[str]) -> list[str]:

@@ -129,7 +129,7 @@ class TrainingSet:
         )
 
     def _label_unit(self, settings: Boosting) -> float:
-        """Absolute-error trees move a prediction by at most ``rate`` units, so the unit must suit the label's spread."""
+        """Absolute-error trees move a prediction by at most ``rate`` units, so a unit must suit the label's range."""
         spread = self._log_spread if settings.log_target else self._spread
         return 2.0 ** round(math.log2(spread / 8)) if settings.loss == "absolute" and spread else 1.0
 

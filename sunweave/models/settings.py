@@ -40,11 +40,7 @@ SIZES = {
         "absolute": replace(_FULL["absolute"], n_trees=3000, max_depth=8, rate=0.05),
     },
     # Spark scans the data once per level of every tree, so the default is a few trees that take large steps.
-    "compact": {
-        "leafwise": replace(_FULL["leafwise"], n_trees=8, max_depth=6, rate=0.5),
-        "squared": replace(_FULL["squared"], n_trees=10, max_depth=5, rate=0.5),
-        "absolute": replace(_FULL["absolute"], n_trees=10, max_depth=5),
-    },
+    "compact": {family: replace(settings, n_trees=5, max_depth=6, rate=0.5) for family, settings in _FULL.items()},
 }
 
 # Trees, depth and rate of the settings that are compared for the squared-error family.

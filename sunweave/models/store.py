@@ -50,8 +50,8 @@ class ModelStore:
         """The current model of that name."""
         path = self._versions(name).current().path
         saved = storage.read_json(self.spark, f"{path}/{_DESCRIPTION}")
-        trees = GBTRegressionModel.load(f"{path}/trees")
-        return IrradianceModel(name, Boosting(**saved["settings"]), FeatureLayout(**saved["layout"]), saved["unit"], trees)
+        settings, layout = Boosting(**saved["settings"]), FeatureLayout(**saved["layout"])
+        return IrradianceModel(name, settings, layout, saved["unit"], GBTRegressionModel.load(f"{path}/trees"))
 
     def load_all(self) -> list[IrradianceModel]:
         """Every saved model; it is an error if there is none."""

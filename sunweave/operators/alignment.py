@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunweave.functions.centroids import MAX_CLUSTERS
-from sunweave.functions.values import double_sql, non_negative
+from sunweave.functions.values import double_sql, non_negative, presence_words, unpack_presence, word_names
 from sunweave.functions.weather import add_weather_interactions
 from sunweave.operators.blocks import number_rows
 from sunweave.operators.engineering import feature_columns
@@ -94,12 +94,16 @@ class FeatureLayout:
     commonest_cluster: int | None = None
 
     @classmethod
-    def fit(cls, train: DataFrame) -> "FeatureLayout":
-        """Learn the layout from the training rows."""
+    def fit(cls, train: DataFrame, only_for: DataFrame | None = None) -> "FeatureLayout":
+        """Learn the layout from the training rows.
+
+        If it will serve no other rows than ``only_for``, medians are found just for the features with gaps there.
+        """
         columns = feature_columns(train)
+        numeric = [name for name in columns if name != CLUSTER]
         medians, sizes = run_together(
             train.sparkSession,
-            lambda: median_values(train, [name for name in columns if name != CLUSTER]),
+            lambda: median_values(train, numeric if only_for is None else _columns_with_gaps(only_for, numeric)),
             lambda: _cluster_sizes(train) if CLUSTER in columns else {},
         )
         features = [CLUSTER_CODE if name == CLUSTER else name for name in columns]
@@ -140,6 +144,11 @@ def _completed_sql(name: str, present: set[str], medians: Mapping[str, float]) -
     return f"coalesce(double({value}), {double_sql(medians[name])})" if name in medians else f"double({value})"
 
 
+def _columns_with_gaps(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    always = rows.select(presence_words(columns)).agg(*(F.bit_and(word).alias(word) for word in word_names(columns)))
+    return [columns[gap.column_no] for gap in unpack_presence(always, columns).where("NOT has_value").collect()]
+
+
 def _cluster_sizes(train: DataFrame) -> dict[int, int]:
     sizes = dict(train.dropna(subset=[CLUSTER]).groupBy(CLUSTER).count().take(MAX_CLUSTERS + 1))
     if len(sizes) > MAX_CLUSTERS:

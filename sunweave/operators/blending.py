@@ -22,6 +22,9 @@ def prediction_column(model: str) -> str:
     return f"p_{model}"
 
 
+FAMILY_OUTPUT_TYPES = {ROW_ID: "bigint", **{prediction_column(family): "double" for family in FAMILIES}}
+
+
 def weight_column(model: str) -> str:
     """The column that holds a model's weight."""
     return f"w_{model}"

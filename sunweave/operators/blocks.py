@@ -9,6 +9,7 @@ repeated after a lost executor sends every row where its first attempt did.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ LEAST_ROWS_PER_BLOCK = 10_000
 MOST_ROWS_PER_BLOCK = 1_000_000
 MAX_BLOCKS = 32_768
 
+_MAX_ROWS_FOR_TOP_K = 10_000
+_STEPS_PER_PROJECTION = 3
 _SAMPLED_KEYS_PER_BLOCK = 200
 _MAX_SAMPLED_KEYS = 1_000_000
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -31,7 +34,8 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 def sort_key(order: Sequence[str]) -> Column:
     """One value that compares like the columns in ``order``, rising with nulls last."""
-    parts = (f"{quoted(name)} IS NULL AS absent_{at}, {quoted(name)} AS value_{at}" for at, name in enumerate(order))
+    template = "if({0} IS NULL, true, null) AS absent_{1}, {0} AS value_{1}"
+    parts = (template.format(quoted(name), at) for at, name in enumerate(order))
     return F.expr(f"struct({', '.join(parts)})")
 
 
@@ -55,14 +59,19 @@ class Blocks:
         return F.from_json(F.lit(limits), ArrayType(keys.schema[KEY].dataType), _EXACT_TIMES)
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``KEY`` and ``BLOCK``, by a binary search of the limits."""
-
-        def advance(block: Column, step: Column) -> Column:
-            return F.when(F.col(KEY) >= F.get(self._limits, block + step - 1), block + step).otherwise(block)
-
+        """Add each row's ``KEY`` and ``BLOCK``, by a binary search of the limits that Spark can compile."""
+        rows = rows.withColumns({KEY: sort_key(self.order), BLOCK: F.lit(0)})
         steps = [2**power for power in reversed(range((self.count - 1).bit_length()))]
-        block = F.aggregate(F.lit(steps), F.lit(0), advance) if steps else F.lit(0)
-        return rows.withColumn(KEY, sort_key(self.order)).withColumn(BLOCK, block)
+        for some_steps in batched(steps, _STEPS_PER_PROJECTION):
+            rows = rows.withColumn(BLOCK, F.col(BLOCK) + self._advance(0, some_steps))
+        return rows
+
+    def _advance(self, gone: int, steps: Sequence[int]) -> Column:
+        if not steps:
+            return F.lit(gone)
+        further = gone + steps[0]
+        reached = F.col(KEY) >= F.get(self._limits, F.col(BLOCK) + (further - 1))
+        return F.when(reached, self._advance(further, steps[1:])).otherwise(self._advance(gone, steps[1:]))
 
     def distribute(self, located: DataFrame) -> DataFrame:
         """Give every block a task of its own; windows partitioned by ``BLOCK`` then need no further shuffle."""
@@ -82,6 +91,16 @@ class Blocks:
         A row's position is its place in its block plus the size of its group in all earlier blocks. Only the first
         group of a block can have begun earlier, so at most one offset per block is broadcast.
         """
+        so_far = f"OVER ({self.window_sql(within)} ROWS UNBOUNDED PRECEDING)"
+        numbers = {
+            name: F.expr(f"if({counts}, count_if({counts}) {so_far} - 1 + nvl(_offsets[{at}], 0), null)")
+            for at, (name, counts) in enumerate(positions.items())
+        }
+        return self._with_offsets(distributed, positions, within).withColumns(numbers).drop("_offsets")
+
+    def _with_offsets(self, distributed: DataFrame, positions: Mapping[str, str], within: Sequence[str]) -> DataFrame:
+        if self.count == 1:
+            return distributed.withColumn("_offsets", F.lit(None).cast("array<bigint>"))
         sizes = (
             self.locate(self.rows)
             .groupBy(BLOCK, *within)
@@ -92,13 +111,14 @@ class Blocks:
         offsets = sizes.select(
             piece.alias("_piece"), F.array(*(F.sum(name).over(earlier) for name in positions)).alias("_offsets")
         ).where("_offsets[0] IS NOT NULL")
-        so_far = f"OVER ({self.window_sql(within)} ROWS UNBOUNDED PRECEDING)"
-        numbers = {
-            name: F.expr(f"if({counts}, count_if({counts}) {so_far} - 1 + nvl(_offsets[{at}], 0), null)")
-            for at, (name, counts) in enumerate(positions.items())
-        }
-        joined = distributed.join(F.broadcast(offsets), piece == F.col("_piece"), "left")
-        return joined.drop("_piece").withColumns(numbers).drop("_offsets")
+        return distributed.join(F.broadcast(offsets), piece == F.col("_piece"), "left").drop("_piece")
+
+
+def keep_first(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """The first ``n_rows`` by ``order``. A plain limit ends in a single task, so it serves only small numbers."""
+    if n_rows <= _MAX_ROWS_FOR_TOP_K:
+        return rows.orderBy(*(F.asc_nulls_last(quoted(name)) for name in order)).limit(n_rows)
+    return number_rows(rows, order, "_position").where(F.col("_position") < n_rows).drop("_position")
 
 
 def number_rows(

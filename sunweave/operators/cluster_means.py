@@ -1,6 +1,7 @@
 """Hourly means per location cluster: what the neighbourhood measured while a site's own sensor may not have."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,14 @@ from sunweave.functions.centroids import Centroids, cluster_column
 from sunweave.functions.clock import with_hour
 from sunweave.functions.values import non_negative
 from sunweave.operators.fills import fill_clusters_by_site
-from sunweave.operators.gaps import Derived
+from sunweave.operators.gaps import Derivation
 from sunweave.operators.lookup import Lookup
-from sunweave.operators.sites import assign_clusters, located_sites, with_clusters
+from sunweave.operators.sites import assign_clusters, located_sites
 from sunweave.schema import CLUSTER, COORDINATES, HOUR, MEASURED_TARGET, ROW_ID, SITE, TARGET, TIME
 from sunweave.storage import checkpoint
 
+ClusterFill = Callable[[DataFrame, Derivation], DataFrame]
+
 CLUSTER_MEASURES = ("uv_idx", TARGET, "humidity")
 CLUSTER_HOUR = (HOUR, CLUSTER)
 
@@ -66,29 +69,34 @@ def means_by_hour(means: DataFrame, centroids: Centroids, measures: Sequence[str
 
 def add_cluster_features(rows: DataFrame, centroids: Centroids, means: Lookup) -> DataFrame:
     """Add ``obs_hour``, every cluster's means of that hour, and the row's closeness to every centre."""
-    return derived_cluster_features(centroids, means).add(with_hour(rows))
+    return centroids.add_closeness(means.attach(with_hour(rows)))
 
 
-def derived_cluster_features(centroids: Centroids, means: Lookup) -> Derived:
-    """The means and closeness of rows that have an ``obs_hour``, for a fill to add."""
-    ratios = [cluster_column(number, "ratio") for number in centroids.numbers]
-    return Derived(lambda rows: centroids.add_closeness(means.attach(rows)), same_gaps=dict.fromkeys(ratios, ratios[0]))
+def filled_cluster_features(
+    clustered: DataFrame, centroids: Centroids, means: Lookup, fill: ClusterFill = fill_clusters_by_site
+) -> DataFrame:
+    """:func:`add_cluster_features` for the rows that have a cluster, with every column filled within the clusters."""
+    # Closeness is missing exactly where the coordinate pair is incomplete, so filling the pairs fills it too.
+    pair = {f"_paired_{name}": F.expr(f"if(coord1 IS NULL OR coord2 IS NULL, null, {name})") for name in COORDINATES}
+    filled = fill(with_hour(clustered), lambda rows: means.attach(rows.withColumns(pair)))
+    return centroids.add_closeness(filled, list(pair)).drop(*pair)
 
 
 def cluster_feature_table(
-    rows: DataFrame, centroids: Centroids, means: Lookup, keep_unclustered: bool = False, fill_target: bool = True
+    clustered: DataFrame, centroids: Centroids, means: Lookup, keep_unclustered: bool = False, fill_target: bool = True
 ) -> DataFrame:
-    """Give rows their cluster and :func:`add_cluster_features`, then fill every column within the clusters.
+    """The :func:`filled_cluster_features` that models train on.
 
-    Rows of sites without a location are dropped or, with ``keep_unclustered``, kept unfilled. The target is filled
-    too unless ``fill_target`` is off; ``nins_measured`` always keeps what the sensor said.
+    Rows without a cluster are dropped or, with ``keep_unclustered``, kept unfilled. The target is filled too unless
+    ``fill_target`` is off; ``nins_measured`` always keeps what the sensor said.
     """
-    clustered = with_hour(with_clusters(rows, centroids, keep_unclustered))
-    if TARGET in rows.columns:
+    if TARGET in clustered.columns:
         clustered = clustered.withColumn(MEASURED_TARGET, F.col(TARGET))
-    derived = derived_cluster_features(centroids, means)
-    filled = fill_clusters_by_site(clustered, derived, [MEASURED_TARGET] if fill_target else [MEASURED_TARGET, TARGET])
-    return filled.unionByName(derived.add(clustered.where(F.col(CLUSTER).isNull()))) if keep_unclustered else filled
+    fill = partial(fill_clusters_by_site, spare=[MEASURED_TARGET] if fill_target else [MEASURED_TARGET, TARGET])
+    filled = filled_cluster_features(clustered, centroids, means, fill)
+    if not keep_unclustered:
+        return filled
+    return filled.unionByName(add_cluster_features(clustered.where(F.col(CLUSTER).isNull()), centroids, means))
 
 
 def peer_means(clustered: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Deriving the model's features from observations."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunweave.functions.calendar import CALENDAR_FEATURES, add_calendar_features
 from sunweave.functions.solar import FLEET_LATITUDE, FLEET_LONGITUDE, SOLAR_FEATURES, add_solar_features
 from sunweave.functions.values import numeric_columns
 from sunweave.functions.weather import add_weather_interactions
 from sunweave.operators.fills import fill_across_sites, fill_within_site
-from sunweave.operators.gaps import Derived
 from sunweave.schema import (
     CLUSTER,
     LABEL,
@@ -19,12 +19,14 @@ from sunweave.schema import (
     SITE,
     TARGET,
     TIME,
+    quoted,
     require_columns,
 )
 
 # Numbers that identify a row or give the target away: a site's energy output follows its irradiance.
 NEVER_FEATURES = (ROW_ID, MESSAGE_ID, LINE_ID, POSITION, "fold", "energy", TARGET, MEASURED_TARGET, LABEL)
 
+_FILLED_TIME = "_filled_time"
 _FILLS = {"fleet": fill_across_sites, "site": fill_within_site}
 FILL_SCOPES = tuple(_FILLS)
 
@@ -50,10 +52,14 @@ def engineer_features(
     A derived feature is filled like a measured one, not recomputed from filled inputs. With ``fill_scope="site"``
     no value crosses from one site to the next. A table without site ids is not filled.
     """
-    # Whatever is derived from the time alone is missing exactly where the time is.
-    of_time = dict.fromkeys([*CALENDAR_FEATURES, *SOLAR_FEATURES], "month")
-    derived = Derived(lambda some: add_row_features(some, latitude, longitude), same_gaps=of_time)
-    featured = derived.add(rows)
     if SITE not in rows.columns:
-        return featured
-    return _FILLS[fill_scope](rows, [name for name in feature_columns(featured) if name != CLUSTER], derived)
+        return add_row_features(rows, latitude, longitude)
+    require_columns(rows, [TIME], "feature engineering")
+    with_weather = add_weather_interactions(rows)
+    interactions = with_weather.columns[len(rows.columns) :]
+    # Calendar and solar features are missing exactly where the time is, so filling a copy of the time fills them all.
+    columns = [*(name for name in feature_columns(with_weather) if name != CLUSTER), _FILLED_TIME]
+    filled = _FILLS[fill_scope](rows.withColumn(_FILLED_TIME, F.col(TIME)), columns, add_weather_interactions)
+    timed = add_solar_features(add_calendar_features(filled, _FILLED_TIME), latitude, longitude, _FILLED_TIME)
+    in_order = dict.fromkeys([*rows.columns, *CALENDAR_FEATURES, *SOLAR_FEATURES, *interactions])
+    return timed.selectExpr(*map(quoted, in_order))

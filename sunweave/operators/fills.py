@@ -1,58 +1,57 @@
 """The four fills of observations: within a site, across sites, and within a cluster by site or by hour."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunweave.functions.values import replace_columns
-from sunweave.operators.gaps import Derived, FillRule, fill_gaps
+from sunweave.operators.gaps import Derivation, FillRule, fill_gaps, unchanged
 from sunweave.schema import CLUSTER, HOUR, POSITION, ROW_ID, SITE, TIME
 
 _UNFILLED_HOUR = "_unfilled_hour"
 
 
 def fill_within_site(
-    rows: DataFrame, columns: Sequence[str], derived: Derived = Derived(), order: Sequence[str] = (TIME, ROW_ID)
+    rows: DataFrame, columns: Sequence[str], derive: Derivation = unchanged, order: Sequence[str] = (TIME, ROW_ID)
 ) -> DataFrame:
     """A gap takes its site's next value, else its last one. Rows without a site neither give nor take values."""
     rule = FillRule((SITE,), tuple(order), prefer_later=True)
-    filled = fill_gaps(rows.where(F.col(SITE).isNotNull()), columns, rule, derived)
-    return filled.unionByName(derived.add(rows.where(F.col(SITE).isNull())))
+    filled = fill_gaps(rows.where(F.col(SITE).isNotNull()), columns, rule, derive)
+    return filled.unionByName(derive(rows.where(F.col(SITE).isNull())))
 
 
-def fill_across_sites(rows: DataFrame, columns: Sequence[str], derived: Derived = Derived()) -> DataFrame:
+def fill_across_sites(rows: DataFrame, columns: Sequence[str], derive: Derivation = unchanged) -> DataFrame:
     """A gap takes its site's next value, else the last value before it, however many sites back.
 
     Values of rows without a site are not trusted: they are dropped, and these rows, which sort last, are filled too.
     """
 
-    def add_and_clear(some: DataFrame) -> DataFrame:
-        return replace_columns(derived.add(some), columns, f"if({SITE} IS NULL, null, {{0}})")
+    def derive_and_clear(some: DataFrame) -> DataFrame:
+        return replace_columns(derive(some), columns, f"if({SITE} IS NULL, null, {{0}})")
 
     rule = FillRule((SITE,), (TIME, ROW_ID), prefer_later=True, across_groups=True)
-    return fill_gaps(rows, columns, rule, replace(derived, add=add_and_clear))
+    return fill_gaps(rows, columns, rule, derive_and_clear)
 
 
-def fill_clusters_by_site(rows: DataFrame, derived: Derived = Derived(), spare: Sequence[str] = ()) -> DataFrame:
+def fill_clusters_by_site(rows: DataFrame, derive: Derivation = unchanged, spare: Sequence[str] = ()) -> DataFrame:
     """Fill every column but ``spare`` within each cluster, site after site and hour after hour.
 
     A gap takes the nearest earlier value, even another site's, else the nearest later one. Rows without a cluster go.
     """
-    return _fill_clusters(rows, (SITE, _UNFILLED_HOUR, ROW_ID), derived, spare)
+    return _fill_clusters(rows, (SITE, _UNFILLED_HOUR, ROW_ID), derive, spare)
 
 
-def fill_clusters_by_hour(rows: DataFrame, derived: Derived = Derived()) -> DataFrame:
+def fill_clusters_by_hour(rows: DataFrame, derive: Derivation = unchanged) -> DataFrame:
     """The same in hour order across the cluster's sites, adding each row's ``position`` in that order."""
-    return _fill_clusters(rows, (_UNFILLED_HOUR, ROW_ID), derived, position=POSITION)
+    return _fill_clusters(rows, (_UNFILLED_HOUR, ROW_ID), derive, position=POSITION)
 
 
 def _fill_clusters(
-    rows: DataFrame, order: tuple[str, ...], derived: Derived, spare: Sequence[str] = (), position: str | None = None
+    rows: DataFrame, order: tuple[str, ...], derive: Derivation, spare: Sequence[str] = (), position: str | None = None
 ) -> DataFrame:
-    columns = [name for name in derived.add(rows).columns if name not in (ROW_ID, SITE, CLUSTER, *spare)]
+    columns = [name for name in derive(rows).columns if name not in (ROW_ID, SITE, CLUSTER, *spare)]
     # The hour is filled like any other column, so the order uses a copy of it.
     clustered = rows.where(F.col(CLUSTER).isNotNull()).withColumn(_UNFILLED_HOUR, F.col(HOUR))
     rule = FillRule((CLUSTER,), order, prefer_later=False)
-    return fill_gaps(clustered, columns, rule, derived, position).drop(_UNFILLED_HOUR)
+    return fill_gaps(clustered, columns, rule, derive, position).drop(_UNFILLED_HOUR)

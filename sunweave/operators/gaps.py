@@ -6,8 +6,8 @@ is, per column, the last row before it and the first row after it that have a va
 dropped again.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from sunweave.operators.lookup import Lookup
 from sunweave.schema import quoted
 from sunweave.storage import checkpoint
 
+Derivation = Callable[[DataFrame], DataFrame]
+
 _HOME_BLOCK = "_home_block"
 _HAD_GAP = "_had_gap"
 _MAX_SHARE_TO_PATCH = 1 / 4
@@ -38,33 +40,26 @@ class FillRule:
     across_groups: bool = False
 
 
-@dataclass(frozen=True)
-class Derived:
-    """Columns that ``add`` computes row by row. They are added after the shuffle, which thus carries only the inputs.
-
-    ``same_gaps`` maps a column to another one that is null in exactly the same rows and need not be computed twice.
-    """
-
-    add: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    same_gaps: Mapping[str, str] = field(default_factory=dict)
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The derivation that adds nothing."""
+    return rows
 
 
 def fill_gaps(
-    rows: DataFrame, columns: Sequence[str], rule: FillRule, derived: Derived = Derived(), position: str | None = None
+    rows: DataFrame, columns: Sequence[str], rule: FillRule, derive: Derivation = unchanged, position: str | None = None
 ) -> DataFrame:
-    """Add the ``derived`` columns and fill each of ``columns`` on its own by ``rule``.
+    """Fill each of ``columns`` on its own by ``rule``.
 
+    ``derive`` may first add columns row by row. It is applied after the shuffle, which thus carries only its inputs.
     If ``position`` is given, a column of that name numbers the rows in the sort order at no further shuffle.
     """
     blocks = Blocks(rows, (*rule.group, *rule.order))
-    unfilled = derived.add(rows)
-    witness_of = {name: derived.same_gaps.get(name, name) for name in columns}
-    donors, lent = _find_donors(unfilled, list(dict.fromkeys(witness_of.values())), blocks)
-    fillable = [name for name in columns if witness_of[name] in lent]
+    unfilled = derive(rows)
+    donors, fillable = _find_donors(unfilled, columns, blocks)
     if not fillable and not position:
         return unfilled
 
-    in_blocks = derived.add(blocks.distribute(_copy_donors(blocks.locate(rows), donors)))
+    in_blocks = derive(blocks.distribute(_copy_donors(blocks.locate(rows), donors)))
     if not position and len(fillable) <= _MAX_SHARE_TO_PATCH * len(unfilled.columns):
         had_gap = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in fillable))
         patches = _fill_blocks(in_blocks.withColumn(_HAD_GAP, had_gap), fillable, rule, blocks).where(_HAD_GAP)
@@ -73,14 +68,14 @@ def fill_gaps(
     return (blocks.number(filled, {position: "true"}) if position else filled).drop(BLOCK)
 
 
-def _find_donors(rows: DataFrame, columns: Sequence[str], blocks: Blocks) -> tuple[DataFrame, set[str]]:
-    """The keys of the rows that other blocks need, with the range of those blocks, and the columns that have any.
+def _find_donors(rows: DataFrame, columns: Sequence[str], blocks: Blocks) -> tuple[DataFrame, list[str]]:
+    """The key hashes of the rows that other blocks need, with the range of those blocks; and the columns with any.
 
     There are at most two donors per block and column. A column without gaps, or without values, has none.
     """
     patterns = (
         blocks.locate(rows.select(*blocks.order, *presence_words(columns)))
-        .groupBy(BLOCK, *word_names(columns))
+        .groupBy(*word_names(columns), BLOCK)
         .agg(F.min(KEY).alias("first"), F.max(KEY).alias("last"))
     )
     column = Window.partitionBy("column_no")
@@ -100,21 +95,24 @@ def _find_donors(rows: DataFrame, columns: Sequence[str], blocks: Blocks) -> tup
     donors = checkpoint(
         edges.select("column_no", loans.alias("loans"))
         .select("column_no", F.inline("loans"))
-        .groupBy(KEY)
+        .groupBy(F.xxhash64(KEY).alias("_donor"))
         .agg(F.min("low").alias("_low"), F.max("high").alias("_high"), F.collect_set("column_no").alias("column_nos"))
     )
     lent = donors.select(F.explode("column_nos")).coalesce(1).distinct().collect()
-    return donors.drop("column_nos"), {columns[column_no] for (column_no,) in lent}
+    return donors.drop("column_nos"), [columns[column_no] for (column_no,) in sorted(lent)]
 
 
 def _copy_donors(located: DataFrame, donors: DataFrame) -> DataFrame:
-    """Repeat each donor for every block that needs it; all other rows stay in their own block."""
-    needed_in = f"sequence(nvl(_low, {_HOME_BLOCK}), nvl(_high, {_HOME_BLOCK}))"
+    """Repeat each donor for every block that needs it; all other rows stay in their own block.
+
+    A row that merely shares a donor's hash is copied too, which changes no result.
+    """
+    needed_in = f"if(_donor IS NULL, array({_HOME_BLOCK}), array_union(sequence(_low, _high), array({_HOME_BLOCK})))"
     return (
         located.withColumnRenamed(BLOCK, _HOME_BLOCK)
-        .join(F.broadcast(donors), KEY, "left")
+        .join(F.broadcast(donors), F.xxhash64(KEY) == F.col("_donor"), "left")
         .selectExpr("*", f"explode({needed_in}) AS {BLOCK}")
-        .drop("_low", "_high")
+        .drop("_donor", "_low", "_high")
     )
 
 
@@ -137,4 +135,5 @@ def _apply_patches(rows: DataFrame, patches: DataFrame, columns: Sequence[str],
     """Where few columns have gaps, only those were sorted; join their filled rows back onto the wide table."""
     key = sort_key(order).alias(KEY)
     patched = Lookup(patches.select(key, F.struct(*map(quoted, columns)).alias("_patch")), [KEY])
-    return replace_columns(patched.attach(rows.select("*", key)), columns, "coalesce({0}, _patch.{0})").drop(KEY, "_patch")
+    with_patches = patched.attach(rows.select("*", key))
+    return replace_columns(with_patches, columns, "coalesce({0}, _patch.{0})").drop(KEY, "_patch")

@@ -1,4 +1,4 @@
-"""Holding out whole sites, so that a model is judged on places it has never seen.
+"""Holding out whole sites, so that a model is tested on places it has never seen.
 
 Sites are drawn by the MD5 digest of their id and a seed. The draw depends on neither row order nor partitioning.
 """
@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunweave.operators.blocks import number_rows
+from sunweave.operators.blocks import keep_first, number_rows
 from sunweave.operators.lookup import Lookup
 from sunweave.operators.sites import distinct_sites
 from sunweave.schema import SITE, TARGET
@@ -37,8 +37,8 @@ def choose_held_out(rows: DataFrame, ratio: float = DEFAULT_RATIO, seed: int = D
 
     These are the sites with the smallest digests, so comparing with the last of them replaces a join.
     """
-    sites = checkpoint(distinct_sites(rows))
-    drawn = _in_draw_order(sites, seed).where(F.col("draw") < held_out_count(sites.count(), ratio))
+    sites = checkpoint(distinct_sites(rows)).withColumn("digest", F.expr(site_digest_sql(seed)))
+    drawn = keep_first(sites, ["digest", SITE], held_out_count(sites.count(), ratio))
     last_digest = drawn.agg(F.max("digest")).first()[0]
     return f"nvl({site_digest_sql(seed)} <= '{last_digest or ''}', false)"
 

@@ -89,7 +89,7 @@ def describe_clusters(sites: DataFrame, centroids: Centroids) -> DataFrame:
 
 
 def _numbered(centres) -> Centroids:
-    return Centroids({no: (round(float(x), _DECIMALS), round(float(y), _DECIMALS)) for no, (x, y) in enumerate(centres)})
+    return Centroids(dict(enumerate((round(float(x), _DECIMALS), round(float(y), _DECIMALS)) for x, y in centres)))
 
 
 def _farthest_place(sites: DataFrame, centroids: Centroids) -> tuple[float, float] | None:

@@ -28,12 +28,13 @@ class Lookup:
         self.keys = list(keys)
         self.table = checkpoint(table)
         row_bytes = " + ".join(map(_bytes_sql, table.schema))
-        self.n_rows, self.n_bytes = self.table.selectExpr("count(*)", f"nvl(sum({row_bytes}), 0)").first()
+        (n_bytes,) = self.table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
+        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        self.is_broadcast = n_bytes <= int(limit)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table's columns to the right of ``rows``; ``how`` is left, inner, left_semi or left_anti."""
-        limit = int(self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if self.n_bytes <= limit:
+        if self.is_broadcast:
             joined = rows.join(F.broadcast(self.table), self.keys, how)
         else:
             joined = self._join_salted(rows, how)

@@ -1,101 +1,128 @@
 """Medians of many columns at once, exact or estimated."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sunweave.functions.values import double_sql
 from sunweave.schema import quoted
 from sunweave.session import small_table
 
-MAX_CANDIDATES = 1_000_000
+# How many of a double's 64 bits each scan still ignores; a scan thus tells at most 2**20 bins apart.
+_IGNORED_BITS = (44, 24, 4, 0)
+_ROWS_PER_CHUNK = 100_000
+_SKETCH_ACCURACY = 2_000
 
-_SKETCH_ACCURACY = 10_000
-_GRID_STEPS = 1_000
 
+class Median(NamedTuple):
+    """A column's median, 0 if it has no values, and the counts behind it."""
 
-def exact_medians(rows: DataFrame, columns: Sequence[str], max_candidates: int = MAX_CANDIDATES) -> DataFrame:
-    """Per ``column_name``: ``n_values``, ``n_missing`` and the exact ``median``, 0 for a column without values.
+    n_values: int
+    n_missing: int
+    median: float
 
-    Spark's exact percentile keeps every distinct value of a column in one task. So sketches first narrow down a
-    range that is sure to hold the middle values, 200-fold per scan, until at most ``max_candidates`` values lie
-    inside. Values outside are then moved to the range's ends, which leaves the median where it is.
-    """
-    values = _one_per_row(rows, columns)
-    n_rows = rows.count()
-    ranges = [(-math.inf, math.inf)] * len(columns)
-    candidates = n_rows
-    while candidates > max(max_candidates, 8):
-        candidates = 0
-        for sketch in _sketch_ranges(values, ranges).collect():
-            ranges[sketch.column_no] = _narrow(ranges[sketch.column_no], sketch)
-            candidates = max(candidates, 5 * sketch.n_inside // _GRID_STEPS + 4)
-
-    low, high = _ends(ranges)
-    medians = (
-        values.groupBy("column_no", F.least(F.greatest("value", low), high).alias("value"))
-        .count()
-        .groupBy("column_no")
-        .agg(F.sum("count").alias("n_values"), F.percentile("value", 0.5, F.col("count")).alias("median"))
-    )
-    return _for_every_column(medians, columns).selectExpr(
-        "column_name", "n_values", f"{n_rows} - n_values AS n_missing", "median"
-    )
 
+def find_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
+    """The exact median of each column, in at most four scans and usually two, without shuffling a row.
 
-def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``column_name``: ``n_values`` and a ``median`` that is within 0.01 percent in rank, from one scan."""
-    medians = (
-        _one_per_row(rows, columns)
-        .groupBy("column_no")
-        .agg(F.count("*").alias("n_values"), F.percentile_approx("value", 0.5, _SKETCH_ACCURACY).alias("median"))
-    )
-    return _for_every_column(medians, columns)
+    Spark's own exact median keeps every distinct value of a column in one task. Here each scan counts the values in
+    bins by their leading bits and finds the bin of the middle ones; the next scan looks only at that bin.
+    """
+    found = dict.fromkeys(columns, Median(0, 0, 0.0))
+    open_ranges = dict.fromkeys(columns, (-np.inf, np.inf))
+    for ignored_bits in _IGNORED_BITS:
+        if not open_ranges:
+            break
+        middles = _middle_bins(_count_bins(rows, open_ranges, ignored_bits)).collect()
+        open_ranges = {}
+        for name, n_values, n_missing, n_bins, highest_low, lowest_high in middles:
+            if n_bins == 1 and highest_low < lowest_high:
+                open_ranges[name] = (highest_low, lowest_high)
+            else:
+                found[name] = Median(n_values, n_missing, highest_low / 2 + lowest_high / 2 if n_values else 0.0)
+    return found
 
 
 def median_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The exact medians by column name."""
-    if not columns:
-        return {}
-    return dict(exact_medians(rows, columns).select("column_name", "median").collect())
+    """Just the values of :func:`find_medians`."""
+    return {name: found.median for name, found in find_medians(rows, columns).items()}
 
 
-def _one_per_row(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = ", ".join(f"double({quoted(name)})" for name in columns)
-    return rows.selectExpr(f"posexplode(array({values})) AS (column_no, value)").where("value IS NOT NULL")
+def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`find_medians` as a table with one row per ``column_name``."""
+    table = [(name, *found) for name, found in find_medians(rows, columns).items()]
+    return small_table(rows.sparkSession, table, "column_name string, n_values bigint, n_missing bigint, median double")
 
 
-def _for_every_column(medians: DataFrame, columns: Sequence[str]) -> DataFrame:
-    names = small_table(medians.sparkSession, enumerate(columns), "column_no int, column_name string")
-    return names.join(medians, "column_no", "left").drop("column_no").fillna(0)
-
+def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_name``: ``n_values`` and a ``median`` that is within 0.05 percent in rank, from one scan."""
+    summaries = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.expr(f"count({quoted(name)}) AS n_values"),
+            F.expr(f"nvl(percentile_approx(double({quoted(name)}), 0.5, {_SKETCH_ACCURACY}), 0) AS median"),
+        )
+        for name in columns
+    )
+    return rows.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
 
-def _ends(ranges: Sequence[tuple[float, float]]) -> list[Column]:
-    return [F.expr(f"array({', '.join(map(double_sql, ends))})[column_no]") for ends in zip(*ranges)]
 
+def _count_bins(rows: DataFrame, ranges: Mapping[str, tuple[float, float]], ignored_bits: int) -> DataFrame:
+    """Each task's count, lowest and highest value per column and bin; the missing values are counted in bin null.
 
-def _sketch_ranges(values: DataFrame, ranges: Sequence[tuple[float, float]]) -> DataFrame:
-    low, high = _ends(ranges)
-    value = F.col("value")
-    inside = F.when((value > low) & (value < high), value)
-    grid = F.expr(f"array({', '.join(double_sql(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))})")
-    return values.groupBy("column_no").agg(
-        F.count("*").alias("n_values"),
-        F.count_if(value <= low).alias("n_below"),
-        F.count(inside).alias("n_inside"),
-        F.percentile_approx(inside, grid, _SKETCH_ACCURACY).alias("grid"),
+    Values outside a column's range are moved to its ends, which leaves the median where it is.
+    """
+    rows_per_chunk = _ROWS_PER_CHUNK
+    schema = StructType.fromDDL("column_name string, bin bigint, n bigint, low double, high double")
+    arrow_schema = to_arrow_schema(schema)
+
+    def bins_of(chunk):
+        tables = []
+        for (name, (low, high)), column in zip(ranges.items(), pa.Table.from_batches(chunk).columns):
+            values = np.sort(np.clip(column.drop_null().to_numpy(), low, high) + 0.0)
+            bits = values.view(np.int64)
+            # Flipping a negative number's other bits makes the integers sort as the doubles do.
+            leading_bits = np.where(bits < 0, bits ^ np.iinfo(np.int64).max, bits) >> ignored_bits
+            starts = np.flatnonzero(np.diff(leading_bits, prepend=leading_bits[:1] - 1))
+            counts = np.diff(starts, append=len(values))
+            bins = [leading_bits[starts], counts, values[starts], values[starts + counts - 1]]
+            tables.append(pa.table([pa.repeat(name, len(starts)), *bins], arrow_schema))
+            tables.append(pa.Table.from_pylist([{"column_name": name, "n": column.null_count}], arrow_schema))
+        return pa.concat_tables(tables).combine_chunks().to_batches()
+
+    def count(batches):
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= rows_per_chunk:
+                yield from bins_of(chunk)
+                chunk = []
+        if chunk:
+            yield from bins_of(chunk)
+
+    return rows.selectExpr(*(f"double({quoted(name)})" for name in ranges)).mapInArrow(count, schema)
+
+
+def _middle_bins(counts: DataFrame) -> DataFrame:
+    """Per column, its counts and what is known of the one or two bins that hold its middle values."""
+    column = Window.partitionBy("column_name")
+    n_values = F.sum(F.when(F.col("bin").isNotNull(), F.col("n")).otherwise(0))
+    middle = "FILTER (WHERE bin IS NOT NULL AND total BETWEEN 2 * (up_to_here - n) AND 2 * up_to_here)"
+    return (
+        counts.groupBy("column_name", "bin")
+        .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .withColumns({"up_to_here": n_values.over(column.orderBy("bin")), "total": n_values.over(column)})
+        .groupBy("column_name")
+        .agg(
+            n_values.alias("n_values"),
+            (F.sum("n") - n_values).alias("n_missing"),
+            F.expr(f"count(*) {middle} AS n_bins"),
+            F.expr(f"max(low) {middle} AS highest_low"),
+            F.expr(f"min(high) {middle} AS lowest_high"),
+        )
     )
-
-
-def _narrow(ends: tuple[float, float], sketch: Row) -> tuple[float, float]:
-    """The grid points around the two middle ranks, each one step further out than the sketch's error requires."""
-    if not sketch.n_inside:
-        return ends
-    middle_ranks = ((sketch.n_values + 1) // 2, sketch.n_values // 2 + 1)
-    lower, upper = ((rank - sketch.n_below) / sketch.n_inside * _GRID_STEPS for rank in middle_ranks)
-    first, last = math.floor(lower) - 1, math.ceil(upper) + 1
-    low = ends[0] if first < 0 else sketch.grid[min(first, _GRID_STEPS)]
-    high = ends[1] if last > _GRID_STEPS else sketch.grid[max(last, 0)]
-    return low, high

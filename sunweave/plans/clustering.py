@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunweave import storage
 from sunweave.functions.centroids import Centroids
-from sunweave.functions.clock import with_hour
 from sunweave.operators.audits import verify_rows_kept
 from sunweave.operators.cluster_means import (
     cluster_feature_table,
-    derived_cluster_features,
+    filled_cluster_features,
     filled_hourly_means,
     hourly_means,
     means_by_hour,
@@ -17,6 +16,8 @@ from sunweave.operators.fills import fill_clusters_by_hour
 from sunweave.operators.holdout import DEFAULT_SEED
 from sunweave.operators.kmeans import DEFAULT_CLUSTERS, fit_centroids, refine_centroids, settle_sites
 from sunweave.operators.sites import located_sites, with_clusters
+from sunweave.schema import POSITION
+from sunweave.session import run_together
 from sunweave.sources.csv_files import publish_csv, write_csv
 from sunweave.sources.observations import Source
 from sunweave.sources.stored import Snapshot
@@ -35,6 +36,7 @@ class ClusterFolder:
         self.spark = spark
         self.folder = folder
         self._model = Versions(spark, f"{folder}/model")
+        self._clustered: dict[tuple, DataFrame] = {}
 
     def fit(self, training: Source, n_clusters: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED) -> None:
         """Cluster the training sites by location and save the model."""
@@ -60,7 +62,7 @@ class ClusterFolder:
     def store_means(self, training: Source, kind: str = "raw") -> None:
         """Save the training rows' hourly cluster means: of the ``raw`` rows, or of the ``filled`` ones."""
         tag = recipe_tag(training.tag, self._model.current().tag, kind)
-        self._means(kind).build_once(lambda: _MEANS[kind](with_clusters(training.rows, self.centroids())), tag)
+        self._means(kind).build_once(lambda: _MEANS[kind](self._with_clusters(training)), tag)
 
     def build(
         self, dataset: str, source: Source, means: str = "raw", keep_unclustered: bool = False, fill_target: bool = True
@@ -69,8 +71,12 @@ class ClusterFolder:
 
         def features() -> DataFrame:
             centroids = self.centroids()
-            by_hour = means_by_hour(self._means(means).read(), centroids)
-            return cluster_feature_table(source.rows, centroids, by_hour, keep_unclustered, fill_target)
+            clustered, by_hour = run_together(
+                self.spark,
+                lambda: self._with_clusters(source),
+                lambda: means_by_hour(self._means(means).read(), centroids),
+            )
+            return cluster_feature_table(clustered, centroids, by_hour, keep_unclustered, fill_target)
 
         made_with = (self._model.current().tag, self._means(means).current().tag, keep_unclustered, fill_target)
         built = self.table(dataset).build_once(features, recipe_tag(dataset, source.tag, made_with))
@@ -84,12 +90,21 @@ class ClusterFolder:
 
     def export_in_hour_order(self, source: Source) -> DataFrame:
         """Write cluster features from the rows' own means as CSV, filled and ordered by cluster and hour."""
-        centroids = self.centroids()
-        clustered = with_hour(with_clusters(source.rows, centroids))
-        derived = derived_cluster_features(centroids, means_by_hour(hourly_means(clustered), centroids))
-        # The fill leaves consecutive blocks in consecutive partitions, so no further shuffle is needed.
-        in_order = fill_clusters_by_hour(clustered, derived).sortWithinPartitions("position")
-        return publish_csv(in_order, f"{self.folder}/hour_ordered")
+        centroids, clustered = self.centroids(), self._with_clusters(source)
+        by_hour = means_by_hour(hourly_means(clustered), centroids)
+        filled = filled_cluster_features(clustered, centroids, by_hour, fill_clusters_by_hour)
+        folder = f"{self.folder}/hour_ordered"
+        if not by_hour.is_broadcast:
+            return publish_csv(filled, folder, [POSITION])
+        # Nothing has been shuffled since the fill put consecutive blocks into consecutive partitions.
+        return publish_csv(filled.sortWithinPartitions(POSITION), folder)
+
+    def _with_clusters(self, source: Source) -> DataFrame:
+        """The source's rows with their cluster, if any; its sites are located once for the means and the features."""
+        key = (source.path, source.tag, self._model.current())
+        if key not in self._clustered:
+            self._clustered[key] = with_clusters(source.rows, self.centroids(), keep_unclustered=True)
+        return self._clustered[key]
 
     def _means(self, kind: str) -> Snapshot:
         return Snapshot(self.spark, f"{self.folder}/{kind}_means")

@@ -54,7 +54,8 @@ class ForecastRun:
         self.cache = FeatureCache(spark, config.cache_dir or f"{prepared_dir}/features")
         self.models = ModelStore(spark, f"{config.output_dir}/models")
         self.predictions_dir = f"{config.output_dir}/predictions"
-        self.datasets = ["train", *["val"] * (config.val_ratio > 0), *["test"] * bool(config.test_path)]
+        present = {"train": True, "val": config.val_ratio > 0, "test": bool(config.test_path)}
+        self.datasets = [dataset for dataset in present if present[dataset]]
         self.actions: dict[tuple[str, str], str] = {}
 
     def run(self, step: str = "all", skip: Collection[str] = ()) -> Validation | Inference | None:
@@ -111,12 +112,12 @@ class ForecastRun:
         self._record("features", run_for_each(self.spark, self.build_features, self.datasets))
 
     def train(self) -> Validation | None:
-        """Train and save the families of ``mode``, and judge them on the validation sites if there are any."""
+        """Train and save the families of ``mode``, and measure them on the validation sites if there are any."""
         self.features()
-        self.record_settings(self.config.model_settings())
-        train = self.cache.table("train").read()
-        val = self.features_of("val") if "val" in self.datasets else None
-        models = train_models(train, self.cache.layout(), self.config.model_settings(), self.models, self._training_tag())
+        settings = self.config.model_settings()
+        self.record_settings(settings)
+        train, val = self.features_of("train"), self.features_of("val") if "val" in self.datasets else None
+        models = train_models(train, self.cache.layout(), settings, self.models, self._training_tag())
         return None if val is None else validate(val, models)
 
     def is_trained(self) -> bool:
@@ -179,7 +180,8 @@ class ForecastRun:
             stored = {"cluster": self.clusters, "features": self.cache}
             rows = stored[step].table(dataset).read() if step in stored else self.sources()[dataset].rows
             mean = F.avg(TARGET) if TARGET in rows.columns else F.lit(None)
-            return step, dataset, self.actions[step, dataset], *rows.agg(F.count("*"), F.count_distinct(SITE), mean).first()
+            figures = rows.agg(F.count("*"), F.count_distinct(SITE), mean).first()
+            return step, dataset, self.actions[step, dataset], *figures
 
         described = run_for_each(self.spark, lambda table: describe(*table), self.actions).values()
         schema = "stage string, dataset string, action string, n_rows bigint, n_sites bigint, mean_nins double"

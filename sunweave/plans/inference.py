@@ -10,7 +10,7 @@ from sunweave.operators.blending import fixed_weights, prediction_column, with_b
 from sunweave.operators.submission import target_or_last
 from sunweave.operators.weight_search import choose_weights, simplex_grid
 from sunweave.plans.submissions import ColumnRule, write_model_submissions, write_submission
-from sunweave.plans.training import Validation, judge, predict
+from sunweave.plans.training import Validation, assess, predict
 from sunweave.session import run_together
 from sunweave.sources.observations import SubmissionForm
 from sunweave.storage import checkpoint
@@ -45,9 +45,11 @@ def infer(
     names = [model.name for model in models]
     if weights == "searched" and val is None:
         raise ValueError("weights can only be searched with validation rows")
-    scored_val, scored_test = run_together(
-        spark, lambda: val and checkpoint(predict(val, models)), lambda: checkpoint(predict(test, models))
-    )
+
+    def scored(rows: DataFrame | None) -> DataFrame | None:
+        return None if rows is None else checkpoint(predict(rows, models))
+
+    scored_val, scored_test = run_together(spark, lambda: scored(val), lambda: scored(test))
     if weights == "searched":
         chosen = choose_weights(scored_val, simplex_grid(names), _REPORTED_BLENDS)
     else:
@@ -57,7 +59,7 @@ def infer(
     columns = {name: prediction_column(name) for name in names}
     validation, submission, _ = run_together(
         spark,
-        lambda: scored_val and judge(scored_val, chosen),
+        lambda: None if val is None else assess(scored_val, chosen),
         lambda: write_submission(form, blended, f"{output_dir}/{weights}_blend", column_rule),
         lambda: write_model_submissions(form, blended, columns, f"{output_dir}/per_model", column_rule),
     )

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunweave.functions.values import as_column
@@ -68,9 +68,10 @@ def write_positional_submissions(form: SubmissionForm, outputs: DataFrame, folde
 
 def _match(form: SubmissionForm | None, predictions: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The form's rows with the array of their predictions; rows without a partner on either side are reported."""
-    answers = predictions.select(ROW_ID, F.array(*map(as_column, columns.values())).cast("array<double>").alias(_ANSWERS))
-    none = F.array_repeat(F.lit(None).cast("double"), len(columns))
-    matched = checkpoint(match_by_id(form and form.rows, answers).withColumn(_ANSWERS, F.nvl(F.col(_ANSWERS), none)))
+    answers = F.array(*map(as_column, columns.values())).cast("array<double>")
+    no_answers = F.array_repeat(F.lit(None).cast("double"), len(columns))
+    matched = match_by_id(form.rows if form else None, predictions.select(ROW_ID, answers.alias(_ANSWERS)))
+    matched = checkpoint(matched.withColumn(_ANSWERS, F.coalesce(_ANSWERS, no_answers)))
     mismatches = (
         matched.select(IN_SAMPLE, F.posexplode(_ANSWERS).alias("model_no", "answer"))
         .where(F.col(IN_SAMPLE) == F.col("answer").isNull())
@@ -83,7 +84,7 @@ def _match(form: SubmissionForm | None, predictions: DataFrame, columns: Mapping
     return matched.where(IN_SAMPLE)
 
 
-def _filled_form(form: SubmissionForm | None, answer, column_rule: ColumnRule) -> list:
+def _filled_form(form: SubmissionForm | None, answer: Column, column_rule: ColumnRule) -> list[Column]:
     names = form.columns if form else []
     columns = {**{name: as_column(name) for name in names}, column_rule(names): answer, _FORM_ORDER: F.col(ROW_ID)}
     return [column.alias(name) for name, column in columns.items()]

@@ -1,4 +1,4 @@
-"""Training model families, saving them and judging them on validation sites."""
+"""Training model families, saving them and measuring them on validation sites."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -62,7 +62,7 @@ def predict(rows: DataFrame, models: Sequence[IrradianceModel]) -> DataFrame:
     return score(rows, models).select(ROW_ID, SITE, measured.cast("double").alias(TARGET), *outputs)
 
 
-def judge(scored: DataFrame, weights: Mapping[str, float]) -> Validation:
+def assess(scored: DataFrame, weights: Mapping[str, float]) -> Validation:
     """Blend scored rows and report each model's and the blend's error against the unclipped target."""
     blended = with_blend(scored, weights)
     columns = {**{name: prediction_column(name) for name in weights}, BLEND: PREDICTION}
@@ -77,6 +77,6 @@ def validate(val: DataFrame, models: Sequence[IrradianceModel]) -> Validation:
     scored = checkpoint(predict(val, models))
     names = [model.name for model in models]
     if len(names) == 1:
-        return judge(scored, {names[0]: 1.0})
+        return assess(scored, {names[0]: 1.0})
     best = choose_weights(scored, product_grid(sorted(names, key=PRODUCT_GRID_ORDER.index)), _REPORTED_BLENDS)
-    return judge(scored, {name: best[name] for name in names})
+    return assess(scored, {name: best[name] for name in names})

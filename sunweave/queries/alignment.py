@@ -42,7 +42,8 @@ def impute_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 IMPUTED_NUMBERS_SQL = f"""
     SELECT dataset, row_id, {sql.each("coalesce(r.{0}, m.{0}, 0) AS {0}", MEASUREMENTS)}
-    FROM (SELECT 'train' AS dataset, * FROM {sql.LABELLED} UNION ALL BY NAME SELECT 'test' AS dataset, * FROM {sql.TEST}) r,
+    FROM (SELECT 'train' AS dataset, * FROM {sql.LABELLED}
+          UNION ALL BY NAME SELECT 'test' AS dataset, * FROM {sql.TEST}) r,
          (SELECT {sql.each("median({0}) AS {0}", MEASUREMENTS)} FROM {sql.LABELLED}) m"""
 
 

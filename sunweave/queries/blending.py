@@ -1,4 +1,4 @@
-"""Judging stored validation outputs and searching their best blend."""
+"""Measuring stored validation outputs and searching their best blend."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,7 +93,8 @@ def blend_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_breakdown(tables.validation_outputs, tables.train_clusters)
 
 
-BLEND_ERRORS_SQL = f"WITH errors AS (SELECT *, {sql.FIXED_BLEND} - nins AS miss FROM {_WITH_CLUSTERS}) " + " UNION ALL ".join(
+_MISSES = f"WITH errors AS (SELECT *, {sql.FIXED_BLEND} - nins AS miss FROM {_WITH_CLUSTERS}) "
+BLEND_ERRORS_SQL = _MISSES + " UNION ALL ".join(
     f"""SELECT '{dimension}' AS dimension, ({value})::TEXT AS group_value, count(*) AS n_rows, avg(abs(miss)) AS mae,
                avg(miss) AS bias
         FROM errors WHERE {value} IS NOT NULL GROUP BY group_value"""

@@ -52,8 +52,8 @@ def row_features_sql(rows: str) -> str:
                    180 + degrees(atan2(sin(h), cos(h) * sin(lat) - tan(decl) * cos(lat))) AS solar_azimuth
             FROM sky),
         sun AS (
-            SELECT obs_time, solar_azimuth, if(height < -0.8333, 0, greatest(0, height
-                   + 1013.25 / 1010 * 283 / 285 * 1.02 / 60 / tan(radians(height + 10.3 / (height + 5.11))))) AS altitude
+            SELECT *, 1013.25 / 1010 * 283 / 285 * 1.02 / 60 / tan(radians(height + 10.3 / (height + 5.11))) AS lift,
+                   if(height < -0.8333, 0, greatest(0, height + lift)) AS altitude
             FROM horizon)
         SELECT given.*, {_CALENDAR}, altitude AS solar_altitude, solar_azimuth, (altitude > 0)::TINYINT AS sun_up,
                altitude / 90 AS solar_altitude_norm, {INTERACTIONS_SQL}

@@ -79,7 +79,7 @@ def split_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     folder = tables.output("split")
     split_sites(tables.source("pv_train"), folder)
-    sides = {side: source.rows for side, source in read_split(spark, folder).items()}
+    sides = {side: read_observations(spark, source.path) for side, source in read_split(spark, folder).items()}
     return stack(sides, "side").select(ROW_ID, "side", *OBSERVATION_TYPES)
 
 
@@ -136,11 +136,11 @@ def compare_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_columns(tables.read("pv_train"), tables.read("pv_test"))
 
 
+_VALUE_COUNTS = "(UNPIVOT (SELECT count(COLUMNS(*)) FROM {0}) ON COLUMNS(*) INTO NAME column_name VALUE {1})"
 COLUMN_COMPARISON_SQL = f"""
     SELECT column_name,
            CASE WHEN nonnull_test IS NULL THEN 'missing' WHEN nonnull_train IS NULL THEN 'extra'
                 ELSE 'common' END AS status,
            nonnull_train, nonnull_test
-    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {sql.TRAIN}) ON COLUMNS(*) INTO NAME column_name VALUE nonnull_train)
-    FULL JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {sql.TEST}) ON COLUMNS(*) INTO NAME column_name VALUE nonnull_test)
-    USING (column_name)"""
+    FROM {_VALUE_COUNTS.format(sql.TRAIN, "nonnull_train")}
+    FULL JOIN {_VALUE_COUNTS.format(sql.TEST, "nonnull_test")} USING (column_name)"""

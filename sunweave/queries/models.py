@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunweave.models.settings import settings_for
-from sunweave.operators.blending import FAMILIES, prediction_column, weight_column, with_blend
+from sunweave.operators.blending import FAMILIES, weight_column, with_blend
 from sunweave.plans.experiments import cross_validate, squared_candidates, tune, validation_curve
 from sunweave.plans.forecast import ForecastRun
 from sunweave.plans.inference import Inference
@@ -70,7 +70,7 @@ def train_on_all_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the final squared-error model on every labelled site, holding none out, and write its submission."""
     run = Tables(spark, data_dir).forecast("all-sites", mode="squared", val_ratio=0)
     result = run.run()
-    fitted = predict(run.features_of("train"), result.models).withColumnRenamed(prediction_column("squared"), PREDICTION)
+    fitted = predict(run.features_of("train"), result.models).toDF(*_PREDICTED)
     return stack({"train": fitted, "test": _submitted(result)})
 
 

@@ -97,5 +97,5 @@ class Tables:
 
     def forecast_in_service(self, label: str, **settings) -> ForecastRun:
         """A forecast run with the centres in service; all such runs share the prepared tables of the workspace."""
-        shared = {"centroids_path": self.path("cluster_centroids"), "prepared_dir": self.workspace, "split_format": "view"}
-        return self.forecast(label, **{**shared, **settings})
+        shared = {"centroids_path": self.path("cluster_centroids"), "prepared_dir": self.workspace}
+        return self.forecast(label, **{**shared, "split_format": "view", **settings})

@@ -16,13 +16,20 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_SESSION_DEFAULTS = {
+    # Spark drops its own checkpoints once nothing uses them; a long stream would otherwise pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run generates about a thousand classes, most of them once per dataset.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _METHOD_LIMIT_BYTES = 4000
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one; the master and all sizing come from ``spark-submit`` or ``settings``."""
-    return tune_for_wide_rows(SparkSession.builder.appName("sunweave").config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName("sunweave").config(map={**_SESSION_DEFAULTS, **(settings or {})})
+    return tune_for_wide_rows(builder.getOrCreate())
 
 
 def tune_for_wide_rows(spark: SparkSession) -> SparkSession:

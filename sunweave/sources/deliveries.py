@@ -78,7 +78,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         f"{fields_at('_numbers_at', 'trim({})')} AS _number_texts",
         f"{fields_at('_texts_at', '{}')} AS _texts",
     )
-    judged = texts.selectExpr(
+    checked = texts.selectExpr(
         "*",
         f"{parse_local_time_sql('_time_text')} AS _time",
         f"transform(_number_texts, text -> {parse_number_sql('text')}) AS _numbers",
@@ -97,7 +97,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         **{name: f"_numbers[{at}]" for at, name in enumerate(_NUMBERS)},
         **{name: f"_texts[{at}]" for at, name in enumerate(_TEXTS)},
     }
-    return judged.selectExpr(
+    return checked.selectExpr(
         *own, STATUS, *(f"if({STATUS} = 'ok', {values[name]}, null) AS {name}" for name in OBSERVATION_TYPES)
     )
 

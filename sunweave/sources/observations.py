@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from sunweave import storage
 from sunweave.functions.clock import instant_to_local_sql, parse_local_time_sql
 from sunweave.functions.values import nan_to_null
-from sunweave.operators.blocks import number_rows
+from sunweave.operators.blocks import keep_first
 from sunweave.schema import DELIVERED_NAMES, FEED_TYPES, LABELLED_TYPES, ROW_ID, quoted
 from sunweave.sources.csv_files import is_exported_csv, read_csv
 from sunweave.sources.deliveries import parse_number_sql, unless_null_mark_sql
 from sunweave.sources.file_order import FILE_PATH, number_records, with_origin
+from sunweave.sources.stored import spill
 from sunweave.sources.versions import input_tag, resolve
 
 _DECLARED_TYPES = {**LABELLED_TYPES, **FEED_TYPES}
 _OWN_NAMES = {delivered: own for own, delivered in DELIVERED_NAMES.items()}
 _FOREIGN_CSV = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
-_MAX_ROWS_FOR_TOP_K = 100_000
 _VIEW_FILE = "_view.json"
 
 
@@ -33,8 +33,9 @@ class Source:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """See :func:`read_observations`."""
-        return read_observations(self.spark, self.path, self.first_rows)
+        """See :func:`read_observations`. Jobs scan their input several times, so CSV is parsed once into Parquet."""
+        rows = read_observations(self.spark, self.path, self.first_rows)
+        return spill(rows, "parsed") if _holds_csv(self.spark, resolve(self.spark, str(self.path))) else rows
 
     @cached_property
     def tag(self) -> str:
@@ -70,14 +71,14 @@ def read_observations(spark: SparkSession, path: str, first_rows: int | None = N
     files = resolve(spark, str(path))
     if storage.exists(spark, f"{files}/{_VIEW_FILE}"):
         view = storage.read_json(spark, f"{files}/{_VIEW_FILE}")
-        rows = read_observations(spark, view["path"], view["first_rows"]).where(view["condition"])
+        rows = Source(spark, view["path"], view["first_rows"]).rows.where(view["condition"])
     elif is_exported_csv(spark, files):
         rows = conform(_numbered(read_csv(spark, files)))
     elif _holds_csv(spark, files):
         rows = conform(_read_foreign_csv(spark, files))
     else:
         rows = conform(_numbered(spark.read.parquet(files)))
-    return rows if first_rows is None else keep_first_rows(rows, first_rows)
+    return rows if first_rows is None else keep_first(rows, [ROW_ID], first_rows)
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -99,13 +100,6 @@ def conform(rows: DataFrame) -> DataFrame:
     return nan_to_null(rows if unchanged else rows.selectExpr(*columns))
 
 
-def keep_first_rows(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The ``n_rows`` rows that come first in file order."""
-    if n_rows <= _MAX_ROWS_FOR_TOP_K:
-        return rows.orderBy(ROW_ID).limit(n_rows)
-    return number_rows(rows, [ROW_ID], "_position").where(f"_position < {n_rows}").drop("_position")
-
-
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     return ".csv" in path.rstrip("/").rpartition("/")[2].lower() or bool(storage.list_names(spark, path, "*.csv*"))
 

@@ -90,7 +90,7 @@ def resolve(spark: SparkSession, path: str) -> str:
 
 
 def input_tag(spark: SparkSession, path: str) -> str:
-    """A tag that changes when the data at ``path`` does, judged by its files' names, sizes and times."""
+    """A tag that changes when the data at ``path`` does, going by its files' names, sizes and times."""
     finished = Versions(spark, path).finished()
     if finished:
         return finished[-1].tag

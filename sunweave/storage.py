@@ -14,18 +14,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
+    """This application's part of the folder that all executors share, which ``spark.checkpoint.dir`` names.
 
     Only a single-machine session without that setting gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
+    named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named and not (in_use and absolute_path(spark, in_use).startswith(absolute_path(spark, named))):
+        context.setCheckpointDir(named)
+    elif not in_use:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="sunweave-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sunweave-"))
     return context.getCheckpointDir()
 
 

@@ -9,7 +9,7 @@ from sunweave.sources.deliveries import TEXT_OPTIONS, account_by_file, name_line
 from sunweave.sources.file_order import with_origin
 from sunweave.sources.stored import AppendTable
 from sunweave.storage import checkpoint
-from sunweave.streaming.runner import start
+from sunweave.streaming.runner import FILES_PER_BATCH, start
 
 
 class LiveDeliveries(DeliveryTables):
@@ -22,11 +22,11 @@ class LiveDeliveries(DeliveryTables):
         self.account = AppendTable(spark, f"{folder}/account")
 
     def follow(
-        self, landing_dir: str, every: str | None = None, files_per_batch: int | None = None
+        self, landing_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> list[StreamingQuery]:
         """Start picking up files, each once. A file must appear whole, as it does after a rename or an upload."""
-        batching = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        text = with_origin(self.spark.readStream.options(**TEXT_OPTIONS, **batching).text(landing_dir))
+        reader = self.spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
+        text = with_origin(reader.text(landing_dir))
 
         def ingest(batch: DataFrame, tag: str) -> None:
             lines = name_lines(batch, landing_dir)

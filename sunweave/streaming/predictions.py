@@ -1,4 +1,4 @@
-"""Blending and judging model outputs that arrive as streams."""
+"""Blending and measuring model outputs that arrive as streams."""
 
 from collections.abc import Mapping
 

@@ -17,6 +17,9 @@ from sunweave import storage
 from sunweave.functions.values import nan_to_null
 from sunweave.schema import ddl
 
+# A backlog is worked off in batches of this many files, which also bounds what one key can send to one task.
+FILES_PER_BATCH = 1_000
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,12 +30,10 @@ _starting = threading.Lock()
 
 
 def read_stream(
-    spark: SparkSession, path: str, types: Mapping[str, str], files_per_batch: int | None = None
+    spark: SparkSession, path: str, types: Mapping[str, str], files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, or a single file, with a declared schema and NaN as null."""
-    reader = spark.readStream.schema(ddl(types))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(types)).option("maxFilesPerTrigger", files_per_batch)
     if storage.is_file(spark, path):
         # The file source watches folders and patterns only, so the file is named by a pattern of one.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
@@ -53,7 +54,11 @@ def start(
 
     def handle(batch: DataFrame, number: int) -> None:
         # Computing the batch is what commits the stream's state, so it happens once, whatever is done with it then.
-        store_batch(storage.checkpoint(batch), f"batch{number}")
+        batch.persist().count()
+        try:
+            store_batch(batch, f"batch{number}")
+        finally:
+            batch.unpersist()
 
     writer = (
         rows.writeStream.foreachBatch(handle)

@@ -26,6 +26,8 @@ def awkward_columns() -> pd.DataFrame:
             "two far halves": np.repeat([-1e300, 7.0], n // 2) + draw.random(n),
             "half equal": np.where(np.arange(n) % 2, 0.0, draw.random(n) + 1),
             "mostly equal": np.where(draw.random(n) < 0.9, 3.0, draw.normal(size=n)),
+            "last bits apart": -1 - draw.integers(0, 40, n) * 2.0**-52,
+            "signed zeros": draw.choice([-0.0, 0.0, -1.0, 1.0], n),
             "wild": draw.standard_cauchy(n) ** 9,
             "one value": np.append(np.full(n - 1, np.nan), -4.0),
             "empty": np.nan,
@@ -33,14 +35,19 @@ def awkward_columns() -> pd.DataFrame:
     )
 
 
-@pytest.mark.parametrize("max_candidates", [1, 1_000, 1_000_000])
-def test_medians_are_exact_however_few_values_a_task_may_hold(spark, awkward_columns, max_candidates):
-    rows = nan_to_null(spark.createDataFrame(awkward_columns))
-    found = {row.column_name: row[1:] for row in exact_medians(rows, rows.columns, max_candidates).collect()}
+@pytest.mark.parametrize(("n_tasks", "rows_per_chunk"), [(1, 100_000), (1, 15_000), (7, 1)])
+def test_medians_are_exact_however_the_rows_are_divided(spark, awkward_columns, monkeypatch, n_tasks, rows_per_chunk):
+    monkeypatch.setattr("sunweave.operators.medians._ROWS_PER_CHUNK", rows_per_chunk)
+    rows = nan_to_null(spark.createDataFrame(awkward_columns)).repartition(n_tasks)
+    found = {row.column_name: row[1:] for row in exact_medians(rows, rows.columns).collect()}
     for name, values in awkward_columns.items():
         assert found[name] == (values.count(), values.isna().sum(), values.median() if values.count() else 0)
 
 
+def test_an_empty_table_has_zero_medians(spark):
+    assert exact_medians(observations(spark, []), ["nins"]).collect() == [("nins", 0, 0, 0.0)]
+
+
 def test_estimated_medians_are_close_in_rank(spark, awkward_columns):
     rows = nan_to_null(spark.createDataFrame(awkward_columns))
     for name, n_values, median in approximate_medians(rows, rows.columns).collect():

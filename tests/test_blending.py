@@ -105,7 +105,7 @@ def test_a_csv_form_keeps_its_columns_and_order(spark, tmp_path, caplog):
 
 
 def test_without_a_form_each_model_gets_a_single_column_with_every_row(spark, tmp_path):
-    predictions = small_table(spark, [(2, 3.0, 6.0), (0, 1.0, 4.0), (1, None, 5.0)], "row_id bigint, a double, b double")
+    predictions = small_table(spark, [(2, 3.0, 6.0), (0, 1.0, 4.0), (1, None, 5.0)], "row_id int, a double, b double")
     write_model_submissions(None, predictions, {"first": "a", "second": "b"}, str(tmp_path))
     assert written(tmp_path, "*/model_name=first/*.csv") == [{"nins": "1.0"}, {"nins": ""}, {"nins": "3.0"}]
     assert written(tmp_path, "*/model_name=second/*.csv") == [{"nins": "4.0"}, {"nins": "5.0"}, {"nins": "6.0"}]

@@ -57,7 +57,8 @@ def test_unlocated_sites_and_the_target_can_be_left_alone(spark, caplog):
     here = {"pv_id": "a", "coord1": 0.0, "coord2": 0.0, "obs_time": at(0)}
     rows = observations(spark, [{**here, "nins": 5.0}, here, {"pv_id": "nowhere", "obs_time": at(0)}])
     centroids = Centroids({0: (0.0, 0.0)})
-    means = means_by_hour(hourly_means(with_clusters(rows, centroids)), centroids)
+    rows = with_clusters(rows, centroids, keep_unclustered=True)
+    means = means_by_hour(hourly_means(rows), centroids)
 
     standard = cluster_feature_table(rows, centroids, means)
     assert (column(standard, "nins"), column(standard, "nins_measured")) == ([5.0, 5.0], [5.0, None])

@@ -92,7 +92,7 @@ def test_the_small_commands(spark, csv_files, tmp_path, capsys):
     train, out = csv_files["train_path"], str(tmp_path / "out")
     for command in (["split"], ["ingest"], ["export-clusters", "--clusters", "2"]):
         assert main([*command, train, out]) == 0
-    assert {"train", "val", "observations", "quarantine", "model", "hour_ordered"} == set(storage.list_names(spark, out))
+    assert storage.list_names(spark, out) == ["hour_ordered", "model", "observations", "quarantine", "train", "val"]
     assert main(["compare", train, csv_files["test_path"]]) == 0
     assert "snow_depth" in capsys.readouterr().out
 
@@ -119,7 +119,9 @@ def test_a_stopped_run_resumes_with_what_it_finished(spark, data_dir, monkeypatc
     assert {step for (step, dataset), action in moved.actions.items() if action == "built"} == {"features"}
 
 
-@pytest.mark.parametrize(("step", "skip"), [("split", ["split"]), ("cluster", ["cluster"]), ("features", []), ("infer", [])])
+@pytest.mark.parametrize(
+    ("step", "skip"), [("split", ["split"]), ("cluster", ["cluster"]), ("features", []), ("infer", [])]
+)
 def test_a_step_without_its_input_fails_by_name(spark, data_dir, step, skip):
     with pytest.raises(StepFailedError, match=f"'{step}' failed: no (finished output|trained model)"):
         Tables(spark, data_dir).forecast("empty").run(step, skip)

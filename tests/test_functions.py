@@ -38,9 +38,9 @@ def sun_by_equation_of_time(moment: datetime) -> tuple[float, float]:
     equation = y * math.sin(2 * mean) - 2 * e * math.sin(anomaly) + 4 * e * y * math.sin(anomaly) * math.cos(2 * mean)
     equation -= y * y * math.sin(4 * mean) / 2 + 1.25 * e * e * math.sin(2 * anomaly)
     angle, place = math.radians(15 * (moment.hour + moment.minute / 60 - 21) + 128) + equation, math.radians(36)
-    height = math.asin(math.sin(place) * math.sin(declination) + math.cos(place) * math.cos(declination) * math.cos(angle))
+    up = math.sin(place) * math.sin(declination) + math.cos(place) * math.cos(declination) * math.cos(angle)
     bearing = math.atan2(math.sin(angle), math.cos(angle) * math.sin(place) - math.tan(declination) * math.cos(place))
-    return math.degrees(height), math.degrees(bearing) + 180
+    return math.degrees(math.asin(up)), math.degrees(bearing) + 180
 
 
 def test_sun_is_accurate_by_day_and_night_all_year(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunweave.operators.blocks import number_rows
 from sunweave.operators.fills import fill_across_sites, fill_within_site
-from sunweave.operators.gaps import Derived, FillRule, fill_gaps
+from sunweave.operators.gaps import FillRule, fill_gaps
 from sunweave.session import small_table
 from tests.builders import at, column, observations, plan_of
 from tests.compare import assert_same_rows
@@ -56,7 +56,8 @@ def filled_one_by_one(rows: list[dict], rule: FillRule) -> list[dict]:
         givers = [near for near in preferred if [near[name] for name in rule.group] == group]
         if rule.other_side:
             givers += [near for near in other if rule.across_groups or [near[name] for name in rule.group] == group]
-        result.append({**row, **{n: next((giver[n] for giver in givers if giver[n] is not None), None) for n in VALUES}})
+        taken = {name: next((giver[name] for giver in givers if giver[name] is not None), None) for name in VALUES}
+        result.append({**row, **taken})
     return result
 
 
@@ -74,15 +75,15 @@ def test_fill_equals_its_definition(spark, small_blocks, rule, seed):
 def test_a_wide_table_with_few_gaps_is_patched_without_sorting_it(spark, small_blocks):
     rows, rule = random_rows(3), RULES["later, then across groups"]
     complete = {f"complete_{number}": F.col("row_id") + number for number in range(70)}
-    filled = fill_gaps(as_table(spark, rows), [*complete, *VALUES], rule, Derived(lambda some: some.withColumns(complete)))
+    filled = fill_gaps(as_table(spark, rows), [*complete, *VALUES], rule, lambda some: some.withColumns(complete))
     assert "Window" not in plan_of(filled)
     assert_same_rows(filled, as_table(spark, filled_one_by_one(rows, rule)).withColumns(complete))
 
 
 def test_derived_columns_are_filled_not_recomputed(spark, small_blocks):
     rows = observations(spark, [{"pv_id": "a", "temp_a": 1.0}, {"pv_id": "a", "temp_a": 10.0, "temp_b": 20.0}])
-    total = Derived(lambda some: some.withColumn("total", F.col("temp_a") + F.col("temp_b")))
-    assert column(fill_within_site(rows, ["temp_b", "total"], total), "total") == [30.0, 30.0]
+    filled = fill_within_site(rows, ["temp_b", "total"], lambda some: some.selectExpr("*", "temp_a + temp_b AS total"))
+    assert column(filled, "total") == [30.0, 30.0]
 
 
 def test_rows_without_a_site(spark):
@@ -111,7 +112,10 @@ def test_numbers_restart_per_group_and_count_only_chosen_rows(spark, small_block
 
 def test_one_site_at_one_instant_is_spread_over_the_tasks_by_one_shuffle(spark, small_blocks):
     rows = spark.range(20_000).selectExpr(
-        "id AS row_id", "'big' AS pv_id", "TIMESTAMP_NTZ '2024-06-01 12:00:00.123456' AS obs_time", "if(id = 7, 1D, null) v"
+        "id AS row_id",
+        "'big' AS pv_id",
+        "TIMESTAMP_NTZ '2024-06-01 12:00:00.123456' AS obs_time",
+        "if(id = 7, 1D, null) AS v",
     )
     filled = fill_across_sites(rows.withColumn("w", F.col("v")), ["v", "w"])
     assert plan_of(filled).count(" Exchange ") == 1

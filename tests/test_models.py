@@ -57,7 +57,7 @@ def test_a_saved_model_predicts_the_same_from_any_column_order(spark, data_dir,
     reordered = made_up_rows.select(*reversed(made_up_rows.columns)).drop("constant")
     outputs = ["row_id", "p_absolute"]
     assert_same_rows(score(reordered, store.load_all()).select(outputs), score(made_up_rows, [model]).select(outputs))
-    assert store.importances("absolute").where("importance = 0").select("feature", "place").collect() == [("constant", 3)]
+    assert store.importances("absolute").where("importance = 0").collect() == [("constant", 0.0, 3)]
 
 
 def test_the_fit_does_not_depend_on_how_rows_are_stored(made_up_rows, training_set):

@@ -65,22 +65,26 @@ def test_repairs_equal_a_fresh_fill(spark, tmp_path):
     fill = SiteFill(["a", "b", "c"], tie_breakers=["n"])
     table = KeyedTable(spark, str(tmp_path), fill.keys)
 
+    def sometimes(share: float) -> float | None:
+        return draw.random() if draw.random() < share else None
+
     def some_readings(per_site: int, spread: int) -> dict:
         starts = {f"site {number}": draw.randrange(31 - spread) for number in range(60)}
         keys = [(s, at(start + draw.randrange(spread)), draw.randrange(2)) for s, start in [*starts.items()] * per_site]
-        return {key: (*key, *(draw.random() if draw.random() < share else None for share in (0.5, 0.1, 0.03))) for key in keys}
+        return {key: (*key, sometimes(0.5), sometimes(0.1), sometimes(0.03)) for key in keys}
 
     for per_site, spread in ((25, 30), (1, 1), (3, 4), (2, 30)):
         batch = some_readings(per_site, spread)
         current.update(batch)
-        table.upsert(fill.update(table.read() if table.finished() else None, small_table(spark, batch.values(), READING)))
+        stored = table.read() if table.finished() else None
+        table.upsert(fill.update(stored, small_table(spark, batch.values(), READING)))
         fresh = fill.initial(small_table(spark, current.values(), READING))
         assert_same_rows(table.read().drop("changed"), fresh.drop("changed"))
 
 
 def test_a_repair_touches_only_the_gap_it_falls_into(spark):
     fill = SiteFill(["a", "b", "c"])
-    history = [("s", at(hour), 0, None if hour in (48, 49) else 1.0, 7.0 if hour == 0 else None, None) for hour in range(99)]
+    history = [("s", at(h), 0, None if h in (48, 49) else 1.0, 7.0 if h == 0 else None, None) for h in range(99)]
     stored = fill.initial(small_table(spark, history, READING))
     repaired = fill.update(stored, small_table(spark, [("s", at(48.5), 0, 2.0, None, None)], READING))
     assert column(repaired, "obs_time", "obs_time") == [at(48), at(48.5)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sunweave import storage
-from sunweave.operators.blending import FAMILIES
+from sunweave.operators.blending import FAMILY_OUTPUT_TYPES
 from sunweave.queries import streams
 from sunweave.queries.tables import Tables
 from sunweave.schema import FEED_TYPES, LABELLED_TYPES, MODEL_OUTPUT_TYPES
@@ -121,7 +121,7 @@ def test_blends_are_released_once(spark, rough_dir, landing):
 
 
 def test_daily_errors(spark, rough_dir, landing):
-    predictions = landing.stream("val_predictions", {"row_id": "bigint", **{f"p_{name}": "double" for name in FAMILIES}})
+    predictions = landing.stream("val_predictions", FAMILY_OUTPUT_TYPES)
     measurements = landing.stream("pv_train", LABELLED_TYPES)
     job = LiveValidation(spark, landing.output)
     landing.run(lambda: job.follow(predictions, measurements))
