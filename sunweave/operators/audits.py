@@ -1,4 +1,4 @@
-"""Checks on prepared data: which columns differ, which rows are lost, and where filled values come from."""
+"""Checks on the data: which columns differ, which rows are lost, which sites move, and what is filled from where."""
 
 import logging
 from collections.abc import Sequence
@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunweave.functions.centroids import Centroids
 from sunweave.functions.values import nan_to_null, presence_words, unpack_presence, word_names
 from sunweave.operators.blocks import number_rows, sort_key
 from sunweave.operators.gaps import FillRule, fill_gaps
 from sunweave.operators.lookup import Lookup
-from sunweave.schema import CLUSTER, ROW_ID, SITE, TIME, quoted
+from sunweave.operators.sites import assign_clusters, located_sites
+from sunweave.schema import CLUSTER, COORDINATES, ROW_ID, SITE, TIME, quoted
 from sunweave.session import run_together, small_table
 from sunweave.storage import checkpoint
 
@@ -73,6 +75,29 @@ def audit_row_order(rows: DataFrame) -> DataFrame:
     return numbered.withColumn("status", F.expr(status))
 
 
+def moved_sites(rows: DataFrame, centroids: Centroids) -> DataFrame:
+    """The sites that report from more than one place, although the first one fixes their cluster.
+
+    ``n_elsewhere`` counts the rows from other places and ``n_other_cluster`` those that lie nearer to another centre.
+    """
+    homes = assign_clusters(located_sites(rows), centroids).selectExpr(SITE, CLUSTER, "coord1 home1", "coord2 home2")
+    located = Lookup(homes, [SITE]).attach(rows.dropna(subset=list(COORDINATES)), "inner")
+    distance = F.hypot(F.col("coord1") - F.col("home1"), F.col("coord2") - F.col("home2"))
+    return (
+        located.groupBy(SITE, CLUSTER, "home1", "home2", *COORDINATES)
+        .count()
+        .withColumns({"distance": distance, "strayed": centroids.nearest()[CLUSTER] != F.col(CLUSTER)})
+        .groupBy(SITE, CLUSTER)
+        .agg(
+            F.sum("count").alias("n_located"),
+            F.expr("sum(if(distance > 0, count, 0)) AS n_elsewhere"),
+            F.expr("sum(if(strayed, count, 0)) AS n_other_cluster"),
+            F.max("distance").alias("max_distance"),
+        )
+        .where("n_elsewhere > 0")
+    )
+
+
 def fill_provenance(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per site and column, how many values are measured and where the fill across sites takes the others from.
 

@@ -105,17 +105,41 @@ def peer_means(clustered: DataFrame) -> DataFrame:
     They are the cluster's totals less the site's own, so no row is ever paired with its peers.
     """
     rows = in_cluster_hours(clustered)
+    return Lookup(_site_hours(rows).drop(f"cluster_{TARGET}"), [SITE, HOUR]).attach(rows)
+
+
+def target_leakage(clustered: DataFrame) -> DataFrame:
+    """Per cluster, how well its hourly mean predicts the target with and without the row's own site in it.
+
+    Training rows get the first mean and unseen sites, in effect, the second. Where the two errors lie far apart, a
+    model learns to trust that mean more than it deserves. Only rows with a target and labelled peers count.
+    """
+    rows = in_cluster_hours(clustered)
+    means = Lookup(_site_hours(rows).select(SITE, HOUR, f"cluster_{TARGET}", f"peer_{TARGET}"), [SITE, HOUR])
+    return (
+        means.attach(rows)
+        .dropna(subset=[TARGET, f"peer_{TARGET}"])
+        .groupBy(CLUSTER)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr(f"avg(abs(cluster_{TARGET} - {TARGET})) AS mae_with_own_site"),
+            F.expr(f"avg(abs(peer_{TARGET} - {TARGET})) AS mae_without_own_site"),
+        )
+    )
+
+
+def _site_hours(rows: DataFrame) -> DataFrame:
+    """Per site and hour, the means of its peers, and the mean target of its whole cluster."""
     own = checkpoint(hourly_totals(rows, by=(SITE, *CLUSTER_HOUR)))
     sums = (F.sum(name).alias(f"all_{name}") for name in _TOTALS)
-    whole = own.groupBy(*CLUSTER_HOUR).agg(F.count("*").alias("n_sites"), *sums)
-    peers = Lookup(whole, CLUSTER_HOUR).attach(own)
-    peers = peers.selectExpr(
+    whole = Lookup(own.groupBy(*CLUSTER_HOUR).agg(F.count("*").alias("n_sites"), *sums), CLUSTER_HOUR)
+    return whole.attach(own).selectExpr(
         SITE,
         HOUR,
         "n_sites - 1 AS n_peer_sites",
         *(f"try_divide(all_sum_{m} - sum_{m}, all_count_{m} - count_{m}) AS peer_{m}" for m in CLUSTER_MEASURES),
+        f"try_divide(all_sum_{TARGET}, all_count_{TARGET}) AS cluster_{TARGET}",
     )
-    return Lookup(peers, [SITE, HOUR]).attach(rows)
 
 
 def site_coverage(clustered: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ from sunweave.operators.cluster_means import (
 from sunweave.operators.fills import fill_clusters_by_hour
 from sunweave.operators.holdout import DEFAULT_SEED
 from sunweave.operators.kmeans import DEFAULT_CLUSTERS, fit_centroids, refine_centroids, settle_sites
-from sunweave.operators.sites import located_sites, with_clusters
+from sunweave.operators.sites import located_sites, site_clusters
 from sunweave.schema import POSITION
 from sunweave.session import run_together
 from sunweave.sources.csv_files import publish_csv, write_csv
 from sunweave.sources.observations import Source
-from sunweave.sources.stored import Snapshot
+from sunweave.sources.stored import Snapshot, spill
 from sunweave.sources.versions import Versions, recipe_tag
 
 _MEANS = {"raw": hourly_means, "filled": filled_hourly_means}
@@ -103,7 +103,10 @@ class ClusterFolder:
         """The source's rows with their cluster, if any; its sites are located once for the means and the features."""
         key = (source.path, source.tag, self._model.current())
         if key not in self._clustered:
-            self._clustered[key] = with_clusters(source.rows, self.centroids(), keep_unclustered=True)
+            clusters = site_clusters(source.rows, self.centroids())
+            rows = clusters.attach(source.rows)
+            # The rows are scanned several times, and a join that shuffles them should not be repeated each time.
+            self._clustered[key] = rows if clusters.is_broadcast else spill(rows, "clustered")
         return self._clustered[key]
 
     def _means(self, kind: str) -> Snapshot:

@@ -12,6 +12,7 @@ from sunweave.operators.cluster_means import (
     means_by_hour,
     peer_means,
     site_coverage,
+    target_leakage,
     widen,
 )
 from sunweave.operators.holdout import split_by_site
@@ -82,6 +83,19 @@ PEER_MEANS_SQL = f"""
     FROM timed JOIN peers USING (pv_id, obs_hour)"""
 
 
+def cluster_mean_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster, how much closer its hourly mean lies to a training row's target because that row helped make it."""
+    return target_leakage(Tables(spark, data_dir).clustered_train)
+
+
+TARGET_LEAKAGE_SQL = f"""
+    WITH peers AS ({PEER_MEANS_SQL}), means AS {sql.hour_means(_CLUSTERED)}, labelled AS {sql.LABELLED}
+    SELECT cluster_no, count(*) AS n_rows, avg(abs(means.nins - labelled.nins)) AS mae_with_own_site,
+           avg(abs(peer_nins - labelled.nins)) AS mae_without_own_site
+    FROM peers JOIN means USING (cluster_no, obs_hour) JOIN labelled USING (row_id)
+    WHERE peer_nins IS NOT NULL GROUP BY cluster_no"""
+
+
 def approx_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many sites stand behind each hourly cluster mean, to spot those that rest on few."""
     return site_coverage(Tables(spark, data_dir).clustered_train)

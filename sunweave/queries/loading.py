@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunweave.functions.clock import to_utc
 from sunweave.operators.audits import audit_row_order, compare_columns
-from sunweave.operators.blocks import number_rows
 from sunweave.operators.holdout import summarize_splits
+from sunweave.operators.ordering import with_positions
 from sunweave.operators.sites import with_clusters
 from sunweave.plans.ingest import ingest_deliveries
 from sunweave.plans.split import read_split, split_sites
@@ -104,10 +104,7 @@ SPLIT_SIZES_SQL = " UNION ALL ".join(
 
 def sort_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row's position by site and time, and its position in the file, which leads back."""
-    rows = Tables(spark, data_dir).train.select(ROW_ID, TIME, SITE)
-    in_file = number_rows(rows, [ROW_ID], "file_position")
-    by_site = number_rows(in_file, [SITE, TIME, ROW_ID], "sorted_position", keys=rows)
-    return by_site.select(*rows.columns, "sorted_position", "file_position")
+    return with_positions(Tables(spark, data_dir).train.select(ROW_ID, TIME, SITE))
 
 
 SORTED_POSITIONS_SQL = """

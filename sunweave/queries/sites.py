@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunweave.operators.audits import moved_sites
 from sunweave.operators.kmeans import describe_clusters, fit_centroids, settle_sites
 from sunweave.operators.sites import assign_clusters, list_sites, located_sites
 from sunweave.plans.clustering import ClusterFolder
@@ -33,6 +34,25 @@ NEAREST_CENTRES_SQL = f"""
     LEFT JOIN {sql.nearest(sql.locations(sql.TEST))} USING (pv_id)"""
 
 
+def moved_site_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled sites whose first location no longer holds, and how many of their rows belong to another cluster."""
+    tables = Tables(spark, data_dir)
+    return moved_sites(tables.train, tables.centroids)
+
+
+MOVED_SITES_SQL = f"""
+    WITH homes AS {sql.nearest(sql.locations(sql.TRAIN))}, observed AS {sql.TRAIN},
+    placed AS (
+        SELECT r.pv_id, h.cluster_no, c.cluster_no AS nearest_no,
+               sqrt(pow(r.coord1 - h.coord1, 2) + pow(r.coord2 - h.coord2, 2)) AS from_home
+        FROM observed r, homes h, cluster_centroids c WHERE r.pv_id = h.pv_id AND r.coord1 + r.coord2 IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY row_id ORDER BY pow(r.coord1 - c.coord1, 2) + pow(r.coord2 - c.coord2, 2), c.cluster_no) = 1)
+    SELECT pv_id, cluster_no, count(*) AS n_located, count(*) FILTER (from_home > 0) AS n_elsewhere,
+           count(*) FILTER (nearest_no != cluster_no) AS n_other_cluster, max(from_home) AS max_distance
+    FROM placed GROUP BY pv_id, cluster_no HAVING n_elsewhere > 0"""
+
+
 def fit_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save ten location clusters; every located site comes back with its centre under the reloaded model."""
     tables = Tables(spark, data_dir)

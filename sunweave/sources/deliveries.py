@@ -60,7 +60,8 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     ``lines`` has ``line_id``, ``file_name`` and ``line_text``; a file's lowest ``line_id`` is its header. The status
     is the first that applies of ``missing_columns`` (the header lacks time, site or a coordinate), ``bad_shape``
     (another number of fields than the header, or an open quote), ``bad_value`` (an unreadable time or number) and
-    ``ok``. Only ``ok`` lines have values. Unknown columns are ignored and absent ones are null.
+    ``ok``. Only ``ok`` lines have values, and only the others keep their text. Unknown columns are ignored and absent
+    ones are null.
     """
     body = _headers(lines).attach(lines).where(f"{LINE_ID} > _header_id AND {LINE_TEXT} != ''")
 
@@ -98,7 +99,11 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         **{name: f"_texts[{at}]" for at, name in enumerate(_TEXTS)},
     }
     return checked.selectExpr(
-        *own, STATUS, *(f"if({STATUS} = 'ok', {values[name]}, null) AS {name}" for name in OBSERVATION_TYPES)
+        LINE_ID,
+        FILE_NAME,
+        f"if({STATUS} = 'ok', null, {LINE_TEXT}) AS {LINE_TEXT}",
+        STATUS,
+        *(f"if({STATUS} = 'ok', {values[name]}, null) AS {name}" for name in OBSERVATION_TYPES),
     )
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from sunweave import storage
 from sunweave.functions.clock import instant_to_local_sql, parse_local_time_sql
 from sunweave.functions.values import nan_to_null
-from sunweave.operators.blocks import keep_first
-from sunweave.schema import DELIVERED_NAMES, FEED_TYPES, LABELLED_TYPES, ROW_ID, quoted
+from sunweave.operators.blocks import keep_first, number_rows
+from sunweave.schema import DELIVERED_NAMES, FEED_TYPES, LABELLED_TYPES, LINE_KEY, ROW_ID, quoted
 from sunweave.sources.csv_files import is_exported_csv, read_csv
 from sunweave.sources.deliveries import parse_number_sql, unless_null_mark_sql
 from sunweave.sources.file_order import FILE_PATH, number_records, with_origin
-from sunweave.sources.stored import spill
+from sunweave.sources.stored import AppendTable, spill
 from sunweave.sources.versions import input_tag, resolve
 
 _DECLARED_TYPES = {**LABELLED_TYPES, **FEED_TYPES}
@@ -33,9 +33,10 @@ class Source:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """See :func:`read_observations`. Jobs scan their input several times, so CSV is parsed once into Parquet."""
-        rows = read_observations(self.spark, self.path, self.first_rows)
-        return spill(rows, "parsed") if _holds_csv(self.spark, resolve(self.spark, str(self.path))) else rows
+        """See :func:`read_observations`. Jobs scan their input several times, so parsing and numbering are stored."""
+        rows, files = read_observations(self.spark, self.path, self.first_rows), resolve(self.spark, str(self.path))
+        is_costly = _holds_csv(self.spark, files) or AppendTable(self.spark, files).finished()
+        return spill(rows, "input") if is_costly else rows
 
     @cached_property
     def tag(self) -> str:
@@ -63,7 +64,7 @@ def read_form(spark: SparkSession, path: str) -> SubmissionForm:
 
 
 def read_observations(spark: SparkSession, path: str, first_rows: int | None = None) -> DataFrame:
-    """Read a Parquet or CSV file or folder, or the current version of a job's output.
+    """Read a Parquet or CSV file or folder, a job's current output, or the table of ingested deliveries.
 
     Known columns get their declared names and types, times are put on the local clock and NaN becomes null. Data
     without ``row_id`` is numbered in file order. ``first_rows`` keeps only the start of the data, for a trial run.
@@ -72,6 +73,8 @@ def read_observations(spark: SparkSession, path: str, first_rows: int | None = N
     if storage.exists(spark, f"{files}/{_VIEW_FILE}"):
         view = storage.read_json(spark, f"{files}/{_VIEW_FILE}")
         rows = Source(spark, view["path"], view["first_rows"]).rows.where(view["condition"])
+    elif (ingested := AppendTable(spark, files)).finished():
+        rows = number_rows(ingested.read(), LINE_KEY, ROW_ID).select(*LABELLED_TYPES)
     elif is_exported_csv(spark, files):
         rows = conform(_numbered(read_csv(spark, files)))
     elif _holds_csv(spark, files):

@@ -37,6 +37,8 @@ class Snapshot(Versions):
 class AppendTable(Versions):
     """A table of which every version adds rows."""
 
+    prefix = "added"
+
     def has(self, tag: str) -> bool:
         """Whether the batch of that name is already in the table."""
         return any(version.tag.removeprefix(_WHOLE) == tag for version in self.finished())
@@ -66,6 +68,8 @@ class KeyedTable(AppendTable):
     An update writes only the changed rows. Keys must not be null.
     """
 
+    prefix = "changed"
+
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 50):
         super().__init__(spark, folder)
         self.keys = list(keys)

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from sunweave import storage
 
 _MARKER = ".done"
-_NAME = re.compile(r"v(\d{8})-(\w+)")
+_NAME = re.compile(r"[a-z]+(\d{8})-(\w+)")
 _building: dict[str, threading.Lock] = {}
 
 
@@ -42,16 +42,23 @@ def recipe_tag(*ingredients) -> str:
 class Versions:
     """The successive versions of one output."""
 
+    prefix = "v"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
 
     def finished(self) -> list[Version]:
         """All finished versions, oldest first."""
-        markers = storage.list_names(self.spark, self.folder, f"v*{_MARKER}")
+        markers = storage.list_names(self.spark, self.folder, f"{self.prefix}[0-9]*{_MARKER}")
         names = filter(None, (_NAME.fullmatch(marker.removesuffix(_MARKER)) for marker in markers))
         return [Version(f"{self.folder}/{name[0]}", name[2]) for name in names]
 
+    def n_started(self) -> int:
+        """The highest number in use, by a finished version or not."""
+        names = storage.list_names(self.spark, self.folder, f"{self.prefix}[0-9]*")
+        return max((int(name[1]) for name in map(_NAME.match, names) if name), default=0)
+
     def current(self) -> Version:
         """The newest finished version."""
         finished = self.finished()
@@ -65,10 +72,8 @@ class Versions:
 
     def publish(self, write: Callable[[str], None], tag: str | None = None) -> Version:
         """Have ``write`` fill a new folder, and make that the current version once it has succeeded."""
-        started = filter(None, map(_NAME.match, storage.list_names(self.spark, self.folder, "v*")))
-        number = 1 + max((int(name[1]) for name in started), default=0)
         tag = tag or uuid.uuid4().hex[:16]
-        version = Version(f"{self.folder}/v{number:08d}-{tag}", tag)
+        version = Version(f"{self.folder}/{self.prefix}{self.n_started() + 1:08d}-{tag}", tag)
         write(version.path)
         storage.touch(self.spark, version.path + _MARKER)
         return version
@@ -84,9 +89,8 @@ class Versions:
 
 def resolve(spark: SparkSession, path: str) -> str:
     """Where the files of ``path`` are: in its current version if a job wrote it, else in the path itself."""
-    if any(map(_NAME.fullmatch, storage.list_names(spark, path, "v[0-9]*"))):
-        return Versions(spark, path).current().path
-    return path
+    versions = Versions(spark, path)
+    return versions.current().path if versions.n_started() else path
 
 
 def input_tag(spark: SparkSession, path: str) -> str:

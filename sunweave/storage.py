@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the folder that all executors share, which ``spark.checkpoint.dir`` names.
 
@@ -23,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     if named and not (in_use and absolute_path(spark, in_use).startswith(absolute_path(spark, named))):
         context.setCheckpointDir(named)
     elif not in_use:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="sunweave-"))
     return context.getCheckpointDir()

@@ -54,11 +54,7 @@ def start(
 
     def handle(batch: DataFrame, number: int) -> None:
         # Computing the batch is what commits the stream's state, so it happens once, whatever is done with it then.
-        batch.persist().count()
-        try:
-            store_batch(batch, f"batch{number}")
-        finally:
-            batch.unpersist()
+        store_batch(storage.checkpoint(batch), f"batch{number}")
 
     writer = (
         rows.writeStream.foreachBatch(handle)
@@ -66,7 +62,7 @@ def start(
         .option("checkpointLocation", progress_dir)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _state_on_disk(rows.sparkSession):
+    with _stream_defaults(rows.sparkSession):
         return writer.start()
 
 
@@ -81,10 +77,14 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession):
+def _stream_defaults(spark: SparkSession):
     """A query copies the session's settings as it starts, so the session itself is left as it was."""
+    defaults = dict(_STATE_ON_DISK)
+    if storage.is_single_machine(spark):
+        # Every shuffle partition gets its own store, and Spark's default of 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         for key, value in unset.items():
             spark.conf.set(key, value)
         try:

@@ -16,6 +16,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            # The tests run thousands of tiny jobs, which are over before the JVM's optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -52,6 +52,15 @@ def test_the_ensemble_from_raw_data(whole_run, data_dir):
     assert_good_forecast(whole_run, sql.VAL_SIDE, data_dir)
 
 
+def test_the_forecast_does_not_depend_on_how_the_input_is_stored(spark, data_dir, whole_run, tmp_path):
+    for table in ("pv_train", "pv_test", "submission_sample"):
+        shuffled = spark.read.parquet(f"{data_dir}/{table}.parquet").repartition(5)
+        shuffled.sortWithinPartitions("obs_time").write.parquet(f"{tmp_path}/{table}.parquet")
+    again = models.end_to_end_forecast_run(spark, str(tmp_path)).toPandas()
+    in_order = (rows.sort_values(["dataset", "row_id"], ignore_index=True) for rows in (again, whole_run))
+    pd.testing.assert_frame_equal(*in_order)
+
+
 def test_a_single_model_from_raw_data(spark, data_dir):
     assert_good_forecast(models.single_model_submission_job(spark, data_dir).toPandas(), sql.VAL_SIDE, data_dir)
 

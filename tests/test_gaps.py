@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sunweave.operators.blocks import number_rows
 from sunweave.operators.fills import fill_across_sites, fill_within_site
 from sunweave.operators.gaps import FillRule, fill_gaps
+from sunweave.operators.ordering import in_file_order, in_site_order
 from sunweave.session import small_table
 from tests.builders import at, column, observations, plan_of
 from tests.compare import assert_same_rows
@@ -110,6 +111,13 @@ def test_numbers_restart_per_group_and_count_only_chosen_rows(spark, small_block
     assert len(numbered) == len(rows)
 
 
+def test_sorting_by_site_and_time_and_back(spark):
+    rows = observations(spark, [{"obs_time": at(0)}, {"pv_id": "b"}, {"pv_id": "b", "obs_time": at(1)}, {"pv_id": "a"}])
+    assert [row.row_id for row in in_site_order(rows).collect()] == [3, 2, 1, 0]
+    assert [row.row_id for row in in_site_order(rows.drop("pv_id")).collect()] == [0, 2, 1, 3]
+    assert in_file_order(in_site_order(rows)).collect() == rows.collect()
+
+
 def test_one_site_at_one_instant_is_spread_over_the_tasks_by_one_shuffle(spark, small_blocks):
     rows = spark.range(20_000).selectExpr(
         "id AS row_id",

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from sunweave import storage
 from sunweave.operators.blending import FAMILY_OUTPUT_TYPES
 from sunweave.queries import streams
+from sunweave.queries.models import ensemble_run
 from sunweave.queries.tables import Tables
-from sunweave.schema import FEED_TYPES, LABELLED_TYPES, MODEL_OUTPUT_TYPES
-from sunweave.sources.stored import AppendTable
+from sunweave.schema import FEED_TYPES, LABELLED_TYPES, MODEL_OUTPUT_TYPES, UNLABELLED_TYPES
 from sunweave.streaming.deliveries import LiveDeliveries
 from sunweave.streaming.enrichment import EnrichedTable, message_features
 from sunweave.streaming.feed import (
@@ -21,6 +21,7 @@ from sunweave.streaming.feed import (
     SiteRegistry,
     without_redeliveries,
 )
+from sunweave.streaming.nowcast import Nowcast
 from sunweave.streaming.predictions import LiveBlend, LiveValidation
 from sunweave.streaming.runner import read_stream, wait_for
 from tests.compare import assert_same_rows, run_sql
@@ -115,7 +116,7 @@ def test_blends_are_released_once(spark, rough_dir, landing):
     job, outputs = LiveBlend(spark, landing.output), landing.stream("test_predictions", MODEL_OUTPUT_TYPES)
     landing.run(lambda: job.follow(outputs))
     assert_same_rows(job.read(), run_sql(streams.RELEASED_BLENDS_SQL, rough_dir))
-    every_write = AppendTable(spark, job.table.folder).read()
+    every_write = spark.read.parquet(*(version.path for version in job.table.finished()))
     assert every_write.where("n_models = 3").count() == job.read().where("n_models = 3").count()
     assert job.pending().count() == job.read().where("n_models < 3").count() > 0
 
@@ -128,6 +129,22 @@ def test_daily_errors(spark, rough_dir, landing):
     assert_same_rows(job.read(), run_sql(streams.DAILY_ERRORS_SQL, rough_dir))
 
 
+def test_the_nowcast_ends_the_same_however_late_readings_and_means_come(spark, rough_dir, landing, feed):
+    tables = Tables(spark, rough_dir)
+    at_once = streams.stream_live_nowcast(spark, rough_dir)
+    means = LiveClusterMeans(spark, f"{landing.output}/means", tables.train_clusters)
+    means.create(tables.train)
+    job = Nowcast(spark, landing.output, ensemble_run(tables).models.load_all(), tables.centroids, means.read)
+    readings = landing.stream("pv_test", UNLABELLED_TYPES)
+
+    def follow_both():
+        wait_for(*means.follow(feed))
+        return job.follow(readings)
+
+    landing.run(follow_both)
+    assert_same_rows(job.read(), at_once)
+
+
 def test_each_delivery_is_ingested_once(spark, tmp_path):
     # The deliveries, the broken lines included, are made up.
     folder, job = tmp_path / "landing", LiveDeliveries(spark, str(tmp_path / "output"))
