@@ -27,34 +27,38 @@ def add_solar_features(
     rows: DataFrame, latitude: float = FLEET_LATITUDE, longitude: float = FLEET_LONGITUDE, time: str = TIME
 ) -> DataFrame:
     """Add the sun's apparent height (0 at night) and its bearing clockwise from north, seen from one place."""
-    air_density = double_sql(_PRESSURE_HPA / 1010 * 283 / (273 + _TEMPERATURE_CELSIUS))
-    seen = f"_height + {air_density} * 1.02D / 60 / tan(radians(_height + 10.3D / (_height + 5.11D)))"
-    altitude = f"CASE WHEN _height < -0.8333D THEN 0D WHEN _height IS NOT NULL THEN greatest({seen}, 0D) END"
-    east, north, up = _direction_sql(time, latitude, longitude)
-    position = {
-        "_height": f"degrees(atan2({up}, sqrt(abs(1 - pow({up}, 2)))))",
-        "_bearing": f"(degrees(atan2({east}, {north})) + 360) % 360",
-    }
-    features = dict(zip(SOLAR_FEATURES, (altitude, "_bearing", f"tinyint({altitude} > 0)", f"{altitude} / 90")))
-    for stage in (position, features):
+    angles, position = _earth_angles(time, longitude), _true_position(latitude)
+    for stage in (angles, position, _features()):
         rows = rows.withColumns({name: F.expr(formula) for name, formula in stage.items()})
-    return rows.drop(*position)
+    return rows.drop(*angles, *position)
 
 
-def _direction_sql(time: str, latitude: float, longitude: float) -> tuple[str, str, str]:
-    """The unit vector towards the sun, as east, north and up. Spark evaluates the repeated terms once."""
+def _earth_angles(time: str, longitude: float) -> dict[str, str]:
+    """How far the earth has come along its orbit, how far it is tilted, and how far it has turned."""
     since_j2000 = f"{time} - INTERVAL {UTC_OFFSET_HOURS} HOURS - TIMESTAMP_NTZ '2000-01-01 12:00:00'"
     days = f"(bigint(cast({since_j2000} AS INTERVAL SECOND)) / 86400D)"
     anomaly = f"radians(357.528D + 0.9856003D * {days})"
-    along_orbit = f"radians(280.460D + 0.9856474D * {days} + 1.915D * sin({anomaly}) + 0.020D * sin(2 * {anomaly}))"
-    tilt = f"radians(23.439D - 0.0000004D * {days})"
-    sidereal = f"radians(280.46061837D + 360.98564736629D * {days} + {double_sql(longitude)})"
+    return {
+        "_orbit": f"radians(280.460D + 0.9856474D * {days} + 1.915D * sin({anomaly}) + 0.020D * sin(2 * {anomaly}))",
+        "_tilt": f"radians(23.439D - 0.0000004D * {days})",
+        "_turn": f"radians(280.46061837D + 360.98564736629D * {days} + {double_sql(longitude)})",
+    }
+
 
-    x, y, z = f"cos({along_orbit})", f"cos({tilt}) * sin({along_orbit})", f"sin({tilt}) * sin({along_orbit})"
-    meridian = f"({x} * cos({sidereal}) + {y} * sin({sidereal}))"
+def _true_position(latitude: float) -> dict[str, str]:
+    """The unit vector towards the sun, taken from the stars' frame to the local horizon."""
+    x, y, z = "cos(_orbit)", "cos(_tilt) * sin(_orbit)", "sin(_tilt) * sin(_orbit)"
+    east, meridian = f"({y} * cos(_turn) - {x} * sin(_turn))", f"({x} * cos(_turn) + {y} * sin(_turn))"
     sine, cosine = double_sql(math.sin(math.radians(latitude))), double_sql(math.cos(math.radians(latitude)))
-    return (
-        f"({y} * cos({sidereal}) - {x} * sin({sidereal}))",
-        f"({z} * {cosine} - {meridian} * {sine})",
-        f"({z} * {sine} + {meridian} * {cosine})",
-    )
+    north, up = f"({z} * {cosine} - {meridian} * {sine})", f"({z} * {sine} + {meridian} * {cosine})"
+    return {
+        "_height": f"degrees(atan2({up}, sqrt(abs(1 - {up} * {up}))))",
+        "_bearing": f"(degrees(atan2({east}, {north})) + 360) % 360",
+    }
+
+
+def _features() -> dict[str, str]:
+    air_density = double_sql(_PRESSURE_HPA / 1010 * 283 / (273 + _TEMPERATURE_CELSIUS))
+    seen = f"_height + {air_density} * 1.02D / 60 / tan(radians(_height + 10.3D / (_height + 5.11D)))"
+    altitude = f"CASE WHEN _height < -0.8333D THEN 0D WHEN _height IS NOT NULL THEN greatest({seen}, 0D) END"
+    return dict(zip(SOLAR_FEATURES, (altitude, "_bearing", f"tinyint({altitude} > 0)", f"{altitude} / 90")))

@@ -70,6 +70,8 @@ def outputs_by_row(outputs: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     ``columns`` maps model names to column names. Negatives are raised to 0 and repeated outputs count once.
     """
+    if not columns:
+        return outputs.select(ROW_ID).limit(0)
     answers = (
         F.max(F.when(F.col(MODEL_NAME) == model, non_negative(PREDICTION))).alias(column)
         for model, column in columns.items()

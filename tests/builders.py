@@ -1,9 +1,10 @@
-"""Small made-up tables for tests."""
+"""Small made-up tables and other helpers for tests."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunweave.operators import blocks
 from sunweave.schema import FEED_TYPES, LABELLED_TYPES, ddl
 from sunweave.session import small_table
 
@@ -31,6 +32,13 @@ def column(rows: DataFrame, name: str, order: str = "row_id") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
 
+def use_small_blocks(monkeypatch) -> None:
+    """Cut even a few rows into several blocks, so that gaps and groups cross block limits."""
+    monkeypatch.setattr(blocks, "LEAST_ROWS_PER_BLOCK", 1)
+    monkeypatch.setattr(blocks, "MOST_ROWS_PER_BLOCK", 1)
+    monkeypatch.setattr(blocks, "MAX_BLOCKS", 7)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from sunweave.operators import blocks
 from sunweave.operators.lookup import BROADCAST_LIMIT_SETTING
 from sunweave.session import start_session
+from tests.builders import use_small_blocks
 from tests.rough_data import write_rough_copy
 
 
@@ -20,6 +20,7 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             # Far from the fleet's clock and with daylight saving: no result may depend on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -43,10 +44,7 @@ def rough_dir(data_dir, tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    """Cut even a few rows into several blocks, so that gaps and groups cross block limits."""
-    monkeypatch.setattr(blocks, "LEAST_ROWS_PER_BLOCK", 1)
-    monkeypatch.setattr(blocks, "MOST_ROWS_PER_BLOCK", 1)
-    monkeypatch.setattr(blocks, "MAX_BLOCKS", 7)
+    use_small_blocks(monkeypatch)
 
 
 @pytest.fixture

@@ -11,7 +11,7 @@ ODD_SITES = ("", " ", "null", 'say "hi", twice', "back\\slash", "two\nlines", "
 ODD_TAGS = ("", " lead", "NA", "tail\\", '"', "a\r\nb", "tab\t")
 # The first two do not exist, or exist twice, on the test session's clock.
 ODD_TIMES = (datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30), datetime(2024, 2, 29, 23, 59, 59, 999999))
-ODD_MODELS = ("SQUARED", "absolute/squared=2", "01")
+ODD_MODELS = ("SQUARED", "absolute/squared=2", "01", "모델 1", "")
 ODD_FILES = {
     "header only.csv": ["time,pv_id,coord1,coord2"],
     "_hidden/with slash": [

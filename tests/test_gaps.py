@@ -73,6 +73,15 @@ def test_fill_equals_its_definition(spark, small_blocks, rule, seed):
     assert_same_rows(fill_gaps(as_table(spark, rows), VALUES, rule), as_table(spark, filled_one_by_one(rows, rule)))
 
 
+def test_fill_and_positions_hold_with_about_one_row_per_block(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr("sunweave.operators.blocks.MAX_BLOCKS", 130)
+    rows, rule = random_rows(5), RULES["later, then across groups"]
+    filled = fill_gaps(as_table(spark, rows), VALUES, rule, position="position")
+    assert filled.select(F.spark_partition_id()).distinct().count() == 130
+    expected = [{**row, "position": position} for position, row in enumerate(filled_one_by_one(rows, rule))]
+    assert [row.asDict() for row in filled.collect()] == expected
+
+
 def test_a_wide_table_with_few_gaps_is_patched_without_sorting_it(spark, small_blocks):
     rows, rule = random_rows(3), RULES["later, then across groups"]
     complete = {f"complete_{number}": F.col("row_id") + number for number in range(70)}
