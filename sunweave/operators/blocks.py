@@ -48,30 +48,27 @@ class Blocks:
         keys = rows.select(sort_key(order).alias(KEY))
         n_rows = keys.count()
         wanted = task_count(rows.sparkSession, n_rows, least_rows=LEAST_ROWS_PER_BLOCK, most_rows=MOST_ROWS_PER_BLOCK)
-        self.count = min(wanted, MAX_BLOCKS)
-        self._limits = self._sample_limits(keys, n_rows) if self.count > 1 else None
-
-    def _sample_limits(self, keys: DataFrame, n_rows: int) -> Column:
-        n_sampled = min(self.count * _SAMPLED_KEYS_PER_BLOCK, _MAX_SAMPLED_KEYS, n_rows)
-        sample = keys.sample(n_sampled / n_rows, seed=0).agg(F.sort_array(F.collect_list(KEY)).alias("keys"))
-        spaced = f"transform(sequence(1L, {self.count - 1}), i -> get(keys, int(i * size(keys) div {self.count})))"
-        limits = sample.select(F.to_json(F.expr(spaced), _EXACT_TIMES)).first()[0]
-        return F.from_json(F.lit(limits), ArrayType(keys.schema[KEY].dataType), _EXACT_TIMES)
+        self._limits = _sample_limits(keys, n_rows, min(wanted, MAX_BLOCKS))
+        self._limits_type = ArrayType(keys.schema[KEY].dataType)
+        self.count = len(self._limits) + 1
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``KEY`` and ``BLOCK``, by a binary search of the limits that Spark can compile."""
         rows = rows.withColumns({KEY: sort_key(self.order), BLOCK: F.lit(0)})
-        steps = [2**power for power in reversed(range((self.count - 1).bit_length()))]
+        steps = [2**power for power in reversed(range(len(self._limits).bit_length()))]
         for some_steps in batched(steps, _STEPS_PER_PROJECTION):
-            rows = rows.withColumn(BLOCK, F.col(BLOCK) + self._advance(0, some_steps))
+            rows = rows.withColumn(BLOCK, F.col(BLOCK) + self._advance(2 * some_steps[0], 0, some_steps))
         return rows
 
-    def _advance(self, gone: int, steps: Sequence[int]) -> Column:
+    def _advance(self, span: int, gone: int, steps: Sequence[int]) -> Column:
+        """How far into its range of ``span`` blocks a row gets with ``steps``, given that it has got to ``gone``."""
         if not steps:
             return F.lit(gone)
         further = gone + steps[0]
-        reached = F.col(KEY) >= F.get(self._limits, F.col(BLOCK) + (further - 1))
-        return F.when(reached, self._advance(further, steps[1:])).otherwise(self._advance(gone, steps[1:]))
+        # Each comparison holds just the limits that it can meet, so the plan has every limit once.
+        limits = F.from_json(F.lit(f"[{','.join(self._limits[further - 1 :: span])}]"), self._limits_type, _EXACT_TIMES)
+        reached = F.col(KEY) >= F.get(limits, F.expr(f"int({BLOCK} div {span})"))
+        return F.when(reached, self._advance(span, further, steps[1:])).otherwise(self._advance(span, gone, steps[1:]))
 
     def distribute(self, located: DataFrame) -> DataFrame:
         """Give every block a task of its own; windows partitioned by ``BLOCK`` then need no further shuffle."""
@@ -114,6 +111,16 @@ class Blocks:
         return distributed.join(F.broadcast(offsets), piece == F.col("_piece"), "left").drop("_piece")
 
 
+def _sample_limits(keys: DataFrame, n_rows: int, n_blocks: int) -> list[str]:
+    """The first key of every block but the first, as JSON, from a sample of bounded size."""
+    if n_blocks == 1:
+        return []
+    n_sampled = min(n_blocks * _SAMPLED_KEYS_PER_BLOCK, _MAX_SAMPLED_KEYS, n_rows)
+    sample = keys.sample(n_sampled / n_rows, seed=0).agg(F.sort_array(F.collect_list(KEY)).alias("keys"))
+    spaced = F.expr(f"transform(sequence(1L, {n_blocks - 1}), i -> keys[int(i * size(keys) div {n_blocks})])")
+    return sample.select(F.transform(spaced, lambda key: F.to_json(key, _EXACT_TIMES))).first()[0]
+
+
 def keep_first(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
     """The first ``n_rows`` by ``order``. A plain limit ends in a single task, so it serves only small numbers."""
     if n_rows <= _MAX_ROWS_FOR_TOP_K:

@@ -53,8 +53,10 @@ def fill_gaps(
     ``derive`` may first add columns row by row. It is applied after the shuffle, which thus carries only its inputs.
     If ``position`` is given, a column of that name numbers the rows in the sort order at no further shuffle.
     """
-    blocks = Blocks(rows, (*rule.group, *rule.order))
     unfilled = derive(rows)
+    if not columns:
+        raise ValueError("there is no column to fill")
+    blocks = Blocks(rows, (*rule.group, *rule.order))
     donors, fillable = _find_donors(unfilled, columns, blocks)
     if not fillable and not position:
         return unfilled
@@ -73,11 +75,7 @@ def _find_donors(rows: DataFrame, columns: Sequence[str], blocks: Blocks) -> tup
 
     There are at most two donors per block and column. A column without gaps, or without values, has none.
     """
-    patterns = (
-        blocks.locate(rows.select(*blocks.order, *presence_words(columns)))
-        .groupBy(*word_names(columns), BLOCK)
-        .agg(F.min(KEY).alias("first"), F.max(KEY).alias("last"))
-    )
+    patterns = _leading_patterns(rows, columns, blocks)
     column = Window.partitionBy("column_no")
     edges = (
         unpack_presence(patterns, columns)
@@ -102,6 +100,27 @@ def _find_donors(rows: DataFrame, columns: Sequence[str], blocks: Blocks) -> tup
     return donors.drop("column_nos"), [columns[column_no] for (column_no,) in sorted(lent)]
 
 
+def _leading_patterns(rows: DataFrame, columns: Sequence[str], blocks: Blocks) -> DataFrame:
+    """Per block and pattern of gaps, the first and the last key.
+
+    Only patterns that show something new when the block is read from either end are kept: a column's first value, its
+    last value or its first gap. However varied the gaps, that leaves at most three rows per block and column.
+    """
+    words = word_names(columns)
+    patterns = (
+        blocks.locate(rows.select(*blocks.order, *presence_words(columns)))
+        .groupBy(*words, BLOCK)
+        .agg(F.min(KEY).alias("first"), F.max(KEY).alias("last"))
+    )
+    before = f"OVER (PARTITION BY {BLOCK} ORDER BY {{}} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    from_start, from_end = before.format("first"), before.format("last DESC")
+    news = (
+        f"{word} & ~(bit_or({word}) {from_start} & bit_or({word}) {from_end}) | ~{word} & bit_and({word}) {from_start}"
+        for word in words
+    )
+    return patterns.withColumn("news", F.expr(" | ".join(news))).where("news IS NULL OR news != 0")
+
+
 def _copy_donors(located: DataFrame, donors: DataFrame) -> DataFrame:
     """Repeat each donor for every block that needs it; all other rows stay in their own block.
 
@@ -135,5 +154,5 @@ def _apply_patches(rows: DataFrame, patches: DataFrame, columns: Sequence[str],
     """Where few columns have gaps, only those were sorted; join their filled rows back onto the wide table."""
     key = sort_key(order).alias(KEY)
     patched = Lookup(patches.select(key, F.struct(*map(quoted, columns)).alias("_patch")), [KEY])
-    with_patches = patched.attach(rows.select("*", key))
+    with_patches = patched.attach(rows.select("*", key), keys_repeat=False)
     return replace_columns(with_patches, columns, "coalesce({0}, _patch.{0})").drop(KEY, "_patch")

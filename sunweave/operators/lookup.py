@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from sunweave.schema import LINE_ID, MESSAGE_ID, ROW_ID, quoted
 from sunweave.storage import checkpoint
@@ -27,17 +27,22 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = checkpoint(table)
-        row_bytes = " + ".join(map(_bytes_sql, table.schema))
+        row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
         (n_bytes,) = self.table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_broadcast = n_bytes <= int(limit)
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table's columns to the right of ``rows``; ``how`` is left, inner, left_semi or left_anti."""
+    def attach(self, rows: DataFrame, how: str = "left", keys_repeat: bool = True) -> DataFrame:
+        """Join the table's columns to the right of ``rows``; ``how`` is left, inner, left_semi or left_anti.
+
+        If no key repeats in ``rows``, saying so saves the search for frequent ones.
+        """
         if self.is_broadcast:
             joined = rows.join(F.broadcast(self.table), self.keys, how)
-        else:
+        elif keys_repeat:
             joined = self._join_salted(rows, how)
+        else:
+            joined = rows.join(self.table, self.keys, how)
         added = [name for name in self.table.columns if name not in self.keys and how in ("left", "inner")]
         return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
@@ -63,10 +68,14 @@ class Lookup:
         return dealt.join(copied.drop("_key_hash", "_ways"), [*self.keys, "_salt"], how)
 
 
-def _bytes_sql(field: StructField) -> str:
-    name = quoted(field.name)
-    if isinstance(field.dataType, StringType):
-        return f"16L + nvl(octet_length({name}), 0)"
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return f"16L + 4L * nvl(octet_length(to_json({name})), 0)"
-    return "8L"
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """SQL for about the room that a value takes in one of Spark's rows."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16L + nvl(octet_length({value}), 0)"
+    if isinstance(kind, AtomicType):
+        return "8L"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"nvl(aggregate({value}, 24L, (total, item) -> total + {_bytes_sql('item', kind.elementType)}), 8L)"
+    raise TypeError(f"a lookup cannot measure a column of type {kind.simpleString()}")

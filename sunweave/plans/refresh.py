@@ -70,7 +70,8 @@ class ObservationHistory:
         fill = SiteFill(MEASUREMENTS)
 
         def repaired(keys: DataFrame) -> DataFrame:
-            return fill.update(self.filled.read(), Lookup(keys, READING_KEY).attach(self.readings.read(), "left_semi"))
+            revised = Lookup(keys, READING_KEY).attach(self.readings.read(), "left_semi", keys_repeat=False)
+            return fill.update(self.filled.read(), revised)
 
         self.filled.create(lambda: fill.initial(self.readings.read()), derived_from=self.readings)
         self.filled.follow(self.readings, repaired)

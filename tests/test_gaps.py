@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sunweave.operators.blocks import number_rows
+from sunweave.operators.blocks import BLOCK, MAX_BLOCKS, Blocks, number_rows
 from sunweave.operators.fills import fill_across_sites, fill_within_site
 from sunweave.operators.gaps import FillRule, fill_gaps
 from sunweave.operators.ordering import in_file_order, in_site_order
@@ -127,6 +127,14 @@ def test_sorting_by_site_and_time_and_back(spark):
     assert in_file_order(in_site_order(rows)).collect() == rows.collect()
 
 
+def test_the_largest_number_of_blocks_gives_a_plan_of_modest_size(spark, monkeypatch):
+    monkeypatch.setattr("sunweave.operators.blocks.MOST_ROWS_PER_BLOCK", 1)
+    rows = spark.range(3 * MAX_BLOCKS).selectExpr("id AS row_id", "'site' AS pv_id")
+    located = Blocks(rows, ["pv_id", "row_id"]).locate(rows)
+    assert located.agg(F.count_if(F.col(BLOCK) != F.floor(F.col("row_id") / 3))).first()[0] == 0
+    assert len(plan_of(located)) < 100 * MAX_BLOCKS
+
+
 def test_one_site_at_one_instant_is_spread_over_the_tasks_by_one_shuffle(spark, small_blocks):
     rows = spark.range(20_000).selectExpr(
         "id AS row_id",
