@@ -1,4 +1,4 @@
-"""The command line: one sub-command per batch job."""
+"""The command line: one sub-command per job."""
 
 import argparse
 import logging
@@ -14,13 +14,28 @@ from sunweave.plans.config import RunConfig
 from sunweave.plans.forecast import SKIPPABLE_STEPS, STEPS, ForecastRun, StepFailedError
 from sunweave.plans.ingest import ingest_deliveries
 from sunweave.plans.log_target import run_log_target_ensemble
+from sunweave.plans.refresh import ObservationHistory
 from sunweave.plans.split import SPLIT_FORMATS, split_sites
+from sunweave.schema import FEED_TYPES, MODEL_OUTPUT_TYPES
 from sunweave.session import start_session
 from sunweave.sources.deliveries import read_lines
-from sunweave.sources.observations import Source, read_observations
+from sunweave.sources.observations import Source, read_feed, read_observations
+from sunweave.streaming.deliveries import LiveDeliveries
+from sunweave.streaming.enrichment import LiveRowFeatures
+from sunweave.streaming.feed import LatestReadings, LiveWeatherFill
+from sunweave.streaming.predictions import LiveBlend
+from sunweave.streaming.runner import read_stream, wait_for
 
 log = logging.getLogger(__name__)
 
+# The live tables that need nothing but their own stream, each with the columns of the Parquet files it follows.
+_LIVE_TABLES = {
+    "features": (LiveRowFeatures, FEED_TYPES),
+    "readings": (LatestReadings, FEED_TYPES),
+    "weather": (LiveWeatherFill, FEED_TYPES),
+    "blend": (LiveBlend, MODEL_OUTPUT_TYPES),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit code."""
@@ -54,6 +69,12 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, "deliveries", "output_dir")
     add("compare", _compare, "train", "other")
 
+    merge = add("merge", _merge, "observations", "feed", "output_dir")
+    merge.add_argument("--fill", action="store_true", help="also keep a gap-filled copy current")
+    follow = add("follow", _follow, "landing_dir", "output_dir")
+    follow.add_argument("--table", choices=("deliveries", *_LIVE_TABLES), required=True)
+    follow.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default, just catch up")
+
     split = add("split", _split, "observations", "output_dir")
     split.add_argument("--ratio", type=float, default=DEFAULT_RATIO, help="share of the sites to hold out")
     split.add_argument("--format", choices=SPLIT_FORMATS, default="csv")
@@ -100,3 +121,22 @@ def _export_clusters(spark: SparkSession, options: argparse.Namespace) -> None:
     source, folder = Source(spark, options.observations), ClusterFolder(spark, options.output_dir)
     folder.fit(source, options.clusters, options.seed)
     folder.export_in_hour_order(source)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge late and corrected readings into the history, which the first run starts from the observations."""
+    history = ObservationHistory(spark, options.output_dir)
+    history.create(read_observations(spark, options.observations))
+    history.merge(read_feed(spark, options.feed))
+    if options.fill:
+        history.refresh_fill()
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table current from the files that land in a folder."""
+    if options.table == "deliveries":
+        job, source = LiveDeliveries, options.landing_dir
+    else:
+        job, types = _LIVE_TABLES[options.table]
+        source = read_stream(spark, options.landing_dir, types)
+    wait_for(*job(spark, options.output_dir).follow(source, options.every))

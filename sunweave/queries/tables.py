@@ -12,7 +12,7 @@ from sunweave.operators.sites import site_clusters
 from sunweave.plans.config import RunConfig
 from sunweave.plans.forecast import ForecastRun
 from sunweave.session import tune_for_wide_rows
-from sunweave.sources.observations import Source, SubmissionForm, conform, read_form
+from sunweave.sources.observations import Source, SubmissionForm, read_feed, read_form
 from sunweave.sources.versions import recipe_tag
 from sunweave.storage import scratch_folder, shared_folder
 
@@ -49,7 +49,7 @@ class Tables:
     @cached_property
     def feed(self) -> DataFrame:
         """The messages of the live feed, as a batch."""
-        return conform(self.spark.read.parquet(self.path("pv_feed")))
+        return read_feed(self.spark, self.path("pv_feed"))
 
     @cached_property
     def form(self) -> SubmissionForm:

@@ -84,6 +84,11 @@ def read_observations(spark: SparkSession, path: str, first_rows: int | None = N
     return rows if first_rows is None else keep_first(rows, [ROW_ID], first_rows)
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Read stored messages of the live feed as a batch."""
+    return conform(spark.read.parquet(path))
+
+
 def conform(rows: DataFrame) -> DataFrame:
     """Give the known columns of a batch or stream their declared names and types, and turn NaN into null."""
     columns = []

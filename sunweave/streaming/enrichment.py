@@ -1,29 +1,37 @@
 """Appending features or predictions to a table as rows arrive. Each row's result depends on no other live row."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sunweave.functions.centroids import Centroids
 from sunweave.functions.values import as_column
 from sunweave.models.boosted import IrradianceModel, score
 from sunweave.operators.blending import prediction_column
+from sunweave.operators.cluster_means import add_cluster_features
 from sunweave.operators.engineering import add_row_features
-from sunweave.schema import MESSAGE_ID, PREDICTION, SITE, TARGET, TIME
+from sunweave.operators.lookup import Lookup
+from sunweave.schema import COORDINATES, MESSAGE_ID, PREDICTION, ROW_ID, SITE, TARGET, TIME
 from sunweave.sources.stored import AppendTable
+from sunweave.streaming.feed import without_redeliveries
 from sunweave.streaming.runner import start
 
 
-class EnrichedTable:
-    """The rows of a stream after ``enrich``, which is the same function that batch jobs apply."""
+class EnrichedTable(ABC):
+    """The rows of a stream after :meth:`enrich`, which applies the same operators as the batch jobs do."""
 
-    def __init__(self, spark: SparkSession, folder: str, enrich: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.enrich = enrich
         self.table = AppendTable(spark, f"{folder}/rows")
 
+    @abstractmethod
+    def enrich(self, rows: DataFrame) -> DataFrame:
+        """What to append for one batch of rows."""
+
     def follow(self, rows: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start appending."""
+        """Start appending; messages, which have a ``msg_id``, count once however often they are delivered."""
+        rows = without_redeliveries(rows) if MESSAGE_ID in rows.columns else rows
         return [start(rows, f"{self.folder}/progress", self._append, "append", every)]
 
     def read(self) -> DataFrame:
@@ -34,13 +42,34 @@ class EnrichedTable:
         self.table.append(self.enrich(rows), tag)
 
 
-def message_features(messages: DataFrame) -> DataFrame:
+class LiveRowFeatures(EnrichedTable):
     """Each message's id, time and site with its calendar, solar and weather features."""
-    featured = add_row_features(messages)
-    return featured.select(MESSAGE_ID, TIME, SITE, *featured.columns[len(messages.columns) :])
 
+    def enrich(self, rows: DataFrame) -> DataFrame:
+        featured = add_row_features(rows)
+        return featured.select(MESSAGE_ID, TIME, SITE, *featured.columns[len(rows.columns) :])
+
+
+class LiveClusterFeatures(EnrichedTable):
+    """Each observation's id, site and hour with all clusters' stored means of that hour and its closeness to them."""
+
+    def __init__(self, spark: SparkSession, folder: str, centroids: Centroids, means: Lookup):
+        super().__init__(spark, folder)
+        self.centroids = centroids
+        self.means = means
 
-def message_predictions(messages: DataFrame, model: IrradianceModel) -> DataFrame:
+    def enrich(self, rows: DataFrame) -> DataFrame:
+        placed = rows.select(ROW_ID, SITE, TIME, *COORDINATES)
+        return add_cluster_features(placed, self.centroids, self.means).drop(TIME, *COORDINATES)
+
+
+class LiveScores(EnrichedTable):
     """Each message's id, time, site and target with the ``prediction`` of a model that needs only the reading."""
-    scored = score(add_row_features(messages), [model])
-    return scored.select(MESSAGE_ID, TIME, SITE, TARGET, as_column(prediction_column(model.name)).alias(PREDICTION))
+
+    def __init__(self, spark: SparkSession, folder: str, model: IrradianceModel):
+        super().__init__(spark, folder)
+        self.model = model
+
+    def enrich(self, rows: DataFrame) -> DataFrame:
+        prediction = as_column(prediction_column(self.model.name)).alias(PREDICTION)
+        return score(add_row_features(rows), [self.model]).select(MESSAGE_ID, TIME, SITE, TARGET, prediction)

@@ -11,10 +11,12 @@ from sunweave import storage
 from sunweave.cli import main
 from sunweave.plans.config import RunConfig
 from sunweave.plans.forecast import STEPS, ForecastRun, StepFailedError
-from sunweave.queries import models, sql
+from sunweave.plans.refresh import ObservationHistory
+from sunweave.queries import models, revisions, sql
 from sunweave.queries.tables import Tables
+from sunweave.streaming.feed import LatestReadings
 from tests.accuracy import assert_accurate, assert_complete_submission, assert_rows_of
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +108,15 @@ def test_the_small_commands(spark, csv_files, tmp_path, capsys):
     assert "snow_depth" in capsys.readouterr().out
 
 
+def test_the_commands_that_keep_tables_current(spark, data_dir, tmp_path):
+    train, feed = f"{data_dir}/pv_train.parquet", f"{data_dir}/pv_feed.parquet"
+    assert main(["merge", train, feed, str(tmp_path / "history"), "--fill"]) == 0
+    history = ObservationHistory(spark, str(tmp_path / "history"))
+    assert history.filled.read().count() == run_sql(revisions.CURRENT_READINGS_SQL, data_dir).num_rows
+    assert main(["follow", feed, str(tmp_path / "live"), "--table", "readings"]) == 0
+    assert_same_rows(LatestReadings(spark, str(tmp_path / "live")).read(), run_sql(sql.LATEST_MESSAGES, data_dir))
+
+
 def test_a_stopped_run_resumes_with_what_it_finished(spark, data_dir, monkeypatch):
     tables, touch = Tables(spark, data_dir), storage.touch
     first = tables.forecast_in_service("stopped", prepared_dir=None)

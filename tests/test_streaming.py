@@ -13,14 +13,8 @@ from sunweave.queries.models import ensemble_run
 from sunweave.queries.tables import Tables
 from sunweave.schema import FEED_TYPES, LABELLED_TYPES, MODEL_OUTPUT_TYPES, UNLABELLED_TYPES
 from sunweave.streaming.deliveries import LiveDeliveries
-from sunweave.streaming.enrichment import EnrichedTable, message_features
-from sunweave.streaming.feed import (
-    LatestReadings,
-    LiveClusterMeans,
-    LiveWeatherFill,
-    SiteRegistry,
-    without_redeliveries,
-)
+from sunweave.streaming.enrichment import LiveRowFeatures
+from sunweave.streaming.feed import LatestReadings, LiveClusterMeans, LiveWeatherFill, SiteRegistry
 from sunweave.streaming.nowcast import Nowcast
 from sunweave.streaming.predictions import LiveBlend, LiveValidation
 from sunweave.streaming.runner import read_stream, wait_for
@@ -78,8 +72,8 @@ def n_keyless(spark, rough_dir) -> int:
 
 
 def test_row_features(spark, rough_dir, landing, feed):
-    job = EnrichedTable(spark, landing.output, message_features)
-    landing.run(lambda: job.follow(without_redeliveries(feed)))
+    job = LiveRowFeatures(spark, landing.output)
+    landing.run(lambda: job.follow(feed))
     assert_same_rows(job.read(), run_sql(streams.MESSAGE_FEATURES_SQL, rough_dir))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
