@@ -1,12 +1,12 @@
 """Access to the shared file system, through the connectors that Spark is configured with.
 
-Nothing here removes or replaces a file.
+Nothing here replaces a file, and only a :class:`Workspace` removes any: those that it wrote itself.
 """
 
 import json
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +45,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Workspace:
+    """Intermediate tables in a new part of the shared folder, which is removed when the ``with`` block ends.
+
+    Unlike checkpoints they are compressed and can be read column by column. Like them, they outlive any executor.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self._folder = scratch_folder(spark, label)
+
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once; the returned table reads them back."""
+        path = f"{self._folder}/{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path, partitionBy=partition_by)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = _locate(self.spark, self._folder)
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
