@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
@@ -17,6 +17,11 @@ _ROW_IDENTIFIERS = (ROW_ID, MESSAGE_ID, LINE_ID)
 _SHARES_PER_TASK = 4
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 class Lookup:
     """A table with one row per ``keys``, computed once and measured.
 
@@ -29,8 +34,7 @@ class Lookup:
         self.table = checkpoint(table)
         row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
         (n_bytes,) = self.table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_broadcast = n_bytes <= int(limit)
+        self.is_broadcast = n_bytes <= broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left", keys_repeat: bool = True) -> DataFrame:
         """Join the table's columns to the right of ``rows``; ``how`` is left, inner, left_semi or left_anti.
