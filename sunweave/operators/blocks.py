@@ -5,30 +5,32 @@ everything. Ordered operators therefore work on blocks: consecutive ranges of th
 a sample of the keys. A limit may fall anywhere, also inside one site or one hour, so no group is too large.
 
 The limits enter the plan as a literal. A row's block is thus a function of its key alone, and a task that is
-repeated after a lost executor sends every row where its first attempt did.
+repeated after a lost executor sends every row where its first attempt did. The number of blocks follows the number
+of rows, so their size is bounded; like a range partitioner, the plan holds one key per task.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sunweave.schema import quoted
 from sunweave.session import task_count
+from sunweave.storage import checkpoint
 
 BLOCK = "_block"
 KEY = "_key"
 
 LEAST_ROWS_PER_BLOCK = 10_000
 MOST_ROWS_PER_BLOCK = 1_000_000
-MAX_BLOCKS = 32_768
 
 _MAX_ROWS_FOR_TOP_K = 10_000
 _STEPS_PER_PROJECTION = 3
 _SAMPLED_KEYS_PER_BLOCK = 200
-_MAX_SAMPLED_KEYS = 1_000_000
+_SAMPLED_KEYS_PER_TASK = 1_000_000
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -39,16 +41,19 @@ def sort_key(order: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(parts)})")
 
 
+def block_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough blocks to keep all cores busy and each block within its bound."""
+    return task_count(spark, n_rows, least_rows=LEAST_ROWS_PER_BLOCK, most_rows=MOST_ROWS_PER_BLOCK)
+
+
 class Blocks:
     """The blocks of ``rows`` in the order of the columns ``order``, which together must identify a row."""
 
-    def __init__(self, rows: DataFrame, order: Sequence[str]):
+    def __init__(self, rows: DataFrame, order: Sequence[str], n_blocks: int | None = None):
         self.rows = rows
         self.order = tuple(order)
         keys = rows.select(sort_key(order).alias(KEY))
-        n_rows = keys.count()
-        wanted = task_count(rows.sparkSession, n_rows, least_rows=LEAST_ROWS_PER_BLOCK, most_rows=MOST_ROWS_PER_BLOCK)
-        self._limits = _sample_limits(keys, n_rows, min(wanted, MAX_BLOCKS))
+        self._limits = [] if n_blocks == 1 else _sample_limits(rows.select(*map(quoted, order)), n_blocks)
         self._limits_type = ArrayType(keys.schema[KEY].dataType)
         self.count = len(self._limits) + 1
 
@@ -86,7 +91,7 @@ class Blocks:
         """Add, per name in ``positions``, a position from 0 among the rows that meet its SQL condition.
 
         A row's position is its place in its block plus the size of its group in all earlier blocks. Only the first
-        group of a block can have begun earlier, so at most one offset per block is broadcast.
+        group of a block can have begun earlier, so each block's task is sent at most one offset.
         """
         so_far = f"OVER ({self.window_sql(within)} ROWS UNBOUNDED PRECEDING)"
         numbers = {
@@ -105,20 +110,28 @@ class Blocks:
         )
         earlier = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         piece = F.struct(BLOCK, *within)
-        offsets = sizes.select(
-            piece.alias("_piece"), F.array(*(F.sum(name).over(earlier) for name in positions)).alias("_offsets")
-        ).where("_offsets[0] IS NOT NULL")
-        return distributed.join(F.broadcast(offsets), piece == F.col("_piece"), "left").drop("_piece")
+        totals = F.array(*(F.sum(name).over(earlier) for name in positions))
+        offsets = sizes.select(BLOCK, piece.alias("_piece"), totals.alias("_offsets")).where("_offsets[0] IS NOT NULL")
+        joined = distributed.join(self.distribute(offsets).hint("shuffle_hash"), BLOCK, "left")
+        own_offsets = F.when(piece == F.col("_piece"), F.col("_offsets"))
+        return joined.select(*map(quoted, distributed.columns), own_offsets.alias("_offsets"))
 
 
-def _sample_limits(keys: DataFrame, n_rows: int, n_blocks: int) -> list[str]:
-    """The first key of every block but the first, as JSON, from a sample of bounded size."""
+def _sample_limits(keys: DataFrame, n_blocks: int | None) -> list[str]:
+    """The first key of every block but the first, as JSON: evenly spaced keys of a sample, itself sorted in blocks."""
+    n_rows = keys.count()
+    n_blocks = n_blocks or block_count(keys.sparkSession, n_rows)
     if n_blocks == 1:
         return []
-    n_sampled = min(n_blocks * _SAMPLED_KEYS_PER_BLOCK, _MAX_SAMPLED_KEYS, n_rows)
-    sample = keys.sample(n_sampled / n_rows, seed=0).agg(F.sort_array(F.collect_list(KEY)).alias("keys"))
-    spaced = F.expr(f"transform(sequence(1L, {n_blocks - 1}), i -> keys[int(i * size(keys) div {n_blocks})])")
-    return sample.select(F.transform(spaced, lambda key: F.to_json(key, _EXACT_TIMES))).first()[0]
+    n_sampled = min(n_blocks * _SAMPLED_KEYS_PER_BLOCK, n_rows)
+    sample, n_tasks = keys.sample(n_sampled / n_rows, seed=0), math.ceil(n_sampled / _SAMPLED_KEYS_PER_TASK)
+    blocks = Blocks(sample if n_tasks == 1 else checkpoint(sample), keys.columns, n_tasks)
+    limits = (
+        blocks.number(blocks.distribute(blocks.locate(blocks.rows)), {"_place": "true"})
+        .where(f"_place > 0 AND _place * {n_blocks} % {n_sampled} < {n_blocks}")
+        .select("_place", F.to_json(sort_key(keys.columns), _EXACT_TIMES))
+    )
+    return [limit for _, limit in sorted(limits.collect())]
 
 
 def keep_first(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:

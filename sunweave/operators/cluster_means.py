@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunweave.functions.centroids import Centroids, cluster_column
@@ -14,7 +14,6 @@ from sunweave.operators.gaps import Derivation
 from sunweave.operators.lookup import Lookup
 from sunweave.operators.sites import assign_clusters, located_sites
 from sunweave.schema import CLUSTER, COORDINATES, HOUR, MEASURED_TARGET, ROW_ID, SITE, TARGET, TIME
-from sunweave.storage import checkpoint
 
 ClusterFill = Callable[[DataFrame, Derivation], DataFrame]
 
@@ -78,7 +77,11 @@ def filled_cluster_features(
     """:func:`add_cluster_features` for the rows that have a cluster, with every column filled within the clusters."""
     # Closeness is missing exactly where the coordinate pair is incomplete, so filling the pairs fills it too.
     pair = {f"_paired_{name}": F.expr(f"if(coord1 IS NULL OR coord2 IS NULL, null, {name})") for name in COORDINATES}
-    filled = fill(with_hour(clustered), lambda rows: means.attach(rows.withColumns(pair)))
+    if means.is_broadcast:
+        filled = fill(with_hour(clustered), lambda rows: means.attach(rows.withColumns(pair)))
+    else:
+        # A join that shuffles would scatter the fill's blocks again, so it comes first.
+        filled = fill(means.attach_for_reuse(with_hour(clustered)), lambda rows: rows.withColumns(pair))
     return centroids.add_closeness(filled, list(pair)).drop(*pair)
 
 
@@ -102,7 +105,8 @@ def cluster_feature_table(
 def peer_means(clustered: DataFrame) -> DataFrame:
     """Add the means of the *other* sites in the row's cluster and hour, so that its own target cannot leak in.
 
-    They are the cluster's totals less the site's own, so no row is ever paired with its peers.
+    They come from the totals of the sites before and after the row's own. So no row is ever paired with its peers,
+    and no reading of the site itself, however large, can round theirs away.
     """
     rows = in_cluster_hours(clustered)
     return Lookup(_site_hours(rows).drop(f"cluster_{TARGET}"), [SITE, HOUR]).attach(rows)
@@ -130,15 +134,22 @@ def target_leakage(clustered: DataFrame) -> DataFrame:
 
 def _site_hours(rows: DataFrame) -> DataFrame:
     """Per site and hour, the means of its peers, and the mean target of its whole cluster."""
-    own = checkpoint(hourly_totals(rows, by=(SITE, *CLUSTER_HOUR)))
-    sums = (F.sum(name).alias(f"all_{name}") for name in _TOTALS)
-    whole = Lookup(own.groupBy(*CLUSTER_HOUR).agg(F.count("*").alias("n_sites"), *sums), CLUSTER_HOUR)
-    return whole.attach(own).selectExpr(
+    cluster_hour = Window.partitionBy(*CLUSTER_HOUR)
+    sides = [cluster_hour.orderBy(by(SITE)).rowsBetween(Window.unboundedPreceding, -1) for by in (F.asc, F.desc)]
+
+    def of_peers(total: Column | str) -> Column:
+        before, after = (F.zeroifnull(F.sum(total).over(side)) for side in sides)
+        return before + after
+
+    totals = hourly_totals(rows, by=(SITE, *CLUSTER_HOUR)).withColumns(
+        {"n_peer_sites": of_peers(F.lit(1)), **{f"peer_{name}": of_peers(name) for name in _TOTALS}}
+    )
+    return totals.selectExpr(
         SITE,
         HOUR,
-        "n_sites - 1 AS n_peer_sites",
-        *(f"try_divide(all_sum_{m} - sum_{m}, all_count_{m} - count_{m}) AS peer_{m}" for m in CLUSTER_MEASURES),
-        f"try_divide(all_sum_{TARGET}, all_count_{TARGET}) AS cluster_{TARGET}",
+        "n_peer_sites",
+        *(f"try_divide(peer_sum_{m}, peer_count_{m}) AS peer_{m}" for m in CLUSTER_MEASURES),
+        f"try_divide(peer_sum_{TARGET} + sum_{TARGET}, peer_count_{TARGET} + count_{TARGET}) AS cluster_{TARGET}",
     )
 
 

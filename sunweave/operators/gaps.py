@@ -9,20 +9,18 @@ dropped again.
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunweave.functions.values import presence_words, replace_columns, unpack_presence, word_names
-from sunweave.operators.blocks import BLOCK, KEY, Blocks, sort_key
+from sunweave.operators.blocks import BLOCK, KEY, Blocks
 from sunweave.operators.lookup import Lookup
-from sunweave.schema import quoted
-from sunweave.storage import checkpoint
 
 Derivation = Callable[[DataFrame], DataFrame]
 
 _HOME_BLOCK = "_home_block"
-_HAD_GAP = "_had_gap"
-_MAX_SHARE_TO_PATCH = 1 / 4
+_KEY_HASH = "_key_digest"
+_FILTER_WORDS_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -61,16 +59,12 @@ def fill_gaps(
     if not fillable and not position:
         return unfilled
 
-    in_blocks = derive(blocks.distribute(_copy_donors(blocks.locate(rows), donors)))
-    if not position and len(fillable) <= _MAX_SHARE_TO_PATCH * len(unfilled.columns):
-        had_gap = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in fillable))
-        patches = _fill_blocks(in_blocks.withColumn(_HAD_GAP, had_gap), fillable, rule, blocks).where(_HAD_GAP)
-        return _apply_patches(unfilled, patches, fillable, blocks.order)
+    in_blocks = derive(blocks.distribute(_copy_donors(blocks.locate(rows), donors, blocks)))
     filled = _fill_blocks(in_blocks, fillable, rule, blocks)
     return (blocks.number(filled, {position: "true"}) if position else filled).drop(BLOCK)
 
 
-def _find_donors(rows: DataFrame, columns: Sequence[str], blocks: Blocks) -> tuple[DataFrame, list[str]]:
+def _find_donors(rows: DataFrame, columns: Sequence[str], blocks: Blocks) -> tuple[Lookup, list[str]]:
     """The key hashes of the rows that other blocks need, with the range of those blocks; and the columns with any.
 
     There are at most two donors per block and column. A column without gaps, or without values, has none.
@@ -90,14 +84,16 @@ def _find_donors(rows: DataFrame, columns: Sequence[str], blocks: Blocks) -> tup
         F.struct(F.col("first").alias(KEY), previous_block.alias("low"), F.col(BLOCK).alias("high")),
         F.struct(F.col("last").alias(KEY), F.col(BLOCK).alias("low"), next_block.alias("high")),
     )
-    donors = checkpoint(
+    lent = [F.expr(f"bool_or(array_contains(_column_nos, {at})) AS lent_{at}") for at in range(len(columns))]
+    donors = Lookup(
         edges.select("column_no", loans.alias("loans"))
         .select("column_no", F.inline("loans"))
-        .groupBy(F.xxhash64(KEY).alias("_donor"))
-        .agg(F.min("low").alias("_low"), F.max("high").alias("_high"), F.collect_set("column_no").alias("column_nos"))
+        .groupBy(F.xxhash64(KEY).alias(_KEY_HASH))
+        .agg(F.min("low").alias("_low"), F.max("high").alias("_high"), F.collect_set("column_no").alias("_column_nos")),
+        [_KEY_HASH],
+        facts=lent,
     )
-    lent = donors.select(F.explode("column_nos")).coalesce(1).distinct().collect()
-    return donors.drop("column_nos"), [columns[column_no] for (column_no,) in sorted(lent)]
+    return donors, [name for at, name in enumerate(columns) if donors.facts[f"lent_{at}"]]
 
 
 def _leading_patterns(rows: DataFrame, columns: Sequence[str], blocks: Blocks) -> DataFrame:
@@ -121,18 +117,32 @@ def _leading_patterns(rows: DataFrame, columns: Sequence[str], blocks: Blocks) -
     return patterns.withColumn("news", F.expr(" | ".join(news))).where("news IS NULL OR news != 0")
 
 
-def _copy_donors(located: DataFrame, donors: DataFrame) -> DataFrame:
+def _copy_donors(located: DataFrame, donors: Lookup, blocks: Blocks) -> DataFrame:
     """Repeat each donor for every block that needs it; all other rows stay in their own block.
 
-    A row that merely shares a donor's hash is copied too, which changes no result.
+    Donors that are too many to broadcast are joined with just the rows that pass a Bloom filter, so the table itself
+    is never shuffled for them. A row that merely shares a donor's hash is copied too, which changes no result.
     """
-    needed_in = f"if(_donor IS NULL, array({_HOME_BLOCK}), array_union(sequence(_low, _high), array({_HOME_BLOCK})))"
-    return (
-        located.withColumnRenamed(BLOCK, _HOME_BLOCK)
-        .join(F.broadcast(donors), F.xxhash64(KEY) == F.col("_donor"), "left")
-        .selectExpr("*", f"explode({needed_in}) AS {BLOCK}")
-        .drop("_donor", "_low", "_high")
-    )
+    rows = located.withColumnRenamed(BLOCK, _HOME_BLOCK).withColumn(_KEY_HASH, F.xxhash64(KEY))
+    borrowers = f"array_remove(sequence(_low, _high), {_HOME_BLOCK})"
+    if donors.is_broadcast:
+        needed_in = f"if(_low IS NULL, array({_HOME_BLOCK}), array_append({borrowers}, {_HOME_BLOCK}))"
+        copied = donors.attach(rows).withColumn(BLOCK, F.explode(F.expr(needed_in)))
+    else:
+        lent = donors.attach(rows.where(_may_be_donor(donors, blocks)), "inner", keys_repeat=False)
+        at_home = rows.withColumn(BLOCK, F.col(_HOME_BLOCK))
+        copied = at_home.unionByName(lent.withColumn(BLOCK, F.explode(F.expr(borrowers))), allowMissingColumns=True)
+    return copied.drop(*donors.table.columns)
+
+
+def _may_be_donor(donors: Lookup, blocks: Blocks) -> Column:
+    """A Bloom filter of the donors, which takes about as much room in the plan as the blocks' limits do."""
+    n_words = _FILTER_WORDS_PER_BLOCK * blocks.count
+    word_no = F.expr(f"int(shiftrightunsigned({_KEY_HASH}, 18) % {n_words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({_KEY_HASH}, {at}) & 63))" for at in (0, 6, 12)))
+    words = dict(donors.table.groupBy(word_no).agg(F.bit_or(bits)).collect())
+    bitmap = F.from_json(F.lit(str([words.get(at, 0) for at in range(n_words)])), "array<bigint>")
+    return F.get(bitmap, word_no).bitwiseAND(bits) == bits
 
 
 def _fill_blocks(in_blocks: DataFrame, columns: Collection[str], rule: FillRule, blocks: Blocks) -> DataFrame:
@@ -148,11 +158,3 @@ def _fill_blocks(in_blocks: DataFrame, columns: Collection[str], rule: FillRule,
         other = blocks.window_sql(reverse=not rule.prefer_later)
         filled = replace_columns(filled, columns, f"last({{0}}, true) OVER ({other} ROWS UNBOUNDED PRECEDING)")
     return filled.where(F.col(BLOCK) == F.col(_HOME_BLOCK)).drop(_HOME_BLOCK)
-
-
-def _apply_patches(rows: DataFrame, patches: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Where few columns have gaps, only those were sorted; join their filled rows back onto the wide table."""
-    key = sort_key(order).alias(KEY)
-    patched = Lookup(patches.select(key, F.struct(*map(quoted, columns)).alias("_patch")), [KEY])
-    with_patches = patched.attach(rows.select("*", key), keys_repeat=False)
-    return replace_columns(with_patches, columns, "coalesce({0}, _patch.{0})").drop(KEY, "_patch")

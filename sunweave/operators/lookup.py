@@ -3,12 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from sunweave.schema import LINE_ID, MESSAGE_ID, ROW_ID, quoted
-from sunweave.storage import checkpoint
+from sunweave.storage import checkpoint, spill
 
 BROADCAST_LIMIT_SETTING = "spark.sunweave.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -27,14 +27,17 @@ class Lookup:
 
     Such tables grow with the data. One that is measured to be small is broadcast, so the many rows stay where they
     are. A larger one is joined by a shuffle in which the rows of each frequent key are dealt out over several tasks.
+    The job that computes the table also measures it and evaluates the named aggregates ``facts``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], facts: Sequence[Column] = ()):
         self.keys = list(keys)
-        self.table = checkpoint(table)
         row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
-        (n_bytes,) = self.table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
-        self.is_broadcast = n_bytes <= broadcast_limit(table.sparkSession)
+        measured = Observation()
+        self.table = checkpoint(table.observe(measured, F.expr(f"nvl(sum({row_bytes}), 0) AS n_bytes"), *facts))
+        self.facts = measured.get
+        self.is_empty = self.facts["n_bytes"] == 0
+        self.is_broadcast = self.facts["n_bytes"] <= broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left", keys_repeat: bool = True) -> DataFrame:
         """Join the table's columns to the right of ``rows``; ``how`` is left, inner, left_semi or left_anti.
@@ -50,6 +53,11 @@ class Lookup:
         added = [name for name in self.table.columns if name not in self.keys and how in ("left", "inner")]
         return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
+    def attach_for_reuse(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """:meth:`attach` for a result that is scanned several times: a join that shuffles is stored, not repeated."""
+        joined = self.attach(rows, how)
+        return joined if self.is_broadcast else spill(joined, "joined")
+
     def _join_salted(self, rows: DataFrame, how: str) -> DataFrame:
         n_shares = _SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = max(1, math.ceil(rows.count() / n_shares))

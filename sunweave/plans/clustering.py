@@ -20,7 +20,7 @@ from sunweave.schema import POSITION
 from sunweave.session import run_together
 from sunweave.sources.csv_files import publish_csv, write_csv
 from sunweave.sources.observations import Source
-from sunweave.sources.stored import Snapshot, spill
+from sunweave.sources.stored import Snapshot
 from sunweave.sources.versions import Versions, recipe_tag
 
 _MEANS = {"raw": hourly_means, "filled": filled_hourly_means}
@@ -93,20 +93,14 @@ class ClusterFolder:
         centroids, clustered = self.centroids(), self._with_clusters(source)
         by_hour = means_by_hour(hourly_means(clustered), centroids)
         filled = filled_cluster_features(clustered, centroids, by_hour, fill_clusters_by_hour)
-        folder = f"{self.folder}/hour_ordered"
-        if not by_hour.is_broadcast:
-            return publish_csv(filled, folder, [POSITION])
-        # Nothing has been shuffled since the fill put consecutive blocks into consecutive partitions.
-        return publish_csv(filled.sortWithinPartitions(POSITION), folder)
+        with storage.Workspace(self.spark, "hour-ordered") as workspace:
+            return publish_csv(workspace.store(filled), f"{self.folder}/hour_ordered", [POSITION])
 
     def _with_clusters(self, source: Source) -> DataFrame:
         """The source's rows with their cluster, if any; its sites are located once for the means and the features."""
         key = (source.path, source.tag, self._model.current())
         if key not in self._clustered:
-            clusters = site_clusters(source.rows, self.centroids())
-            rows = clusters.attach(source.rows)
-            # The rows are scanned several times, and a join that shuffles them should not be repeated each time.
-            self._clustered[key] = rows if clusters.is_broadcast else spill(rows, "clustered")
+            self._clustered[key] = site_clusters(source.rows, self.centroids()).attach_for_reuse(source.rows)
         return self._clustered[key]
 
     def _means(self, kind: str) -> Snapshot:

@@ -18,8 +18,7 @@ from sunweave.operators.evaluation import BLEND, mean_absolute_errors
 from sunweave.operators.weight_search import PRODUCT_GRID_ORDER, choose_weights, product_grid
 from sunweave.schema import MEASURED_TARGET, PREDICTION, ROW_ID, SITE, TARGET
 from sunweave.session import run_for_each, use_all_cores
-from sunweave.sources.stored import spill
-from sunweave.storage import checkpoint
+from sunweave.storage import checkpoint, spill
 
 log = logging.getLogger(__name__)
 

@@ -104,7 +104,7 @@ def approx_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def filled_versus_raw_cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the hourly means of filled rows lie from those of raw rows, per cluster and measure."""
     tables = Tables(spark, data_dir)
-    rows = tables.clustered_train
+    rows = tables.clustered_train_to_fill
     return compare_means(hourly_means(rows), filled_hourly_means(rows), tables.centroids)
 
 

@@ -14,7 +14,7 @@ _MEASURED = f"(SELECT row_id, obs_time, pv_id, {', '.join(MEASUREMENTS)} FROM {s
 
 def cluster_fill_site_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every column from neighbouring rows of the same cluster, site after site."""
-    return fill_clusters_by_site(with_hour(Tables(spark, data_dir).clustered_train))
+    return fill_clusters_by_site(with_hour(Tables(spark, data_dir).clustered_train_to_fill))
 
 
 FILLED_BY_SITE_SQL = f"SELECT * FROM {sql.filled_in_clusters(sql.clustered(sql.TRAIN))}"
@@ -22,7 +22,7 @@ FILLED_BY_SITE_SQL = f"SELECT * FROM {sql.filled_in_clusters(sql.clustered(sql.T
 
 def cluster_fill_hour_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every column from the preceding reading of any site in the cluster, and number the rows in that order."""
-    filled = fill_clusters_by_hour(with_hour(Tables(spark, data_dir).clustered_train))
+    filled = fill_clusters_by_hour(with_hour(Tables(spark, data_dir).clustered_train_to_fill))
     return filled.select(*dict.fromkeys([ROW_ID, "position", *filled.columns]))
 
 

@@ -71,6 +71,11 @@ class Tables:
         """The labelled observations of located sites, with their cluster."""
         return self.train_clusters.attach(self.train, "inner")
 
+    @cached_property
+    def clustered_train_to_fill(self) -> DataFrame:
+        """The same for a fill, which scans its input several times."""
+        return self.train_clusters.attach_for_reuse(self.train, "inner")
+
     @cached_property
     def validation_outputs(self) -> DataFrame:
         """The stored validation outputs that all three models gave for a row with a target."""

@@ -14,7 +14,7 @@ from sunweave.schema import DELIVERED_NAMES, FEED_TYPES, LABELLED_TYPES, LINE_KE
 from sunweave.sources.csv_files import is_exported_csv, read_csv
 from sunweave.sources.deliveries import parse_number_sql, unless_null_mark_sql
 from sunweave.sources.file_order import FILE_PATH, number_records, with_origin
-from sunweave.sources.stored import AppendTable, spill
+from sunweave.sources.stored import AppendTable
 from sunweave.sources.versions import input_tag, resolve
 
 _DECLARED_TYPES = {**LABELLED_TYPES, **FEED_TYPES}
@@ -36,7 +36,7 @@ class Source:
         """See :func:`read_observations`. Jobs scan their input several times, so parsing and numbering are stored."""
         rows, files = read_observations(self.spark, self.path, self.first_rows), resolve(self.spark, str(self.path))
         is_costly = _holds_csv(self.spark, files) or AppendTable(self.spark, files).finished()
-        return spill(rows, "input") if is_costly else rows
+        return storage.spill(rows, "input") if is_costly else rows
 
     @cached_property
     def tag(self) -> str:

@@ -6,18 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunweave.sources.versions import Version, Versions
-from sunweave.storage import scratch_folder
 
 _WHOLE = "whole_"
 
 
-def spill(rows: DataFrame, label: str) -> DataFrame:
-    """Compute a wide table once into the shared folder; unlike a checkpoint, it can then be read column by column."""
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 class Snapshot(Versions):
     """A table of which every version is a full copy."""
 

@@ -45,6 +45,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spill(rows: DataFrame, label: str) -> DataFrame:
+    """Compute a wide table once into the shared folder; unlike a checkpoint, it can then be read column by column."""
+    return Workspace(rows.sparkSession, label).store(rows)
+
+
 class Workspace:
     """Intermediate tables in a new part of the shared folder, which is removed when the ``with`` block ends.
 

@@ -32,13 +32,26 @@ def column(rows: DataFrame, name: str, order: str = "row_id") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
 
-def use_small_blocks(monkeypatch) -> None:
+def use_small_blocks(monkeypatch, n_blocks: int = 7) -> None:
     """Cut even a few rows into several blocks, so that gaps and groups cross block limits."""
-    monkeypatch.setattr(blocks, "LEAST_ROWS_PER_BLOCK", 1)
-    monkeypatch.setattr(blocks, "MOST_ROWS_PER_BLOCK", 1)
-    monkeypatch.setattr(blocks, "MAX_BLOCKS", 7)
+    monkeypatch.setattr(blocks, "block_count", lambda spark, n_rows: max(1, min(n_rows, n_blocks)))
 
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def n_rows_shuffled(rows: DataFrame) -> int:
+    """Run the plan and count the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        inner = {"AdaptiveSparkPlan": "executedPlan", "ShuffleQueryStage": "plan", "ResultQueryStage": "plan"}
+        if node.nodeName() in inner:
+            return below(getattr(node, inner[node.nodeName()])())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())

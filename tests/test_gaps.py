@@ -5,12 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sunweave.operators.blocks import BLOCK, MAX_BLOCKS, Blocks, number_rows
+from sunweave.operators.blocks import BLOCK, MOST_ROWS_PER_BLOCK, Blocks, block_count, number_rows
 from sunweave.operators.fills import fill_across_sites, fill_within_site
 from sunweave.operators.gaps import FillRule, fill_gaps
 from sunweave.operators.ordering import in_file_order, in_site_order
 from sunweave.session import small_table
-from tests.builders import at, column, observations, plan_of
+from tests.builders import at, column, n_rows_shuffled, observations, plan_of, use_small_blocks
 from tests.compare import assert_same_rows
 
 SCHEMA = "row_id bigint, site string, time timestamp_ntz, dense double, rare double, never double, text string"
@@ -73,8 +73,8 @@ def test_fill_equals_its_definition(spark, small_blocks, rule, seed):
     assert_same_rows(fill_gaps(as_table(spark, rows), VALUES, rule), as_table(spark, filled_one_by_one(rows, rule)))
 
 
-def test_fill_and_positions_hold_with_about_one_row_per_block(spark, small_blocks, monkeypatch):
-    monkeypatch.setattr("sunweave.operators.blocks.MAX_BLOCKS", 130)
+def test_fill_and_positions_hold_with_about_one_row_per_block(spark, monkeypatch):
+    use_small_blocks(monkeypatch, 130)
     rows, rule = random_rows(5), RULES["later, then across groups"]
     filled = fill_gaps(as_table(spark, rows), VALUES, rule, position="position")
     assert filled.select(F.spark_partition_id()).distinct().count() == 130
@@ -82,14 +82,24 @@ def test_fill_and_positions_hold_with_about_one_row_per_block(spark, small_block
     assert [row.asDict() for row in filled.collect()] == expected
 
 
-def test_a_wide_table_with_few_gaps_is_patched_without_sorting_it(spark, small_blocks):
+def test_only_the_columns_with_gaps_pass_through_windows(spark, small_blocks):
     rows, rule = random_rows(3), RULES["later, then across groups"]
     complete = {f"complete_{number}": F.col("row_id") + number for number in range(70)}
     filled = fill_gaps(as_table(spark, rows), [*complete, *VALUES], rule, lambda some: some.withColumns(complete))
-    assert "Window" not in plan_of(filled)
+    assert "last(dense" in plan_of(filled) and "last(complete_" not in plan_of(filled)
     assert_same_rows(filled, as_table(spark, filled_one_by_one(rows, rule)).withColumns(complete))
 
 
+def test_without_broadcasts_the_rows_are_still_shuffled_once(spark, small_blocks, no_broadcast):
+    rows, rule = random_rows(6), RULES["later, then across groups"]
+    filled = fill_gaps(as_table(spark, rows), VALUES, rule, position="position")
+    expected = [{**row, "position": position} for position, row in enumerate(filled_one_by_one(rows, rule))]
+    assert [row.asDict() for row in filled.collect()] == expected
+
+    many = spark.range(20_000).selectExpr("id AS row_id", "id % 3 AS site", "0 AS time", "nullif(id % 5, 0) AS dense")
+    assert 20_000 < n_rows_shuffled(fill_gaps(many, ["dense"], rule, position="position")) < 20_200
+
+
 def test_derived_columns_are_filled_not_recomputed(spark, small_blocks):
     rows = observations(spark, [{"pv_id": "a", "temp_a": 1.0}, {"pv_id": "a", "temp_a": 10.0, "temp_b": 20.0}])
     filled = fill_within_site(rows, ["temp_b", "total"], lambda some: some.selectExpr("*", "temp_a + temp_b AS total"))
@@ -127,12 +137,15 @@ def test_sorting_by_site_and_time_and_back(spark):
     assert in_file_order(in_site_order(rows)).collect() == rows.collect()
 
 
-def test_the_largest_number_of_blocks_gives_a_plan_of_modest_size(spark, monkeypatch):
-    monkeypatch.setattr("sunweave.operators.blocks.MOST_ROWS_PER_BLOCK", 1)
-    rows = spark.range(3 * MAX_BLOCKS).selectExpr("id AS row_id", "'site' AS pv_id")
+def test_blocks_stay_bounded_however_many_there_are(spark, monkeypatch):
+    assert block_count(spark, 10**13) * MOST_ROWS_PER_BLOCK == 10**13
+    n_blocks = 40_000
+    monkeypatch.setattr("sunweave.operators.blocks.MOST_ROWS_PER_BLOCK", 3)
+    monkeypatch.setattr("sunweave.operators.blocks._SAMPLED_KEYS_PER_TASK", 25_000)
+    rows = spark.range(3 * n_blocks).selectExpr("id AS row_id", "'site' AS pv_id")
     located = Blocks(rows, ["pv_id", "row_id"]).locate(rows)
     assert located.agg(F.count_if(F.col(BLOCK) != F.floor(F.col("row_id") / 3))).first()[0] == 0
-    assert len(plan_of(located)) < 100 * MAX_BLOCKS
+    assert len(plan_of(located)) < 100 * n_blocks
 
 
 def test_one_site_at_one_instant_is_spread_over_the_tasks_by_one_shuffle(spark, small_blocks):
