@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _ROW_IDENTIFIERS = (ROW_ID, MESSAGE_ID, LINE_ID)
 _SHARES_PER_TASK = 4
+# What the hash table of a broadcast needs for a row beside its values.
+_BYTES_PER_ENTRY = 48
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -32,7 +34,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], facts: Sequence[Column] = ()):
         self.keys = list(keys)
-        row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
+        value_bytes = (_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
+        row_bytes = " + ".join([f"{_BYTES_PER_ENTRY}L", *value_bytes])
         measured = Observation()
         self.table = checkpoint(table.observe(measured, F.expr(f"nvl(sum({row_bytes}), 0) AS n_bytes"), *facts))
         self.facts = measured.get
