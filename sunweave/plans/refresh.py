@@ -1,4 +1,4 @@
-"""Bringing stored tables up to date after late and corrected readings, writing only what changes."""
+"""Bringing stored tables up to date after late and corrected readings, touching only the days that change."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +6,19 @@ from pyspark.sql import functions as F
 from sunweave.operators.cluster_means import CLUSTER_HOUR, hourly_means, in_cluster_hours
 from sunweave.operators.lookup import Lookup
 from sunweave.operators.refill import SiteFill
-from sunweave.operators.revisions import ORIGIN, READING_KEY, first_readings, has_reading_key, winning_changes
-from sunweave.schema import MEASUREMENTS, MESSAGE_ID, ROW_ID
+from sunweave.operators.revisions import (
+    ORIGIN,
+    READING_KEY,
+    as_versions,
+    first_readings,
+    has_reading_key,
+    latest_versions,
+    winning_changes,
+)
+from sunweave.schema import HOUR, MEASUREMENTS, MESSAGE_ID, TIME
 from sunweave.session import run_together
-from sunweave.sources.stored import AppendTable, KeyedTable
+from sunweave.sources.filled import FilledTable
+from sunweave.sources.stored import AppendTable, KeyedTable, by_day, by_range
 from sunweave.storage import checkpoint
 
 
@@ -21,30 +30,31 @@ class ObservationHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.readings = KeyedTable(spark, f"{folder}/readings", READING_KEY)
-        self.means = KeyedTable(spark, f"{folder}/cluster_means", CLUSTER_HOUR)
-        self.filled = KeyedTable(spark, f"{folder}/filled", READING_KEY)
+        self.readings = KeyedTable(spark, f"{folder}/readings", READING_KEY, by_day(TIME))
+        self.means = KeyedTable(spark, f"{folder}/cluster_means", CLUSTER_HOUR, by_day(HOUR))
+        self.filled = FilledTable(spark, f"{folder}/filled", READING_KEY, SiteFill(MEASUREMENTS))
         self.rejected_rows = AppendTable(spark, f"{folder}/quarantine/rows")
-        self.rejected_messages = AppendTable(spark, f"{folder}/quarantine/messages")
+        self.rejected_messages = KeyedTable(spark, f"{folder}/quarantine/messages", [MESSAGE_ID], by_range(MESSAGE_ID))
 
     def create(self, rows: DataFrame) -> None:
         """Start the history from ``rows``, unless it exists. Rows without a site or time go to the quarantine."""
         run_together(
             self.spark,
             lambda: self.readings.create(lambda: first_readings(rows)),
-            lambda: self.rejected_rows.append_new(rows.where(~has_reading_key()), [ROW_ID]),
+            lambda: self.rejected_rows.append(rows.where(~has_reading_key()), "initial"),
         )
 
     def merge(self, feed: DataFrame) -> None:
         """Insert and replace readings by the messages of ``feed``; their order and repeats make no difference."""
 
         def apply_changes() -> None:
-            changes = checkpoint(winning_changes(self.readings.read(), feed))
+            messages = checkpoint(latest_versions(as_versions(feed)))
+            changes = checkpoint(winning_changes(self.readings.matching(messages), messages))
             if not changes.isEmpty():
                 self.readings.upsert(changes)
 
         rejected = feed.where(~has_reading_key()).dropDuplicates([MESSAGE_ID])
-        run_together(self.spark, apply_changes, lambda: self.rejected_messages.append_new(rejected, [MESSAGE_ID]))
+        run_together(self.spark, apply_changes, lambda: self.rejected_messages.upsert(rejected))
 
     def refresh_means(self, clusters: Lookup) -> None:
         """Store the hourly cluster means or, if they exist, recompute just the hours that merges have touched since.
@@ -58,20 +68,16 @@ class ObservationHistory:
         def means_of(readings: DataFrame) -> DataFrame:
             return hourly_means(readings, F.bool_or(F.col(ORIGIN) != "kept").alias("refreshed"))
 
-        def touched_means(keys: DataFrame) -> DataFrame:
-            touched = Lookup(placed(keys).select(*CLUSTER_HOUR).distinct(), CLUSTER_HOUR)
-            return means_of(touched.attach(placed(self.readings.read()), "left_semi"))
+        def touched_means(changes: DataFrame) -> DataFrame:
+            touched = Lookup(placed(changes).select(*CLUSTER_HOUR).distinct(), CLUSTER_HOUR)
+            return touched.attach(means_of(placed(self.readings.read_near(changes))), "left_semi", keys_repeat=False)
 
-        self.means.create(lambda: means_of(placed(self.readings.read())), derived_from=self.readings)
-        self.means.follow(self.readings, touched_means)
+        self.means.follow(self.readings, lambda readings: means_of(placed(readings)), touched_means)
 
     def refresh_fill(self) -> None:
         """Store the readings filled within their sites or, if they exist, repair the rows that merges have affected."""
-        fill = SiteFill(MEASUREMENTS)
 
-        def repaired(keys: DataFrame) -> DataFrame:
-            revised = Lookup(keys, READING_KEY).attach(self.readings.read(), "left_semi", keys_repeat=False)
-            return fill.update(self.filled.read(), revised)
+        def repaired(changes: DataFrame) -> DataFrame:
+            return self.filled.repairs(checkpoint(self.readings.matching(changes.select(*READING_KEY).distinct())))
 
-        self.filled.create(lambda: fill.initial(self.readings.read()), derived_from=self.readings)
-        self.filled.follow(self.readings, repaired)
+        self.filled.follow(self.readings, self.filled.fill.initial, repaired)

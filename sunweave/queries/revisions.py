@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunweave.operators.cluster_means import CLUSTER_MEASURES
-from sunweave.operators.refill import MEASURED
+from sunweave.operators.refill import FIRST_VALUES, MEASURED
 from sunweave.operators.revisions import READING_KEY
 from sunweave.plans.refresh import ObservationHistory
 from sunweave.queries import sql
@@ -61,7 +61,7 @@ def refresh_weather_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     history.refresh_fill()
     history.merge(tables.feed.select(MESSAGE_ID, SENT_AT, *READING_KEY, *MEASUREMENTS))
     history.refresh_fill()
-    return history.filled.read().drop(MEASURED)
+    return history.filled.read().drop(MEASURED, FIRST_VALUES)
 
 
 REFRESHED_FILL_SQL = f"""{_READINGS}

@@ -9,7 +9,10 @@ MESSAGE_ID = "msg_id"
 SENT_AT = "sent_at"
 LINE_ID = "line_id"
 FILE_NAME = "file_name"
-LINE_KEY = (FILE_NAME, LINE_ID)
+# Deliveries of different days may share a name, so a file is also known by a digest of its lines.
+FILE_DIGEST = "file_digest"
+FILE_KEY = (FILE_NAME, FILE_DIGEST)
+LINE_KEY = (*FILE_KEY, LINE_ID)
 SITE = "pv_id"
 TIME = "obs_time"
 HOUR = "obs_hour"

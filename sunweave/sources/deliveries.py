@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from sunweave import storage
 from sunweave.functions.clock import parse_local_time_sql
 from sunweave.operators.lookup import Lookup
-from sunweave.schema import COORDINATES, DELIVERED_NAMES, FILE_NAME, LINE_ID, OBSERVATION_TYPES, SITE, TARGET, TIME
+from sunweave.schema import (
+    COORDINATES,
+    DELIVERED_NAMES,
+    FILE_DIGEST,
+    FILE_NAME,
+    LINE_ID,
+    OBSERVATION_TYPES,
+    SITE,
+    TARGET,
+    TIME,
+)
 from sunweave.sources.file_order import FILE_PATH, number_records, with_origin
 
 LINE_TEXT = "line_text"
@@ -55,7 +65,7 @@ def name_lines(text: DataFrame, folder: str) -> DataFrame:
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
-    """One typed observation per non-empty line after its file's header, with the line's ``status``.
+    """One typed observation per non-empty line after its file's header, with ``status`` and ``file_digest``.
 
     ``lines`` has ``line_id``, ``file_name`` and ``line_text``; a file's lowest ``line_id`` is its header. The status
     is the first that applies of ``missing_columns`` (the header lacks time, site or a coordinate), ``bad_shape``
@@ -69,7 +79,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         picked = f"transform({places}, at -> {clean.format('get(_fields, at)')})"
         return f"transform({picked}, field -> {unless_null_mark_sql('field')})"
 
-    own = (LINE_ID, FILE_NAME, LINE_TEXT)
+    own = (LINE_ID, FILE_NAME, FILE_DIGEST, LINE_TEXT)
     quote_open = f"""contains({LINE_TEXT}, '"') AND NOT {LINE_TEXT} || ',' RLIKE r'^(?:(?:{_FIELD}),)*+\\z'"""
     texts = body.selectExpr("*", f"{_split_sql(LINE_TEXT)} AS _fields").selectExpr(
         *own,
@@ -101,6 +111,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     return checked.selectExpr(
         LINE_ID,
         FILE_NAME,
+        FILE_DIGEST,
         f"if({STATUS} = 'ok', null, {LINE_TEXT}) AS {LINE_TEXT}",
         STATUS,
         *(f"if({STATUS} = 'ok', {values[name]}, null) AS {name}" for name in OBSERVATION_TYPES),
@@ -138,10 +149,13 @@ def _headers(lines: DataFrame) -> Lookup:
         return f"transform(array({delivered}), name -> int(array_position(names, name)) - 1)"
 
     first_lines = lines.groupBy(FILE_NAME).agg(
-        F.min(LINE_ID).alias("_header_id"), F.min_by(LINE_TEXT, LINE_ID).alias("header")
+        F.min(LINE_ID).alias("_header_id"),
+        F.min_by(LINE_TEXT, LINE_ID).alias("header"),
+        F.bit_xor(F.xxhash64(LINE_ID, LINE_TEXT)).alias(FILE_DIGEST),
     )
     headers = first_lines.selectExpr("*", f"{_split_sql('header')} AS names").selectExpr(
         FILE_NAME,
+        FILE_DIGEST,
         "_header_id",
         "size(names) AS _width",
         f"array_min({places(REQUIRED_COLUMNS)}) >= 0 AS _usable",

@@ -35,7 +35,7 @@ class Source:
     def rows(self) -> DataFrame:
         """See :func:`read_observations`. Jobs scan their input several times, so parsing and numbering are stored."""
         rows, files = read_observations(self.spark, self.path, self.first_rows), resolve(self.spark, str(self.path))
-        is_costly = _holds_csv(self.spark, files) or AppendTable(self.spark, files).finished()
+        is_costly = _holds_csv(self.spark, files) or AppendTable(self.spark, files).newest()
         return storage.spill(rows, "input") if is_costly else rows
 
     @cached_property
@@ -73,7 +73,7 @@ def read_observations(spark: SparkSession, path: str, first_rows: int | None = N
     if storage.exists(spark, f"{files}/{_VIEW_FILE}"):
         view = storage.read_json(spark, f"{files}/{_VIEW_FILE}")
         rows = Source(spark, view["path"], view["first_rows"]).rows.where(view["condition"])
-    elif (ingested := AppendTable(spark, files)).finished():
+    elif (ingested := AppendTable(spark, files)).newest():
         rows = number_rows(ingested.read(), LINE_KEY, ROW_ID).select(*LABELLED_TYPES)
     elif is_exported_csv(spark, files):
         rows = conform(_numbered(read_csv(spark, files)))

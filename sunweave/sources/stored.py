@@ -1,13 +1,36 @@
 """Parquet tables that jobs replace, append to or update, built on :mod:`sunweave.sources.versions`."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sunweave import storage
+from sunweave.operators.lookup import Lookup
+from sunweave.schema import ddl
+from sunweave.session import run_together
 from sunweave.sources.versions import Version, Versions
 
-_WHOLE = "whole_"
+_COMPACTED = "compacted_"
+_PART = "part"
+_CONTENTS_FILE = "_contents.json"
+# Far-apart days or ids share a part beyond this number, which bounds what is listed and collected about a table.
+_MOST_PARTS = 4096
+
+
+def by_day(column: str) -> str:
+    """SQL for a part per day; rows without a time lie in part 0."""
+    return f"nvl(pmod(unix_date(date({column})), {_MOST_PARTS}), 0)"
+
+
+def by_range(column: str, width: int = 2**26) -> str:
+    """SQL for a part per ``width`` consecutive ids, which suits ids that arrive roughly in order."""
+    return f"pmod({column} div {width}, {_MOST_PARTS})"
+
+
+def by_hash(column: str, n_parts: int = 16) -> str:
+    """SQL for ``n_parts`` parts by a hash of the column."""
+    return f"pmod(hash({column}), {n_parts})"
 
 
 class Snapshot(Versions):
@@ -32,79 +55,145 @@ class AppendTable(Versions):
     prefix = "added"
 
     def has(self, tag: str) -> bool:
-        """Whether the batch of that name is already in the table."""
-        return any(version.tag.removeprefix(_WHOLE) == tag for version in self.finished())
+        """Whether the batch of that name is already in the table. Only recent batches can be offered again."""
+        return any(version.tag == tag for version in self.recent())
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows``; a batch that is offered again under the same tag is not added twice."""
         if not (tag and self.has(tag)):
             self.publish(rows.write.parquet, tag)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those of ``rows`` whose key is not in the table yet."""
-        if self.finished():
-            rows = rows.join(self.read().select(*keys), list(keys), "left_anti").select(*rows.columns)
-        self.append(rows)
+    def append_new(self, rows: DataFrame, origin: Sequence[str]) -> None:
+        """Add the rows whose ``origin``, such as their file, is new. A ledger beside each version lists its origins."""
+        origins, ledgers = rows.select(*origin).distinct(), [f"{version.path}.ledger" for version in self.finished()]
+        if ledgers := [ledger for ledger in ledgers if storage.exists(self.spark, ledger)]:
+            known = self.spark.read.schema(origins.schema).parquet(*ledgers)
+            new = Lookup(origins.join(known, list(origin), "left_anti"), origin)
+            origins, rows = new.table, new.attach(rows, "left_semi")
+
+        def write(path: str) -> None:
+            run_together(self.spark, lambda: rows.write.parquet(path), lambda: origins.write.parquet(f"{path}.ledger"))
+
+        self.publish(write)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read(self.finished() or [self.current()])
-
-    def _read(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.parquet(*(version.path for version in versions))
+        return self.spark.read.parquet(*(version.path for version in self.finished() or [self.current()]))
 
 
-class KeyedTable(AppendTable):
-    """A table with one row per key, in which an appended row replaces the earlier one of its key.
+class KeyedTable(Versions):
+    """A table with one row per key, in which a later row replaces the earlier one of its key. Keys must not be null.
 
-    An update writes only the changed rows. Keys must not be null.
+    The SQL expression ``part`` divides it into parts; a key must stay in its part. An update writes only the changed
+    rows and reads only their parts. A part that has gathered ``compact_after`` updates is rewritten on its own, and
+    then loses the rows that fail the SQL condition ``keep``, which readers never see. Each version lists the folders
+    that make up every part, so a reader needs only the newest.
     """
 
     prefix = "changed"
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 50):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        part: str = "0",
+        keep: str = "true",
+        compact_after: int = 30,
+    ):
         super().__init__(spark, folder)
         self.keys = list(keys)
+        self.part = part
+        self.keep = keep
         self.compact_after = compact_after
 
-    def create(self, build: Callable[[], DataFrame], derived_from: "KeyedTable | None" = None) -> None:
+    def batch(self, tag: str | None) -> Version | None:
+        """The recent update of that name, if it is in the table."""
+        return next((version for version in self.recent() if version.tag == tag), None)
+
+    def create(self, build: Callable[[], DataFrame]) -> None:
         """Store what ``build`` returns as the first content, unless the table exists."""
-        if not self.finished():
-            self.append(build(), derived_from.current().tag.removeprefix(_WHOLE) if derived_from else "initial")
+        if not self.newest():
+            self.upsert(build(), "initial")
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Insert or replace ``rows``, which must have one row per key."""
-        self.append(rows, tag)
-        versions = self._live_versions()
-        if len(versions) > self.compact_after:
-            self.publish(self.read().write.parquet, _WHOLE + versions[-1].tag)
-
-    def read(self) -> DataFrame:
-        """The current row of every key. Only the changes are ranked; the bulk just passes an anti join."""
-        first, *later = self._live_versions() or [self.current()]
-        bulk = self._read([first])
-        if not later:
-            return bulk
-        changes = self.spark.read.schema(bulk.schema).parquet(*(version.path for version in later))
-        unchanged = bulk.join(changes.select(*self.keys), self.keys, "left_anti").select(*bulk.columns)
-        if len(later) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
-            ranked = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = ranked.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return unchanged.unionByName(changes.select(*bulk.columns))
-
-    def follow(self, source: "KeyedTable", update: Callable[[DataFrame], DataFrame]) -> None:
-        """Catch up with the table that this one derives from: ``update`` turns its changed keys into rows to upsert.
-
-        Each update is tagged with the source's version, so none is missed or repeated, wherever a run stopped.
+        """Insert or replace ``rows``, one per key; a batch that is offered again under its tag changes nothing."""
+        if self.batch(tag):
+            return
+        written = self._write(rows, tag)
+        crowded = [part for part, folders in self._contents(written)[1].items() if len(folders) > self.compact_after]
+        if crowded:
+            self._write(self.read(crowded), _COMPACTED + written.tag, replacing=crowded)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str) -> None:
+        """Fold in a batch, once. ``combine`` makes one row per key of new and stored rows; what changes is written."""
+        if not self.newest():
+            self.upsert(combine(rows), tag)
+        elif not self.batch(tag):
+            rows = storage.checkpoint(combine(rows))
+            so_far = storage.checkpoint(self.matching(rows))
+            self.upsert(combine(so_far.unionByName(rows)).select(*so_far.columns).exceptAll(so_far), tag)
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of all or some parts. Only the changes are ranked; the bulk just passes an anti join."""
+        schema, folders = self._contents(self.current())
+        chosen = [folders[part] for part in (folders if parts is None else parts) if part in folders]
+        current = self._scan(schema, (first for first, *_ in chosen))
+        if later := [folder for _, *others in chosen for folder in others]:
+            changes = self._scan(schema, later)
+            unchanged = current.join(changes.select(*self.keys), self.keys, "left_anti").select(*current.columns)
+            if max(map(len, chosen)) > 2:
+                newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
+                ranked = changes.withColumn("_file", F.col("_metadata.file_path"))
+                changes = ranked.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            current = unchanged.unionByName(changes.select(*current.columns))
+        return current.where(self.keep)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the parts into which ``rows`` fall."""
+        return self.read([part for (part,) in rows.selectExpr(self.part).distinct().collect()])
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that share a key with ``rows``, which have one row per key."""
+        return Lookup(rows.select(*self.keys), self.keys).attach(self.read_near(rows), "left_semi", keys_repeat=False)
+
+    def written_by(self, *versions: Version) -> DataFrame:
+        """The rows that these updates wrote."""
+        schema, _ = self._contents(versions[-1])
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions), recursiveFileLookup=True)
+
+    def follow(
+        self, source: "KeyedTable", build: Callable[[DataFrame], DataFrame], update: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Derive this table from ``source``: ``build`` it from all rows, later ``update`` it from the changed ones.
+
+        Each step is tagged with the source's version, so none is missed or repeated, wherever a run stopped.
         """
-        reached = self.current().tag.removeprefix(_WHOLE)
-        changes = [version for version in source.finished() if not version.tag.startswith(_WHOLE)]
-        pending = changes[[version.tag for version in changes].index(reached) + 1 :]
-        if pending:
-            self.upsert(update(source._read(pending).select(*source.keys).distinct()), pending[-1].tag)
-
-    def _live_versions(self) -> list[Version]:
-        versions = self.finished()
-        start = max((at for at, version in enumerate(versions) if version.tag.startswith(_WHOLE)), default=0)
-        return versions[start:]
+        if not (own := self.newest()):
+            self.upsert(build(source.read()), f"upto_{source.current().number}")
+            return
+        since = source.finished(after=int(own.tag.rpartition("_")[2]))
+        if pending := [version for version in since if not version.tag.startswith(_COMPACTED)]:
+            self.upsert(update(source.written_by(*pending)), f"upto_{pending[-1].number}")
+
+    def _contents(self, version: Version) -> tuple[str, dict[int, list[str]]]:
+        """The schema, and per part its folders from the oldest, relative to the table's own."""
+        saved = storage.read_json(self.spark, f"{version.path}/{_CONTENTS_FILE}")
+        return saved["schema"], {int(part): folders for part, folders in saved["parts"].items()}
+
+    def _scan(self, schema: str, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{folder}" for folder in folders))
+
+    def _write(self, rows: DataFrame, tag: str | None, replacing: Sequence[int] = ()) -> Version:
+        before = self._contents(newest)[1] if (newest := self.newest()) else {}
+        parts = {part: folders for part, folders in before.items() if part not in replacing}
+
+        def write(path: str) -> None:
+            # Rebalancing gives a small part one file and splits a large one over many tasks.
+            rows.withColumn(_PART, F.expr(self.part)).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
+            for name in storage.list_names(self.spark, path, f"{_PART}=*"):
+                folder = f"{path}/{name}".removeprefix(f"{self.folder}/")
+                parts.setdefault(int(name.partition("=")[2]), []).append(folder)
+            storage.write_json(self.spark, f"{path}/{_CONTENTS_FILE}", {"schema": ddl(dict(rows.dtypes)), "parts": parts})
+
+        return self.publish(write, tag)

@@ -3,6 +3,9 @@
 A job never overwrites. It writes a new numbered folder and then an empty marker beside it; readers see only marked
 folders. A rerun thus replaces its output in one step, a stopped run leaves the earlier output readable, and
 half-written files are never taken for a result. How long old versions are kept is left to the storage's own rules.
+
+A table that a stream updates gathers a version a minute. Beyond the first few hundred they lie on *shelves*, which
+are sub-folders of as many each, so finding the newest ones never lists them all.
 """
 
 import hashlib
@@ -17,6 +20,8 @@ from pyspark.sql import SparkSession
 
 from sunweave import storage
 
+VERSIONS_PER_SHELF = 256
+
 _MARKER = ".done"
 _NAME = re.compile(r"[a-z]+(\d{8})-(\w+)")
 _building: dict[str, threading.Lock] = {}
@@ -32,6 +37,7 @@ class Version:
 
     path: str
     tag: str
+    number: int
 
 
 def recipe_tag(*ingredients) -> str:
@@ -47,33 +53,45 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self._known_shelf = 0
 
-    def finished(self) -> list[Version]:
-        """All finished versions, oldest first."""
-        markers = storage.list_names(self.spark, self.folder, f"{self.prefix}[0-9]*{_MARKER}")
-        names = filter(None, (_NAME.fullmatch(marker.removesuffix(_MARKER)) for marker in markers))
-        return [Version(f"{self.folder}/{name[0]}", name[2]) for name in names]
+    def finished(self, after: int = 0) -> list[Version]:
+        """The finished versions with numbers above ``after``, oldest first."""
+        shelves = range(after // VERSIONS_PER_SHELF, self._top_shelf() + 1)
+        return [version for shelf in shelves for version in self._finished_on(shelf) if version.number > after]
+
+    def recent(self) -> list[Version]:
+        """The finished versions among the last few hundred."""
+        return self.finished(after=max(0, self._top_shelf() - 1) * VERSIONS_PER_SHELF)
+
+    def newest(self) -> Version | None:
+        """The newest finished version, if there is one."""
+        shelves = map(self._finished_on, range(self._top_shelf(), -1, -1))
+        return next((versions[-1] for versions in shelves if versions), None)
 
     def n_started(self) -> int:
         """The highest number in use, by a finished version or not."""
-        names = storage.list_names(self.spark, self.folder, f"{self.prefix}[0-9]*")
-        return max((int(name[1]) for name in map(_NAME.match, names) if name), default=0)
+        shelf = self._top_shelf()
+        names = storage.list_names(self.spark, self._shelf_path(shelf), f"{self.prefix}[0-9]*")
+        return max((int(name[1]) for name in map(_NAME.match, names) if name), default=shelf * VERSIONS_PER_SHELF)
 
     def current(self) -> Version:
-        """The newest finished version."""
-        finished = self.finished()
-        if not finished:
+        """The newest finished version; it is an error if there is none."""
+        newest = self.newest()
+        if not newest:
             raise MissingOutputError(f"no finished output in {self.folder}")
-        return finished[-1]
+        return newest
 
     def is_current(self, tag: str) -> bool:
         """Whether the newest finished version has this tag."""
-        return [version.tag for version in self.finished()[-1:]] == [tag]
+        newest = self.newest()
+        return newest is not None and newest.tag == tag
 
     def publish(self, write: Callable[[str], None], tag: str | None = None) -> Version:
         """Have ``write`` fill a new folder, and make that the current version once it has succeeded."""
-        tag = tag or uuid.uuid4().hex[:16]
-        version = Version(f"{self.folder}/{self.prefix}{self.n_started() + 1:08d}-{tag}", tag)
+        tag, number = tag or uuid.uuid4().hex[:16], self.n_started() + 1
+        shelf = self._shelf_path(number // VERSIONS_PER_SHELF)
+        version = Version(f"{shelf}/{self.prefix}{number:08d}-{tag}", tag, number)
         write(version.path)
         storage.touch(self.spark, version.path + _MARKER)
         return version
@@ -86,6 +104,22 @@ class Versions:
             self.publish(write, tag)
             return True
 
+    def _shelf_path(self, shelf: int) -> str:
+        return f"{self.folder}/{self.prefix}_from{shelf * VERSIONS_PER_SHELF:08d}" if shelf else self.folder
+
+    def _top_shelf(self) -> int:
+        shelf = self._known_shelf
+        while storage.exists(self.spark, self._shelf_path(shelf + 1)):
+            shelf += 1
+        self._known_shelf = shelf
+        return shelf
+
+    def _finished_on(self, shelf: int) -> list[Version]:
+        path = self._shelf_path(shelf)
+        markers = storage.list_names(self.spark, path, f"{self.prefix}[0-9]*{_MARKER}")
+        names = filter(None, (_NAME.fullmatch(marker.removesuffix(_MARKER)) for marker in markers))
+        return [Version(f"{path}/{name[0]}", name[2], int(name[1])) for name in names]
+
 
 def resolve(spark: SparkSession, path: str) -> str:
     """Where the files of ``path`` are: in its current version if a job wrote it, else in the path itself."""
@@ -95,8 +129,8 @@ def resolve(spark: SparkSession, path: str) -> str:
 
 def input_tag(spark: SparkSession, path: str) -> str:
     """A tag that changes when the data at ``path`` does, going by its files' names, sizes and times."""
-    finished = Versions(spark, path).finished()
-    if finished:
-        return finished[-1].tag
+    if stored := Versions(spark, path).newest():
+        # Outputs that are made together, such as the sides of a split, share a tag and differ by their folders' names.
+        return recipe_tag(stored.tag, storage.absolute_path(spark, str(path)).rpartition("/")[2])
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return recipe_tag(*files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sunweave.functions.values import non_negative
 from sunweave.operators.blending import FIXED_WEIGHTS, blend, outputs_by_row, prediction_column
-from sunweave.operators.evaluation import absolute_errors, comparable, match_targets
+from sunweave.operators.evaluation import absolute_errors, comparable
 from sunweave.schema import MODEL_NAME, ROW_ID, TARGET, TIME
-from sunweave.sources.stored import KeyedTable
+from sunweave.sources.stored import KeyedTable, by_day, by_range
+from sunweave.storage import checkpoint
 from sunweave.streaming.runner import start
 from sunweave.streaming.totals import add_to_totals
 
@@ -20,16 +22,12 @@ class LiveBlend:
     def __init__(self, spark: SparkSession, folder: str, weights: Mapping[str, float] = FIXED_WEIGHTS):
         self.folder = folder
         self.weights = weights
-        self.table = KeyedTable(spark, f"{folder}/blends", [ROW_ID])
+        self.table = KeyedTable(spark, f"{folder}/blends", [ROW_ID], by_range(ROW_ID))
+        self._columns = {model: prediction_column(model) for model in weights}
 
     def follow(self, outputs: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start blending. Retried outputs are dropped first, so a completed row is written exactly once."""
-        columns = {model: prediction_column(model) for model in self.weights}
-        first_tries = outputs.where(F.col(MODEL_NAME).isin(list(columns))).dropDuplicates([ROW_ID, MODEL_NAME])
-        blends = outputs_by_row(first_tries, columns).withColumns(
-            {"n_models": F.size(F.array_compact(F.array(*columns.values()))), TARGET: blend(self.weights)}
-        )
-        return [start(blends, f"{self.folder}/progress", self.table.upsert, "update", every)]
+        """Start blending. A retried output changes no stored row, so a completed row is written exactly once."""
+        return [start(outputs, f"{self.folder}/progress", self._add, "append", every)]
 
     def read(self) -> DataFrame:
         """Every row with the number of models that have answered, and its blend if all have."""
@@ -39,27 +37,52 @@ class LiveBlend:
         """The rows that still wait for a model, with the answers they have."""
         return self.table.read().where(F.col(TARGET).isNull()).drop(TARGET)
 
+    def _add(self, outputs: DataFrame, tag: str) -> None:
+        self.table.merge(outputs_by_row(outputs, self._columns), self._blended, tag)
+
+    def _blended(self, answers: DataFrame) -> DataFrame:
+        columns = self._columns.values()
+        gathered = answers.groupBy(ROW_ID).agg(*(F.max(name).alias(name) for name in columns))
+        return gathered.withColumns({"n_models": F.size(F.array_compact(F.array(*columns))), TARGET: blend(self.weights)})
+
 
 class LiveValidation:
-    """The daily error of each model and of their blend."""
+    """The daily error of each model and of their blend.
+
+    A prediction or measurement lies in ``waiting`` only until its partner comes; a matched pair is counted and gone.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, weights: Mapping[str, float] = FIXED_WEIGHTS):
         self.folder = folder
         self.weights = weights
-        self.totals = KeyedTable(spark, f"{folder}/daily_errors", ["obs_date", MODEL_NAME])
+        self.totals = KeyedTable(spark, f"{folder}/daily_errors", ["obs_date", MODEL_NAME], by_day("obs_date"))
+        self.waiting = KeyedTable(spark, f"{folder}/waiting", [ROW_ID], by_range(ROW_ID), keep="n_sides = 1")
 
     def follow(self, predictions: DataFrame, observations: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start matching the two streams by ``row_id``; either side may come first, by any margin."""
-        models = list(self.weights)
-        matches = comparable(match_targets(predictions, observations.where(F.col(TIME).isNotNull()), models), models)
-        needed = matches.select(TIME, TARGET, *map(prediction_column, models))
-        return [start(needed, f"{self.folder}/progress", self._add, "append", every)]
+        outputs = (non_negative(name).alias(name) for name in map(prediction_column, self.weights))
+        measured = observations.select(ROW_ID, TIME, TARGET)
+        sides = predictions.select(ROW_ID, *outputs).unionByName(measured, allowMissingColumns=True)
+        return [start(sides, f"{self.folder}/progress", self._add, "append", every)]
 
     def read(self) -> DataFrame:
         """One row per local date and model."""
         return self.totals.read().selectExpr("obs_date", MODEL_NAME, "n_rows", "total_error / n_rows AS mae")
 
-    def _add(self, matches: DataFrame, tag: str) -> None:
+    def _add(self, sides: DataFrame, tag: str) -> None:
+        if self.waiting.batch(tag):
+            return
+        arrived = sides.withColumn("has_waited", F.lit(False))
+        if self.waiting.newest():
+            partners = self.waiting.matching(sides.select(ROW_ID).distinct())
+            arrived = arrived.unionByName(partners.drop("n_sides").withColumn("has_waited", F.lit(True)))
+        values = (F.max(name).alias(name) for name in arrived.columns if name != ROW_ID)
+        pairs = checkpoint(arrived.groupBy(ROW_ID).agg(F.count("*").alias("n_sides"), *values))
+        # The totals come first: until the waiting rows are updated, a repeated batch finds the same pairs.
+        self._count(comparable(pairs.where(F.col(TIME).isNotNull()), list(self.weights)), tag)
+        self.waiting.upsert(pairs.where("n_sides = 1 OR has_waited").drop("has_waited"), tag)
+
+    def _count(self, matches: DataFrame, tag: str) -> None:
         daily = (
             absolute_errors(matches, self.weights)
             .groupBy(F.col(TIME).cast("date").alias("obs_date"), MODEL_NAME)

@@ -1,8 +1,10 @@
 """Opening streams and starting queries.
 
-No stream here sets a watermark: a correction may come days late and must still count. State is therefore kept in
-RocksDB, on disk, unless the session chooses its own store. Every job keeps its progress in its output folder and
-tags what it writes with the batch number, so after a stop it resumes without losing or doubling a row.
+No stream here sets a watermark: a correction may come days late and must still count. What a job has to remember
+about a key is therefore its row in a stored table, of which a batch reads only the parts it touches. The only stream
+state is the set of message ids, kept on disk in RocksDB unless the session chooses its own store. Every job keeps its
+progress in its output folder and tags what it writes with the batch number, so after a stop it resumes without losing
+or doubling a row.
 """
 
 import re

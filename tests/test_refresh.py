@@ -1,15 +1,17 @@
 """Stored tables that are updated piece by piece equal those computed at once."""
 
 import random
+from pathlib import Path
 
 import pytest
 
-from sunweave.operators.refill import SiteFill
+from sunweave.operators.lookup import Lookup
+from sunweave.operators.refill import CHANGED, FIRST_VALUES, SiteFill
 from sunweave.plans.refresh import ObservationHistory
 from sunweave.queries import revisions
 from sunweave.queries.tables import Tables
 from sunweave.session import small_table
-from sunweave.sources.stored import KeyedTable
+from sunweave.sources.filled import FilledTable
 from tests.builders import at, column, messages, observations
 from tests.compare import assert_same_rows, run_sql
 
@@ -37,7 +39,7 @@ def test_batches_in_any_order_and_repeated_give_the_same_tables(spark, rough_dir
 
     assert_same_rows(history.readings.read().drop("sent_at"), run_sql(revisions.CURRENT_READINGS_SQL, rough_dir))
     assert_same_rows(history.means.read(), run_sql(revisions.REFRESHED_MEANS_SQL, rough_dir))
-    filled = run_sql(revisions.REFRESHED_FILL_SQL, rough_dir).drop_columns("changed")
+    filled = run_sql(revisions.REFRESHED_FILL_SQL, rough_dir)
     assert_same_rows(history.filled.read().select(*filled.column_names), filled)
     keyless = "pv_id IS NULL OR obs_time IS NULL"
     assert history.rejected_rows.read().count() == tables.train.where(keyless).count()
@@ -63,29 +65,64 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch
 def test_repairs_equal_a_fresh_fill(spark, tmp_path):
     draw, current = random.Random(3), {}
     fill = SiteFill(["a", "b", "c"], tie_breakers=["n"])
-    table = KeyedTable(spark, str(tmp_path), fill.keys)
+    table = FilledTable(spark, str(tmp_path), fill.keys, fill)
 
     def sometimes(share: float) -> float | None:
         return draw.random() if draw.random() < share else None
 
     def some_readings(per_site: int, spread: int) -> dict:
         starts = {f"site {number}": draw.randrange(31 - spread) for number in range(60)}
-        keys = [(s, at(start + draw.randrange(spread)), draw.randrange(2)) for s, start in [*starts.items()] * per_site]
+        steps = [(site, start + draw.randrange(spread)) for site, start in [*starts.items()] * per_site]
+        keys = [(site, at(9 * step), draw.randrange(2)) for site, step in steps]
         return {key: (*key, sometimes(0.5), sometimes(0.1), sometimes(0.03)) for key in keys}
 
     for per_site, spread in ((25, 30), (1, 1), (3, 4), (2, 30)):
         batch = some_readings(per_site, spread)
         current.update(batch)
-        stored = table.read() if table.finished() else None
-        table.upsert(fill.update(stored, small_table(spark, batch.values(), READING)))
+        table.upsert(table.repairs(small_table(spark, batch.values(), READING)))
         fresh = fill.initial(small_table(spark, current.values(), READING))
-        assert_same_rows(table.read().drop("changed"), fresh.drop("changed"))
+        assert_same_rows(table.read().drop(CHANGED, FIRST_VALUES), fresh.drop(CHANGED, FIRST_VALUES))
 
 
-def test_a_repair_touches_only_the_gap_it_falls_into(spark):
+def test_a_repair_touches_only_the_gap_it_falls_into(spark, tmp_path):
     fill = SiteFill(["a", "b", "c"])
     history = [("s", at(h), 0, None if h in (48, 49) else 1.0, 7.0 if h == 0 else None, None) for h in range(99)]
-    stored = fill.initial(small_table(spark, history, READING))
-    repaired = fill.update(stored, small_table(spark, [("s", at(48.5), 0, 2.0, None, None)], READING))
+    table = FilledTable(spark, str(tmp_path), fill.keys, fill)
+    table.upsert(fill.initial(small_table(spark, history, READING)))
+    repaired = table.repairs(small_table(spark, [("s", at(48.5), 0, 2.0, None, None)], READING))
     assert column(repaired, "obs_time", "obs_time") == [at(48), at(48.5)]
     assert {(row.a, row.b, row.c, row.changed) for row in repaired.collect()} == {(2.0, 7.0, None, True)}
+
+
+def test_far_apart_corrections_read_and_write_only_their_own_days_and_can_be_undone(spark, tmp_path):
+    def reading(day: int, value: float, **more) -> dict:
+        return {"pv_id": "a", "obs_time": at(24 * day), "uv_idx": value, "nins": value, **more}
+
+    def day_files() -> dict[Path, int]:
+        first_part = (at(0).toordinal() - 719_163) % 4096
+        return {path: int(path.parent.name[5:]) - first_part for path in tmp_path.glob("*/changed*/part=*/*.parquet")}
+
+    def apply(*feed: dict) -> None:
+        history.merge(messages(spark, feed))
+        history.refresh_means(clusters)
+        history.refresh_fill()
+
+    clusters = Lookup(small_table(spark, [("a", 0)], "pv_id string, cluster_no bigint"), ["pv_id"])
+    history = ObservationHistory(spark, str(tmp_path))
+    history.create(observations(spark, [reading(day, 1.0) for day in range(20)]))
+    apply()
+    apply(reading(3, 2.0, msg_id=1))
+
+    # Any job that opens another day's file now fails, as these are overwritten with made-up junk for a while.
+    before = day_files()
+    elsewhere = {path: path.read_bytes() for path, day in before.items() if day not in (2, 3, 4, 15, 16, 17)}
+    for path in elsewhere:
+        path.write_bytes(b"junk")
+    apply(reading(3, 1.0, msg_id=2), reading(16, 5.0, msg_id=3))
+    for path, content in elsewhere.items():
+        path.write_bytes(content)
+
+    assert len(elsewhere) == 3 * 14
+    assert sorted(day for path, day in day_files().items() if path not in before) == [3, 3, 3, 16, 16, 16]
+    assert column(history.means.read(), "nins", "obs_hour") == [5.0 if day == 16 else 1.0 for day in range(20)]
+    assert column(history.filled.read(), "changed", "obs_time") == [day == 16 for day in range(20)]

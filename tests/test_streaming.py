@@ -7,20 +7,41 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sunweave import storage
+from sunweave.models.boosted import score
+from sunweave.models.store import ModelStore
 from sunweave.operators.blending import FAMILY_OUTPUT_TYPES
+from sunweave.operators.cluster_means import hourly_means, means_by_hour
+from sunweave.operators.engineering import add_row_features, engineer_features
+from sunweave.operators.revisions import has_reading_key
+from sunweave.plans.training import train_reading_model
 from sunweave.queries import streams
 from sunweave.queries.models import ensemble_run
 from sunweave.queries.tables import Tables
 from sunweave.schema import FEED_TYPES, LABELLED_TYPES, MODEL_OUTPUT_TYPES, UNLABELLED_TYPES
 from sunweave.streaming.deliveries import LiveDeliveries
-from sunweave.streaming.enrichment import LiveRowFeatures
+from sunweave.streaming.enrichment import LiveClusterFeatures, LiveRowFeatures, LiveScores
 from sunweave.streaming.feed import LatestReadings, LiveClusterMeans, LiveWeatherFill, SiteRegistry
 from sunweave.streaming.nowcast import Nowcast
 from sunweave.streaming.predictions import LiveBlend, LiveValidation
 from sunweave.streaming.runner import read_stream, wait_for
+from tests.builders import messages
 from tests.compare import assert_same_rows, run_sql
 
 
+def die_after_writes(follow, monkeypatch, only_in: str = "") -> None:
+    """Run until a write, to a path with ``only_in``, is finished but not yet acknowledged."""
+    touch = storage.touch
+
+    def finish_and_die(spark, path):
+        touch(spark, path)
+        if only_in in path:
+            raise ConnectionError("lost after the write")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost after the write"):
+        patch.setattr(storage, "touch", finish_and_die)
+        wait_for(*follow())
+
+
 class Landing:
     """Folders in which the three files of each damaged table arrive over time."""
 
@@ -34,20 +55,12 @@ class Landing:
         (self.folder / table).mkdir()
         return read_stream(self.spark, str(self.folder / table), types, files_per_batch=1)
 
-    def run(self, follow) -> None:
+    def run(self, follow, only_in: str = "") -> None:
         """Run on the first file; die once a write of the second is finished but not yet acknowledged; resume."""
         self._deliver(0)
         wait_for(*follow())
         self._deliver(1)
-        touch = storage.touch
-
-        def finish_and_die(spark, path):
-            touch(spark, path)
-            raise ConnectionError("lost after the write")
-
-        with self.monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost after the write"):
-            patch.setattr(storage, "touch", finish_and_die)
-            wait_for(*follow())
+        die_after_writes(follow, self.monkeypatch, only_in)
         self._deliver(2)
         wait_for(*follow())
 
@@ -78,6 +91,23 @@ def test_row_features(spark, rough_dir, landing, feed):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_cluster_features(spark, rough_dir, landing):
+    tables, rows = Tables(spark, rough_dir), landing.stream("pv_test", UNLABELLED_TYPES)
+    means = means_by_hour(hourly_means(tables.clustered_train), tables.centroids)
+    job = LiveClusterFeatures(spark, landing.output, tables.centroids, means)
+    landing.run(lambda: job.follow(rows))
+    assert_same_rows(job.read(), run_sql(streams.ENRICHED_TEST_ROWS_SQL, rough_dir))
+
+
+def test_live_scores_equal_the_saved_models_batch_scores(spark, rough_dir, landing, feed):
+    tables, store = Tables(spark, rough_dir), ModelStore(spark, f"{landing.output}/models")
+    train_reading_model(tables.train, store, "squared")
+    job = LiveScores(spark, landing.output, store.load("squared"))
+    landing.run(lambda: job.follow(feed))
+    batch = score(add_row_features(tables.feed.distinct()), store.load_all())
+    assert_same_rows(job.read(), batch.withColumnRenamed("p_squared", "prediction").select(*job.read().columns))
+
+
 def test_latest_readings(spark, rough_dir, landing, feed, n_keyless):
     job = LatestReadings(spark, landing.output)
     landing.run(lambda: job.follow(feed))
@@ -110,7 +140,7 @@ def test_blends_are_released_once(spark, rough_dir, landing):
     job, outputs = LiveBlend(spark, landing.output), landing.stream("test_predictions", MODEL_OUTPUT_TYPES)
     landing.run(lambda: job.follow(outputs))
     assert_same_rows(job.read(), run_sql(streams.RELEASED_BLENDS_SQL, rough_dir))
-    every_write = spark.read.parquet(*(version.path for version in job.table.finished()))
+    every_write = job.table.written_by(*job.table.finished())
     assert every_write.where("n_models = 3").count() == job.read().where("n_models = 3").count()
     assert job.pending().count() == job.read().where("n_models < 3").count() > 0
 
@@ -121,25 +151,54 @@ def test_daily_errors(spark, rough_dir, landing):
     job = LiveValidation(spark, landing.output)
     landing.run(lambda: job.follow(predictions, measurements))
     assert_same_rows(job.read(), run_sql(streams.DAILY_ERRORS_SQL, rough_dir))
+    unmatched = "SELECT row_id FROM pv_train t FULL JOIN val_predictions p USING (row_id) WHERE t.row_id + p.row_id IS NULL"
+    assert_same_rows(job.waiting.read().select("row_id"), run_sql(unmatched, rough_dir))
+
+
+@pytest.fixture(scope="module")
+def nowcast_at_once(spark, rough_dir):
+    return streams.stream_live_nowcast(spark, rough_dir)
 
 
-def test_the_nowcast_ends_the_same_however_late_readings_and_means_come(spark, rough_dir, landing, feed):
+@pytest.fixture
+def nowcast(spark, rough_dir, landing, nowcast_at_once) -> Nowcast:
     tables = Tables(spark, rough_dir)
-    at_once = streams.stream_live_nowcast(spark, rough_dir)
     means = LiveClusterMeans(spark, f"{landing.output}/means", tables.train_clusters)
     means.create(tables.train)
-    job = Nowcast(spark, landing.output, ensemble_run(tables).models.load_all(), tables.centroids, means.read)
-    readings = landing.stream("pv_test", UNLABELLED_TYPES)
-
-    def follow_both():
-        wait_for(*means.follow(feed))
-        return job.follow(readings)
+    return Nowcast(spark, landing.output, ensemble_run(tables).models.load_all(), tables.centroids, means)
 
-    landing.run(follow_both)
-    assert_same_rows(job.read(), at_once)
 
-
-def test_each_delivery_is_ingested_once(spark, tmp_path):
+def test_the_nowcast_ends_the_same_however_late_readings_and_means_come(landing, feed, nowcast, nowcast_at_once):
+    readings = landing.stream("pv_test", UNLABELLED_TYPES)
+    landing.run(lambda: nowcast.follow(readings, feed), only_in="/nowcasts/")
+    assert_same_rows(nowcast.read(), nowcast_at_once)
+
+
+def test_the_feed_alone_wakes_the_nowcast_and_only_its_hours_are_rescored(
+    spark, rough_dir, tmp_path, monkeypatch, nowcast, nowcast_at_once
+):
+    tables, landed = Tables(spark, rough_dir), tmp_path / "late"
+    landed.mkdir()
+    readings = read_stream(spark, tables.path("pv_test"), UNLABELLED_TYPES)
+    feed = read_stream(spark, str(landed), FEED_TYPES)
+    wait_for(*nowcast.follow(readings, feed))
+    shutil.copytree(tables.path("pv_feed"), landed, dirs_exist_ok=True)
+    die_after_writes(lambda: nowcast.follow(readings, feed), monkeypatch, only_in="/totals/")
+    wait_for(*nowcast.follow(readings, feed))
+    assert_same_rows(nowcast.read(), nowcast_at_once)
+
+    derived = ["row_id", "temp_range", "gust_ratio", "humidity_ratio"]
+    engineered = engineer_features(tables.test.where(has_reading_key()), fill_scope="site")
+    assert_same_rows(nowcast.filled.read().where(has_reading_key()).select(derived), engineered.select(derived))
+
+    located = tables.clustered_train.where("hour(obs_time) = 12").orderBy("obs_time", "row_id").first()
+    late = {"msg_id": -1, "pv_id": located.pv_id, "obs_time": located.obs_time, "nins": 5000.0}
+    messages(spark, [late]).write.mode("append").parquet(str(landed))
+    wait_for(*nowcast.follow(readings, feed))
+    assert 0 < nowcast.table.written_by(nowcast.table.current()).count() < nowcast_at_once.count() / 10
+
+
+def test_each_delivery_is_ingested_once(spark, tmp_path, monkeypatch):
     # The deliveries, the broken lines included, are made up.
     folder, job = tmp_path / "landing", LiveDeliveries(spark, str(tmp_path / "output"))
     folder.mkdir()
@@ -147,6 +206,7 @@ def test_each_delivery_is_ingested_once(spark, tmp_path):
     wait_for(*job.follow(str(folder)))
     (folder / "b.csv").write_text("nins,coord2,coord1,pv_id,time\n1,2,3,b,soon\n")
     (folder / "c.csv").write_text("pv_id\n")
+    die_after_writes(lambda: job.follow(str(folder), files_per_batch=1), monkeypatch)
     wait_for(*job.follow(str(folder), files_per_batch=1))
     assert sorted(job.read().drop("first_time", "last_time").collect()) == [
         ("a.csv", 2, 0, 1, 0, 15.0),
