@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunweave.functions.values import non_negative
-from sunweave.operators.blocks import number_rows
+from sunweave.operators.blocks import keep_first, number_rows
 from sunweave.schema import MODEL_NAME, POSITION, PREDICTION, ROW_ID, TARGET
 from sunweave.session import run_together
 from sunweave.storage import checkpoint
@@ -39,6 +39,15 @@ def match_by_id(sample: DataFrame | None, predictions: DataFrame) -> DataFrame:
     return matched.fillna(False, [IN_SAMPLE])
 
 
+def cut_to_predictions(sample: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The form with no more rows than there are predictions. Unanswered rows go, from the end; no answered one does."""
+    n_predictions = predictions.count()
+    if sample.count() <= n_predictions:
+        return sample
+    marked = checkpoint(sample.join(predictions.select(ROW_ID, F.lit(True).alias("_answered")), ROW_ID, "left"))
+    return keep_first(marked, ["_answered", ROW_ID], n_predictions).drop("_answered")
+
+
 def match_by_position(sample: DataFrame, outputs: DataFrame, into: str) -> DataFrame:
     """Pair each model's n-th output with the form's n-th row, both in ``row_id`` order.
 

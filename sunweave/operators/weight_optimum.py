@@ -5,7 +5,6 @@ no blend is notably better than the best one known. Each scan probes many points
 weights. When nothing is left, the best point is proven to be within the tolerance.
 """
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,8 +17,6 @@ from sunweave.schema import TARGET, ddl, quoted
 from sunweave.session import small_table
 from sunweave.storage import checkpoint
 
-log = logging.getLogger(__name__)
-
 _PROBES_PER_SCAN = 200
 _MAX_SCANS = 50
 _NEGLIGIBLE_ERROR = 1e-12
@@ -47,7 +44,7 @@ def optimal_weights(rows: DataFrame, models: Sequence[str] = FAMILIES, tolerance
         if not scores or not len(corners):
             break
     else:
-        log.warning("the best blend after %d scans is not proven to be within the tolerance", _MAX_SCANS)
+        raise RuntimeError(f"{_MAX_SCANS} scans did not prove a blend to be within {tolerance} of the best")
     return small_table(rows.sparkSession, [[score[name] for name in types] for score in best], ddl(types))
 
 

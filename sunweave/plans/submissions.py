@@ -1,4 +1,4 @@
-"""Writing predictions into the sample submission as CSV. Each function returns what it wrote, as read back."""
+"""Writing predictions into the sample submission as CSV. Each function returns the rows that it wrote."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sunweave.functions.values import as_column
 from sunweave.operators.submission import IN_SAMPLE, match_by_id, match_by_position, target_or_last
-from sunweave.schema import MODEL_NAME, POSITION, PREDICTION, ROW_ID
+from sunweave.schema import MODEL_NAME, PREDICTION, ROW_ID
 from sunweave.session import run_together
 from sunweave.sources.csv_files import publish_csv
 from sunweave.sources.observations import SubmissionForm
@@ -50,12 +50,16 @@ def write_model_submissions(
     filled = per_model.select(
         names[F.col("_model_no")].alias(MODEL_NAME), *_filled_form(form, F.col("_answer"), column_rule)
     )
-    return _publish_per_model(filled, folder, _FORM_ORDER)
+    return _publish_per_model(filled, folder)
 
 
 def write_positional_submissions(form: SubmissionForm, outputs: DataFrame, folder: str) -> DataFrame:
-    """Write a submission per model that pairs predictions and form by position, and report where they slip."""
-    paired = checkpoint(match_by_position(form.rows, outputs, target_or_last(form.columns)))
+    """Write a submission per model that pairs predictions and form by position, and report where they slip.
+
+    The files have the form's columns only; the returned rows also have ``position`` and ``aligned``.
+    """
+    answer = target_or_last(form.columns)
+    paired = checkpoint(match_by_position(form.rows, outputs, answer))
 
     def report() -> None:
         n_surplus, n_misaligned = paired.selectExpr(f"count_if({ROW_ID} IS NULL)", "count_if(NOT aligned)").first()
@@ -63,7 +67,9 @@ def write_positional_submissions(form: SubmissionForm, outputs: DataFrame, folde
             log.warning("%d predictions have no place in the form, %d land on another row", n_surplus, n_misaligned)
 
     placed = paired.where(F.col(ROW_ID).isNotNull())
-    return run_together(outputs.sparkSession, lambda: _publish_per_model(placed, folder, POSITION), report)[0]
+    filled = placed.select(MODEL_NAME, *_filled_form(form, as_column(answer), target_or_last))
+    run_together(outputs.sparkSession, lambda: _publish_per_model(filled, folder), report)
+    return placed
 
 
 def _match(form: SubmissionForm | None, predictions: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -90,6 +96,6 @@ def _filled_form(form: SubmissionForm | None, answer: Column, column_rule: Colum
     return [column.alias(name) for name, column in columns.items()]
 
 
-def _publish_per_model(rows: DataFrame, folder: str, order: str) -> DataFrame:
+def _publish_per_model(rows: DataFrame, folder: str) -> DataFrame:
     # Spark reads the folder of an empty name back as null.
-    return publish_csv(rows, folder, [order], folder_per=MODEL_NAME).fillna("", [MODEL_NAME])
+    return publish_csv(rows, folder, [_FORM_ORDER], folder_per=MODEL_NAME).fillna("", [MODEL_NAME])

@@ -11,6 +11,7 @@ import pytest
 from sunweave.functions.values import nan_to_null
 from sunweave.operators.alignment import FeatureLayout, fit_delivery_to_model, impute_categories
 from sunweave.operators.medians import approximate_medians, exact_medians
+from sunweave.queries.alignment import approx_feature_medians
 from sunweave.schema import MissingColumnsError
 from sunweave.session import small_table
 from tests.builders import column, observations
@@ -56,6 +57,13 @@ def test_estimated_medians_are_close_in_rank(spark, awkward_columns):
         assert values[math.floor(0.499 * len(values))] <= median <= values[math.floor(0.501 * len(values))]
 
 
+def test_the_estimated_training_medians_of_the_damaged_tables(spark, rough_dir):
+    train = pd.read_parquet(f"{rough_dir}/pv_train.parquet").dropna(subset="nins")
+    for name, n_values, median in approx_feature_medians(spark, rough_dir).collect():
+        low, high = train[name].quantile([0.499, 0.501]).fillna(0)
+        assert n_values == train[name].count() and low <= median <= high
+
+
 def test_modes_go_to_the_smallest_value_or_to_missing(spark):
     rows = small_table(spark, [(0, 10, None), (1, 9, None), (2, None, None)], "row_id int, tied int, empty string")
     imputed = impute_categories(rows, rows, ["tied", "empty"])

@@ -8,10 +8,10 @@ import pytest
 
 from sunweave.operators.blending import fixed_weights, order_models
 from sunweave.operators.evaluation import model_errors
-from sunweave.operators.submission import prediction_or_target, target_or_last
+from sunweave.operators.submission import cut_to_predictions, prediction_or_target, target_or_last
 from sunweave.operators.weight_optimum import optimal_weights
 from sunweave.operators.weight_search import choose_weights, product_grid, score_candidates, simplex_grid
-from sunweave.plans.submissions import write_model_submissions, write_submission
+from sunweave.plans.submissions import write_model_submissions, write_positional_submissions, write_submission
 from sunweave.queries import blending
 from sunweave.queries.tables import Tables
 from sunweave.session import small_table
@@ -75,6 +75,14 @@ def test_the_optimum_is_reached(spark, case):
     assert error <= least_error(table) * 1.00002 + 1e-9
 
 
+def test_the_optimum_beats_the_grid_or_fails_aloud(spark, rough_dir, monkeypatch):
+    best_on_grid = min(row.mae for row in blending.weight_search_product_grid(spark, rough_dir).collect())
+    assert blending.optimize_blend_weights(spark, rough_dir).first().mae <= best_on_grid * 1.00001
+    monkeypatch.setattr("sunweave.operators.weight_optimum._MAX_SCANS", 1)
+    with pytest.raises(RuntimeError, match="did not prove"):
+        blending.optimize_blend_weights(spark, rough_dir)
+
+
 def test_error_quantiles_are_close_in_rank(spark, rough_dir):
     rows = Tables(spark, rough_dir).validation_outputs.toPandas()
     rows["p_blend"] = 0.88 * rows.p_squared + 0.10 * rows.p_leafwise + 0.02 * rows.p_absolute
@@ -104,6 +112,18 @@ def test_a_csv_form_keeps_its_columns_and_order(spark, tmp_path, caplog):
     assert "1 sample rows lack a prediction, 1 predictions a sample row" in caplog.text
 
 
+def test_positional_files_have_the_forms_columns_only(spark, tmp_path):
+    (tmp_path / "sample.csv").write_text("pv_id,nins\nb,0\na,0\nc,0\n")
+    outputs = small_table(spark, [(2, "m", 20.0), (0, "m", 10.0)], "row_id bigint, model_name string, prediction double")
+    write_positional_submissions(read_form(spark, str(tmp_path / "sample.csv")), outputs, str(tmp_path / "out"))
+    assert written(tmp_path / "out", "*/*=m/*.csv") == [{"pv_id": "b", "nins": "10.0"}, {"pv_id": "a", "nins": "20.0"}]
+
+
+def test_cutting_a_form_loses_no_answered_row(spark):
+    form, answered = spark.range(6).toDF("row_id"), small_table(spark, [(2,), (5,), (99,)], "row_id bigint")
+    assert sorted(cut_to_predictions(form, answered).collect()) == [(0,), (2,), (5,)]
+
+
 def test_without_a_form_each_model_gets_a_single_column_with_every_row(spark, tmp_path):
     predictions = small_table(spark, [(2, 3.0, 6.0), (0, 1.0, 4.0), (1, None, 5.0)], "row_id int, a double, b double")
     write_model_submissions(None, predictions, {"first": "a", "second": "b"}, str(tmp_path))

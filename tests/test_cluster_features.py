@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from sunweave.functions.centroids import Centroids
 from sunweave.operators.audits import verify_rows_kept
-from sunweave.operators.cluster_means import cluster_feature_table, hourly_means, means_by_hour, site_coverage
+from sunweave.operators.cluster_means import (
+    cluster_feature_table,
+    hourly_means,
+    means_by_hour,
+    peer_means,
+    site_coverage,
+)
 from sunweave.operators.holdout import split_by_site
 from sunweave.operators.kmeans import fit_centroids, settle_sites
 from sunweave.operators.sites import located_sites, with_clusters
@@ -83,3 +89,9 @@ def test_coverage_is_close_for_many_sites_and_ignores_repeats(spark):
     coverage = site_coverage(rows).first()
     assert (coverage.n_sites, coverage.n_labelled_sites) == pytest.approx((60_000, 20_000), rel=0.05)
     assert site_coverage(rows.union(rows).repartition(3)).first()[3:] == coverage[3:]
+
+
+def test_a_huge_own_reading_leaves_the_peers_mean_alone(spark):
+    readings = [{"pv_id": site, "obs_time": at(0), "nins": nins} for site, nins in zip("abc", (500.25, 9.97e36, 500.35))]
+    peers = peer_means(observations(spark, readings).withColumn("cluster_no", F.lit(0)))
+    assert column(peers, "peer_nins")[1] == (500.25 + 500.35) / 2
