@@ -9,15 +9,19 @@ from pyspark.sql import SparkSession
 from sunweave.operators.audits import compare_columns
 from sunweave.operators.holdout import DEFAULT_RATIO, DEFAULT_SEED
 from sunweave.operators.kmeans import DEFAULT_CLUSTERS
+from sunweave.operators.ordering import in_file_order, in_site_order
+from sunweave.operators.sites import filter_by_sites
 from sunweave.plans.clustering import ClusterFolder
 from sunweave.plans.config import RunConfig
 from sunweave.plans.forecast import SKIPPABLE_STEPS, STEPS, ForecastRun, StepFailedError
 from sunweave.plans.ingest import ingest_deliveries
 from sunweave.plans.log_target import run_log_target_ensemble
 from sunweave.plans.refresh import ObservationHistory
+from sunweave.plans.scoring import score_deliveries
 from sunweave.plans.split import SPLIT_FORMATS, split_sites
 from sunweave.schema import FEED_TYPES, MODEL_OUTPUT_TYPES
 from sunweave.session import start_session
+from sunweave.sources.csv_files import publish_csv
 from sunweave.sources.deliveries import read_lines
 from sunweave.sources.observations import Source, read_feed, read_observations
 from sunweave.streaming.deliveries import LiveDeliveries
@@ -67,8 +71,13 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--skip", choices=SKIPPABLE_STEPS, nargs="+", default=(), help="use their stored output")
     add("log-target", _log_target, "config")
     add("ingest", _ingest, "deliveries", "output_dir")
+    add("score", _score, "run_dir", "deliveries", "output_dir")
     add("compare", _compare, "train", "other")
 
+    extract = add("extract", _extract, "observations", "sites", "output_dir")
+    extract.add_argument("--others", action="store_true", help="take the rows of all sites but these")
+    extract.add_argument("--by-site", action="store_true", help="sort by site and time instead of as in the file")
+
     merge = add("merge", _merge, "observations", "feed", "output_dir")
     merge.add_argument("--fill", action="store_true", help="also keep a gap-filled copy current")
     follow = add("follow", _follow, "landing_dir", "output_dir")
@@ -105,6 +114,18 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest_deliveries(read_lines(spark, options.deliveries), options.output_dir)
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Predict a folder of CSV deliveries with what a finished run has saved."""
+    score_deliveries(options.run_dir, read_lines(spark, options.deliveries), options.output_dir)
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export as CSV the observations of the sites that another table names."""
+    rows, sites = read_observations(spark, options.observations), read_observations(spark, options.sites)
+    in_order = in_site_order if options.by_site else in_file_order
+    publish_csv(in_order(filter_by_sites(rows, sites, keep=not options.others)), options.output_dir)
+
+
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare the columns of two tables."""
     train, other = read_observations(spark, options.train), read_observations(spark, options.other)

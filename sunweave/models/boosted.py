@@ -1,10 +1,10 @@
 """Training and scoring with MLlib's gradient-boosted trees."""
 
 import logging
-import math
 import time
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -45,7 +45,10 @@ class IrradianceModel:
         return small_table(spark, rows, "feature string, importance double, place int")
 
     def staged_errors(self, rows: DataFrame) -> list[float]:
-        """The mean absolute error of the unclipped output against the training label after each tree, in one scan."""
+        """The mean absolute error of the unclipped output against the training label after each tree, in one scan.
+
+        For a model of the logarithm, both are logarithms.
+        """
         points = with_label(labelled(rows)).select(
             _scaled_label(self.settings, self.label_unit), array_to_vector(_values(rows, self.layout)).alias(_VECTOR)
         )
@@ -79,8 +82,7 @@ class TrainingSet:
         shared_folder(spark)
         self.layout = layout
         rows = with_label(labelled(rows))
-        spreads = (F.stddev_pop(LABEL), F.stddev_pop(F.log1p(LABEL)))
-        self.n_rows, self._spread, self._log_spread = rows.agg(F.count("*"), *spreads).first()
+        self.n_rows = rows.count()
         if not self.n_rows:
             raise ValueError("there is no labelled row to train on")
         n_tasks = task_count(spark, self.n_rows, least_rows=_LEAST_ROWS_PER_TASK, most_rows=_MOST_ROWS_PER_TASK)
@@ -102,13 +104,14 @@ class TrainingSet:
         """Grow one model. Several fits may run at once."""
         started = time.monotonic()
         unit = self._label_unit(settings)
-        points = self._points.select(
-            _scaled_label(settings, unit), F.col(_VECTOR).alias(_VECTOR, metadata=self._describe_features(settings))
-        )
-        trees = self._estimator(settings).fit(points)
+        trees = self._estimator(settings).fit(self._labelled_points(settings, unit))
         log.info("trained %s on %d rows in %.1f s", name, self.n_rows, time.monotonic() - started)
         return IrradianceModel(name, settings, self.layout, unit, trees)
 
+    def _labelled_points(self, settings: Boosting, unit: float) -> DataFrame:
+        features = F.col(_VECTOR).alias(_VECTOR, metadata=self._describe_features(settings))
+        return self._points.select(_scaled_label(settings, unit), features)
+
     def _estimator(self, settings: Boosting) -> GBTRegressor:
         leaves_limited = settings.max_leaves and settings.max_leaves < 2**settings.max_depth
         return GBTRegressor(
@@ -129,9 +132,19 @@ class TrainingSet:
         )
 
     def _label_unit(self, settings: Boosting) -> float:
-        """Absolute-error trees move a prediction by at most ``rate`` units, so a unit must suit the label's range."""
-        spread = self._log_spread if settings.log_target else self._spread
-        return 2.0 ** round(math.log2(spread / 8)) if settings.loss == "absolute" and spread else 1.0
+        """The power of two just above the median residual that the first tree leaves; 1 for squared error.
+
+        Every later absolute-error tree moves a prediction by up to ``rate`` units, however near it already is. A unit
+        far above the typical residual would make the fit swing from tree to tree, and one far below would stall it.
+        """
+        if settings.loss != "absolute" or settings.n_trees == 1:
+            return 1.0
+        points = self._labelled_points(settings, 1.0)
+        fitted = self._estimator(replace(settings, n_trees=1)).fit(points).transform(points)
+        power = F.ceil(F.log2(F.abs(F.col(LABEL) - F.col(_OUTPUT))))
+        counts = sorted(fitted.groupBy(power).count().dropna().collect())
+        running = list(accumulate(count for _, count in counts))
+        return next((2.0**power for (power, _), n_rows in zip(counts, running) if 2 * n_rows >= running[-1]), 1.0)
 
     def _describe_features(self, settings: Boosting) -> dict:
         categorical = self.layout.categorical if settings.cluster_as_category and self.layout.clusters else []

@@ -31,6 +31,7 @@ _FULL = {
     "absolute": Boosting("absolute", 2000, 11, 0.5, cluster_as_category=True),
 }
 
+DEFAULT_SIZE = "standard"
 SIZES = {
     "full": _FULL,
     # The tuned settings for training all three together.
@@ -39,7 +40,9 @@ SIZES = {
         "squared": replace(_FULL["squared"], n_trees=3000, max_depth=9, rate=0.05),
         "absolute": replace(_FULL["absolute"], n_trees=3000, max_depth=8, rate=0.05),
     },
-    # Spark scans the data once per level of every tree, so the default is a few trees that take large steps.
+    # Spark scans the data once per level of every tree, so the default has fewer trees that take larger steps.
+    "standard": {family: replace(settings, n_trees=20, max_depth=7, rate=0.3) for family, settings in _FULL.items()},
+    # For trying out a configuration.
     "compact": {family: replace(settings, n_trees=5, max_depth=6, rate=0.5) for family, settings in _FULL.items()},
 }
 
@@ -47,6 +50,6 @@ SIZES = {
 SQUARED_CANDIDATES = ((3000, 9, 0.05), (5000, 11, 0.04), (6000, 11, 0.035))
 
 
-def settings_for(family: str, size: str = "compact", **changes) -> Boosting:
+def settings_for(family: str, size: str = DEFAULT_SIZE, **changes) -> Boosting:
     """A family's settings in one of the ``SIZES``, with single values changed."""
     return replace(SIZES[size][family], **changes)

@@ -55,4 +55,4 @@ def site_clusters(rows: DataFrame, centroids: Centroids) -> Lookup:
 
 def with_clusters(rows: DataFrame, centroids: Centroids, keep_unclustered: bool = False) -> DataFrame:
     """Give each row its site's ``cluster_no``. Rows of sites without a location go, or stay with a null."""
-    return site_clusters(rows, centroids).attach(rows, "left" if keep_unclustered else "inner")
+    return site_clusters(rows, centroids).attach_for_reuse(rows, "left" if keep_unclustered else "inner")

@@ -15,6 +15,7 @@ from sunweave.operators.cluster_means import (
 from sunweave.operators.fills import fill_clusters_by_hour
 from sunweave.operators.holdout import DEFAULT_SEED
 from sunweave.operators.kmeans import DEFAULT_CLUSTERS, fit_centroids, refine_centroids, settle_sites
+from sunweave.operators.lookup import Lookup
 from sunweave.operators.sites import located_sites, site_clusters
 from sunweave.schema import POSITION
 from sunweave.session import run_together
@@ -23,9 +24,24 @@ from sunweave.sources.observations import Source
 from sunweave.sources.stored import Snapshot
 from sunweave.sources.versions import Versions, recipe_tag
 
+_MODEL_FILE = "clusters.json"
 _MEANS = {"raw": hourly_means, "filled": filled_hourly_means}
 
 
+def read_centroids(spark: SparkSession, path: str) -> Centroids:
+    """The centres in an earlier run's output folder, in its cluster or cluster model folder, or in a Parquet table."""
+    for folder in (path, f"{path}/model", f"{path}/cluster/model"):
+        saved = Versions(spark, folder).newest()
+        if saved and storage.exists(spark, f"{saved.path}/{_MODEL_FILE}"):
+            return _read_model(spark, saved.path)
+    return Centroids.from_table(spark.read.parquet(path))
+
+
+def _read_model(spark: SparkSession, path: str) -> Centroids:
+    saved = storage.read_json(spark, f"{path}/{_MODEL_FILE}")
+    return Centroids({int(number): tuple(point) for number, point in saved.items()})
+
+
 class ClusterFolder:
     """A cluster model, the training data's hourly means under it, and one feature table per dataset.
 
@@ -56,13 +72,16 @@ class ClusterFolder:
 
     def centroids(self) -> Centroids:
         """The saved model."""
-        saved = storage.read_json(self.spark, f"{self._model.current().path}/clusters.json")
-        return Centroids({int(number): tuple(point) for number, point in saved.items()})
+        return _read_model(self.spark, self._model.current().path)
+
+    def means(self, kind: str = "raw") -> Lookup:
+        """The saved hourly means, ready to be attached to rows."""
+        return means_by_hour(self._means(kind).read(), self.centroids())
 
     def store_means(self, training: Source, kind: str = "raw") -> None:
         """Save the training rows' hourly cluster means: of the ``raw`` rows, or of the ``filled`` ones."""
         tag = recipe_tag(training.tag, self._model.current().tag, kind)
-        self._means(kind).build_once(lambda: _MEANS[kind](self._with_clusters(training)), tag)
+        self._means(kind).build_once(lambda: _MEANS[kind](self.with_clusters(training)), tag)
 
     def build(
         self, dataset: str, source: Source, means: str = "raw", keep_unclustered: bool = False, fill_target: bool = True
@@ -70,13 +89,8 @@ class ClusterFolder:
         """Store a dataset's cluster features, made with the saved model and means; tell whether they were built."""
 
         def features() -> DataFrame:
-            centroids = self.centroids()
-            clustered, by_hour = run_together(
-                self.spark,
-                lambda: self._with_clusters(source),
-                lambda: means_by_hour(self._means(means).read(), centroids),
-            )
-            return cluster_feature_table(clustered, centroids, by_hour, keep_unclustered, fill_target)
+            clustered, by_hour = run_together(self.spark, lambda: self.with_clusters(source), lambda: self.means(means))
+            return cluster_feature_table(clustered, self.centroids(), by_hour, keep_unclustered, fill_target)
 
         made_with = (self._model.current().tag, self._means(means).current().tag, keep_unclustered, fill_target)
         built = self.table(dataset).build_once(features, recipe_tag(dataset, source.tag, made_with))
@@ -90,13 +104,13 @@ class ClusterFolder:
 
     def export_in_hour_order(self, source: Source) -> DataFrame:
         """Write cluster features from the rows' own means as CSV, filled and ordered by cluster and hour."""
-        centroids, clustered = self.centroids(), self._with_clusters(source)
+        centroids, clustered = self.centroids(), self.with_clusters(source)
         by_hour = means_by_hour(hourly_means(clustered), centroids)
         filled = filled_cluster_features(clustered, centroids, by_hour, fill_clusters_by_hour)
         with storage.Workspace(self.spark, "hour-ordered") as workspace:
             return publish_csv(workspace.store(filled), f"{self.folder}/hour_ordered", [POSITION])
 
-    def _with_clusters(self, source: Source) -> DataFrame:
+    def with_clusters(self, source: Source) -> DataFrame:
         """The source's rows with their cluster, if any; its sites are located once for the means and the features."""
         key = (source.path, source.tag, self._model.current())
         if key not in self._clustered:
@@ -107,5 +121,5 @@ class ClusterFolder:
         return Snapshot(self.spark, f"{self.folder}/{kind}_means")
 
     def _write_model(self, path: str, centroids: Centroids) -> None:
-        storage.write_json(self.spark, f"{path}/clusters.json", centroids.points)
+        storage.write_json(self.spark, f"{path}/{_MODEL_FILE}", centroids.points)
         write_csv(centroids.to_table(self.spark).coalesce(1), f"{path}/centroids")

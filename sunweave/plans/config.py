@@ -8,7 +8,7 @@ from typing import Any
 import yaml
 
 from sunweave.functions.solar import FLEET_LATITUDE, FLEET_LONGITUDE
-from sunweave.models.settings import SIZES, Boosting, settings_for
+from sunweave.models.settings import DEFAULT_SIZE, SIZES, Boosting, settings_for
 from sunweave.operators.blending import FAMILIES
 from sunweave.operators.engineering import FILL_SCOPES
 from sunweave.operators.holdout import DEFAULT_RATIO, DEFAULT_SEED
@@ -34,6 +34,7 @@ class RunConfig:
     output_dir: str
     test_path: str | None = None
     sample_path: str | None = None
+    val_path: str | None = None
     centroids_path: str | None = None
     prepared_dir: str | None = None
     cache_dir: str | None = None
@@ -53,7 +54,7 @@ class RunConfig:
     fill_scope: str = "fleet"
 
     mode: str = "ensemble"
-    model_size: str = "compact"
+    model_size: str = DEFAULT_SIZE
     models: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
 
     weights: str = "fixed"

@@ -1,7 +1,7 @@
 """The forecast from raw observations to submissions, as five steps that hand over through stored outputs."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict
 from functools import cached_property
 
@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunweave import storage
-from sunweave.functions.centroids import Centroids
+from sunweave.models.boosted import IrradianceModel
 from sunweave.models.store import ModelStore
 from sunweave.operators.submission import COLUMN_RULES
-from sunweave.plans.clustering import ClusterFolder
+from sunweave.plans.clustering import ClusterFolder, read_centroids
 from sunweave.plans.config import RunConfig
 from sunweave.plans.features import FeatureCache
 from sunweave.plans.inference import Inference, infer
@@ -54,10 +54,18 @@ class ForecastRun:
         self.cache = FeatureCache(spark, config.cache_dir or f"{prepared_dir}/features")
         self.models = ModelStore(spark, f"{config.output_dir}/models")
         self.predictions_dir = f"{config.output_dir}/predictions"
-        present = {"train": True, "val": config.val_ratio > 0, "test": bool(config.test_path)}
+        self._holds_out = config.val_ratio > 0 and not config.val_path
+        present = {"train": True, "val": self._holds_out or bool(config.val_path), "test": bool(config.test_path)}
         self.datasets = [dataset for dataset in present if present[dataset]]
         self.actions: dict[tuple[str, str], str] = {}
 
+    @classmethod
+    def saved_in(cls, spark: SparkSession, output_dir: str) -> "ForecastRun":
+        """The run that last trained into ``output_dir``, with the configuration that it recorded there."""
+        recorded = Versions(spark, f"{output_dir}/settings").current()
+        settings = storage.read_json(spark, f"{recorded.path}/settings.json")["run"]
+        return cls(spark, RunConfig(**{**settings, "output_dir": output_dir}))
+
     def run(self, step: str = "all", skip: Collection[str] = ()) -> Validation | Inference | None:
         """Run one step, or all in order, and return the last one's result. Steps in ``skip`` must be done already."""
         if step != "all" and step not in STEPS:
@@ -86,8 +94,8 @@ class ForecastRun:
         return result
 
     def split(self) -> None:
-        """Hold out validation sites. With ``val_ratio`` 0 there is nothing to do, and all sites train."""
-        if "val" in self.datasets:
+        """Hold out validation sites. With a ``val_path``, or ``val_ratio`` 0, all sites train instead."""
+        if self._holds_out:
             config = self.config
             built = split_sites(self._labelled, self.split_dir, config.val_ratio, config.seed, config.split_format)
             self._record("split", built)
@@ -96,7 +104,7 @@ class ForecastRun:
         """Fit or adopt the clusters on the training side, and give every dataset their features."""
         config, sources = self.config, self.sources()
         if config.centroids_path:
-            self.clusters.adopt(Centroids.from_table(self.spark.read.parquet(config.centroids_path)))
+            self.clusters.adopt(read_centroids(self.spark, config.centroids_path))
         else:
             self.clusters.fit(sources["train"], config.n_clusters, config.seed)
 
@@ -118,7 +126,13 @@ class ForecastRun:
         self.record_settings(settings)
         train, val = self.features_of("train"), self.features_of("val") if "val" in self.datasets else None
         models = train_models(train, self.cache.layout(), settings, self.models, self._training_tag())
-        return None if val is None else validate(val, models)
+        return None if val is None else self.validate(val, models)
+
+    def validate(self, val: DataFrame, models: Sequence[IrradianceModel]) -> Validation:
+        """Measure newly trained models, and keep their errors, also by number of trees, in ``validation``."""
+        result = validate(val, models)
+        self._publish("validation", {"mae": result.errors, "mae_by_trees": result.errors_by_trees})
+        return result
 
     def is_trained(self) -> bool:
         """Whether the saved models come from the cached features and the settings as they are now."""
@@ -134,9 +148,10 @@ class ForecastRun:
 
     def sources(self) -> dict[str, Source]:
         """The raw rows of each dataset."""
-        sides = read_split(self.spark, self.split_dir) if "val" in self.datasets else {"train": self._labelled}
-        test = Source(self.spark, self.config.test_path, self.config.first_rows)
-        return {**sides, "test": test} if "test" in self.datasets else sides
+        sides = read_split(self.spark, self.split_dir) if self._holds_out else {"train": self._labelled}
+        paths = {"val": self.config.val_path, "test": self.config.test_path}
+        given = {dataset: Source(self.spark, path, self.config.first_rows) for dataset, path in paths.items() if path}
+        return {**sides, **given}
 
     def clustered(self, dataset: str) -> Source:
         """The stored cluster features of a dataset."""
@@ -164,8 +179,7 @@ class ForecastRun:
     def record_settings(self, models: Mapping) -> None:
         """Keep the configuration and the models' settings beside the results, once per training."""
         record = {"run": asdict(self.config), "models": {name: asdict(settings) for name, settings in models.items()}}
-        history = Versions(self.spark, f"{self.config.output_dir}/settings")
-        history.publish(lambda path: storage.write_json(self.spark, f"{path}/settings.json", record))
+        self._publish("settings", record)
 
     def prediction_files(self) -> list[str]:
         """The folders of the current submissions."""
@@ -191,6 +205,10 @@ class ForecastRun:
     def _labelled(self) -> Source:
         return Source(self.spark, self.config.train_path, self.config.first_rows)
 
+    def _publish(self, name: str, record: Mapping) -> None:
+        history = Versions(self.spark, f"{self.config.output_dir}/{name}")
+        history.publish(lambda path: storage.write_json(self.spark, f"{path}/{name}.json", record))
+
     def _training_tag(self) -> str:
         return recipe_tag(self.cache.table("train").current().tag, self.config.model_settings())
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from sunweave.operators.engineering import add_row_features
 from sunweave.operators.evaluation import BLEND, mean_absolute_errors
 from sunweave.operators.weight_search import PRODUCT_GRID_ORDER, choose_weights, product_grid
 from sunweave.schema import MEASURED_TARGET, PREDICTION, ROW_ID, SITE, TARGET
-from sunweave.session import run_for_each, use_all_cores
-from sunweave.storage import checkpoint, spill
+from sunweave.session import run_for_each, run_together, use_all_cores
+from sunweave.storage import Workspace, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +27,15 @@ _REPORTED_BLENDS = 4
 
 @dataclass(frozen=True)
 class Validation:
-    """Scored validation rows with the blend's weights and ``prediction``, and the error of each model and the blend."""
+    """Scored validation rows with the blend's weights and ``prediction``, and the error of each model and the blend.
+
+    After training, ``errors_by_trees`` also has each model's error after every one of its trees.
+    """
 
     rows: DataFrame
     weights: Mapping[str, float]
     errors: Mapping[str, float | None]
+    errors_by_trees: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
 
 def train_models(
@@ -50,8 +54,9 @@ def train_models(
 
 def train_reading_model(train: DataFrame, store: ModelStore, name: str, settings: Boosting | None = None) -> None:
     """Fit and save a model whose features come from one reading alone, so that it can score a stream row by row."""
-    featured = spill(add_row_features(use_all_cores(labelled(train), ROW_ID)), "reading-features")
-    train_models(featured, FeatureLayout.fit(featured), {name: settings or settings_for("squared")}, store)
+    with Workspace(train.sparkSession, "reading-features") as workspace:
+        featured = workspace.store(add_row_features(use_all_cores(labelled(train), ROW_ID)))
+        train_models(featured, FeatureLayout.fit(featured), {name: settings or settings_for("squared")}, store)
 
 
 def predict(rows: DataFrame, models: Sequence[IrradianceModel]) -> DataFrame:
@@ -72,7 +77,15 @@ def assess(scored: DataFrame, weights: Mapping[str, float]) -> Validation:
 
 
 def validate(val: DataFrame, models: Sequence[IrradianceModel]) -> Validation:
-    """Score validation rows and, if there are several families, search their blend on the product grid."""
+    """Score validation rows, follow each model's error tree by tree, and search the blend on the product grid."""
+    staging = (lambda model=model: model.staged_errors(val) for model in models)
+    blended, *curves = run_together(val.sparkSession, lambda: _best_blend(val, models), *staging)
+    for model, curve in zip(models, curves):
+        log.info("validation MAE of %s by trees: %s", model.name, " ".join(f"{error:.4g}" for error in curve))
+    return replace(blended, errors_by_trees={model.name: curve for model, curve in zip(models, curves)})
+
+
+def _best_blend(val: DataFrame, models: Sequence[IrradianceModel]) -> Validation:
     scored = checkpoint(predict(val, models))
     names = [model.name for model in models]
     if len(names) == 1:

@@ -5,14 +5,22 @@ from pyspark.sql import functions as F
 
 from sunweave.models.settings import settings_for
 from sunweave.operators.blending import FAMILIES, weight_column, with_blend
-from sunweave.plans.experiments import cross_validate, squared_candidates, tune, validation_curve
+from sunweave.plans.experiments import (
+    cross_validate,
+    measure_leak,
+    squared_candidates,
+    training_report,
+    tune,
+    validation_curve,
+)
 from sunweave.plans.forecast import ForecastRun
 from sunweave.plans.inference import Inference
 from sunweave.plans.log_target import run_log_target_ensemble
+from sunweave.plans.scoring import score_deliveries
 from sunweave.plans.training import predict
 from sunweave.queries.packing import stack
 from sunweave.queries.tables import Tables
-from sunweave.schema import PREDICTION, ROW_ID, SITE, TARGET
+from sunweave.schema import LINE_ID, PREDICTION, ROW_ID, SITE, TARGET
 
 _PREDICTED = (ROW_ID, SITE, TARGET, PREDICTION)
 
@@ -87,7 +95,7 @@ def boosting_validation_curve(spark: SparkSession, data_dir: str, n_trees: int =
     return validation_curve(run, run.config.boosting("squared", n_trees=n_trees))
 
 
-def tune_model_settings(spark: SparkSession, data_dir: str, tree_divisor: int = 1000) -> DataFrame:
+def tune_model_settings(spark: SparkSession, data_dir: str, tree_divisor: int = 200) -> DataFrame:
     """Compare the three known settings of the squared-error model, scaled down alike, and save the best."""
     run = Tables(spark, data_dir).forecast_in_service("tuning", test_path=None).prepare()
     return tune(run, "squared", squared_candidates(run.config.boosting("squared"), tree_divisor))
@@ -99,6 +107,35 @@ def site_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(tables.train, tables.centroids, settings_for("squared"))
 
 
+def leak_free_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The squared-error model with and without each training site in its own cluster's means, to measure the leak."""
+    return measure_leak(Tables(spark, data_dir).forecast_in_service("leak-free", test_path=None).prepare())
+
+
+def retrain_from_saved_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on every site with an earlier run's clusters, and report the errors by trees on its validation files."""
+    tables = Tables(spark, data_dir)
+    earlier = fitted_run(tables)
+    earlier.split()
+    earlier.clusters.fit(earlier.sources()["train"])
+    reused = {"centroids_path": earlier.config.output_dir, "val_path": f"{earlier.split_dir}/val"}
+    return training_report(tables.forecast("retrained", test_path=None, **reused).prepare())
+
+
+def score_new_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every accepted line of the CSV deliveries from a finished run's saved clusters, means and models."""
+    tables = Tables(spark, data_dir)
+    run = fitted_run(tables).prepare()
+    if not run.is_trained():
+        run.train()
+    return score_deliveries(run.config.output_dir, tables.read("pv_csv_lines"), tables.output("scored"), [LINE_ID])
+
+
+def fitted_run(tables: Tables) -> ForecastRun:
+    """The workspace's run that fits its own clusters and keeps its split as CSV."""
+    return tables.forecast("fitted", output_dir=f"{tables.workspace}/fitted", split_format="csv", test_path=None)
+
+
 def ensemble_run(tables: Tables, **settings) -> ForecastRun:
     """The run whose saved models are the workspace's ensemble."""
     return tables.forecast_in_service("ensemble", output_dir=f"{tables.workspace}/ensemble", **settings)

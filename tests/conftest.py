@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from sunweave.models.settings import DEFAULT_SIZE, SIZES
 from sunweave.operators.lookup import BROADCAST_LIMIT_SETTING
 from sunweave.session import start_session
 from tests.builders import use_small_blocks
@@ -30,6 +31,15 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def default_models():
+    """The default models' real settings. The many jobs that the tests run train the compact ones in their place."""
+    real = SIZES[DEFAULT_SIZE]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setitem(SIZES, DEFAULT_SIZE, SIZES["compact"])
+        yield real
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     if not os.environ.get("TEST_DATA_DIR"):

@@ -4,16 +4,21 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from sunweave import storage
 from sunweave.cli import main
+from sunweave.models.boosted import TrainingSet
 from sunweave.plans.config import RunConfig
 from sunweave.plans.forecast import STEPS, ForecastRun, StepFailedError
 from sunweave.plans.refresh import ObservationHistory
-from sunweave.queries import models, revisions, sql
+from sunweave.plans.scoring import score_deliveries
+from sunweave.queries import loading, models, revisions, sql
 from sunweave.queries.tables import Tables
+from sunweave.sources.observations import read_observations
+from sunweave.sources.versions import MissingOutputError
 from sunweave.streaming.feed import LatestReadings
 from tests.accuracy import assert_accurate, assert_complete_submission, assert_rows_of
 from tests.compare import assert_same_rows, run_sql
@@ -71,6 +76,47 @@ def test_training_on_all_sites(spark, data_dir):
     assert_good_forecast(models.train_on_all_sites_job(spark, data_dir).toPandas(), sql.TRAIN, data_dir)
 
 
+def test_retraining_takes_an_earlier_runs_clusters_and_validation_files(spark, data_dir, monkeypatch):
+    report = models.retrain_from_saved_clusters_job(spark, data_dir).collect()
+    sites = [f"(SELECT count(DISTINCT pv_id) FROM {sql.clustered(side)})" for side in (sql.TRAIN, sql.VAL_SIDE)]
+    baseline = f"avg(abs(nins - (SELECT median(nins) FROM {sql.TRAIN})))"
+    expected = run_sql(f"SELECT {', '.join(sites)}, count(nins), {baseline} FROM {sql.clustered(sql.VAL_SIDE)}", data_dir)
+    assert [row.model_name for row in report] == ["leafwise", "squared", "absolute"]
+    for row in report:
+        assert [*row[1:4], row.baseline_mae] == pytest.approx([column[0].as_py() for column in expected.columns])
+        assert row.mae <= row.baseline_mae / 2 and len(set(row.mae_by_trees)) == row.n_trees
+
+    tables = Tables(spark, data_dir)
+    earlier = models.fitted_run(tables)
+    monkeypatch.setattr("sunweave.plans.clustering.fit_centroids", lambda *arguments: pytest.fail("fitted again"))
+    again = tables.forecast("again", centroids_path=earlier.clusters.folder, val_ratio=0, test_path=None)
+    again.cluster()
+    assert again.clusters.centroids() == earlier.clusters.centroids()
+
+
+def test_deliveries_are_scored_from_a_saved_run_alone(spark, data_dir, monkeypatch, tmp_path):
+    tables = Tables(spark, data_dir)
+    scored = models.score_new_deliveries_job(spark, data_dir)
+    accepted = loading.ingest_observation_csv(spark, data_dir).where("status = 'ok'")
+    assert_same_rows(scored.select(*scored.columns[:5]), accepted.select(*scored.columns[:5]))
+    rows, located = scored.toPandas(), accepted.dropna(subset=["pv_id", "coord1", "coord2"]).toPandas()
+    assert (rows.iloc[:, 5:].notna().T == rows.pv_id.isin(located.pv_id)).all(axis=None)
+    rows = rows.dropna(subset="prediction")
+    assert np.allclose(rows.prediction, 0.10 * rows.p_leafwise + 0.88 * rows.p_squared + 0.02 * rows.p_absolute)
+    assert_accurate(rows, data_dir)
+
+    # Two made-up sites that differ only in the target they deliver.
+    (tmp_path / "in").mkdir()
+    lines = (f"2024-06-01 12:00:00,{site},36,128,{nins},{nins}\n" for site, nins in (("a", 0), ("b", 900)))
+    (tmp_path / "in" / "new.csv").write_text("time,pv_id,coord1,coord2,nins,energy\n" + "".join(lines))
+    monkeypatch.setattr(TrainingSet, "fit", lambda *arguments: pytest.fail("scoring must not train"))
+    assert main(["score", models.fitted_run(tables).config.output_dir, str(tmp_path / "in"), str(tmp_path / "out")]) == 0
+    first, second = pd.concat(map(pd.read_csv, tmp_path.glob("out/predictions/*/*.csv"))).prediction
+    assert first == second
+    with pytest.raises(MissingOutputError, match="settings"):
+        score_deliveries(str(tmp_path / "in"), tables.read("pv_csv_lines"), str(tmp_path / "none"))
+
+
 def test_steps_run_one_at_a_time_write_the_same_submission(spark, data_dir, whole_run, tmp_path):
     paths = {f"{name}_path": f"{data_dir}/pv_{name}.parquet" for name in ("train", "test")}
     config = write_config(tmp_path, **paths, sample_path=f"{data_dir}/submission_sample.parquet", mode="no such mode")
@@ -106,6 +152,8 @@ def test_the_small_commands(spark, csv_files, tmp_path, capsys):
     assert storage.list_names(spark, out) == ["hour_ordered", "model", "observations", "quarantine", "train", "val"]
     assert main(["compare", train, csv_files["test_path"]]) == 0
     assert "snow_depth" in capsys.readouterr().out
+    assert main(["extract", train, f"{out}/val", f"{tmp_path}/others", "--others", "--by-site"]) == 0
+    assert_same_rows(read_observations(spark, f"{tmp_path}/others"), read_observations(spark, f"{out}/train"))
 
 
 def test_the_commands_that_keep_tables_current(spark, data_dir, tmp_path):

@@ -1,5 +1,7 @@
 """Models are accurate on held-out sites, repeatable, and the same after saving."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,11 +15,12 @@ from sunweave.operators.blending import FAMILIES
 from sunweave.operators.holdout import site_folds
 from sunweave.plans.clustering import ClusterFolder
 from sunweave.plans.experiments import cross_validate
+from sunweave.plans.training import train_models
 from sunweave.queries import models, sql, streams
 from sunweave.queries.tables import Tables
 from sunweave.sources.versions import MissingOutputError
 from tests.accuracy import assert_accurate, assert_complete_submission, assert_rows_of
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 LOCATED_VAL = sql.clustered(sql.VAL_SIDE)
 
@@ -91,6 +94,36 @@ def test_each_family_on_held_out_sites(spark, data_dir, job):
     assert_accurate(rows, data_dir)
 
 
+def test_the_default_models_improve_steadily_and_a_run_reports_it(spark, data_dir, default_models, tmp_path):
+    run = Tables(spark, data_dir).forecast_in_service("default", output_dir=str(tmp_path), test_path=None).prepare()
+    trained = train_models(run.features_of("train"), run.cache.layout(), default_models, run.models)
+    curves = run.validate(run.features_of("val"), trained).errors_by_trees
+    (report,) = tmp_path.glob("validation/*/validation.json")
+    assert json.loads(report.read_text())["mae_by_trees"] == curves
+    for model in trained:
+        fit, held_out = np.array(model.staged_errors(run.features_of("train"))), np.array(curves[model.name])
+        assert len(held_out) == model.settings.n_trees >= 20
+        assert (held_out[1:] < 1.05 * held_out[:-1]).all() and fit[-1] < 0.95 * fit[0]
+
+
+def test_the_leak_free_model_sees_only_peers_in_training(spark, data_dir):
+    rows = models.leak_free_model_job(spark, data_dir).toPandas()
+    train, val = rows[rows.dataset == "train"], rows[rows.dataset == "val"]
+    assert_rows_of(train, sql.clustered(sql.TRAIN_SIDE), data_dir)
+    assert_rows_of(val, LOCATED_VAL, data_dir)
+    assert (val.mean_nins_standard == val.mean_nins_leak_free).all()
+    for side in (train, val):
+        for name in ("p_standard", "p_leak_free"):
+            assert_accurate(side.assign(prediction=side[name]), data_dir)
+
+    pairs = f"""(
+        SELECT own.row_id, own.pv_id, own.obs_time, avg(peer.nins) AS mean FROM side own LEFT JOIN side peer
+        ON own.cluster_no = peer.cluster_no AND own.obs_hour = peer.obs_hour AND own.pv_id != peer.pv_id GROUP BY ALL)"""
+    peers = f"WITH side AS {sql.clustered(sql.TRAIN_SIDE)} SELECT row_id, mean FROM {sql.filled_in_sites(pairs, ['mean'])}"
+    expected = run_sql(peers, data_dir).to_pandas().dropna().merge(train, on="row_id")
+    assert len(expected) > len(train) / 2 and np.allclose(expected["mean"], expected.mean_nins_leak_free)
+
+
 def test_the_ensemble_and_both_ways_to_infer_with_it(spark, data_dir, monkeypatch):
     trained = models.train_ensemble_job(spark, data_dir).toPandas().set_index("row_id")
     assert_accurate(trained, data_dir)
@@ -132,7 +165,7 @@ def test_the_validation_curve(spark, data_dir):
 
 def test_tuning_marks_the_best_setting(spark, data_dir):
     results = models.tune_model_settings(spark, data_dir).toPandas()
-    assert results[["n_trees", "max_depth"]].to_numpy().tolist() == [[3, 9], [5, 11], [6, 11]]
+    assert results[["n_trees", "max_depth"]].to_numpy().tolist() == [[15, 9], [25, 11], [30, 11]]
     assert list(results.is_best) == list(results.mae == results.mae.min())
     assert (results.mae <= results.baseline_mae / 2).all()
 
