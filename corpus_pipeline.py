@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunweave import storage
 from sunweave.llm import decontamination, line_dedup, near_duplicates, packing, toxicity
-from sunweave.llm.corpus import DOC_ID
+from sunweave.llm.corpus import spread
 from sunweave.llm.queries import TOKENIZER, read_table, toxicity_model
 from sunweave.llm.tokens import read_tokenizer
-from sunweave.session import use_all_cores
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a model trained on ``labels`` rejects. Null and empty texts stay; repeated rows share their fate."""
-    documents = use_all_cores(documents, DOC_ID)
+    documents = spread(documents)
     return toxicity.drop_toxic(documents, toxicity_model(spark, documents, data_dir))
 
 
@@ -28,17 +27,17 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: s
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each class at a similarity of 0.8 on five-word shingles. A wordless text is its own class."""
-    return near_duplicates.drop_near_duplicates(use_all_cores(documents, DOC_ID))
+    return near_duplicates.drop_near_duplicates(spread(documents))
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``. Null and empty texts stay."""
-    return decontamination.drop_contaminated(use_all_cores(documents, DOC_ID), read_table(spark, data_dir, "benchmark"))
+    return decontamination.drop_contaminated(spread(documents), read_table(spark, data_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Cut every row's token ids into the pieces of 2,048-token sequences. A null or empty text is the end id alone."""
-    return packing.pack_documents(use_all_cores(documents, DOC_ID), read_tokenizer(TOKENIZER))
+    return packing.pack_documents(spread(documents), read_tokenizer(TOKENIZER))
 
 
 STAGES = [

@@ -27,6 +27,13 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col(TEXT).cast("string"), F.lit(""))
 
 
+def spread(documents: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave half the cores idle; a larger one is returned as it is, unshuffled."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    is_narrow = documents.where(F.spark_partition_id() >= cores // 2).isEmpty()
+    return documents.repartition(cores, DOC_ID) if is_narrow else documents
+
+
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join ``findings``, one row per ``DOCUMENT``, to the documents; the texts are shuffled only if there are many.
 
@@ -40,7 +47,8 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int = 0) -> Data
     """At most ``limit`` rows with distinct ``key``, drawn by its hash, so the draw is the same in any row order."""
     share = min(1.0, (1.1 * limit + 100) / max(1, rows.count()))
     draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_DRAWS))
-    return rows.where(draw < share * _DRAWS).dropDuplicates([key]).orderBy(draw, key).limit(limit)
+    drawn = rows.where(draw < share * _DRAWS).groupBy(key).agg(F.min_by(F.struct("*"), F.xxhash64("*")).alias(ROW))
+    return drawn.orderBy(draw, key).limit(limit).select(f"{ROW}.*")
 
 
 def sample_labels(labels: DataFrame, column: str, limit: int) -> Lookup:

@@ -25,7 +25,7 @@ from sunweave.operators.lookup import broadcast_limit
 from sunweave.storage import Workspace
 
 # A word, a number with its separators, a Chinese or Japanese character, or a currency, percent or degree sign.
-_TOKEN = r"[\p{L}\p{M}&&[^぀-鿿]]+|[0-9]+(?:[.,][0-9]+){0,8}|[぀-鿿\p{Sc}%°]"
+_TOKEN = r"[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[0-9]+(?:[.,][0-9]+){0,8}|[\x{3040}-\x{9FFF}\p{Sc}%°]"
 
 # English number words.
 NUMBER_WORDS = """
@@ -46,6 +46,7 @@ UNITS = """
 
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 _PLACEHOLDERS = (_NUMBER, _NAME, _UNIT)
+_WINDOWS_PER_STRETCH = 512
 
 
 @dataclass(frozen=True)
@@ -149,13 +150,25 @@ def _portions(windows: DataFrame, rules: MatchRules) -> list[tuple[int, DataFram
     return portions
 
 
+def _stretches(texts: DataFrame, width: int) -> DataFrame:
+    """Texts in overlapping stretches from ``offset`` on, so that no window's row carries a whole long document."""
+
+    def stretch(offset: Column) -> Column:
+        n_tokens = _WINDOWS_PER_STRETCH + width - 1
+        arrays = (F.slice(name, offset + 1, n_tokens).alias(name) for name in ("tokens", "template"))
+        return F.struct(offset.alias("offset"), *arrays)
+
+    offsets = F.sequence(F.lit(0), F.array_size("template"), F.lit(_WINDOWS_PER_STRETCH))
+    return texts.select(DOCUMENT, F.inline(F.transform(offsets, stretch)))
+
+
 def _hits(texts: DataFrame, item_windows: DataFrame, width: int) -> DataFrame:
     """The matching windows, each with the ``shift`` between document and item and its filled ``slots``."""
     # This equals the hash of the window as an array, without making one for every position of the corpus.
     window_hash = F.xxhash64(*(F.get("template", F.col("start") + step) for step in range(width)))
     slots = F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda slot: slot.kinds.isin(*_PLACEHOLDERS))
     return (
-        _with_window_starts(texts, F.lit(width))
+        _with_window_starts(_stretches(texts, width), F.lit(width))
         .withColumn("hash", window_hash)
         .join(F.broadcast(item_windows), "hash")
         .withColumn("values", F.slice("tokens", F.col("start") + 1, width))
@@ -166,7 +179,7 @@ def _hits(texts: DataFrame, item_windows: DataFrame, width: int) -> DataFrame:
             "item",
             "item_tokens",
             "is_verbatim",
-            (F.col("start") - F.col("item_start")).alias("shift"),
+            (F.col("offset") + F.col("start") - F.col("item_start")).alias("shift"),
             F.sequence("item_start", F.col("item_start") + width - 1).alias("covered"),
             slots.alias("slots"),
         )

@@ -49,7 +49,7 @@ def link_within_groups(
         .withColumns({"first_cell": F.col("cell"), "second_cell": F.col("cell")})
     )
     components = connected_components(_span_tiles(in_cells, nodes, prepare), workspace)
-    if large.table.isEmpty():
+    if large.is_empty:
         return components
 
     labelled = relabel(large.attach(members, "left_semi").withColumn("label", F.col("node")), "label", components)

@@ -148,11 +148,7 @@ def co_train(views: DataFrame, labels: DataFrame, training: CoTraining = CoTrain
 
 
 def _distinct_examples(rows: DataFrame, limit: int, seed: int = 0) -> pa.Table:
-    """A bounded sample with one row per text: that with the smallest id."""
-    columns = [name for name in rows.columns if name not in (DOC_ID, "text_hash", "is_blank")]
-    firsts = rows.groupBy("text_hash").agg(F.min(F.struct(DOC_ID, *columns)).alias("first"))
-    distinct = checkpoint(firsts.select("text_hash", "first.*"))
-    return bounded_sample(distinct, "text_hash", limit, seed).select(*columns).toArrow()
+    return bounded_sample(rows.drop(DOC_ID, "is_blank"), "text_hash", limit, seed).toArrow()
 
 
 def _lessons(unlabelled: DataFrame, model: QualityModel, training: CoTraining, exchange: int) -> pa.Table:

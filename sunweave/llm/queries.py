@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from sunweave import storage
 from sunweave.llm import chat, decontamination, line_dedup, masked_lm, packing, sharding, toxicity
-from sunweave.llm.corpus import DOC_ID
+from sunweave.llm.corpus import DOC_ID, spread
 from sunweave.llm.near_duplicates import Similarity, find_near_duplicates
 from sunweave.llm.quality_classifier import score_quality
 from sunweave.llm.quality_rules import judge_documents
 from sunweave.llm.tokens import read_tokenizer
-from sunweave.session import use_all_cores
 
 N_SHARDS = 16
 TOKENIZER = "byte_bpe_50k.json"
@@ -51,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, spread over the cores if they lie in a few small files."""
-    return use_all_cores(read_table(spark, data_dir, "documents"), DOC_ID)
+    return spread(read_table(spark, data_dir, "documents"))
 
 
 def is_held_out() -> Column:
