@@ -1,10 +1,10 @@
 """Training and scoring with MLlib's gradient-boosted trees."""
 
 import logging
+import math
 import time
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 _VECTOR = "_features"
 _OUTPUT = "_output"
+_DITHER = "_dither"
 _LEAST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
@@ -90,7 +91,8 @@ class TrainingSet:
             rows.select(ROW_ID, LABEL, _values(rows, layout).alias("values"))
             .repartition(n_tasks, ROW_ID)
             .sortWithinPartitions(ROW_ID)
-            .select(LABEL, array_to_vector(F.col("values")).alias(_VECTOR))
+            .withColumn(_DITHER, F.xxhash64(ROW_ID) / float(2**63))
+            .select(LABEL, _DITHER, array_to_vector(F.col("values")).alias(_VECTOR))
         )
 
     def __enter__(self) -> "TrainingSet":
@@ -109,8 +111,14 @@ class TrainingSet:
         return IrradianceModel(name, settings, self.layout, unit, trees)
 
     def _labelled_points(self, settings: Boosting, unit: float) -> DataFrame:
+        """The points with their labels in ``unit``; for absolute error, each is shifted at random by up to one step.
+
+        Such a tree sees only the residuals' signs, so rows that are fitted already, like all those at night, would be
+        pushed a whole step to and fro for ever. With the shift, their mean sign shrinks as the fit nears them.
+        """
+        label = _scaled_label(settings, unit) + F.col(_DITHER) * (settings.rate if settings.loss == "absolute" else 0)
         features = F.col(_VECTOR).alias(_VECTOR, metadata=self._describe_features(settings))
-        return self._points.select(_scaled_label(settings, unit), features)
+        return self._points.select(label.alias(LABEL), features)
 
     def _estimator(self, settings: Boosting) -> GBTRegressor:
         leaves_limited = settings.max_leaves and settings.max_leaves < 2**settings.max_depth
@@ -127,24 +135,20 @@ class TrainingSet:
             featureSubsetStrategy=str(float(settings.feature_share)),
             # Leaves that each hold at least 1/n of the rows cannot number more than n.
             minWeightFractionPerNode=min(1 / settings.max_leaves, 0.49) if leaves_limited else 0.0,
+            minInstancesPerNode=settings.min_leaf_rows,
             maxBins=max(settings.max_bins, len(self.layout.clusters)),
             seed=settings.seed,
         )
 
     def _label_unit(self, settings: Boosting) -> float:
-        """The power of two just above the median residual that the first tree leaves; 1 for squared error.
-
-        Every later absolute-error tree moves a prediction by up to ``rate`` units, however near it already is. A unit
-        far above the typical residual would make the fit swing from tree to tree, and one far below would stall it.
-        """
-        if settings.loss != "absolute" or settings.n_trees == 1:
+        """Absolute-error trees step by at most ``rate`` units, so a unit is about half the first tree's residual."""
+        if settings.loss != "absolute":
             return 1.0
-        points = self._labelled_points(settings, 1.0)
-        fitted = self._estimator(replace(settings, n_trees=1)).fit(points).transform(points)
-        power = F.ceil(F.log2(F.abs(F.col(LABEL) - F.col(_OUTPUT))))
-        counts = sorted(fitted.groupBy(power).count().dropna().collect())
-        running = list(accumulate(count for _, count in counts))
-        return next((2.0**power for (power, _), n_rows in zip(counts, running) if 2 * n_rows >= running[-1]), 1.0)
+        first_tree = replace(settings, loss="squared", n_trees=1)
+        points = self._labelled_points(first_tree, 1.0)
+        fitted = self._estimator(first_tree).fit(points).transform(points)
+        (residual,) = fitted.agg(F.avg(F.abs(F.col(LABEL) - F.col(_OUTPUT)))).first()
+        return 2.0 ** round(math.log2(max(residual / 2, 1e-6)))
 
     def _describe_features(self, settings: Boosting) -> dict:
         categorical = self.layout.categorical if settings.cluster_as_category and self.layout.clusters else []

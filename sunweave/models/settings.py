@@ -16,6 +16,7 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     max_leaves: int | None = None
+    min_leaf_rows: int = 1
     cluster_as_category: bool = False
     log_target: bool = False
     max_bins: int = 32
@@ -41,7 +42,10 @@ SIZES = {
         "absolute": replace(_FULL["absolute"], n_trees=3000, max_depth=8, rate=0.05),
     },
     # Spark scans the data once per level of every tree, so the default has fewer trees that take larger steps.
-    "standard": {family: replace(settings, n_trees=20, max_depth=7, rate=0.3) for family, settings in _FULL.items()},
+    "standard": {
+        family: replace(settings, n_trees=20, max_depth=7, rate=0.3, min_leaf_rows=20)
+        for family, settings in _FULL.items()
+    },
     # For trying out a configuration.
     "compact": {family: replace(settings, n_trees=5, max_depth=6, rate=0.5) for family, settings in _FULL.items()},
 }
