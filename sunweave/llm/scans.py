@@ -1,4 +1,4 @@
-"""Running totals over groups that are too large for one task."""
+"""Numbering and running totals over groups that are too large for one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -6,6 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunweave.operators.lookup import Lookup
+
+BLOCK_BITS = 18
+
 
 class Total(NamedTuple):
     """An aggregate, and how two of its results, either of which may be null, make one."""
@@ -19,6 +23,16 @@ XOR = Total(F.bit_xor, lambda left, right: F.zeroifnull(left).bitwiseXOR(F.zeroi
 MAX = Total(F.max, F.greatest)
 
 
+def number_in_order(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Add numbers that rise, with gaps, along ``order``. It must be unique, so a repeated task hands out the same."""
+    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+
+
+def with_places(rows: DataFrame, *order: str) -> DataFrame:
+    """Add such a number as ``place``, and a ``block`` for every so many consecutive places. Store the result."""
+    return number_in_order(rows, "place", *order).withColumn("block", F.shiftright("place", BLOCK_BITS))
+
+
 def totals_before(
     rows: DataFrame,
     total: Total,
@@ -31,15 +45,18 @@ def totals_before(
     """Add, under each name in ``values``, its total over the earlier rows of the group ``within``.
 
     Rows are sorted by ``block`` and then by ``order``. A task sees the rows of a block, or one row per block of a
-    group, but never a whole group. Neither ``block`` nor ``within`` may be null.
+    group, but never a whole group. Neither ``block`` nor ``within`` may be null. ``rows`` is read three times.
     """
     keys = [*within, block]
     earlier_blocks = Window.partitionBy(*within).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     per_block = rows.groupBy(*keys).agg(*(total.aggregate(value).alias(name) for name, value in values.items()))
     carried = F.struct(*(total.aggregate(F.col(name)).over(earlier_blocks).alias(name) for name in values))
-    totals = {
-        name: total.combine(F.col("_carried")[name], total.aggregate(value).over(earlier_rows))
-        for name, value in values.items()
-    }
-    return rows.join(per_block.select(*keys, carried.alias("_carried")), keys).withColumns(totals).drop("_carried")
+    continuing = per_block.select(*keys, F.when(F.count("*").over(earlier_blocks) > 0, carried).alias("_carried"))
+    # Blocks are few and large, so ranges deal them out more evenly than a hash would.
+    in_blocks = rows.repartitionByRange(*keys).withColumns(
+        {name: total.aggregate(value).over(earlier_rows) for name, value in values.items()}
+    )
+    joined = Lookup(continuing.where("_carried IS NOT NULL"), keys).attach(in_blocks, keys_repeat=False)
+    totals = {name: total.combine(F.col("_carried")[name], F.col(name)) for name in values}
+    return joined.withColumns(totals).drop("_carried")

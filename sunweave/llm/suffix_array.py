@@ -14,11 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunweave.llm.scans import MAX, totals_before
+from sunweave.llm.scans import MAX, number_in_order, totals_before, with_places
 from sunweave.storage import Workspace
 
-BLOCK_BITS = 18
-
 
 def suffix_array(symbols: DataFrame, workspace: Workspace) -> DataFrame:
     """Per suffix: ``position``, its ``place`` in sorted order, and ``lcp``, the symbols shared with the one before.
@@ -26,10 +24,9 @@ def suffix_array(symbols: DataFrame, workspace: Workspace) -> DataFrame:
     Places rise but have gaps; ``block`` groups a bounded number of consecutive ones. Equal suffixes sort by position.
     """
     ranked = _rank_by_doubling(symbols, workspace)
-    placed = workspace.store(number_in_order(ranked, "place", "ranks", "position"))
-    blocked = placed.withColumn("block", F.shiftright("place", BLOCK_BITS))
+    placed = workspace.store(with_places(ranked, "ranks", "position"))
     before = {"before": F.struct("place", "position", "remaining", "ranks")}
-    neighbours = totals_before(blocked, MAX, before, block="block", order=["place"]).select(
+    neighbours = totals_before(placed, MAX, before, block="block", order=["place"]).select(
         "place",
         "block",
         "position",
@@ -42,11 +39,6 @@ def suffix_array(symbols: DataFrame, workspace: Workspace) -> DataFrame:
     return _common_prefixes(neighbours, placed.select("position", "ranks"), workspace)
 
 
-def number_in_order(rows: DataFrame, name: str, *order: str) -> DataFrame:
-    """Add numbers that rise with ``order``, which must be unique, so a repeated task hands out the same ones."""
-    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
-
-
 def _rank_by_doubling(symbols: DataFrame, workspace: Workspace) -> DataFrame:
     (longest,) = symbols.agg(F.max("length")).first()
     sequence = Window.partitionBy(F.col("position") + F.col("remaining")).orderBy("position")

@@ -9,3 +9,9 @@ import pytest
 def larger_dir(data_dir) -> str:
     """The sample tables with a thousand documents, which have enough labels to measure a classifier."""
     return str(Path(data_dir).with_name("sf0.01"))
+
+
+@pytest.fixture
+def tiny_blocks(monkeypatch):
+    """Make running totals cross a block's limit every few rows."""
+    monkeypatch.setattr("sunweave.llm.scans.BLOCK_BITS", 2)

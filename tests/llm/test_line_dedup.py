@@ -12,11 +12,6 @@ from sunweave.storage import Workspace
 from tests.llm.samples import documents, odd_rows, prose, unordered, with_clashing_columns
 
 
-@pytest.fixture
-def tiny_blocks(monkeypatch):
-    monkeypatch.setattr("sunweave.llm.suffix_array.BLOCK_BITS", 2)
-
-
 def deleted_one_by_one(texts: list[str], min_chars: int) -> list[set[int]]:
     """Per text, the lines in any long enough run that has begun earlier."""
     seen, deleted = set(), []
