@@ -6,23 +6,24 @@ turns many times, so only conversations that are not the beginning of another on
 The input has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``; other columns are not read. Only the order
 of the turn numbers matters. Null numbers come last, ties are ordered by role and content, and a repeated row counts
 once. A null role is ``unknown``, a null text is empty, and rows without ``conv_id`` belong to no conversation and are
-left out. Conversations are handled in parts of ``turns_per_part`` turn numbers, so none has to fit in a task.
+left out. Conversations are hashed in blocks and rendered in parts, so none has to fit in a task.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunweave.llm.corpus import TEXT, text_or_empty
-from sunweave.llm.scans import SUM, XOR, totals_before
+from sunweave.llm.scans import SUM, XOR, Total, totals_before, with_places
 from sunweave.operators.lookup import Lookup
 from sunweave.storage import Workspace
 
 TURNS_PER_PART = 1024
 
-_LAST_PART = 2**63 - 1
 _HALVES = ("low", "high")
+# What identifies a turn and gives the order; the halves are a digest of its role and text.
+_TURN = ("conv_id", "turn", "role", *_HALVES)
 
 
 @dataclass(frozen=True)
@@ -45,37 +46,45 @@ def format_conversations(
 ) -> DataFrame:
     """Render the maximal conversations; of equal ones, that with the smallest id. An empty table gives an empty one.
 
-    There is a row per ``conv_id`` and ``part``, with ``n_turns``, ``text``, ``n_copies`` (the equal conversations) and
-    ``trained_spans``: the code points, from ``start`` up to ``end``, of the trained role's texts with their closing
-    markers. A conversation is its parts' texts in the order of ``part``; ordinary ones have a single part.
+    There is a row per ``conv_id`` and ``part`` of ``turns_per_part`` turns; an ordinary conversation has only part 0.
+    It has ``n_turns``, ``text``, ``n_copies`` (the equal conversations) and ``trained_spans``: the code points, from
+    ``start`` up to ``end``, of the trained role's texts with their closing markers.
     """
     cleaned = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(_LAST_PART)).alias("part"),
-        "turn",
+        F.struct(F.col("turn").isNull().alias("unnumbered"), "turn").alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         text_or_empty().alias(TEXT),
     )
     digested = cleaned.withColumns({half: F.xxhash64(F.lit(half), "role", TEXT) for half in _HALVES})
     with Workspace(turns.sparkSession, "chat") as workspace:
-        maximal = Lookup(_maximal_conversations(digested.drop(TEXT), workspace), ["conv_id"])
-    return _render(maximal.attach(digested, "inner"), template)
+        placed = workspace.store(with_places(digested.select(*_TURN).distinct(), *_TURN))
+        numbered = workspace.store(_before_each_turn(placed, SUM, {"n_turns": F.lit(1)}))
+        maximal = Lookup(_maximal_conversations(numbered), ["conv_id"])
+        parts = numbered.select(*_TURN, F.expr(f"n_turns div {turns_per_part}").alias("part"))
+        later_parts = Lookup(parts.where("part > 0"), _TURN)
+    gathered = (
+        later_parts.attach(digested)
+        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", *_HALVES, TEXT))).alias("turns"))
+    )
+    return _render(maximal.attach(gathered, "inner", keys_repeat=False), template)
+
+
+def _before_each_turn(turns: DataFrame, total: Total, values: dict[str, Column]) -> DataFrame:
+    return totals_before(turns, total, values, within=["conv_id"], block="block", order=["place"])
 
 
-def _maximal_conversations(digests: DataFrame, workspace: Workspace) -> DataFrame:
+def _maximal_conversations(numbered: DataFrame) -> DataFrame:
     """The conversations whose 128-bit hash is not the rolling hash of the turns before any turn.
 
     The hash of a run of turns is the XOR of each turn's digest hashed with its position.
     """
-    in_order = {"within": ["conv_id"], "block": "part", "order": ["turn", "role", *_HALVES]}
-    numbered = totals_before(workspace.store(digests.distinct()), SUM, {"n_turns": F.lit(1)}, **in_order)
-    terms = workspace.store(numbered.withColumns({f"term_{half}": F.xxhash64("n_turns", half) for half in _HALVES}))
-    hashes = {f"hash_{half}": F.col(f"term_{half}") for half in _HALVES}
+    hashes = {f"hash_{half}": F.xxhash64("n_turns", half) for half in _HALVES}
     identity = ["n_turns", *hashes]
-
-    beginnings = totals_before(terms, XOR, hashes, **in_order).where("n_turns > 0").select(*identity).distinct()
+    beginnings = _before_each_turn(numbered, XOR, hashes).where("n_turns > 0").select(*identity).distinct()
     return (
-        terms.groupBy("conv_id")
+        numbered.groupBy("conv_id")
         .agg(F.count("*").alias("n_turns"), *(F.bit_xor(term).alias(name) for name, term in hashes.items()))
         .groupBy(*identity)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
@@ -84,23 +93,25 @@ def _maximal_conversations(digests: DataFrame, workspace: Workspace) -> DataFram
     )
 
 
-def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    part = Window.partitionBy("conv_id", "part").orderBy("turn", "role", *_HALVES)
-    identity = F.struct("turn", *_HALVES)
-    body = F.concat(template.defuse(F.col(TEXT)), F.lit(template.closing))
-    written = F.concat(F.lit(template.opening), template.defuse(F.col("role")), F.lit("\n"), "body", F.lit("\n"))
-    span = F.struct((F.col("end") - 1 - F.length("body")).alias("start"), (F.col("end") - 1).alias("end"))
+def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def pieces_of(turn: Column) -> Column:
+        header = F.concat(F.lit(template.opening), template.defuse(turn.role), F.lit("\n"))
+        return F.array(header, F.concat(template.defuse(turn[TEXT]), F.lit(template.closing)), F.lit("\n"))
+
+    def span_of(turn: Column, at: Column) -> Column:
+        start = F.aggregate(F.slice("lengths", 1, 3 * at + 1), F.lit(0).cast("long"), lambda total, more: total + more)
+        span = F.struct(start.alias("start"), (start + F.get("lengths", 3 * at + 1)).alias("end"))
+        return F.when(turn.role == template.trained_role, span)
+
     return (
-        turns.withColumn("is_repeat", F.lag(identity).over(part).eqNullSafe(identity))
-        .where("NOT is_repeat")
-        .withColumn("body", body)
-        .withColumn("written", written)
-        .withColumn("end", F.sum(F.length("written")).over(part))
-        .groupBy("conv_id", "part")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("end", "written")))["written"], "").alias(TEXT),
-            F.max("n_copies").alias("n_copies"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("trained_spans"),
+        parts.withColumn("pieces", F.flatten(F.transform("turns", pieces_of)))
+        .withColumn("lengths", F.transform("pieces", lambda piece: F.length(piece)))
+        .select(
+            "conv_id",
+            "part",
+            F.size("turns").alias("n_turns"),
+            F.array_join("pieces", "").alias(TEXT),
+            "n_copies",
+            F.array_compact(F.transform("turns", span_of)).alias("trained_spans"),
         )
     )

@@ -16,7 +16,7 @@ def rendered(turns) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-def test_the_collapse_equals_comparing_all_pairs(spark, no_broadcast):
+def test_the_collapse_equals_comparing_all_pairs(spark, no_broadcast, tiny_blocks):
     draw = random.Random(0)
     choices = [("user", "hi"), ("assistant", "hi"), ("assistant", "é😀")]
     logs = [draw.choices(choices, k=draw.randint(1, 5)) for _ in range(120)]
@@ -50,6 +50,11 @@ def test_nulls_ties_markers_and_a_very_long_turn(spark):
     assert "".join(part.text for part in parts) == rendered(expected)
 
 
+def test_a_conversation_of_many_tied_turns_is_cut_into_parts(spark):
+    parts = format_conversations(turns_table(spark, [(1, 0, "user", str(n)) for n in range(250)]), turns_per_part=100)
+    assert sorted(parts.select("part", "n_turns").collect()) == [(0, 100), (1, 100), (2, 50)]
+
+
 def test_an_empty_table(spark):
     assert format_conversations(turns_table(spark, [])).collect() == []
 
