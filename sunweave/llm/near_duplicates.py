@@ -102,7 +102,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
             .select("fingerprint", "example.*", F.monotonically_increasing_id().alias("node"))
         )
         neighbourhoods = hamming_neighbourhoods(nodes.select("node", "signature"), similarity, workspace)
-        components = _confirm(neighbourhoods.join(nodes, "node"), texts, similarity, workspace)
+        components = _confirm(neighbourhoods, nodes, texts, similarity, workspace)
 
         labelled = relabel(nodes.select("fingerprint", DOCUMENT, "node"), "node", components)
         firsts = labelled.groupBy("node").agg(F.min(DOCUMENT).alias("first"))
@@ -171,7 +171,11 @@ def index_keys(signature: Column, similarity: Similarity) -> Column:
 
 
 def hamming_neighbourhoods(signatures: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
-    """The components of the graph that links signatures within the radius: ``node``, ``group`` and ``centrality``."""
+    """Groups such that any two signatures within the radius share one: ``node``, ``group`` and ``centrality``.
+
+    They are the components of the graph of such pairs. A sprawling one, such as a long chain of edits, would be dear
+    to compare as a whole, so its nodes are grouped by their index keys instead.
+    """
     n_tasks = task_count(signatures.sparkSession, signatures.count(), least_rows=1_000, most_rows=8_000)
     keys = F.explode(index_keys(F.col("signature"), similarity))
     entries = signatures.repartition(n_tasks, "node").select("node", keys.alias("group"))
@@ -185,11 +189,17 @@ def hamming_neighbourhoods(signatures: DataFrame, similarity: Similarity, worksp
         .drop("members")
     )
     members = workspace.store(Lookup(shared_keys, ["group"]).attach(entries, "inner"))
-    centralities = workspace.store(members.groupBy("node").agg(F.sum("size").alias("centrality")))
+    comparisons = F.sum(F.greatest("size", F.lit(similarity.cell_nodes))).alias("cost_by_keys")
+    centralities = workspace.store(members.groupBy("node").agg(F.sum("size").alias("centrality"), comparisons))
     weighted = members.join(centralities, "node").withColumn("load", F.lit(1 / similarity.cell_nodes))
     radius = similarity.radius
     components = link_within_groups(weighted, signatures, lambda tile: _within_radius(tile, radius), workspace)
-    return components.withColumnRenamed("component", "group").join(centralities, "node")
+
+    grouped = components.withColumnRenamed("component", "group").join(centralities, "node")
+    costs = grouped.groupBy("group").agg((F.avg("cost_by_keys") < F.count("*")).alias("sprawls"))
+    sprawling = Lookup(costs.where("sprawls"), ["group"])
+    by_keys = sprawling.attach(grouped, "left_semi").drop("group").join(members.drop("size"), "node")
+    return sprawling.attach(grouped, "left_anti").unionByName(by_keys).drop("cost_by_keys")
 
 
 def _within_radius(tile: pa.RecordBatch, radius: int) -> PairTest:
@@ -202,14 +212,17 @@ def _within_radius(tile: pa.RecordBatch, radius: int) -> PairTest:
     return test
 
 
-def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+def _confirm(
+    neighbourhoods: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, workspace: Workspace
+) -> DataFrame:
     """The components of the confirmed links. Only the texts of nodes in a neighbourhood are moved."""
     load = F.greatest(F.lit(1 / similarity.cell_nodes), F.col("n_shingles") / similarity.cell_shingles)
-    candidates = workspace.store(candidates.withColumn("load", F.least(load, F.lit(0.5))))
+    loads = nodes.select("node", F.least(load, F.lit(0.5)).alias("load"))
+    members = workspace.store(neighbourhoods.join(loads, "node"))
+    candidates = nodes.join(members.select("node").distinct(), "node")
     examples = Lookup(candidates.select(DOCUMENT, "node"), [DOCUMENT]).attach(texts, "inner", keys_repeat=False)
-    nodes = examples.select("node", TEXT).dropDuplicates(["node"]).join(candidates.select("node", "signature"), "node")
-    members = candidates.select("group", "node", "load", "centrality")
-    return link_within_groups(members, workspace.store(nodes), lambda tile: _similar(tile, similarity), workspace)
+    compared = examples.select("node", TEXT).dropDuplicates(["node"]).join(nodes.select("node", "signature"), "node")
+    return link_within_groups(members, workspace.store(compared), lambda tile: _similar(tile, similarity), workspace)
 
 
 def _similar(tile: pa.RecordBatch, similarity: Similarity) -> PairTest:
@@ -225,7 +238,8 @@ def _similar(tile: pa.RecordBatch, similarity: Similarity) -> PairTest:
         if len(near := others[linked]):
             own = codes[bounds[member] : bounds[member + 1]]
             in_member[own] = 1
-            shared = reduce_stretches(np.add, in_member[codes[ranges(bounds[near], sizes[near])]], bounds_of(sizes[near]))
+            theirs = codes[ranges(bounds[near], sizes[near])]
+            shared = reduce_stretches(np.add, in_member[theirs], bounds_of(sizes[near]))
             in_member[own] = 0
             linked[linked] = 100 * shared.astype(np.int64) >= similarity.percent * (len(own) + sizes[near] - shared)
         return linked

@@ -36,7 +36,8 @@ def classes_from_all_pairs(texts: list[str | None], width: int, percent: int) ->
     def are_linked(left: int, right: int) -> bool:
         return 100 * len(sets[left] & sets[right]) >= percent * len(sets[left] | sets[right]) > 0
 
-    return [(at, len(sets[at]), first, at == first) for at, first in enumerate(smallest_reachable(len(sets), are_linked))]
+    firsts = smallest_reachable(len(sets), are_linked)
+    return [(at, len(sets[at]), first, at == first) for at, first in enumerate(firsts)]
 
 
 def edited(text: str, n_changes: int, draw: random.Random) -> str:
@@ -65,6 +66,17 @@ def test_classes_equal_their_definition_with_groups_cut_into_many_cells(spark, n
     assert found.orderBy("doc_id").collect() == classes_from_all_pairs(texts, 3, 85)
 
 
+def test_a_long_chain_of_edits_is_compared_in_small_groups(spark):
+    texts = [" ".join(f"w{n}" for n in range(6 * step, 6 * step + 100)) for step in range(400) if step != 250]
+    table, similarity = documents(spark, enumerate(texts)), Similarity(3, 85, cell_nodes=8)
+    signatures = sketch(table.selectExpr("doc_id AS node", "text"), similarity).select("node", "signature")
+    with Workspace(spark, "test") as workspace:
+        groups = hamming_neighbourhoods(workspace.store(signatures), similarity, workspace).groupBy("group").count()
+        assert max(size for _, size in groups.collect()) < 30
+    found = find_near_duplicates(table, similarity).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == [0] * 250 + [250] * 149
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_the_index_finds_pairs_whose_errors_are_spread_as_evenly_as_can_be(spark, percent):
     similarity, draw = Similarity(percent=percent), np.random.default_rng(0)
@@ -78,12 +90,13 @@ def test_the_index_finds_pairs_whose_errors_are_spread_as_evenly_as_can_be(spark
             chunk[draw.permutation(n_bytes)[: 1 if 2 * number == pair else 2]] ^= 0x81
         rows += [(2 * pair + side, own.view("<i8").ravel().tolist()) for side, own in enumerate((first, second))]
     with Workspace(spark, "test") as workspace:
-        found = hamming_neighbourhoods(small_table(spark, rows, "node long, signature array<long>"), similarity, workspace)
+        signatures = small_table(spark, rows, "node long, signature array<long>")
+        found = hamming_neighbourhoods(signatures, similarity, workspace)
         assert sorted(found.select("node", "group").collect()) == [(n, n - n % 2) for n in range(120) if n % 4 < 2]
 
 
 def test_differing_bytes_follow_the_distribution_that_the_radius_assumes(spark):
-    texts = [" ".join(f"{pair}-{n}" for n in range(side * 15, 185 + side * 15)) for pair in range(400) for side in (0, 1)]
+    texts = [" ".join(f"{pair}-{n}" for n in range(start, start + 185)) for pair in range(400) for start in (0, 15)]
     sketches = sketch(documents(spark, enumerate(texts)).select("doc_id", "text"), Similarity(1, 85)).orderBy("doc_id")
     signatures = np.array([row.signature for row in sketches.collect()]).view(np.uint8)
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
