@@ -101,7 +101,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
     marks = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         settings["normalizer"] is None
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        and {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
         and model.get("type") == "BPE"
         and not any(model.get(mark) for mark in marks)
         and all(

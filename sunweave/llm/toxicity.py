@@ -98,7 +98,7 @@ def train_toxicity_model(
 
 
 def fit_span_tagger(snippets: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ChainModel:
-    """Fit the field to short texts with their toxic ``spans`` and a ``weight``; tokens that begin in a span are toxic."""
+    """Fit the field to short texts with ``spans`` and a ``weight``; the tokens that begin in a span are toxic."""
     sample = bounded_sample(snippets.withColumn("_key", F.xxhash64(TEXT, "spans")), "_key", training.max_snippets)
     table = sample.select(TEXT, "spans", "weight").toArrow()
     words = Words.with_punctuation_apart(table[TEXT].combine_chunks())
@@ -170,8 +170,8 @@ def _count_features(examples: DataFrame, min_count: int) -> DataFrame:
                 _, pairs = np.unique(words.hashes + owners.astype(np.uint64), return_index=True)
                 hashes, firsts, codes = np.unique(words.hashes[pairs], return_index=True, return_inverse=True)
                 n_toxic = np.bincount(codes, batch["label"].to_numpy()[rows][owners[pairs]]).astype(np.int64)
-                columns = [hashes.view(np.int64), words.heads[pairs[firsts]].view(np.int64), np.bincount(codes), n_toxic]
-                yield pa.record_batch(columns, ["word", "head", "n", "n_toxic"])
+                keys = hashes.view(np.int64), words.heads[pairs[firsts]].view(np.int64)
+                yield pa.record_batch([*keys, np.bincount(codes), n_toxic], ["word", "head", "n", "n_toxic"])
 
     totals = F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")
     beginnings = (F.col("head").bitwiseAND(256**n - 1).bitwiseOR(n << 56) for n in _PREFIX_BYTES)

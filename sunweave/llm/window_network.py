@@ -40,7 +40,7 @@ class NetworkShape:
 
 
 class WindowNetwork:
-    """The network with all its ``weights`` in one vector. A *window* is a row of the neighbours' ids, then the token's."""
+    """The network, its ``weights`` in one vector. A *window* is a row of the neighbours' ids, then the token's."""
 
     def __init__(self, shape: NetworkShape, weights: np.ndarray):
         self.shape, self.weights = shape, weights

@@ -7,7 +7,9 @@ from sunweave.llm.decontamination import drop_contaminated, find_contamination
 from sunweave.session import small_table
 from tests.llm.samples import documents, odd_rows, prose, unordered, with_clashing_columns
 
-QUESTION = "{0} walks {2} {4} to the market and {1} walks {3} {4} to the school. How much further does {5} walk than {6}?"
+QUESTION = (
+    "{0} walks {2} {4} to the market and {1} walks {3} {4} to the school. How much further does {5} walk than {6}?"
+)
 ORIGINAL = QUESTION.format("Ana", "Ben", 12, 7, "miles", "Ana", "Ben")
 SWAP = "{0} hands the ball to {1} and then {2} hands it back"
 ITEMS = [
@@ -69,5 +71,5 @@ def test_empty_tables(spark, benchmark_items):
 def test_the_sample_corpus_against_a_substring_search(spark, data_dir):
     items, texts = (queries.read_table(spark, data_dir, name).collect() for name in ("benchmark", "documents"))
     copied = {(text.doc_id, item.item_id) for text in texts for item in items if item.text in text.text}
-    found = {(row.doc_id, leak.item_id) for row in queries.benchmark_leaks(spark, data_dir).collect() for leak in row.leaks}
-    assert found == copied != set()
+    found = queries.benchmark_leaks(spark, data_dir).collect()
+    assert {(row.doc_id, leak.item_id) for row in found for leak in row.leaks} == copied != set()

@@ -16,7 +16,8 @@ from sunweave.llm.tokens import BatchEncoder, read_tokenizer
 from tests.builders import plan_of
 from tests.llm.samples import documents, odd_rows, prose, unordered, with_clashing_columns
 
-FRAGMENTS = [*" " * 5, *"\n\t\r\x00\x1c\x85\xa0   　", *"aZé日😀7.<'", "the", "'s", "<|endoftext|>"]
+SPACES = "     \n\t\r\x00\x1c\x85\xa0" + "".join(map(chr, (0x1680, 0x2003, 0x2028, 0x3000)))
+FRAGMENTS = [*SPACES, *"aZé日😀7.<'", "the", "'s", "<|endoftext|>"]
 SMALL = Packing(sequence_length=64, least_block_bytes=1)
 
 
@@ -85,7 +86,8 @@ def test_sequences_are_assembled_and_padded(spark, definition):
     pieces = pack_documents(documents(spark, [(n, prose(n, 20)) for n in range(5)]), definition, Packing(64))
     stream = [token for *_, ids in unpacked(pieces.collect(), 64) for token in ids]
     sequences = assemble_sequences(pieces, 64, pad_id=70_000).orderBy("sequence_id").collect()
-    assert np.frombuffer(b"".join(row.ids for row in sequences), "<u4").tolist() == stream + [70_000] * (-len(stream) % 64)
+    padded = np.frombuffer(b"".join(row.ids for row in sequences), "<u4")
+    assert padded.tolist() == stream + [70_000] * (-len(stream) % 64)
     assert sum(row.n_tokens for row in sequences) == len(stream)
 
 

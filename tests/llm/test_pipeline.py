@@ -19,8 +19,9 @@ LEAKED = (203, f"{prose(203, 40)} {ITEM}")
 def folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
     labels = [(doc_id, int(doc_id >= 100)) for doc_id, _ in [*CLEAN, *TOXIC[:-3]]]
+    rows = [*CLEAN, *TOXIC, SHARING, COPY, NEAR_COPY, LEAKED, *odd_rows()]
     tables = {
-        "documents": with_clashing_columns(documents(spark, [*CLEAN, *TOXIC, SHARING, COPY, NEAR_COPY, LEAKED, *odd_rows()])),
+        "documents": with_clashing_columns(documents(spark, rows)),
         "labels": small_table(spark, labels, "doc_id bigint, toxic int"),
         "benchmark": small_table(spark, [(0, ITEM)], "item_id bigint, text string"),
     }

@@ -55,4 +55,5 @@ def test_odd_rows_and_odd_labels(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "some words")]])
 def test_without_labels_every_score_is_a_half(spark, rows):
-    assert score_quality(documents(spark, rows), labels_table(spark, [])).collect() == [(1, 0.5, 0.5, 0.5, True)][: len(rows)]
+    scored = score_quality(documents(spark, rows), labels_table(spark, []))
+    assert scored.collect() == [(doc_id, 0.5, 0.5, 0.5, True) for doc_id, _ in rows]

@@ -20,7 +20,8 @@ def corpus(spark):
 
 def assert_numbered(rows, position: str = "position") -> None:
     sizes = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row[position]) for row in rows) == [(s, n) for s in sorted(sizes) for n in range(sizes[s])]
+    gapless = [(shard, at) for shard in sorted(sizes) for at in range(sizes[shard])]
+    assert sorted((row.shard, row[position]) for row in rows) == gapless
 
 
 def spread(rows) -> float:
