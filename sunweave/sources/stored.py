@@ -194,6 +194,7 @@ class KeyedTable(Versions):
             for name in storage.list_names(self.spark, path, f"{_PART}=*"):
                 folder = f"{path}/{name}".removeprefix(f"{self.folder}/")
                 parts.setdefault(int(name.partition("=")[2]), []).append(folder)
-            storage.write_json(self.spark, f"{path}/{_CONTENTS_FILE}", {"schema": ddl(dict(rows.dtypes)), "parts": parts})
+            contents = {"schema": ddl(dict(rows.dtypes)), "parts": parts}
+            storage.write_json(self.spark, f"{path}/{_CONTENTS_FILE}", contents)
 
         return self.publish(write, tag)

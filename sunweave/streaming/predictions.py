@@ -43,7 +43,8 @@ class LiveBlend:
     def _blended(self, answers: DataFrame) -> DataFrame:
         columns = self._columns.values()
         gathered = answers.groupBy(ROW_ID).agg(*(F.max(name).alias(name) for name in columns))
-        return gathered.withColumns({"n_models": F.size(F.array_compact(F.array(*columns))), TARGET: blend(self.weights)})
+        n_models = F.size(F.array_compact(F.array(*columns)))
+        return gathered.withColumns({"n_models": n_models, TARGET: blend(self.weights)})
 
 
 class LiveValidation:

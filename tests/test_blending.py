@@ -114,7 +114,7 @@ def test_a_csv_form_keeps_its_columns_and_order(spark, tmp_path, caplog):
 
 def test_positional_files_have_the_forms_columns_only(spark, tmp_path):
     (tmp_path / "sample.csv").write_text("pv_id,nins\nb,0\na,0\nc,0\n")
-    outputs = small_table(spark, [(2, "m", 20.0), (0, "m", 10.0)], "row_id bigint, model_name string, prediction double")
+    outputs = small_table(spark, [(2, "m", 20.0), (0, "m", 10.0)], "row_id long, model_name string, prediction double")
     write_positional_submissions(read_form(spark, str(tmp_path / "sample.csv")), outputs, str(tmp_path / "out"))
     assert written(tmp_path / "out", "*/*=m/*.csv") == [{"pv_id": "b", "nins": "10.0"}, {"pv_id": "a", "nins": "20.0"}]
 

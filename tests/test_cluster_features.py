@@ -92,6 +92,7 @@ def test_coverage_is_close_for_many_sites_and_ignores_repeats(spark):
 
 
 def test_a_huge_own_reading_leaves_the_peers_mean_alone(spark):
-    readings = [{"pv_id": site, "obs_time": at(0), "nins": nins} for site, nins in zip("abc", (500.25, 9.97e36, 500.35))]
+    targets = {"a": 500.25, "b": 9.97e36, "c": 500.35}
+    readings = [{"pv_id": site, "obs_time": at(0), "nins": nins} for site, nins in targets.items()]
     peers = peer_means(observations(spark, readings).withColumn("cluster_no", F.lit(0)))
     assert column(peers, "peer_nins")[1] == (500.25 + 500.35) / 2

@@ -80,7 +80,8 @@ def test_retraining_takes_an_earlier_runs_clusters_and_validation_files(spark, d
     report = models.retrain_from_saved_clusters_job(spark, data_dir).collect()
     sites = [f"(SELECT count(DISTINCT pv_id) FROM {sql.clustered(side)})" for side in (sql.TRAIN, sql.VAL_SIDE)]
     baseline = f"avg(abs(nins - (SELECT median(nins) FROM {sql.TRAIN})))"
-    expected = run_sql(f"SELECT {', '.join(sites)}, count(nins), {baseline} FROM {sql.clustered(sql.VAL_SIDE)}", data_dir)
+    figures = ", ".join([*sites, "count(nins)", baseline])
+    expected = run_sql(f"SELECT {figures} FROM {sql.clustered(sql.VAL_SIDE)}", data_dir)
     assert [row.model_name for row in report] == ["leafwise", "squared", "absolute"]
     for row in report:
         assert [*row[1:4], row.baseline_mae] == pytest.approx([column[0].as_py() for column in expected.columns])
@@ -110,7 +111,7 @@ def test_deliveries_are_scored_from_a_saved_run_alone(spark, data_dir, monkeypat
     lines = (f"2024-06-01 12:00:00,{site},36,128,{nins},{nins}\n" for site, nins in (("a", 0), ("b", 900)))
     (tmp_path / "in" / "new.csv").write_text("time,pv_id,coord1,coord2,nins,energy\n" + "".join(lines))
     monkeypatch.setattr(TrainingSet, "fit", lambda *arguments: pytest.fail("scoring must not train"))
-    assert main(["score", models.fitted_run(tables).config.output_dir, str(tmp_path / "in"), str(tmp_path / "out")]) == 0
+    assert main(["score", models.fitted_run(tables).config.output_dir, f"{tmp_path}/in", f"{tmp_path}/out"]) == 0
     first, second = pd.concat(map(pd.read_csv, tmp_path.glob("out/predictions/*/*.csv"))).prediction
     assert first == second
     with pytest.raises(MissingOutputError, match="settings"):

@@ -118,8 +118,10 @@ def test_the_leak_free_model_sees_only_peers_in_training(spark, data_dir):
 
     pairs = f"""(
         SELECT own.row_id, own.pv_id, own.obs_time, avg(peer.nins) AS mean FROM side own LEFT JOIN side peer
-        ON own.cluster_no = peer.cluster_no AND own.obs_hour = peer.obs_hour AND own.pv_id != peer.pv_id GROUP BY ALL)"""
-    peers = f"WITH side AS {sql.clustered(sql.TRAIN_SIDE)} SELECT row_id, mean FROM {sql.filled_in_sites(pairs, ['mean'])}"
+        ON own.cluster_no = peer.cluster_no AND own.obs_hour = peer.obs_hour AND own.pv_id != peer.pv_id
+        GROUP BY ALL)"""
+    filled = sql.filled_in_sites(pairs, ["mean"])
+    peers = f"WITH side AS {sql.clustered(sql.TRAIN_SIDE)} SELECT row_id, mean FROM {filled}"
     expected = run_sql(peers, data_dir).to_pandas().dropna().merge(train, on="row_id")
     assert len(expected) > len(train) / 2 and np.allclose(expected["mean"], expected.mean_nins_leak_free)
 

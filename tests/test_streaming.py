@@ -151,7 +151,9 @@ def test_daily_errors(spark, rough_dir, landing):
     job = LiveValidation(spark, landing.output)
     landing.run(lambda: job.follow(predictions, measurements))
     assert_same_rows(job.read(), run_sql(streams.DAILY_ERRORS_SQL, rough_dir))
-    unmatched = "SELECT row_id FROM pv_train t FULL JOIN val_predictions p USING (row_id) WHERE t.row_id + p.row_id IS NULL"
+    unmatched = """
+        SELECT row_id FROM pv_train t FULL JOIN val_predictions p USING (row_id)
+        WHERE t.row_id IS NULL OR p.row_id IS NULL"""
     assert_same_rows(job.waiting.read().select("row_id"), run_sql(unmatched, rough_dir))
 
 
