@@ -60,7 +60,8 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
     """
     texts = documents.select(DOC_ID, text_or_empty().alias(TEXT), F.xxhash64("lang").alias("language"))
     references = Lookup(_references(texts, rules.n_common_words), ["language"])
-    measured = _with_word_counts(_with_repeated_words(_with_words(_with_char_counts(references.attach(texts)))))
+    worded = _with_words(_with_char_counts(references.attach(texts)))
+    measured = _with_word_counts(_with_repeated_words(worded), rules.n_common_words)
     worded_lines = F.filter(F.split(TEXT, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
     counts = {
         "n_words": F.col("n_words"),
@@ -94,11 +95,12 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
 
 
 def _references(texts: DataFrame, n_common_words: int) -> DataFrame:
-    """Per language: ``char_shares``, ``common_words``, and ``word_shares`` with the share of all others first."""
+    """Per language: ``char_shares``, hashed ``common_words``, and ``word_shares`` with that of all others first."""
     shares = (F.try_divide(F.sum(name), F.sum("n_chars")) for name in _CLASSES)
     characters = _with_char_counts(texts).groupBy("language").agg(F.array(*shares).alias("char_shares"))
 
-    vocabulary = texts.select("language", F.explode(_words()).alias("word")).groupBy("language", "word").count()
+    occurrences = texts.select("language", F.explode(_words()).alias("spelling"))
+    vocabulary = occurrences.groupBy("language", F.xxhash64("spelling").alias("word")).count()
     totals = vocabulary.groupBy("language").agg(F.sum("count").alias("total"))
     by_frequency = Window.partitionBy("language").orderBy(F.desc("count"), "word")
     common = (
@@ -121,7 +123,9 @@ def _words() -> Column:
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("words", _words()).withColumn("n_words", F.size("words"))
+    """Words are compared by 64-bit hashes, which is several times faster than comparing strings."""
+    hashed = F.transform(_words(), lambda word: F.xxhash64(word))
+    return texts.withColumn("words", hashed).withColumn("n_words", F.size("words"))
 
 
 def _with_char_counts(texts: DataFrame) -> DataFrame:
@@ -135,18 +139,21 @@ def _with_char_counts(texts: DataFrame) -> DataFrame:
     return counted.withColumn("other", F.length("rest")).withColumn("char_counts", F.array(*_CLASSES))
 
 
-def _with_word_counts(texts: DataFrame) -> DataFrame:
+def _with_word_counts(texts: DataFrame, n_common_words: int) -> DataFrame:
     """``word_counts`` in the order of the reference's ``word_shares``."""
-    ranks = F.array_remove(F.transform("words", lambda word: F.array_position("common_words", word)), 0)
-    per_rank = F.transform("common_words", lambda _, at: F.size("ranks") - F.size(F.array_remove("ranks", at + 1)))
-    counts = F.concat(F.array(F.col("n_words") - F.size("ranks")), per_rank)
-    return texts.withColumn("ranks", ranks).withColumn("word_counts", counts)
+    # One expression per word is compiled, whereas a lambda over the common words would be interpreted.
+    without = (F.array_remove("words", F.get("common_words", rank)) for rank in range(n_common_words))
+    common = F.array(*(F.zeroifnull(F.col("n_words") - F.array_size(rest)) for rest in without))
+    n_others = F.aggregate("common_counts", "n_words", lambda left, count: left - count)
+    counted = texts.withColumn("common_counts", common)
+    return counted.withColumn("word_counts", F.array_prepend("common_counts", n_others))
 
 
 def _with_repeated_words(texts: DataFrame) -> DataFrame:
     """Sort the windows' hashes, if any repeats, and add up the words that the repeated windows cover."""
     starts = F.slice("words", 1, F.greatest(F.col("n_words") - _WINDOW + 1, F.lit(0)))
-    windows = F.transform(starts, lambda _, at: F.xxhash64(F.slice("words", at + 1, _WINDOW)))
+    further = range(1, _WINDOW)
+    windows = F.transform(starts, lambda first, at: F.xxhash64(first, *(F.get("words", at + n) for n in further)))
     numbered = F.transform("windows", lambda window, at: F.struct(window.alias("hash"), at.alias("at")))
     in_order = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(numbered))
 
