@@ -116,7 +116,7 @@ class TrainingSet:
         Such a tree sees only the residuals' signs, so rows that are fitted already, like all those at night, would be
         pushed a whole step to and fro for ever. With the shift, their mean sign shrinks as the fit nears them.
         """
-        label = _scaled_label(settings, unit) + F.col(_DITHER) * (settings.rate if settings.loss == "absolute" else 0)
+        label = _scaled_label(settings, unit) + F.col(_DITHER) * (settings.rate if settings.steps_by_signs else 0)
         features = F.col(_VECTOR).alias(_VECTOR, metadata=self._describe_features(settings))
         return self._points.select(label.alias(LABEL), features)
 
@@ -142,7 +142,7 @@ class TrainingSet:
 
     def _label_unit(self, settings: Boosting) -> float:
         """Absolute-error trees step by at most ``rate`` units, so a unit is about half the first tree's residual."""
-        if settings.loss != "absolute":
+        if not settings.steps_by_signs:
             return 1.0
         first_tree = replace(settings, loss="squared", n_trees=1)
         points = self._labelled_points(first_tree, 1.0)

@@ -22,6 +22,11 @@ class Boosting:
     max_bins: int = 32
     seed: int = DEFAULT_SEED
 
+    @property
+    def steps_by_signs(self) -> bool:
+        """Whether there are trees that see only the residuals' signs: those after the first, under absolute error."""
+        return self.loss == "absolute" and self.n_trees > 1
+
 
 # The tuned settings of each family on its own. The leaf limit, not the depth, bounds a leafwise tree.
 _FULL = {
