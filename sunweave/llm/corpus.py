@@ -1,6 +1,6 @@
 """What all corpus operators share: column names, the identity of a document, and bounded samples."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunweave.operators.lookup import Lookup
@@ -11,6 +11,8 @@ DOCUMENT = "document"
 ROW = "row"
 
 _DRAWS = 2**40
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
 
 
 def document_key() -> Column:
@@ -27,6 +29,15 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col(TEXT).cast("string"), F.lit(""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the batches that are handed to Python, unless the session does so itself. Results do not depend on it.
+
+    Spark's default suits narrow rows. With texts, the copies of a batch take hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def spread(documents: DataFrame) -> DataFrame:
     """Deal out a scan that would leave half the cores idle; a larger one is returned as it is, unshuffled."""
     cores = documents.sparkSession.sparkContext.defaultParallelism

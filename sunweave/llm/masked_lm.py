@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunweave.llm.arrays import binary_column, bounds_of, mix, ranges, raw_bytes, reduce_stretches, text_slices
-from sunweave.llm.corpus import DOC_ID, TEXT, text_or_empty
+from sunweave.llm.corpus import DOC_ID, TEXT, text_or_empty, use_small_batches
 from sunweave.llm.window_network import NetworkShape, WindowNetwork
 from sunweave.llm.words import Words
 from sunweave.storage import Workspace
@@ -88,12 +88,14 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
         columns = [np.concatenate(counts), np.concatenate(sums)]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "pseudo_log_likelihood"])
 
+    use_small_batches(documents.sparkSession)
     scored = documents.select(DOC_ID, sum_log_probabilities(text_or_empty()).alias("sums")).select(DOC_ID, "sums.*")
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
 def train_masked_model(documents: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
     """Train on all documents; a repeated row counts again but is masked once. Without tokens, all ids are alike."""
+    use_small_batches(documents.sparkSession)
     texts = documents.select(text_or_empty().alias(TEXT), F.xxhash64(F.lit(training.seed), DOC_ID, TEXT).alias("draw"))
     with Workspace(documents.sparkSession, "masked-lm") as workspace:
         vocabulary, counts = _build_vocabulary(workspace.store(_count_tokens(texts, training.shape)), training.shape)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunweave.llm.arrays import binary_column, byte_matrix, raw_bytes, reduce_stretches, text_slices
-from sunweave.llm.corpus import DOC_ID, TEXT, bounded_sample, sample_labels, text_or_empty
+from sunweave.llm.corpus import DOC_ID, TEXT, bounded_sample, sample_labels, text_or_empty, use_small_batches
 from sunweave.llm.fitting import Logistic, sigmoid
 from sunweave.llm.words import Words
 from sunweave.storage import Workspace, checkpoint
@@ -99,6 +99,7 @@ def score_quality(
 
 def extract_views(documents: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """Per row: id, ``text_hash``, ``is_blank``, and the features ``content`` and ``metadata``, one byte each."""
+    use_small_batches(documents.sparkSession)
     tags = (F.pmod(F.hash(F.lit(name), documents[name]), F.lit(_TAG_BUCKETS)) for name in metadata)
     texts = documents.select(
         DOC_ID,
