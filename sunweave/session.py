@@ -21,6 +21,8 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One run generates about a thousand classes, most of them once per dataset.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _METHOD_LIMIT_BYTES = 4000

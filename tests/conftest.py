@@ -1,12 +1,14 @@
 """The Spark session and the data that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from sunweave.models.settings import DEFAULT_SIZE, SIZES
 from sunweave.operators.lookup import BROADCAST_LIMIT_SETTING
 from sunweave.session import start_session
+from sunweave.storage import checkpoint
 from tests.builders import use_small_blocks
 from tests.rough_data import write_rough_copy
 
@@ -20,6 +22,8 @@ def spark():
             # The tests run thousands of tiny jobs, which are over before the JVM's optimising compiler pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # Hadoop starts a process for every local file it makes, so the tests do without checksum files.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
@@ -54,6 +58,19 @@ def rough_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def marked_jobs(request, spark, data_dir):
+    """The jobs that the selected tests are marked with, run side by side, as each alone leaves the cores idle."""
+    jobs = dict.fromkeys(mark.kwargs["query"] for item in request.session.items for mark in item.iter_markers("job"))
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(lambda query: checkpoint(query(spark, data_dir)), job) for job in reversed(jobs)}
+
+
+@pytest.fixture
+def result(request, marked_jobs):
+    return marked_jobs[request.node.get_closest_marker("job").kwargs["query"]].result()
+
+
 @pytest.fixture
 def small_blocks(monkeypatch):
     use_small_blocks(monkeypatch)

@@ -24,9 +24,9 @@ from tests.accuracy import assert_accurate, assert_complete_submission, assert_r
 from tests.compare import assert_same_rows, run_sql
 
 
-@pytest.fixture(scope="module")
-def whole_run(spark, data_dir) -> pd.DataFrame:
-    return models.end_to_end_forecast_run(spark, data_dir).toPandas()
+@pytest.fixture
+def whole_run(result) -> pd.DataFrame:
+    return result.toPandas()
 
 
 @pytest.fixture
@@ -55,10 +55,12 @@ def assert_good_forecast(rows: pd.DataFrame, scored: str, data_dir: str) -> None
     assert_complete_submission(rows, data_dir)
 
 
+@pytest.mark.job(query=models.end_to_end_forecast_run)
 def test_the_ensemble_from_raw_data(whole_run, data_dir):
     assert_good_forecast(whole_run, sql.VAL_SIDE, data_dir)
 
 
+@pytest.mark.job(query=models.end_to_end_forecast_run)
 def test_the_forecast_does_not_depend_on_how_the_input_is_stored(spark, data_dir, whole_run, tmp_path):
     for table in ("pv_train", "pv_test", "submission_sample"):
         shuffled = spark.read.parquet(f"{data_dir}/{table}.parquet").repartition(5)
@@ -68,16 +70,19 @@ def test_the_forecast_does_not_depend_on_how_the_input_is_stored(spark, data_dir
     pd.testing.assert_frame_equal(*in_order)
 
 
-def test_a_single_model_from_raw_data(spark, data_dir):
-    assert_good_forecast(models.single_model_submission_job(spark, data_dir).toPandas(), sql.VAL_SIDE, data_dir)
+@pytest.mark.job(query=models.single_model_submission_job)
+def test_a_single_model_from_raw_data(data_dir, result):
+    assert_good_forecast(result.toPandas(), sql.VAL_SIDE, data_dir)
 
 
-def test_training_on_all_sites(spark, data_dir):
-    assert_good_forecast(models.train_on_all_sites_job(spark, data_dir).toPandas(), sql.TRAIN, data_dir)
+@pytest.mark.job(query=models.train_on_all_sites_job)
+def test_training_on_all_sites(data_dir, result):
+    assert_good_forecast(result.toPandas(), sql.TRAIN, data_dir)
 
 
-def test_retraining_takes_an_earlier_runs_clusters_and_validation_files(spark, data_dir, monkeypatch):
-    report = models.retrain_from_saved_clusters_job(spark, data_dir).collect()
+@pytest.mark.job(query=models.retrain_from_saved_clusters_job)
+def test_retraining_takes_an_earlier_runs_clusters_and_validation_files(spark, data_dir, monkeypatch, result):
+    report = result.collect()
     sites = [f"(SELECT count(DISTINCT pv_id) FROM {sql.clustered(side)})" for side in (sql.TRAIN, sql.VAL_SIDE)]
     baseline = f"avg(abs(nins - (SELECT median(nins) FROM {sql.TRAIN})))"
     figures = ", ".join([*sites, "count(nins)", baseline])
@@ -95,9 +100,10 @@ def test_retraining_takes_an_earlier_runs_clusters_and_validation_files(spark, d
     assert again.clusters.centroids() == earlier.clusters.centroids()
 
 
-def test_deliveries_are_scored_from_a_saved_run_alone(spark, data_dir, monkeypatch, tmp_path):
+@pytest.mark.job(query=models.score_new_deliveries_job)
+def test_deliveries_are_scored_from_a_saved_run_alone(spark, data_dir, monkeypatch, tmp_path, result):
     tables = Tables(spark, data_dir)
-    scored = models.score_new_deliveries_job(spark, data_dir)
+    scored = result
     accepted = loading.ingest_observation_csv(spark, data_dir).where("status = 'ok'")
     assert_same_rows(scored.select(*scored.columns[:5]), accepted.select(*scored.columns[:5]))
     rows, located = scored.toPandas(), accepted.dropna(subset=["pv_id", "coord1", "coord2"]).toPandas()
@@ -118,6 +124,7 @@ def test_deliveries_are_scored_from_a_saved_run_alone(spark, data_dir, monkeypat
         score_deliveries(str(tmp_path / "in"), tables.read("pv_csv_lines"), str(tmp_path / "none"))
 
 
+@pytest.mark.job(query=models.end_to_end_forecast_run)
 def test_steps_run_one_at_a_time_write_the_same_submission(spark, data_dir, whole_run, tmp_path):
     paths = {f"{name}_path": f"{data_dir}/pv_{name}.parquet" for name in ("train", "test")}
     config = write_config(tmp_path, **paths, sample_path=f"{data_dir}/submission_sample.parquet", mode="no such mode")

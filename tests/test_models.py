@@ -86,10 +86,11 @@ def test_absolute_error_trees_take_steps_that_matter(made_up_rows, training_set)
 
 
 @pytest.mark.parametrize(
-    "job", [models.train_squared_model_job, models.train_leafwise_model_job, models.train_absolute_model_job]
+    "family",
+    [pytest.param(name, marks=pytest.mark.job(query=getattr(models, f"train_{name}_model_job"))) for name in FAMILIES],
 )
-def test_each_family_on_held_out_sites(spark, data_dir, job):
-    rows = job(spark, data_dir).toPandas()
+def test_each_family_on_held_out_sites(data_dir, family, result):
+    rows = result.toPandas()
     assert_rows_of(rows, LOCATED_VAL, data_dir)
     assert_accurate(rows, data_dir)
 
@@ -106,8 +107,9 @@ def test_the_default_models_improve_steadily_and_a_run_reports_it(spark, data_di
         assert (held_out[1:] < 1.05 * held_out[:-1]).all() and fit[-1] < 0.95 * fit[0]
 
 
-def test_the_leak_free_model_sees_only_peers_in_training(spark, data_dir):
-    rows = models.leak_free_model_job(spark, data_dir).toPandas()
+@pytest.mark.job(query=models.leak_free_model_job)
+def test_the_leak_free_model_sees_only_peers_in_training(data_dir, result):
+    rows = result.toPandas()
     train, val = rows[rows.dataset == "train"], rows[rows.dataset == "val"]
     assert_rows_of(train, sql.clustered(sql.TRAIN_SIDE), data_dir)
     assert_rows_of(val, LOCATED_VAL, data_dir)
@@ -126,8 +128,9 @@ def test_the_leak_free_model_sees_only_peers_in_training(spark, data_dir):
     assert len(expected) > len(train) / 2 and np.allclose(expected["mean"], expected.mean_nins_leak_free)
 
 
-def test_the_ensemble_and_both_ways_to_infer_with_it(spark, data_dir, monkeypatch):
-    trained = models.train_ensemble_job(spark, data_dir).toPandas().set_index("row_id")
+@pytest.mark.job(query=models.train_ensemble_job)
+def test_the_ensemble_and_both_ways_to_infer_with_it(spark, data_dir, monkeypatch, result):
+    trained = result.toPandas().set_index("row_id")
     assert_accurate(trained, data_dir)
     assert_blended(trained)
 
@@ -144,37 +147,41 @@ def test_the_ensemble_and_both_ways_to_infer_with_it(spark, data_dir, monkeypatc
         assert_complete_submission(rows, data_dir)
 
 
-def test_the_log_target_ensemble_scores_every_test_row(spark, data_dir):
-    rows = models.train_log_target_ensemble_job(spark, data_dir).toPandas()
+@pytest.mark.job(query=models.train_log_target_ensemble_job)
+def test_the_log_target_ensemble_scores_every_test_row(data_dir, result):
+    rows = result.toPandas()
     assert_rows_of(rows[rows.dataset == "val"], f"{sql.LABELLED} JOIN {sql.held_out_sites(4)} USING (pv_id)", data_dir)
     assert_rows_of(rows[rows.dataset == "test"], "(SELECT *, NULL::DOUBLE AS nins FROM pv_test)", data_dir)
     assert_accurate(rows, data_dir)
     assert_blended(rows)
 
 
-def test_importances_rank_every_feature(spark, data_dir):
-    ranking = models.feature_importance_ranking(spark, data_dir).toPandas().sort_values("place")
+@pytest.mark.job(query=models.feature_importance_ranking)
+def test_importances_rank_every_feature(result):
+    ranking = result.toPandas().sort_values("place")
     assert list(ranking.place) == list(range(1, 86)) and ranking.importance.is_monotonic_decreasing
     assert ranking.importance.sum() == pytest.approx(1)
     assert "cluster_code" in set(ranking.feature) and not {"row_id", "energy", "nins_measured"} & set(ranking.feature)
 
 
-def test_the_validation_curve(spark, data_dir):
-    curve = models.boosting_validation_curve(spark, data_dir).toPandas()
+@pytest.mark.job(query=models.boosting_validation_curve)
+def test_the_validation_curve(result):
+    curve = result.toPandas()
     assert list(curve.n_trees) == list(range(2, 21, 2)) and curve.mae.nunique() > 1
     assert (curve.mae <= curve.baseline_mae / 2).all()
 
 
-def test_tuning_marks_the_best_setting(spark, data_dir):
-    results = models.tune_model_settings(spark, data_dir).toPandas()
+@pytest.mark.job(query=models.tune_model_settings)
+def test_tuning_marks_the_best_setting(result):
+    results = result.toPandas()
     assert results[["n_trees", "max_depth"]].to_numpy().tolist() == [[15, 9], [25, 11], [30, 11]]
     assert list(results.is_best) == list(results.mae == results.mae.min())
     assert (results.mae <= results.baseline_mae / 2).all()
 
 
-def test_cross_validation_predicts_every_site_without_its_own_labels(spark, data_dir):
-    predictions = models.site_cross_validation(spark, data_dir)
-    rows = predictions.toPandas()
+@pytest.mark.job(query=models.site_cross_validation)
+def test_cross_validation_predicts_every_site_without_its_own_labels(spark, data_dir, result):
+    rows = result.toPandas()
     assert_rows_of(rows, sql.clustered(sql.TRAIN), data_dir)
     assert_accurate(rows, data_dir)
 
@@ -182,11 +189,12 @@ def test_cross_validation_predicts_every_site_without_its_own_labels(spark, data
     wrong_in_fold_0 = F.when(F.col("fold") == 0, 5000.0).otherwise(F.col("nins"))
     tampered = site_folds(tables.train, 5).attach(tables.train).withColumn("nins", wrong_in_fold_0).drop("fold")
     again = cross_validate(tampered, tables.centroids, settings_for("squared"))
-    assert_same_rows(again.where("fold = 0").drop("nins"), predictions.where("fold = 0").drop("nins"))
+    assert_same_rows(again.where("fold = 0").drop("nins"), result.where("fold = 0").drop("nins"))
 
 
-def test_live_scores_from_the_reading_alone(spark, data_dir):
-    rows = streams.stream_score_observations(spark, data_dir).withColumnRenamed("msg_id", "row_id").toPandas()
+@pytest.mark.job(query=streams.stream_score_observations)
+def test_live_scores_from_the_reading_alone(data_dir, result):
+    rows = result.withColumnRenamed("msg_id", "row_id").toPandas()
     assert_rows_of(rows, f"(SELECT msg_id AS row_id, * FROM {sql.MESSAGES})", data_dir)
     assert_accurate(rows, data_dir)
 
