@@ -5,6 +5,7 @@
    bytes that a pair at the threshold exceeds with a probability of at most ``max_miss``.
 3. Signatures are split into chunks. By the pigeonhole principle, two signatures within the radius differ in at most
    one byte of some chunk. Blanking in turn each place where that error may lie gives them a common index key.
+   Only distinct chunks are indexed, so a mass of near copies weighs little.
 4. Among nodes with a common key, those within the radius are connected into *neighbourhoods*. Every pair within the
    radius is guaranteed to share one.
 5. Inside a neighbourhood, pairs within the radius are confirmed on their full shingle sets.
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunweave.llm.arrays import bounds_of, list_column, mix, ranges, reduce_stretches, text_slices
@@ -35,6 +36,8 @@ from sunweave.operators.lookup import Lookup
 from sunweave.session import task_count
 from sunweave.storage import Workspace, checkpoint
 
+_CHUNK = ("chunk_no", "chunk")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -157,17 +160,40 @@ def _signatures(sets: list[np.ndarray], n_chunks: int, chunk_bytes: int) -> np.n
     return signatures.view("<i8").ravel()
 
 
-def index_keys(signature: Column, similarity: Similarity) -> Column:
-    """A key per chunk and per place of its one allowed error; a place is a quarter of the chunk or a single byte."""
+def _index_keys(similarity: Similarity) -> Column:
+    """A chunk's key for each place of its one allowed error; a place is a quarter of the chunk or a single byte."""
     chunk_bytes = similarity.chunk_bytes()
     place_bytes = max(1, chunk_bytes // 4)
     places = np.array([(256**place_bytes - 1) << 8 * at for at in range(0, chunk_bytes, place_bytes)], np.uint64)
     masks = (~places).astype(np.int64).tolist()
+    return F.array(*(F.xxhash64("chunk_no", F.lit(mask), F.col("chunk").bitwiseAND(mask)) for mask in masks))
 
-    def keys(chunk: Column, chunk_no: Column) -> Column:
-        return F.array(*(F.xxhash64(chunk_no, F.lit(mask), chunk.bitwiseAND(mask)) for mask in masks))
 
-    return F.flatten(F.transform(signature, keys))
+def _index_groups(signatures: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    """Each ``node``'s ``groups``; nodes with a common key have a common group. ``centrality`` counts equal chunks.
+
+    A key's group is named after the least node that has it. Similar nodes have many keys in common, and these thus
+    fall together into a few groups. No key is frequent among distinct chunks, as they differ only in its blank place.
+    """
+    chunks = signatures.select("node", F.posexplode("signature").alias(*_CHUNK))
+    distinct = workspace.store(chunks.groupBy(*_CHUNK).agg(F.count("*").alias("size"), F.min("node").alias("least")))
+    n_tasks = task_count(signatures.sparkSession, distinct.count(), least_rows=30_000, most_rows=300_000)
+    key = F.explode(_index_keys(similarity)).alias("key")
+    shared = distinct.repartition(n_tasks, *_CHUNK).select(key).groupBy("key").count().where("count > 1")
+    groups = (
+        Lookup(shared.select("key"), ["key"])
+        .attach(distinct.select("*", key), "left_semi", keys_repeat=False)
+        .withColumn("group", F.min("least").over(Window.partitionBy("key")))
+        .unionByName(distinct.where("size > 1"), allowMissingColumns=True)
+        .groupBy(*_CHUNK, "size", "least")
+        .agg(F.when(F.count("group") > 0, F.collect_set("group")).otherwise(F.array("least")).alias("groups"))
+    )
+    return (
+        Lookup(groups.drop("least"), _CHUNK)
+        .attach(chunks, "inner")
+        .groupBy("node")
+        .agg(F.array_distinct(F.flatten(F.collect_set("groups"))).alias("groups"), F.sum("size").alias("centrality"))
+    )
 
 
 def hamming_neighbourhoods(signatures: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
@@ -176,30 +202,18 @@ def hamming_neighbourhoods(signatures: DataFrame, similarity: Similarity, worksp
     They are the components of the graph of such pairs. A sprawling one, such as a long chain of edits, would be dear
     to compare as a whole, so its nodes are grouped by their index keys instead.
     """
-    n_tasks = task_count(signatures.sparkSession, signatures.count(), least_rows=1_000, most_rows=8_000)
-    keys = F.explode(index_keys(F.col("signature"), similarity))
-    entries = signatures.repartition(n_tasks, "node").select("node", keys.alias("group"))
-    # Similar nodes share many keys. One key stands for all that have the same members.
-    shared_keys = (
-        entries.groupBy("group")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
-        .where("size > 1")
-        .groupBy("size", "members")
-        .agg(F.min("group").alias("group"))
-        .drop("members")
-    )
-    members = workspace.store(Lookup(shared_keys, ["group"]).attach(entries, "inner"))
-    comparisons = F.sum(F.greatest("size", F.lit(similarity.cell_nodes))).alias("cost_by_keys")
-    centralities = workspace.store(members.groupBy("node").agg(F.sum("size").alias("centrality"), comparisons))
-    weighted = members.join(centralities, "node").withColumn("load", F.lit(1 / similarity.cell_nodes))
+    indexed = workspace.store(_index_groups(signatures, similarity, workspace))
+    by_key = ("node", F.explode("groups").alias("group"), "centrality")
+    members = workspace.store(indexed.select(*by_key, F.lit(1 / similarity.cell_nodes).alias("load")))
     radius = similarity.radius
-    components = link_within_groups(weighted, signatures, lambda tile: _within_radius(tile, radius), workspace)
-
-    grouped = components.withColumnRenamed("component", "group").join(centralities, "node")
-    costs = grouped.groupBy("group").agg((F.avg("cost_by_keys") < F.count("*")).alias("sprawls"))
-    sprawling = Lookup(costs.where("sprawls"), ["group"])
-    by_keys = sprawling.attach(grouped, "left_semi").drop("group").join(members.drop("size"), "node")
-    return sprawling.attach(grouped, "left_anti").unionByName(by_keys).drop("cost_by_keys")
+    components = link_within_groups(members, signatures, lambda tile: _within_radius(tile, radius), workspace)
+
+    grouped = components.join(indexed, "node")
+    cost_by_keys = F.avg(F.col("centrality") + similarity.cell_nodes * F.size("groups"))
+    costs = grouped.groupBy("component").agg((cost_by_keys < F.count("*")).alias("sprawls"))
+    marked = Lookup(costs.where("sprawls"), ["component"]).attach(grouped)
+    groups = F.when(F.col("sprawls"), F.col("groups")).otherwise(F.array("component"))
+    return marked.withColumn("groups", groups).select(*by_key)
 
 
 def _within_radius(tile: pa.RecordBatch, radius: int) -> PairTest:
