@@ -43,6 +43,18 @@ def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def gathered(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches as long as they stay within ``n_bytes``."""
+    waiting = []
+    for batch in batches:
+        if waiting and sum(other.nbytes for other in waiting) + batch.nbytes > n_bytes:
+            full, waiting = pa.concat_batches(waiting), []
+            yield full
+        waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary column end to end, and each value's bounds in them. Null is empty."""
     values = texts.cast(pa.large_binary()).fill_null(b"")

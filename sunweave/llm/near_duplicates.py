@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sunweave.llm.arrays import bounds_of, list_column, mix, ranges, reduce_stretches, text_slices
 from sunweave.llm.components import relabel
-from sunweave.llm.corpus import DOC_ID, DOCUMENT, ROW, TEXT, document_key, with_findings
+from sunweave.llm.corpus import DOC_ID, DOCUMENT, ROW, TEXT, document_key, use_small_batches, with_findings
 from sunweave.llm.linking import PairTest, link_within_groups
 from sunweave.llm.words import Words
 from sunweave.operators.lookup import Lookup
@@ -116,6 +116,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace the text by ``n_shingles``, a 128-bit ``fingerprint`` of its set, and a ``signature`` of chunks."""
+    use_small_batches(texts.sparkSession)
     chunk_bytes, n_chunks = similarity.chunk_bytes(), similarity.n_chunks
 
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

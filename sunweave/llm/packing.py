@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sunweave.llm.arrays import binary_column, reduce_stretches, text_slices
-from sunweave.llm.corpus import DOC_ID, TEXT, text_or_empty
+from sunweave.llm.arrays import binary_column, gathered, reduce_stretches, text_slices
+from sunweave.llm.corpus import DOC_ID, TEXT, text_or_empty, use_small_batches
 from sunweave.llm.hilbert import hilbert_keys
-from sunweave.llm.tokens import BatchEncoder
+from sunweave.llm.tokens import BYTES_PER_DICTIONARY, BatchEncoder
 from sunweave.llm.words import Words
 
 _DIMENSIONS = 6
@@ -54,13 +54,14 @@ def pack_documents(documents: DataFrame, tokenizer: str, packing: Packing = Pack
     Every row is packed, also a repeated one or one with a null id. Other columns are not read, and an empty table
     gives an empty one.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(DOC_ID, text_or_empty().alias(TEXT), F.xxhash64(DOC_ID, TEXT).alias("draw"))
     limits = _block_limits(texts, packing)
     in_order = _locate(texts, limits).repartitionById(len(limits) + 1, "block").sortWithinPartitions("place", "draw")
 
     def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, n_packed = BatchEncoder(tokenizer), 0
-        for batch in batches:
+        for batch in gathered(batches, BYTES_PER_DICTIONARY):
             for rows, ids, bounds in encoder.encode(batch[TEXT]):
                 ended = np.insert(ids, bounds[1:], packing.end_id).astype("<u4")
                 yield _cut(batch[rows], ended, bounds + np.arange(len(bounds)), n_packed, packing.sequence_length)

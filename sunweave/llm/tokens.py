@@ -12,7 +12,9 @@ from tokenizers import Tokenizer
 
 from sunweave.llm.arrays import binary_column, bounds_of, ranges, raw_bytes, text_slices
 
-_BYTES_PER_DICTIONARY = 2**25
+# The more text is encoded at once, the more of its words repeat.
+BYTES_PER_DICTIONARY = 24 * 2**20
+
 _WORDS_PER_CALL = 128
 
 
@@ -50,7 +52,7 @@ class BatchEncoder:
         if not self._cuts_at_spaces:
             yield from ((rows, *self._encode_whole(texts[rows])) for rows in text_slices(texts))
             return
-        for many in text_slices(texts, _BYTES_PER_DICTIONARY):
+        for many in text_slices(texts, BYTES_PER_DICTIONARY):
             slices = [slice(many.start + rows.start, many.start + rows.stop) for rows in text_slices(texts[many])]
             words, text_bounds = zip(*(self._cut(texts[rows]) for rows in slices))
             coded = pa.chunked_array(words).dictionary_encode()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sunweave.llm import components
-from sunweave.llm.arrays import text_slices
+from sunweave.llm.arrays import gathered, text_slices
 from sunweave.llm.corpus import bounded_sample
 from sunweave.llm.fitting import Logistic, sigmoid
 from sunweave.llm.hilbert import hilbert_keys
@@ -48,6 +48,11 @@ def test_slices_cover_all_rows_and_cut_no_text():
     assert [texts[rows].to_pylist() for rows in text_slices(texts, 8)] == [["aaaa", None, "b" * 50], ["", "cc"], ["dd"]]
 
 
+def test_small_batches_are_joined_in_order():
+    batches = [pa.record_batch({"n": [size] * size}) for size in (1, 2, 5, 1)]
+    assert [batch["n"].to_pylist() for batch in gathered(iter(batches), 32)] == [[1, 2, 2], [5] * 5, [1]]
+
+
 @pytest.mark.parametrize(("n_dimensions", "bits"), [(1, 4), (2, 4), (3, 3), (6, 2)])
 def test_the_curve_visits_every_cell_once_in_single_steps(n_dimensions, bits):
     cells = np.array(list(product(range(2**bits), repeat=n_dimensions)))
