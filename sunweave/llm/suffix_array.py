@@ -4,9 +4,10 @@ The input has one row per symbol: ``position`` (unique, and consecutive within a
 ``remaining`` (symbols from here to the end of the sequence) and ``length`` (of the whole sequence).
 
 Each suffix collects ``ranks``: its first symbol, then the rank of its first 2, 4, 8, ... symbols, until one covers it
-whole. These arrays sort like the suffixes themselves. Ranks are handed out to distinct pairs and joined back, so a
-prefix that a third of all suffixes share is sorted as one row. A sequence leaves the work once it is covered, so the
-cost is the sum of length times its logarithm, and a single long sequence costs the others nothing.
+whole. These arrays sort like the suffixes themselves. Ranks are handed out to distinct pairs and joined back with
+frequent pairs salted, so a prefix that a third of all suffixes share is sorted as one row and fills no task. A sequence
+leaves the work once it is covered, so the cost is the sum of length times its logarithm, and a single long sequence
+costs the others nothing.
 """
 
 from functools import reduce
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunweave.llm.scans import MAX, number_in_order, totals_before, with_places
+from sunweave.operators.lookup import Lookup
 from sunweave.storage import Workspace
 
 
@@ -51,8 +53,9 @@ def _rank_by_doubling(symbols: DataFrame, workspace: Workspace) -> DataFrame:
         short = paired.where((F.col("length") > width) & (F.col("remaining") <= width)).drop("second_half")
         growing = paired.where(F.col("remaining") > width).withColumn("first_half", F.element_at("ranks", -1))
         halves = ["first_half", "second_half"]
-        new_ranks = number_in_order(growing.select(*halves).distinct(), "rank", *halves)
-        grown = growing.join(new_ranks, halves).select(*columns, F.array_append("ranks", F.col("rank")).alias("ranks"))
+        new_ranks = Lookup(number_in_order(growing.select(*halves).distinct(), "rank", *halves), halves)
+        extended = F.array_append("ranks", F.col("rank")).alias("ranks")
+        grown = new_ranks.attach(growing, "inner").select(*columns, extended)
         suffixes, width = grown.unionByName(short), 2 * width
     return reduce(DataFrame.unionByName, covered, suffixes).drop("length")
 
