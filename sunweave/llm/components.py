@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunweave.operators.lookup import Lookup
 from sunweave.storage import Workspace
 
 LINKS_PER_TASK = 1_000_000
@@ -16,7 +17,7 @@ def connected_components(links: DataFrame, workspace: Workspace, level: int = 0)
     """``node`` and ``component``, which is one of its nodes, for each end of the links (``left``, ``right``).
 
     Each level tosses a coin per node and merges every tails into a neighbouring heads. That removes at least a quarter
-    of the nodes on average, whatever the graph's shape, and takes only aggregates and joins, so hubs are no burden.
+    of the nodes on average, whatever the graph's shape, by aggregates and salted joins, so hubs are no burden.
     """
     ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
     links = workspace.store(links.where("left != right").select(*ends).distinct())
@@ -32,18 +33,29 @@ def connected_components(links: DataFrame, workspace: Workspace, level: int = 0)
         .groupBy(F.col("left").alias("node"))
         .agg(F.min("right").alias("component"))
     )
-    rest = connected_components(relabel(relabel(links, "left", merges), "right", merges), workspace, level + 1)
+    half_merged = workspace.store(_relabel_hubs(links, "left", merges))
+    rest = connected_components(_relabel_hubs(half_merged, "right", merges), workspace, level + 1)
     # A node that took in all of its neighbours has no link left, but still needs its row.
     merged = merges.union(merges.select("component", "component").distinct())
-    return workspace.store(relabel(merged, "component", rest).unionByName(rest).distinct())
+    return workspace.store(_relabel_hubs(merged, "component", rest).unionByName(rest).distinct())
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its component; a node without one stays as it is."""
-    joined = rows.join(components.select(F.col("node").alias(column), F.col("component").alias("_new")), column, "left")
+    """Replace each node in ``column``, where none is frequent, by its component; one without stays as it is."""
+    joined = rows.join(_new_labels(components, column), column, "left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
+def _relabel_hubs(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """:func:`relabel` for a column in which one node may hold any share of the rows."""
+    joined = Lookup(_new_labels(components, column), [column]).attach(rows)
+    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+
+def _new_labels(components: DataFrame, column: str) -> DataFrame:
+    return components.select(F.col("node").alias(column), F.col("component").alias("_new"))
+
+
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook the larger root of every link to the smaller and shorten all paths, until no link spans two trees."""
     pairs = [np.stack([batch["left"].to_numpy(), batch["right"].to_numpy()]) for batch in batches]

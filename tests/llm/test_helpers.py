@@ -80,8 +80,10 @@ def test_a_sample_is_bounded_and_ignores_row_order(spark):
     assert len(set(sample)) == 50 and sample == bounded_sample(rows.repartition(3), "key", 50).collect()
 
 
-@pytest.mark.parametrize("links_per_task", [60, 10**6])
-def test_components_of_a_chain_a_hub_and_pairs(spark, monkeypatch, links_per_task):
+@pytest.mark.parametrize(("links_per_task", "salted"), [(60, False), (60, True), (10**6, False)])
+def test_components_of_a_chain_a_hub_and_pairs(spark, request, monkeypatch, links_per_task, salted):
+    if salted:
+        request.getfixturevalue("no_broadcast")
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     chain, spokes = random.Random(0).sample(range(100), 100), range(101, 160)
     pairs = [(node, node + 1) for node in range(200, 240, 2)]
