@@ -1,9 +1,9 @@
 """Checks on the data: which columns differ, which rows are lost, which sites move, and what is filled from where."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sunweave.functions.centroids import Centroids
@@ -43,15 +43,24 @@ def compare_columns(train: DataFrame, test: DataFrame) -> DataFrame:
     return small_table(spark, report, "column_name string, status string, nonnull_train bigint, nonnull_test bigint")
 
 
-def verify_rows_kept(before: DataFrame, after: DataFrame, step: str) -> bool:
-    """Whether a step kept exactly its input's row ids, and with them the file order; it warns if not."""
+def observe_row_ids(rows: DataFrame, seen: Observation) -> DataFrame:
+    """``rows``, whose ids are counted and digested into ``seen`` by the job that computes them anyway."""
+    return rows.observe(seen, *_row_id_signature())
 
-    def signature(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.selectExpr(f"{sign} AS sign", f"xxhash64({ROW_ID}) AS digest")
 
-    both = signature(before, 1).unionByName(signature(after, -1))
-    n_lost, difference = both.selectExpr("nvl(sum(sign), 0)", "nvl(bit_xor(digest), 0)").first()
-    if n_lost or difference:
+def _row_id_signature() -> list[Column]:
+    return [F.count("*").alias("n_rows"), F.zeroifnull(F.bit_xor(F.xxhash64(ROW_ID))).alias("digest")]
+
+
+def summarise_row_ids(rows: DataFrame) -> dict[str, int]:
+    """What :func:`observe_row_ids` sees, from a scan of the id column alone."""
+    return rows.agg(*_row_id_signature()).first().asDict()
+
+
+def verify_rows_kept(before: Mapping[str, int], after: Mapping[str, int], step: str) -> bool:
+    """Whether two summaries show that a step kept exactly its input's row ids, and so the file order; warns if not."""
+    if before != after:
+        n_lost = before["n_rows"] - after["n_rows"]
         log.warning("%s lost %d rows, so positions no longer match the input file", step, n_lost)
         return False
     log.info("%s kept all rows in file order", step)

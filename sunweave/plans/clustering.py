@@ -1,10 +1,10 @@
 """Fitting location clusters and storing the feature tables that are built on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from sunweave import storage
 from sunweave.functions.centroids import Centroids
-from sunweave.operators.audits import verify_rows_kept
+from sunweave.operators.audits import observe_row_ids, summarise_row_ids, verify_rows_kept
 from sunweave.operators.cluster_means import (
     cluster_feature_table,
     filled_cluster_features,
@@ -87,15 +87,22 @@ class ClusterFolder:
         self, dataset: str, source: Source, means: str = "raw", keep_unclustered: bool = False, fill_target: bool = True
     ) -> bool:
         """Store a dataset's cluster features, made with the saved model and means; tell whether they were built."""
+        given, written = {}, Observation()
 
         def features() -> DataFrame:
-            clustered, by_hour = run_together(self.spark, lambda: self.with_clusters(source), lambda: self.means(means))
-            return cluster_feature_table(clustered, self.centroids(), by_hour, keep_unclustered, fill_target)
+            clustered, by_hour, _ = run_together(
+                self.spark,
+                lambda: self.with_clusters(source),
+                lambda: self.means(means),
+                lambda: given.update(summarise_row_ids(source.rows)),
+            )
+            table = cluster_feature_table(clustered, self.centroids(), by_hour, keep_unclustered, fill_target)
+            return observe_row_ids(table, written)
 
         made_with = (self._model.current().tag, self._means(means).current().tag, keep_unclustered, fill_target)
         built = self.table(dataset).build_once(features, recipe_tag(dataset, source.tag, made_with))
         if built:
-            verify_rows_kept(source.rows, self.table(dataset).read(), f"clustering the {dataset} data")
+            verify_rows_kept(given, written.get, f"clustering the {dataset} data")
         return built
 
     def table(self, dataset: str) -> Snapshot:

@@ -4,10 +4,11 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sunweave.functions.centroids import Centroids
-from sunweave.operators.audits import verify_rows_kept
+from sunweave.operators.audits import observe_row_ids, summarise_row_ids, verify_rows_kept
 from sunweave.operators.cluster_means import (
     cluster_feature_table,
     hourly_means,
@@ -68,11 +69,14 @@ def test_unlocated_sites_and_the_target_can_be_left_alone(spark, caplog):
 
     standard = cluster_feature_table(rows, centroids, means)
     assert (column(standard, "nins"), column(standard, "nins_measured")) == ([5.0, 5.0], [5.0, None])
-    assert not verify_rows_kept(rows, standard, "clustering") and "lost 1 rows" in caplog.text
+    given, written = summarise_row_ids(rows), Observation()
+    observe_row_ids(standard, written).collect()
+    assert not verify_rows_kept(given, written.get, "clustering") and "lost 1 rows" in caplog.text
 
     cautious = cluster_feature_table(rows, centroids, means, keep_unclustered=True, fill_target=False)
     assert (column(cautious, "nins"), column(cautious, "cluster_0_nins")) == ([5.0, None, None], [5.0] * 3)
-    assert verify_rows_kept(rows, cautious, "clustering")
+    assert verify_rows_kept(given, summarise_row_ids(cautious), "clustering")
+    assert not verify_rows_kept(given, summarise_row_ids(rows.selectExpr("row_id + 1 AS row_id")), "renumbering")
 
 
 def test_coverage_is_exact_for_few_sites(spark, rough_dir):
