@@ -24,7 +24,8 @@ log = logging.getLogger(__name__)
 _VECTOR = "_features"
 _OUTPUT = "_output"
 _DITHER = "_dither"
-_LEAST_ROWS_PER_TASK = 10_000
+# Every task sends a histogram per node and feature for each level of each tree, however few rows it has.
+_LEAST_ROWS_PER_TASK = 75_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 

@@ -47,8 +47,9 @@ SIZES = {
         "absolute": replace(_FULL["absolute"], n_trees=3000, max_depth=8, rate=0.05),
     },
     # Spark scans the data once per level of every tree, so the default has fewer trees that take larger steps.
+    # Six levels keep to the leaf limit by themselves, which spares those trees the coarse least leaf size.
     "standard": {
-        family: replace(settings, n_trees=20, max_depth=7, rate=0.3, min_leaf_rows=20)
+        family: replace(settings, n_trees=20, max_depth=6 if settings.max_leaves else 7, rate=0.3, min_leaf_rows=20)
         for family, settings in _FULL.items()
     },
     # For trying out a configuration.

@@ -105,6 +105,8 @@ def test_the_default_models_improve_steadily_and_a_run_reports_it(spark, data_di
         fit, held_out = np.array(model.staged_errors(run.features_of("train"))), np.array(curves[model.name])
         assert len(held_out) == model.settings.n_trees >= 20
         assert (held_out[1:] < 1.05 * held_out[:-1]).all() and fit[-1] < 0.95 * fit[0]
+        if model.settings.max_leaves:
+            assert max((tree.numNodes + 1) // 2 for tree in model.trees.trees) <= model.settings.max_leaves
 
 
 @pytest.mark.job(query=models.leak_free_model_job)
