@@ -1,8 +1,9 @@
 """Scoring documents by masked pseudo-likelihood: how well each token is predicted from both of its sides.
 
-Tokens are lower-case words and punctuation marks. They are counted over the whole corpus; the most frequent get an id
-of their own, and the others share ids by their first bytes and length. A rare token's probability is that of its
-shared id, divided evenly among the corpus's distinct tokens with that id and one unseen token.
+Tokens are lower-case words and punctuation marks. They are counted over the whole corpus; each that reaches a minimum
+count gets an id of its own, so the network grows with the corpus. The *rare* others share ids by their first bytes and
+length. A shared id's probability is divided among its tokens by their counts, with a count of one kept for an unseen
+token. Those counts stay in a table and are joined to the documents that are scored.
 
 Every document is trained on: a share of its tokens is masked and becomes windows. The windows are dealt out to
 *learners* of bounded size. In each of a few waves, some learners continue from the common weights in parallel tasks,
@@ -11,7 +12,7 @@ and their weights are averaged. The model depends on the rows and the seed, but
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -19,18 +20,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunweave.llm.arrays import binary_column, bounds_of, mix, ranges, raw_bytes, reduce_stretches, text_slices
+from sunweave.llm.arrays import (
+    binary_column,
+    bounds_of,
+    list_column,
+    mix,
+    ranges,
+    raw_bytes,
+    reduce_stretches,
+    text_slices,
+)
 from sunweave.llm.corpus import DOC_ID, TEXT, text_or_empty, use_small_batches
 from sunweave.llm.window_network import NetworkShape, WindowNetwork
 from sunweave.llm.words import Words
-from sunweave.storage import Workspace
+from sunweave.operators.lookup import Lookup
+from sunweave.schema import ROW_ID
+from sunweave.storage import Workspace, checkpoint
 
 _AVERAGED_AT_ONCE = 32
+_AVERAGED_BYTES = 2**27
 
 
 @dataclass(frozen=True)
 class MaskedTraining:
-    """The network's shape, the share of tokens that are masked, and how the learning is spread over tasks."""
+    """The network's least shape, the share of tokens that are masked, and how the learning is spread over tasks.
+
+    ``min_count`` occurrences earn a token an id of its own; the default is about two for each weight of an id.
+    """
 
     shape: NetworkShape = NetworkShape()
     masked_share: float = 0.15
@@ -38,37 +54,43 @@ class MaskedTraining:
     windows_per_learner: int = 1_000_000
     learning_rate: float = 0.02
     seed: int = 0
+    min_count: int = 100
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the tokens with ids of their own, the number of ids, and per id the log of its distinct tokens."""
+    """The hashes of the tokens with ids of their own, the number of ids, and per id the log of the count it divides."""
 
     frequent: pd.Index
     n_ids: int
-    log_sharers: np.ndarray
+    log_totals: np.ndarray
 
     def windows(self, words: Words, radius: int, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """For each ``chosen`` token, the ids of its neighbours and then its own."""
         own = self.frequent.get_indexer(words.hashes)
         places = ranges(words.bounds[:-1] + radius * np.arange(1, len(words.bounds)), words.counts)
         padded = np.full(len(places) + radius * len(words.bounds), self.n_ids, np.min_scalar_type(self.n_ids))
-        padded[places] = np.where(own >= 0, own, _shared_ids(words, self.n_ids))
+        padded[places] = np.where(own >= 0, own, _shared_ids(_looks(words), self.n_ids))
         steps = (*range(-radius, 0), *range(1, radius + 1), 0)
         return np.column_stack([padded[places[chosen] + step] for step in steps])
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and the network trained on its ids."""
+    """A vocabulary, the network trained on its ids, and the ``log_count`` of each rare ``token`` that recurs."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    rare_counts: Lookup
 
     def token_log_probabilities(self, words: Words) -> np.ndarray:
-        """The natural logarithm of every token's probability given its neighbours."""
-        windows = self.vocabulary.windows(words, self.network.shape.radius)
-        return self.network.log_probabilities(windows) - self.vocabulary.log_sharers[windows[:, -1]]
+        """The natural logarithm of every token's probability given its neighbours. Runs a job to find the counts."""
+        logs, is_rare = _predict(self.vocabulary, self.network, words)
+        rare, table = words.hashes[is_rare].view(np.int64), self.rare_counts.table
+        wanted = table.sparkSession.createDataFrame(pa.table({"token": np.unique(rare)}))
+        known = self.rare_counts.attach(wanted, "inner", keys_repeat=False).toArrow().to_pandas()
+        logs[is_rare] += known.set_index("token")["log_count"].reindex(rare, fill_value=0.0).to_numpy()
+        return logs
 
 
 def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -77,19 +99,28 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
     A null or blank text has no tokens, a sum of 0 and a null perplexity. Null and repeated ids are passed on. Other
     columns are not read, and an empty table gives an empty one.
     """
+    vocabulary, network = model.vocabulary, model.network
 
-    @F.arrow_udf("struct<n_tokens: long, pseudo_log_likelihood: double>")
+    @F.arrow_udf("struct<n_tokens: long, predicted: double, rare: array<long>>")
     def sum_log_probabilities(texts: pa.Array) -> pa.Array:
-        counts, sums = [], []
+        counts, sums, rare = [], [], []
         for rows in text_slices(texts):
             words = Words.with_punctuation_apart(texts[rows])
+            logs, is_rare = _predict(vocabulary, network, words)
             counts.append(words.counts)
-            sums.append(reduce_stretches(np.add, model.token_log_probabilities(words), words.bounds))
-        columns = [np.concatenate(counts), np.concatenate(sums)]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "pseudo_log_likelihood"])
+            sums.append(reduce_stretches(np.add, logs, words.bounds))
+            rare.append(list_column(words.hashes[is_rare].view(np.int64), bounds_of(is_rare)[words.bounds]))
+        columns = [np.concatenate(counts), np.concatenate(sums), pa.concat_arrays(rare)]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "predicted", "rare"])
 
     use_small_batches(documents.sparkSession)
-    scored = documents.select(DOC_ID, sum_log_probabilities(text_or_empty()).alias("sums")).select(DOC_ID, "sums.*")
+    summed = documents.select(DOC_ID, sum_log_probabilities(text_or_empty()).alias("sums")).select(DOC_ID, "sums.*")
+    with Workspace(documents.sparkSession, "masked-lm") as workspace:
+        summed = workspace.store(summed.withColumn(ROW_ID, F.monotonically_increasing_id()))
+        counted = model.rare_counts.attach(summed.select(ROW_ID, F.explode("rare").alias("token")), "inner")
+        gains = Lookup(counted.groupBy(ROW_ID).agg(F.sum("log_count").alias("gain")), [ROW_ID])
+        total = (F.col("predicted") + F.zeroifnull("gain")).alias("pseudo_log_likelihood")
+        scored = checkpoint(gains.attach(summed.drop("rare"), keys_repeat=False).select(DOC_ID, "n_tokens", total))
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
@@ -98,57 +129,81 @@ def train_masked_model(documents: DataFrame, training: MaskedTraining = MaskedTr
     use_small_batches(documents.sparkSession)
     texts = documents.select(text_or_empty().alias(TEXT), F.xxhash64(F.lit(training.seed), DOC_ID, TEXT).alias("draw"))
     with Workspace(documents.sparkSession, "masked-lm") as workspace:
-        vocabulary, counts = _build_vocabulary(workspace.store(_count_tokens(texts, training.shape)), training.shape)
-        network = WindowNetwork.from_counts(training.shape, counts, training.seed)
-        per_wave = math.ceil(training.masked_share * counts.sum() / training.waves / training.windows_per_learner)
+        tokens = workspace.store(_count_tokens(texts))
+        shape = _with_room_for(tokens.where(F.col("count") >= training.min_count).count(), training.shape)
+        vocabulary, counts, rare_counts = _build_vocabulary(tokens, shape)
+        network = WindowNetwork.from_counts(shape, counts, training.seed)
+        # With a window per weight, the copies that are averaged never outgrow the corpus.
+        per_learner = max(training.windows_per_learner, len(network.weights))
+        per_wave = math.ceil(training.masked_share * counts.sum() / training.waves / per_learner)
         if per_wave:
             dealt = _mask(texts, vocabulary, training).withColumn("wave", F.pmod(F.hash("draw"), F.lit(training.waves)))
             windows = workspace.store(dealt, partition_by="wave").withColumn("learner", F.pmod("draw", F.lit(per_wave)))
             for wave in range(training.waves):
                 rate = training.learning_rate * (1 - wave / (training.waves + 1))
                 network = _learn(network, windows.where(F.col("wave") == wave), per_wave, rate)
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network, rare_counts)
+
+
+def _predict(vocabulary: Vocabulary, network: WindowNetwork, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Per token, its log-probability and whether it is rare, in which case the log of its count is still to add."""
+    windows = vocabulary.windows(words, network.shape.radius)
+    ids = windows[:, -1]
+    return network.log_probabilities(windows) - vocabulary.log_totals[ids], ids >= _n_own_ids(vocabulary.n_ids)
 
 
 def _n_own_ids(n_ids: int) -> int:
     return n_ids - n_ids // 4
 
 
-def _shared_ids(words: Words, n_ids: int) -> np.ndarray:
-    """The id of each token if it is rare: one of the last quarter, by its first two bytes and its rough length."""
+def _with_room_for(n_tokens: int, shape: NetworkShape) -> NetworkShape:
+    """``shape``, widened until that many tokens can have ids of their own."""
+    return replace(shape, n_classes=max(shape.n_classes, math.ceil(math.sqrt(4 * n_tokens / 3))))
+
+
+def _looks(words: Words) -> np.ndarray:
+    """Sixteen bits drawn from each token's first two bytes and its rough length."""
     look = words.heads & np.uint64(0xFFFF) | np.minimum((words.ends - words.starts) >> 2, 5).astype(np.uint64) << 16
-    draws = (look.astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.int64)
-    return _n_own_ids(n_ids) + (draws * (n_ids // 4) >> 16)
+    return (look.astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.int32)
+
+
+def _shared_ids(looks: np.ndarray, n_ids: int) -> np.ndarray:
+    """The ids of rare tokens with these looks, which lie in the last quarter."""
+    return _n_own_ids(n_ids) + (looks.astype(np.int64) * (n_ids // 4) >> 16)
 
 
-def _count_tokens(texts: DataFrame, shape: NetworkShape) -> DataFrame:
-    """The ``count`` of every distinct ``token`` of the corpus, with its ``shared_id``."""
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """The ``count`` of every distinct ``token`` of the corpus, with its ``look``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch[TEXT], 2**22):
                 words = Words.with_punctuation_apart(batch[TEXT][rows])
                 codes, tokens = pd.factorize(words.hashes.view(np.int64))
-                shared_ids = np.empty(len(tokens), np.int32)
-                shared_ids[codes] = _shared_ids(words, shape.n_ids)
-                yield pa.record_batch([tokens, shared_ids, np.bincount(codes)], ["token", "shared_id", "count"])
-
-    counted = texts.select(TEXT).mapInArrow(count, "token long, shared_id int, count long")
-    return counted.groupBy("token", "shared_id").agg(F.sum("count").alias("count"))
-
-
-def _build_vocabulary(tokens: DataFrame, shape: NetworkShape) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary and the count of each id. At most a row per id is collected."""
-    frequent = tokens.orderBy(F.desc("count"), "token").limit(_n_own_ids(shape.n_ids)).collect()
-    counts, n_sharers = np.zeros(shape.n_ids, np.int64), np.ones(shape.n_ids)
-    for shared_id, count, n_tokens in tokens.groupBy("shared_id").agg(F.sum("count"), F.count("*")).collect():
-        counts[shared_id], n_sharers[shared_id] = count, n_tokens + 1
-    for own_id, token in enumerate(frequent):
-        counts[own_id] = token["count"]
-        counts[token.shared_id] -= token["count"]
-        n_sharers[token.shared_id] -= 1
-    hashes = np.array([token.token for token in frequent], np.int64).view(np.uint64)
-    return Vocabulary(pd.Index(hashes), shape.n_ids, np.log(n_sharers)), counts
+                looks = np.empty(len(tokens), np.int32)
+                looks[codes] = _looks(words)
+                yield pa.record_batch([tokens, looks, np.bincount(codes)], ["token", "look", "count"])
+
+    counted = texts.select(TEXT).mapInArrow(count, "token long, look int, count long")
+    return counted.groupBy("token", "look").agg(F.sum("count").alias("count"))
+
+
+def _build_vocabulary(tokens: DataFrame, shape: NetworkShape) -> tuple[Vocabulary, np.ndarray, Lookup]:
+    """The vocabulary, the count of each id, and those of the rare tokens. Spare ids go to the next most frequent."""
+    frequent = tokens.orderBy(F.desc("count"), "token").limit(_n_own_ids(shape.n_ids)).toArrow()
+    hashes, own_counts = frequent["token"].to_numpy(), frequent["count"].to_numpy()
+    rare = tokens
+    if len(frequent):
+        least, last = int(own_counts[-1]), int(hashes[-1])
+        rare = tokens.where((F.col("count") < least) | (F.col("count") == least) & (F.col("token") > last))
+    by_look = rare.groupBy("look").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(shape.n_ids, np.int64)
+    np.add.at(counts, _shared_ids(by_look["look"].to_numpy(), shape.n_ids), by_look["count"].to_numpy())
+    vocabulary = Vocabulary(pd.Index(hashes.view(np.uint64)), shape.n_ids, np.log1p(counts))
+    counts[: len(frequent)] = own_counts
+    # The logarithm of a count of one adds nothing.
+    log_counts = rare.where("count > 1").select("token", F.log("count").alias("log_count"))
+    return vocabulary, counts, Lookup(log_counts, ["token"])
 
 
 def _mask(texts: DataFrame, vocabulary: Vocabulary, training: MaskedTraining) -> DataFrame:
@@ -188,8 +243,9 @@ def _learn(network: WindowNetwork, windows: DataFrame, n_learners: int, rate: fl
 
     # Rows equal in id and text have the same draw and windows; one of them is enough, so no learner outgrows its task.
     learners = windows.select("learner", "draw", "windows").distinct().groupBy("learner").applyInArrow(train, schema)
+    at_once = max(2, min(_AVERAGED_AT_ONCE, _AVERAGED_BYTES // network.weights.nbytes))
     while n_learners > 1:
-        teams = learners.withColumn("team", F.expr(f"learner div {_AVERAGED_AT_ONCE}")).groupBy("team")
-        learners, n_learners = teams.applyInArrow(average, schema), math.ceil(n_learners / _AVERAGED_AT_ONCE)
+        teams = learners.withColumn("team", F.expr(f"learner div {at_once}")).groupBy("team")
+        learners, n_learners = teams.applyInArrow(average, schema), math.ceil(n_learners / at_once)
     learnt = learners.collect()
     return WindowNetwork(shape, np.frombuffer(learnt[0].weights, np.float32)) if learnt else network

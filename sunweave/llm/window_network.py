@@ -80,7 +80,8 @@ class WindowNetwork:
         """The network after one pass of Adam over the windows in random order, with a falling learning rate."""
         network = WindowNetwork(self.shape, self.weights.copy())
         order = np.random.default_rng(seed).permutation(len(windows))
-        n_steps = math.ceil(len(windows) / np.clip(len(windows) // 128, 64, 2048))
+        # A step touches every weight, so a network with more ids takes larger batches.
+        n_steps = math.ceil(len(windows) / np.clip(len(windows) // 128, 64, max(2048, self.shape.n_ids // 2)))
         mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
         for step in range(1, n_steps + 1):
             gradient = network.gradient(windows[order[step - 1 :: n_steps]])

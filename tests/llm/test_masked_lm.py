@@ -73,6 +73,28 @@ def test_the_model_does_not_depend_on_row_order_or_the_averaging_tree(corpus, mo
     assert train_masked_model(corpus, TRAINING).network.weights == pytest.approx(model.network.weights, abs=1e-2)
 
 
+def test_every_token_that_reaches_the_minimum_count_has_its_own_id(spark):
+    text = " ".join(f"word{n}" for n in range(70))
+    grown = train_masked_model(documents(spark, [(n, text) for n in range(100)]), TRAINING)
+    assert set(grown.vocabulary.frequent) == set(Words.with_punctuation_apart(pa.array([text])).hashes)
+
+
+def test_a_shared_id_is_divided_by_the_counts_of_its_tokens(spark, no_broadcast):
+    # These words are made up for the test. They look alike, so they share an id; the last is never trained on.
+    rare = ["thaaaaaa", "thbbbbbb", "thcccccc", "thdddddd"]
+    text = " ".join([*[f"word{n}" for n in range(48)] * 30, *[rare[0]] * 20, *[rare[1]] * 3, rare[2]])
+    trained = train_masked_model(documents(spark, [(0, text)]), TRAINING)
+    words = Words.with_punctuation_apart(pa.array(rare))
+    expected = trained.network.log_probabilities(trained.vocabulary.windows(words, 2)) + np.log([20, 3, 1, 1])
+    expected -= np.log(25)
+    assert trained.token_log_probabilities(words) == pytest.approx(expected)
+
+    twice = f"{rare[0]} word1 {rare[0]}"
+    expected = [*expected, trained.token_log_probabilities(Words.with_punctuation_apart(pa.array([twice]))).sum()]
+    found = score_pseudo_likelihood(documents(spark, [(None, own) for own in [*rare, twice] * 2]), trained).collect()
+    assert sorted(row.pseudo_log_likelihood for row in found) == pytest.approx(sorted(expected * 2), rel=1e-4)
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_training_and_scoring_odd_tables(spark, rows):
     table = with_clashing_columns(documents(spark, rows))
