@@ -5,9 +5,9 @@ count gets an id of its own, so the network grows with the corpus. The *rare* ot
 length. A shared id's probability is divided among its tokens by their counts, with a count of one kept for an unseen
 token. Those counts stay in a table and are joined to the documents that are scored.
 
-Every document is trained on: a share of its tokens is masked and becomes windows. The windows are dealt out to
-*learners* of bounded size. In each of a few waves, some learners continue from the common weights in parallel tasks,
-and their weights are averaged. The model depends on the rows and the seed, but not on their order or partitioning.
+Every token of every document is trained on, hidden in the middle of its own window. The documents are dealt out to a
+few waves, and within a wave to *learners*, which continue from the common weights in parallel tasks; then their weights
+are averaged. The model depends on the rows and the seed, but not on their order or partitioning.
 """
 
 import math
@@ -20,16 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunweave.llm.arrays import (
-    binary_column,
-    bounds_of,
-    list_column,
-    mix,
-    ranges,
-    raw_bytes,
-    reduce_stretches,
-    text_slices,
-)
+from sunweave.llm.arrays import binary_column, bounds_of, list_column, ranges, raw_bytes, reduce_stretches, text_slices
 from sunweave.llm.corpus import DOC_ID, TEXT, text_or_empty, use_small_batches
 from sunweave.llm.window_network import NetworkShape, WindowNetwork
 from sunweave.llm.words import Words
@@ -43,13 +34,12 @@ _AVERAGED_BYTES = 2**27
 
 @dataclass(frozen=True)
 class MaskedTraining:
-    """The network's least shape, the share of tokens that are masked, and how the learning is spread over tasks.
+    """The network's least shape, and how the learning is spread over tasks.
 
     ``min_count`` occurrences earn a token an id of its own; the default is about two for each weight of an id.
     """
 
     shape: NetworkShape = NetworkShape()
-    masked_share: float = 0.15
     waves: int = 4
     windows_per_learner: int = 1_000_000
     learning_rate: float = 0.02
@@ -65,14 +55,10 @@ class Vocabulary:
     n_ids: int
     log_totals: np.ndarray
 
-    def windows(self, words: Words, radius: int, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """For each ``chosen`` token, the ids of its neighbours and then its own."""
+    def ids(self, words: Words) -> np.ndarray:
+        """Each token's own or shared id."""
         own = self.frequent.get_indexer(words.hashes)
-        places = ranges(words.bounds[:-1] + radius * np.arange(1, len(words.bounds)), words.counts)
-        padded = np.full(len(places) + radius * len(words.bounds), self.n_ids, np.min_scalar_type(self.n_ids))
-        padded[places] = np.where(own >= 0, own, _shared_ids(_looks(words), self.n_ids))
-        steps = (*range(-radius, 0), *range(1, radius + 1), 0)
-        return np.column_stack([padded[places[chosen] + step] for step in steps])
+        return np.where(own >= 0, own, _shared_ids(_looks(words), self.n_ids)).astype(np.min_scalar_type(self.n_ids))
 
 
 @dataclass(frozen=True)
@@ -125,7 +111,7 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
 
 
 def train_masked_model(documents: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
-    """Train on all documents; a repeated row counts again but is masked once. Without tokens, all ids are alike."""
+    """Train on all documents; a repeated row counts again but is learnt once. Without tokens, all ids are alike."""
     use_small_batches(documents.sparkSession)
     texts = documents.select(text_or_empty().alias(TEXT), F.xxhash64(F.lit(training.seed), DOC_ID, TEXT).alias("draw"))
     with Workspace(documents.sparkSession, "masked-lm") as workspace:
@@ -135,20 +121,20 @@ def train_masked_model(documents: DataFrame, training: MaskedTraining = MaskedTr
         network = WindowNetwork.from_counts(shape, counts, training.seed)
         # With a window per weight, the copies that are averaged never outgrow the corpus.
         per_learner = max(training.windows_per_learner, len(network.weights))
-        per_wave = math.ceil(training.masked_share * counts.sum() / training.waves / per_learner)
+        per_wave = math.ceil(counts.sum() / training.waves / per_learner)
         if per_wave:
-            dealt = _mask(texts, vocabulary, training).withColumn("wave", F.pmod(F.hash("draw"), F.lit(training.waves)))
-            windows = workspace.store(dealt, partition_by="wave").withColumn("learner", F.pmod("draw", F.lit(per_wave)))
+            dealt = _encode(texts, vocabulary).withColumn("wave", F.pmod(F.hash("draw"), F.lit(training.waves)))
+            encoded = workspace.store(dealt, partition_by="wave")
             for wave in range(training.waves):
                 rate = training.learning_rate * (1 - wave / (training.waves + 1))
-                network = _learn(network, windows.where(F.col("wave") == wave), per_wave, rate)
+                network = _learn(network, encoded.where(F.col("wave") == wave), per_wave, rate)
     return MaskedModel(vocabulary, network, rare_counts)
 
 
 def _predict(vocabulary: Vocabulary, network: WindowNetwork, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Per token, its log-probability and whether it is rare, in which case the log of its count is still to add."""
-    windows = vocabulary.windows(words, network.shape.radius)
-    ids = windows[:, -1]
+    ids = vocabulary.ids(words)
+    windows = network.shape.windows(ids, words.bounds)
     return network.log_probabilities(windows) - vocabulary.log_totals[ids], ids >= _n_own_ids(vocabulary.n_ids)
 
 
@@ -206,23 +192,19 @@ def _build_vocabulary(tokens: DataFrame, shape: NetworkShape) -> tuple[Vocabular
     return vocabulary, counts, Lookup(log_counts, ["token"])
 
 
-def _mask(texts: DataFrame, vocabulary: Vocabulary, training: MaskedTraining) -> DataFrame:
-    """Per document, its ``draw`` and the ``windows`` of the tokens that the draw masks."""
+def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per document, its ``draw`` and the ``ids`` of all its tokens."""
 
-    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch[TEXT]):
                 words, draws = Words.with_punctuation_apart(batch[TEXT][rows]), batch["draw"][rows]
-                lots = mix(ranges(draws.to_numpy() >> 1, words.counts).view(np.uint64)) >> np.uint64(32)
-                is_masked = lots < training.masked_share * 2**32
-                windows = vocabulary.windows(words, training.shape.radius, np.flatnonzero(is_masked))
-                per_document = binary_column(windows, bounds_of(is_masked)[words.bounds])
-                yield pa.record_batch([draws, per_document], ["draw", "windows"])
+                yield pa.record_batch([draws, binary_column(vocabulary.ids(words), words.bounds)], ["draw", "ids"])
 
-    return texts.mapInArrow(mask, "draw long, windows binary")
+    return texts.mapInArrow(encode, "draw long, ids binary")
 
 
-def _learn(network: WindowNetwork, windows: DataFrame, n_learners: int, rate: float) -> WindowNetwork:
+def _learn(network: WindowNetwork, encoded: DataFrame, n_learners: int, rate: float) -> WindowNetwork:
     """Train a copy per learner and average the copies by their numbers of windows, in a tree of bounded groups."""
     shape, schema = network.shape, "learner long, n_windows long, weights binary"
 
@@ -230,8 +212,9 @@ def _learn(network: WindowNetwork, windows: DataFrame, n_learners: int, rate: fl
         return pa.table({"learner": [learner], "n_windows": [n_windows], "weights": [weights.tobytes()]})
 
     def train(key: tuple[pa.Scalar], documents: pa.Table) -> pa.Table:
-        data, _ = raw_bytes(documents.sort_by("draw")["windows"].combine_chunks())
-        own = data.view(np.min_scalar_type(shape.n_ids)).reshape(-1, 2 * shape.radius + 1)
+        data, byte_bounds = raw_bytes(documents.sort_by("draw")["ids"].combine_chunks())
+        ids = data.view(np.min_scalar_type(shape.n_ids))
+        own = shape.windows(ids, byte_bounds // ids.itemsize)
         return as_row(key[0].as_py(), len(own), network.trained(own, rate, seed=key[0].as_py()).weights)
 
     def average(key: tuple[pa.Scalar], learners: pa.Table) -> pa.Table:
@@ -241,8 +224,9 @@ def _learn(network: WindowNetwork, windows: DataFrame, n_learners: int, rate: fl
         shares = (sizes + 1e-9) / (sizes + 1e-9).sum()
         return as_row(key[0].as_py(), int(sizes.sum()), shares.astype(np.float32) @ weights)
 
-    # Rows equal in id and text have the same draw and windows; one of them is enough, so no learner outgrows its task.
-    learners = windows.select("learner", "draw", "windows").distinct().groupBy("learner").applyInArrow(train, schema)
+    dealt = encoded.select(F.pmod("draw", F.lit(n_learners)).cast("int").alias("learner"), "draw", "ids")
+    # Rows equal in id and text have the same draw and ids; one of them is enough, so no learner outgrows its task.
+    learners = dealt.repartitionById(n_learners, "learner").distinct().groupBy("learner").applyInArrow(train, schema)
     at_once = max(2, min(_AVERAGED_AT_ONCE, _AVERAGED_BYTES // network.weights.nbytes))
     while n_learners > 1:
         teams = learners.withColumn("team", F.expr(f"learner div {at_once}")).groupBy("team")

@@ -5,11 +5,16 @@ token's class and then the token within it, which costs the square root of a fla
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from sunweave.llm.arrays import bounds_of
+from sunweave.llm.arrays import bounds_of, ranges
+
+# A pass over so many logits stays in the processor's cache.
+_LOGITS_AT_ONCE = 2**17
+_WEIGHTS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -38,6 +43,16 @@ class NetworkShape:
             "member_bias": (self.n_classes, self.n_classes),
         }
 
+    def windows(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each token of the texts between ``bounds``, the ids of its neighbours and then its own."""
+        places = ranges(bounds[:-1] + self.radius * np.arange(1, len(bounds)), np.diff(bounds))
+        padded = np.full(len(ids) + self.radius * len(bounds), self.n_ids, ids.dtype)
+        padded[places] = ids
+        windows = np.empty((len(ids), 2 * self.radius + 1), ids.dtype)
+        for column, step in enumerate((*range(-self.radius, 0), *range(1, self.radius + 1), 0)):
+            windows[:, column] = padded[places + step]
+        return windows
+
 
 class WindowNetwork:
     """The network, its ``weights`` in one vector. A *window* is a row of the neighbours' ids, then the token's."""
@@ -65,16 +80,17 @@ class WindowNetwork:
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each window's token's probability given its neighbours."""
-        result = np.empty(len(windows))
-        order = np.argsort(windows[:, -1] // self.shape.n_classes, kind="stable")
-        for first in range(0, len(order), 2048):
-            rows = order[first : first + 2048]
-            result[rows] = _Pass(self, windows[rows]).log_probabilities()
+        result, layers = np.empty(len(windows)), self.split(self.weights)
+        order, ordered = self._by_class(windows)
+        for rows in self._passes(len(windows)):
+            result[order[rows]] = _Pass(layers, ordered[rows]).log_probabilities()
         return result
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the windows' mean negative log-probability."""
-        return _Pass(self, windows[np.argsort(windows[:, -1], kind="stable")]).gradient()
+        gradient = np.zeros_like(self.weights)
+        self._add_gradient(windows, gradient)
+        return gradient
 
     def trained(self, windows: np.ndarray, rate: float, seed: int) -> "WindowNetwork":
         """The network after one pass of Adam over the windows in random order, with a falling learning rate."""
@@ -82,34 +98,57 @@ class WindowNetwork:
         order = np.random.default_rng(seed).permutation(len(windows))
         # A step touches every weight, so a network with more ids takes larger batches.
         n_steps = math.ceil(len(windows) / np.clip(len(windows) // 128, 64, max(2048, self.shape.n_ids // 2)))
-        mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        gradients, means, squares = np.zeros((3, len(self.weights)), self.weights.dtype)
         for step in range(1, n_steps + 1):
-            gradient = network.gradient(windows[order[step - 1 :: n_steps]])
-            # The tiny constant keeps idle weights' moments away from subnormal numbers, which are very slow.
-            mean += 0.1 * (gradient + 1e-12 - mean)
-            square += 0.01 * (gradient * gradient + 1e-24 - square)
+            network._add_gradient(windows.take(order[step - 1 :: n_steps], axis=0), gradients)
             size = rate * (1 - 0.8 * step / n_steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            network.weights -= size * mean / (np.sqrt(square) + 1e-4)
+            for part in _slices(len(self.weights), _WEIGHTS_AT_ONCE):
+                gradient, mean, square = gradients[part], means[part], squares[part]
+                # The tiny constant keeps idle weights' moments away from subnormal numbers, which are very slow.
+                mean += 0.1 * (gradient + 1e-12 - mean)
+                square += 0.01 * (gradient * gradient + 1e-24 - square)
+                network.weights[part] -= size * mean / (np.sqrt(square) + 1e-4)
+                gradient[:] = 0
         return network
 
+    def _by_class(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        classes = (windows[:, -1] // self.shape.n_classes).astype(np.min_scalar_type(self.shape.n_classes))
+        order = np.argsort(classes, kind="stable")
+        return order, windows.take(order, axis=0).astype(np.intp)
+
+    def _passes(self, n_windows: int) -> Iterator[slice]:
+        return _slices(n_windows, max(64, _LOGITS_AT_ONCE // self.shape.n_classes))
+
+    def _add_gradient(self, windows: np.ndarray, gradient: np.ndarray) -> None:
+        layers, by_layer = self.split(self.weights), self.split(gradient)
+        _, ordered = self._by_class(windows)
+        for rows in self._passes(len(windows)):
+            _Pass(layers, ordered[rows]).add_gradient(by_layer, 1 / len(windows))
+
+
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(first, first + step) for first in range(0, length, step))
+
 
 class _Pass:
     """One forward pass over windows that are sorted by their token's class."""
 
-    def __init__(self, network: WindowNetwork, windows: np.ndarray):
-        self.network, self.layers = network, network.split(network.weights)
-        layers, n_classes = self.layers, network.shape.n_classes
-        self.neighbours = windows[:, :-1].astype(np.intp)
-        self.answers = np.divmod(windows[:, -1].astype(np.intp), n_classes)
-        bounds = bounds_of(np.bincount(self.answers[0], minlength=n_classes))
-        self.rows_of = {number: slice(*bounds[number : number + 2]) for number in np.flatnonzero(np.diff(bounds))}
+    def __init__(self, layers: dict[str, np.ndarray], windows: np.ndarray):
+        self.layers, n_classes = layers, len(layers["class_bias"])
+        self.neighbours = windows[:, :-1]
+        self.answers = np.divmod(windows[:, -1], n_classes)
+        sizes = np.bincount(self.answers[0])
+        bounds = bounds_of(sizes).tolist()
+        self.rows_of = {number: slice(*bounds[number : number + 2]) for number in np.flatnonzero(sizes).tolist()}
 
         self.inputs = layers["embeddings"].take(self.neighbours, axis=0).reshape(len(windows), -1)
         self.hidden = np.tanh(self.inputs @ layers["hidden"] + layers["hidden_bias"])
-        members = np.empty((len(windows), n_classes), network.weights.dtype)
+        classes = self.hidden @ layers["classes"]
+        classes += layers["class_bias"]
+        members = np.empty_like(classes)
         for number, rows in self.rows_of.items():
-            np.add(self.hidden[rows] @ layers["members"][number], layers["member_bias"][number], out=members[rows])
-        classes = self.hidden @ layers["classes"] + layers["class_bias"]
+            logits = np.matmul(self.hidden[rows], layers["members"][number], out=members[rows])
+            logits += layers["member_bias"][number]
         # The hidden layer is bounded, so the logits are too small for the exponential to overflow.
         self.odds = np.exp(classes, out=classes), np.exp(members, out=members)
         self.sums = [odds @ np.ones(n_classes, odds.dtype) for odds in self.odds]
@@ -118,25 +157,28 @@ class _Pass:
         rows = np.arange(len(self.inputs))
         return sum(np.log(odds[rows, right] / sums) for odds, right, sums in zip(self.odds, self.answers, self.sums))
 
-    def gradient(self) -> np.ndarray:
-        layers, n_rows = self.layers, len(self.inputs)
-        gradient = np.zeros_like(self.network.weights)
-        by_layer = self.network.split(gradient)
-        class_errors, member_errors = (odds / (n_rows * sums[:, None]) for odds, sums in zip(self.odds, self.sums))
-        for errors, right in zip((class_errors, member_errors), self.answers):
-            errors[np.arange(n_rows), right] -= 1 / n_rows
-
-        by_layer["classes"][:], by_layer["class_bias"][:] = self.hidden.T @ class_errors, class_errors.sum(axis=0)
-        hidden_errors = class_errors @ layers["classes"].T
+    def add_gradient(self, by_layer: dict[str, np.ndarray], weight: float) -> None:
+        """Add ``weight`` times the gradient of each window's negative log-probability. This uses up the pass."""
+        layers = self.layers
+        for odds, right, sums in zip(self.odds, self.answers, self.sums):
+            odds[np.arange(len(odds)), right] -= sums
+        # The errors are the odds times these scales, which are cheaper to apply to the narrow hidden layer.
+        class_odds, member_odds = self.odds
+        class_scales, member_scales = (weight / sums for sums in self.sums)
+
+        by_layer["classes"] += (self.hidden * class_scales[:, None]).T @ class_odds
+        by_layer["class_bias"] += class_scales @ class_odds
+        scaled, hidden_errors = self.hidden * member_scales[:, None], np.empty_like(self.hidden)
         for number, rows in self.rows_of.items():
-            by_layer["members"][number] = self.hidden[rows].T @ member_errors[rows]
-            by_layer["member_bias"][number] = member_errors[rows].sum(axis=0)
-            hidden_errors[rows] += member_errors[rows] @ layers["members"][number].T
+            by_layer["members"][number] += scaled[rows].T @ member_odds[rows]
+            by_layer["member_bias"][number] += member_scales[rows] @ member_odds[rows]
+            np.matmul(member_odds[rows], layers["members"][number].T, out=hidden_errors[rows])
+        hidden_errors *= member_scales[:, None]
+        hidden_errors += class_odds @ layers["classes"].T * class_scales[:, None]
         hidden_errors *= 1 - self.hidden**2
-        by_layer["hidden"][:], by_layer["hidden_bias"][:] = self.inputs.T @ hidden_errors, hidden_errors.sum(axis=0)
+        by_layer["hidden"] += self.inputs.T @ hidden_errors
+        by_layer["hidden_bias"] += hidden_errors.sum(axis=0)
 
-        n_ids, width = layers["embeddings"].shape
-        input_errors = (hidden_errors @ layers["hidden"].T).reshape(-1, width)
-        for axis in range(width):
-            by_layer["embeddings"][:, axis] = np.bincount(self.neighbours.ravel(), input_errors[:, axis], n_ids)
-        return gradient
+        width = layers["embeddings"].shape[1]
+        places = (self.neighbours * width).reshape(-1, 1) + np.arange(width)
+        np.add.at(by_layer["embeddings"].reshape(-1), places.ravel(), (hidden_errors @ layers["hidden"].T).ravel())

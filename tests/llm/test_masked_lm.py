@@ -13,7 +13,7 @@ from sunweave.llm.words import Words
 from tests.llm.samples import documents, odd_rows, unordered, with_clashing_columns
 
 TINY = NetworkShape(radius=2, embedding=3, hidden=4, n_classes=3)
-TRAINING = MaskedTraining(NetworkShape(n_classes=8), masked_share=0.5, waves=2, windows_per_learner=4000)
+TRAINING = MaskedTraining(NetworkShape(n_classes=8), waves=2, windows_per_learner=4000)
 
 
 def sentences(seed: int) -> str:
@@ -85,8 +85,8 @@ def test_a_shared_id_is_divided_by_the_counts_of_its_tokens(spark, no_broadcast)
     text = " ".join([*[f"word{n}" for n in range(48)] * 30, *[rare[0]] * 20, *[rare[1]] * 3, rare[2]])
     trained = train_masked_model(documents(spark, [(0, text)]), TRAINING)
     words = Words.with_punctuation_apart(pa.array(rare))
-    expected = trained.network.log_probabilities(trained.vocabulary.windows(words, 2)) + np.log([20, 3, 1, 1])
-    expected -= np.log(25)
+    windows = trained.network.shape.windows(trained.vocabulary.ids(words), words.bounds)
+    expected = trained.network.log_probabilities(windows) + np.log([20 / 25, 3 / 25, 1 / 25, 1 / 25])
     assert trained.token_log_probabilities(words) == pytest.approx(expected)
 
     twice = f"{rare[0]} word1 {rare[0]}"
@@ -95,6 +95,19 @@ def test_a_shared_id_is_divided_by_the_counts_of_its_tokens(spark, no_broadcast)
     assert sorted(row.pseudo_log_likelihood for row in found) == pytest.approx(sorted(expected * 2), rel=1e-4)
 
 
+def test_every_token_is_a_training_target_once(spark, corpus, monkeypatch):
+    n_targets = spark.sparkContext.accumulator(0)
+
+    class CountingNetwork(WindowNetwork):
+        def trained(self, windows, rate, seed):
+            n_targets.add(len(windows))
+            return self
+
+    monkeypatch.setattr("sunweave.llm.masked_lm.WindowNetwork", CountingNetwork)
+    train_masked_model(corpus, TRAINING)
+    assert n_targets.value == 400 * 120
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_training_and_scoring_odd_tables(spark, rows):
     table = with_clashing_columns(documents(spark, rows))
