@@ -2,7 +2,8 @@
 
 A line goes if it lies in a run of consecutive lines, of at least ``min_chars`` characters with their line ends, that
 also begins earlier in the corpus: in a document with a smaller id, or higher up in the same one. So a repeated
-paragraph goes, as does a repeated menu of short lines, while a short line that merely recurs stays.
+paragraph goes, as does a repeated menu of short lines. A shorter run goes too if it is *boilerplate*: it has at least
+``MIN_WORDS`` words and occurs in at least ``MIN_TEXTS`` different texts. A short line that recurs by chance stays.
 
 Lines end at ``\\n`` and are compared exactly, by a 64-bit hash. Null ids come last. Rows that share an id but not
 the text are separate documents; rows equal in both are one document and all get its result. Null and empty texts
@@ -19,6 +20,8 @@ from sunweave.operators.lookup import Lookup
 from sunweave.storage import Workspace
 
 MIN_CHARS = 40
+MIN_WORDS = 3
+MIN_TEXTS = 30
 
 
 def deduplicate_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -63,33 +66,45 @@ def _recurring_lines(documents: DataFrame, min_chars: int, workspace: Workspace)
 
     ``shortest`` and ``longest`` give the lengths of the runs from a line that reach ``min_chars`` but would not
     without their last, or without their first, line. Every long enough run is covered by such runs within it.
+    ``shortest_phrase`` and ``longest_phrase`` do the same for ``MIN_WORDS``.
     """
+    chars = F.length("line") + 1
+    # A run with a long line is judged by its characters, so the words of such a line need no counting.
+    words = F.when(chars < min_chars, F.regexp_count("line", F.lit(r"\S+"))).otherwise(MIN_WORDS)
     lines = workspace.store(
         documents.select(document_key(), TEXT)
         .select(DOCUMENT, F.posexplode(F.split(TEXT, "\n")).alias("line_no", "line"))
-        .select(DOCUMENT, "line_no", F.xxhash64("line").alias("symbol"), (F.length("line") + 1).alias("chars"))
+        .select(DOCUMENT, "line_no", F.xxhash64("line").alias("symbol"), chars.alias("chars"), words.alias("words"))
     )
     recurring = Lookup(lines.groupBy("symbol").count().where("count > 1").select("symbol"), ["symbol"])
     in_document = Window.partitionBy(DOCUMENT).orderBy("line_no")
     stretch = Window.partitionBy(DOCUMENT, "stretch").orderBy("chars_before")
     whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     chars_left = F.max(F.col("chars_before") + F.col("chars")).over(whole) - F.col("chars_before")
+    words_left = F.max(F.col("words_before") + F.col("words")).over(whole) - F.col("words_before")
+    phrase = Window.partitionBy(DOCUMENT, "stretch").orderBy("words_before").rangeBetween(0, MIN_WORDS - 1)
     measures = {
         "length": F.count("*").over(whole).cast("int"),
         "remaining": F.max("line_no").over(whole) - F.col("line_no") + 1,
         "shortest": F.when(chars_left >= min_chars, F.count("*").over(stretch.rangeBetween(0, min_chars - 1))),
+        "shortest_phrase": F.when(words_left >= MIN_WORDS, F.max("line_no").over(phrase) - F.col("line_no") + 1),
     }
+
+    def longest(shortest: str) -> Column:
+        return F.greatest(shortest, F.coalesce(F.lead(shortest).over(stretch), "remaining"))
+
     return (
         recurring.attach(lines, "left_semi")
         .distinct()
         .repartitionByRange(DOCUMENT)
         .withColumn("stretch", F.col("line_no") - F.row_number().over(in_document))
         .withColumn("chars_before", F.sum("chars").over(in_document) - F.col("chars"))
+        .withColumn("words_before", F.sum("words").over(in_document) - F.col("words"))
         .withColumns(measures)
-        .withColumn("longest", F.greatest("shortest", F.coalesce(F.lead("shortest").over(stretch), "remaining")))
+        .withColumns({"longest": longest("shortest"), "longest_phrase": longest("shortest_phrase")})
         .sortWithinPartitions(DOCUMENT, "line_no")
         .withColumn("position", F.monotonically_increasing_id())
-        .drop("stretch", "chars", "chars_before")
+        .drop("stretch", "chars", "chars_before", "words", "words_before")
     )
 
 
@@ -97,23 +112,38 @@ def _later_copies(lines: DataFrame, suffixes: DataFrame, workspace: Workspace) -
     """``position`` and ``n_lines`` of all but the earliest suffix in each longest-common-prefix interval.
 
     The suffixes that begin with the same ``depth`` lines are neighbours, so their interval opens where ``lcp`` falls
-    below the depth. The least ``lcp`` inside it is the full length of the run that they all share.
+    below the depth. The least ``lcp`` inside it is the full length of the run that they all share. The interval of a
+    short run counts only if it spans ``MIN_TEXTS`` texts; only its suffixes carry their ``text_hash``.
     """
-    depths = lines.where("shortest IS NOT NULL").select("position", F.explode(F.sequence("shortest", "longest")))
-    entries = workspace.store(suffixes.join(depths.toDF("position", "depth"), "position"))
+    long_runs = lines.where("shortest IS NOT NULL").select(
+        "position", F.explode(F.sequence("shortest", "longest")).alias("depth")
+    )
+    short_runs = (
+        lines.where("shortest_phrase IS NOT NULL")
+        .withColumn("depth", F.explode(F.sequence("shortest_phrase", "longest_phrase")))
+        .where("shortest IS NULL OR depth < shortest")
+        .select("position", "depth", f"{DOCUMENT}.text_hash")
+    )
+    entries = workspace.store(suffixes.join(long_runs.unionByName(short_runs, allowMissingColumns=True), "position"))
     opens = F.when(F.col("lcp") < F.col("depth"), F.col("place"))
     members = workspace.store(
         totals_before(entries, MAX, {"opened": opens}, within=["depth"], block="block", order=["place"]).select(
             "position",
             "depth",
+            "text_hash",
             F.coalesce(opens, "opened").alias("opened"),
             F.when(opens.isNull(), F.col("lcp")).alias("inner_lcp"),
         )
     )
     intervals = (
         members.groupBy("depth", "opened")
-        .agg(F.min("position").alias("earliest"), F.min("inner_lcp").alias("n_lines"))
-        .where("n_lines IS NOT NULL")
+        .agg(
+            F.min("position").alias("earliest"),
+            F.min("inner_lcp").alias("n_lines"),
+            F.count_distinct("text_hash").alias("n_texts"),
+        )
+        .where(f"n_lines IS NOT NULL AND (n_texts = 0 OR n_texts >= {MIN_TEXTS})")
+        .drop("n_texts")
     )
     repeats = Lookup(intervals, ["depth", "opened"]).attach(members, "inner")
     return repeats.where("position > earliest").groupBy("position").agg(F.max("n_lines").alias("n_lines"))

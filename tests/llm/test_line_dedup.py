@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections.abc import Callable
 
 import pytest
 
@@ -12,15 +13,17 @@ from sunweave.storage import Workspace
 from tests.llm.samples import documents, odd_rows, prose, unordered, with_clashing_columns
 
 
-def deleted_one_by_one(texts: list[str], min_chars: int) -> list[set[int]]:
-    """Per text, the lines in any long enough run that has begun earlier."""
+def deleted_one_by_one(
+    texts: list[str], min_chars: int, is_boilerplate: Callable[[str], bool] = lambda run: False
+) -> list[set[int]]:
+    """Per text, the lines in any long enough or boilerplate run that has begun earlier."""
     seen, deleted = set(), []
     for lines in (text.split("\n") for text in texts):
         deleted.append(set())
         for first in range(len(lines)):
             for end in range(first + 1, len(lines) + 1):
                 run = "".join(f"{line}\n" for line in lines[first:end])
-                if run in seen and len(run) >= min_chars:
+                if run in seen and (len(run) >= min_chars or is_boilerplate(run)):
                     deleted[-1].update(range(first, end))
                 seen.add(run)
     return deleted
@@ -55,6 +58,22 @@ def test_deletions_equal_their_definition(spark, tiny_blocks, no_broadcast):
         assert row.n_removed_lines == len(deleted)
 
 
+def test_short_runs_go_if_they_have_several_words_and_lie_in_many_texts(spark):
+    # These page footers are made up for the test.
+    footers = {"All rights reserved.": 30, "Home\n\nAbout\nContact": 30, "Thank you.": 40, "See you soon.": 29}
+    texts = [f"own {kind} {n}\n{footer}" for kind, footer in enumerate(footers) for n in range(footers[footer])]
+    draw = random.Random(3)
+    texts += [texts[-1], *("\n".join(draw.choices(["", "a", "b c", "d e f"], k=7)) for _ in range(200))]
+
+    def is_boilerplate(run: str) -> bool:
+        return len(run.split()) >= 3 and sum(f"\n{run}" in f"\n{text}\n" for text in set(texts)) >= 30
+
+    found = deduplicate_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [sum(footer in row.text for row in found) for footer in footers] == [1, 1, 40, 30]
+    for row, text, deleted in zip(found, texts, deleted_one_by_one(texts, 40, is_boilerplate), strict=True):
+        assert row.text == "\n".join(line for at, line in enumerate(text.split("\n")) if at not in deleted)
+
+
 def test_odd_rows_and_extra_columns_are_kept_and_emptied_copies_go(spark):
     passage, menu = prose(1, 60), "Home\nAbout the project\nContact the editors"
     untouched = [(1, f"{passage}\nYes.\n{menu}"), (2, f"{prose(2, 9)}\nYes."), *odd_rows()]
