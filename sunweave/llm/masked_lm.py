@@ -143,8 +143,9 @@ def _n_own_ids(n_ids: int) -> int:
 
 
 def _with_room_for(n_tokens: int, shape: NetworkShape) -> NetworkShape:
-    """``shape``, widened until that many tokens can have ids of their own."""
-    return replace(shape, n_classes=max(shape.n_classes, math.ceil(math.sqrt(4 * n_tokens / 3))))
+    """``shape``, with enough subclasses for that many tokens to have ids of their own."""
+    lacking = max(0, math.ceil(4 * n_tokens / 3) - shape.n_ids)
+    return replace(shape, n_subclasses=shape.n_subclasses + math.ceil(lacking / (shape.n_classes - 1)))
 
 
 def _looks(words: Words) -> np.ndarray:

@@ -1,7 +1,9 @@
 """A small network that predicts a token from its neighbours on both sides.
 
-The neighbours' embeddings are concatenated and pass one hidden layer. The output is a softmax in two steps, first the
-token's class and then the token within it, which costs the square root of a flat one.
+The neighbours' embeddings are concatenated and pass one hidden layer. The output is a tree of softmaxes: the first
+picks a class, and each class picks a token or a subclass. More tokens make the tree deeper, not wider, so the cost of
+one grows with the logarithm of their number. The tree's places are numbered level by level from the root, 0; the tokens
+take the last places in the order of their ids, so the lowest ids have the shortest paths.
 """
 
 import math
@@ -10,26 +12,32 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from sunweave.llm.arrays import bounds_of, ranges
+from sunweave.llm.arrays import ranges
 
 # A pass over so many logits stays in the processor's cache.
 _LOGITS_AT_ONCE = 2**17
-_WEIGHTS_AT_ONCE = 2**15
+_WEIGHTS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
 class NetworkShape:
-    """The tokens seen on each side, the widths of the layers, and the number of classes and of tokens in each."""
+    """The tokens seen on each side, the widths of the layers and of every softmax, and the number of subclasses."""
 
     radius: int = 2
     embedding: int = 16
     hidden: int = 32
     n_classes: int = 64
+    n_subclasses: int = 0
+
+    @property
+    def n_softmaxes(self) -> int:
+        """The root, the classes and the subclasses. This number is also the place of the first token."""
+        return 1 + self.n_classes + self.n_subclasses
 
     @property
     def n_ids(self) -> int:
         """The number of tokens. This number itself stands for the void beyond either end of a text."""
-        return self.n_classes**2
+        return self.n_softmaxes * (self.n_classes - 1) + 1
 
     def layers(self) -> dict[str, tuple[int, ...]]:
         """The dimensions of each layer's weights."""
@@ -39,8 +47,8 @@ class NetworkShape:
             "hidden_bias": (self.hidden,),
             "classes": (self.hidden, self.n_classes),
             "class_bias": (self.n_classes,),
-            "members": (self.n_classes, self.hidden, self.n_classes),
-            "member_bias": (self.n_classes, self.n_classes),
+            "members": (self.n_softmaxes - 1, self.hidden, self.n_classes),
+            "member_bias": (self.n_softmaxes - 1, self.n_classes),
         }
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -67,9 +75,12 @@ class WindowNetwork:
         layers, random = network.split(network.weights), np.random.default_rng(seed)
         layers["embeddings"][:] = random.normal(0, 0.1, layers["embeddings"].shape)
         layers["hidden"][:] = random.normal(0, len(layers["hidden"]) ** -0.5, layers["hidden"].shape)
-        smoothed = counts.reshape(shape.n_classes, shape.n_classes) + 0.1
-        layers["class_bias"][:] = np.log(smoothed.sum(axis=1) / smoothed.sum())
-        layers["member_bias"][:] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+        totals = np.concatenate([np.zeros(shape.n_softmaxes), counts + 0.1])
+        choices = totals[1:].reshape(-1, shape.n_classes)
+        for place in reversed(range(shape.n_softmaxes)):
+            totals[place] = choices[place].sum()
+        log_shares = np.log(choices / totals[: shape.n_softmaxes, None])
+        layers["class_bias"][:], layers["member_bias"][:] = log_shares[0], log_shares[1:]
         return network
 
     def split(self, vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -103,17 +114,12 @@ class WindowNetwork:
             network._add_gradient(windows.take(order[step - 1 :: n_steps], axis=0), gradients)
             size = rate * (1 - 0.8 * step / n_steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for part in _slices(len(self.weights), _WEIGHTS_AT_ONCE):
-                gradient, mean, square = gradients[part], means[part], squares[part]
-                # The tiny constant keeps idle weights' moments away from subnormal numbers, which are very slow.
-                mean += 0.1 * (gradient + 1e-12 - mean)
-                square += 0.01 * (gradient * gradient + 1e-24 - square)
-                network.weights[part] -= size * mean / (np.sqrt(square) + 1e-4)
-                gradient[:] = 0
+                _adam_step(network.weights[part], gradients[part], means[part], squares[part], size)
         return network
 
     def _by_class(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        classes = (windows[:, -1] // self.shape.n_classes).astype(np.min_scalar_type(self.shape.n_classes))
-        order = np.argsort(classes, kind="stable")
+        classes = (windows[:, -1].astype(np.intp) + self.shape.n_softmaxes - 1) // self.shape.n_classes
+        order = np.argsort(classes.astype(np.min_scalar_type(self.shape.n_softmaxes)), kind="stable")
         return order, windows.take(order, axis=0).astype(np.intp)
 
     def _passes(self, n_windows: int) -> Iterator[slice]:
@@ -130,55 +136,115 @@ def _slices(length: int, step: int) -> Iterator[slice]:
     return (slice(first, first + step) for first in range(0, length, step))
 
 
+def _adam_step(weights: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, size: float) -> None:
+    """Update the moments and the weights, and clear the gradient; in place, so that all stay in the cache."""
+    # The tiny constants keep idle weights' moments away from subnormal numbers, which are very slow.
+    change = gradient + 1e-12
+    gradient *= gradient
+    gradient += 1e-24
+    for moment, latest, share in ((mean, change, 0.1), (square, gradient, 0.01)):
+        latest -= moment
+        latest *= share
+        moment += latest
+    spread = np.sqrt(square, out=gradient)
+    spread += 1e-4
+    np.multiply(mean, size, out=change)
+    change /= spread
+    weights -= change
+    gradient[:] = 0
+
+
+def _softmaxes(layers: dict[str, np.ndarray], at_root: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and the biases, or their gradients, by softmax: of the root alone, or of all the others."""
+    if at_root:
+        return layers["classes"][None], layers["class_bias"][None]
+    return layers["members"], layers["member_bias"]
+
+
+class _Choice:
+    """One step on the paths of the windows from ``first`` on: that to ``places``, whose parents are in rising order."""
+
+    def __init__(self, layers: dict[str, np.ndarray], hidden: np.ndarray, first: int, places: np.ndarray):
+        width = len(layers["class_bias"])
+        parents, answers = np.divmod(places - 1, width)
+        self.first, self.hidden, self.at_root = first, hidden[first:], parents[0] == 0
+        self.weights, biases = _softmaxes(layers, self.at_root)
+        numbers = np.maximum(parents - 1, 0)
+        starts = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1).tolist()]
+        self.rows_of = dict(zip(numbers[starts].tolist(), map(slice, starts, [*starts[1:], None])))
+        self.answers = np.arange(0, width * len(places), width) + answers
+
+        logits = np.empty((len(places), width), hidden.dtype)
+        for number, rows in self.rows_of.items():
+            self.hidden[rows].dot(self.weights[number], logits[rows])
+        logits += biases[numbers[0]] if len(starts) == 1 else biases.take(numbers, axis=0)
+        # The hidden layer is bounded, so the logits are too small for the exponential to overflow.
+        self.odds = np.exp(logits, out=logits)
+        self.sums = self.odds @ np.ones(width, hidden.dtype)
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(self.odds.take(self.answers) / self.sums)
+
+    def add_gradient(self, by_layer: dict[str, np.ndarray], weight: float) -> np.ndarray:
+        """Add the gradient of these softmaxes and return that of the hidden layer. This uses up the step."""
+        self.odds.reshape(-1)[self.answers] -= self.sums
+        # The errors are the odds times these scales, which are cheaper to apply to the narrow hidden layer.
+        scales = weight / self.sums
+        spread = np.repeat(scales, self.hidden.shape[1]).reshape(self.hidden.shape)
+        scaled, hidden_errors = self.hidden * spread, np.empty_like(self.hidden)
+        by_weights, by_biases = _softmaxes(by_layer, self.at_root)
+        for number, rows in self.rows_of.items():
+            odds, by_weight, by_bias = self.odds[rows], by_weights[number], by_biases[number]
+            by_weight += scaled[rows].T.dot(odds)
+            by_bias += scales[rows].dot(odds)
+            odds.dot(self.weights[number].T, hidden_errors[rows])
+        hidden_errors *= spread
+        return hidden_errors
+
+
 class _Pass:
-    """One forward pass over windows that are sorted by their token's class."""
+    """One pass over windows that are sorted by the class or subclass that holds their token."""
 
     def __init__(self, layers: dict[str, np.ndarray], windows: np.ndarray):
-        self.layers, n_classes = layers, len(layers["class_bias"])
-        self.neighbours = windows[:, :-1]
-        self.answers = np.divmod(windows[:, -1], n_classes)
-        sizes = np.bincount(self.answers[0])
-        bounds = bounds_of(sizes).tolist()
-        self.rows_of = {number: slice(*bounds[number : number + 2]) for number in np.flatnonzero(sizes).tolist()}
-
+        self.layers, self.neighbours, self.tokens = layers, windows[:, :-1], windows[:, -1]
         self.inputs = layers["embeddings"].take(self.neighbours, axis=0).reshape(len(windows), -1)
-        self.hidden = np.tanh(self.inputs @ layers["hidden"] + layers["hidden_bias"])
-        classes = self.hidden @ layers["classes"]
-        classes += layers["class_bias"]
-        members = np.empty_like(classes)
-        for number, rows in self.rows_of.items():
-            logits = np.matmul(self.hidden[rows], layers["members"][number], out=members[rows])
-            logits += layers["member_bias"][number]
-        # The hidden layer is bounded, so the logits are too small for the exponential to overflow.
-        self.odds = np.exp(classes, out=classes), np.exp(members, out=members)
-        self.sums = [odds @ np.ones(n_classes, odds.dtype) for odds in self.odds]
+        self.hidden = self.inputs @ layers["hidden"]
+        self.hidden += layers["hidden_bias"]
+        np.tanh(self.hidden, out=self.hidden)
+
+    def choices(self) -> Iterator[_Choice]:
+        """The steps from the tokens up to the root. The first windows have the shortest paths, and wait below it."""
+        width = len(self.layers["class_bias"])
+        places = self.tokens + len(self.layers["members"]) + 1
+        while (first := np.count_nonzero(places <= width)) < len(places):
+            yield _Choice(self.layers, self.hidden, first, places[first:])
+            places[first:] = (places[first:] - 1) // width
+        yield _Choice(self.layers, self.hidden, 0, places)
 
     def log_probabilities(self) -> np.ndarray:
-        rows = np.arange(len(self.inputs))
-        return sum(np.log(odds[rows, right] / sums) for odds, right, sums in zip(self.odds, self.answers, self.sums))
+        logs = np.zeros(len(self.hidden), self.hidden.dtype)
+        for choice in self.choices():
+            logs[choice.first :] += choice.log_probabilities()
+        return logs
 
     def add_gradient(self, by_layer: dict[str, np.ndarray], weight: float) -> None:
-        """Add ``weight`` times the gradient of each window's negative log-probability. This uses up the pass."""
-        layers = self.layers
-        for odds, right, sums in zip(self.odds, self.answers, self.sums):
-            odds[np.arange(len(odds)), right] -= sums
-        # The errors are the odds times these scales, which are cheaper to apply to the narrow hidden layer.
-        class_odds, member_odds = self.odds
-        class_scales, member_scales = (weight / sums for sums in self.sums)
-
-        by_layer["classes"] += (self.hidden * class_scales[:, None]).T @ class_odds
-        by_layer["class_bias"] += class_scales @ class_odds
-        scaled, hidden_errors = self.hidden * member_scales[:, None], np.empty_like(self.hidden)
-        for number, rows in self.rows_of.items():
-            by_layer["members"][number] += scaled[rows].T @ member_odds[rows]
-            by_layer["member_bias"][number] += member_scales[rows] @ member_odds[rows]
-            np.matmul(member_odds[rows], layers["members"][number].T, out=hidden_errors[rows])
-        hidden_errors *= member_scales[:, None]
-        hidden_errors += class_odds @ layers["classes"].T * class_scales[:, None]
+        """Add ``weight`` times the gradient of each window's negative log-probability."""
+        choices = self.choices()
+        hidden_errors = next(choices).add_gradient(by_layer, weight)
+        for choice in choices:
+            hidden_errors[choice.first :] += choice.add_gradient(by_layer, weight)
         hidden_errors *= 1 - self.hidden**2
         by_layer["hidden"] += self.inputs.T @ hidden_errors
         by_layer["hidden_bias"] += hidden_errors.sum(axis=0)
-
-        width = layers["embeddings"].shape[1]
-        places = (self.neighbours * width).reshape(-1, 1) + np.arange(width)
-        np.add.at(by_layer["embeddings"].reshape(-1), places.ravel(), (hidden_errors @ layers["hidden"].T).ravel())
+        _add_to_rows(by_layer["embeddings"], self.neighbours, hidden_errors @ self.layers["hidden"].T)
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to these rows, which may repeat. Seen as complex numbers, two columns are added at a time."""
+    if table.shape[1] % 2 == 0:
+        pair = np.result_type(table.dtype, np.complex64)
+        table, values = table.view(pair), values.view(pair)
+    width = table.shape[1]
+    places = np.repeat(rows * width, width)
+    places += np.tile(np.arange(width), rows.size)
+    np.add.at(table.reshape(-1), places, values.ravel())

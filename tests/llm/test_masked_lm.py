@@ -1,6 +1,7 @@
 """The network is a proper distribution with the right gradient, and learns a made-up grammar from both sides."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -120,3 +121,30 @@ def test_training_and_scoring_odd_tables(spark, rows):
 def test_the_sample_corpus_is_scored_whole(spark, data_dir):
     rows = queries.pseudo_likelihoods(spark, data_dir).join(queries.read_table(spark, data_dir, "documents"), "doc_id")
     assert all(row.n_tokens >= len(row.text.split()) and row.pseudo_log_likelihood < 0 for row in rows.collect())
+
+
+def test_a_larger_vocabulary_makes_no_softmax_wider_and_is_still_learnt(corpus):
+    grown = train_masked_model(corpus, replace(TRAINING, shape=NetworkShape(n_classes=3)))
+    layers = grown.network.shape.layers()
+    assert len(grown.vocabulary.frequent) == 25 and layers["classes"][-1] == layers["members"][-1] == 3
+    chances = np.exp(grown.token_log_probabilities(Words.with_punctuation_apart(pa.array([sentences(999)]))))
+    assert chances[0::3].mean() > 0.8 and chances[1::3].mean() > 0.8
+
+
+@pytest.mark.parametrize("n_subclasses", [1, 9, 14])
+def test_paths_of_unequal_length_give_a_distribution_and_its_gradient(n_subclasses):
+    shape, draw = replace(TINY, embedding=2, n_subclasses=n_subclasses), np.random.default_rng(2)
+    counts = draw.integers(50, size=shape.n_ids)
+    every_token = np.array([[9, 2, 5, 0, token] for token in range(shape.n_ids)])
+    untrained = WindowNetwork.from_counts(shape, counts, seed=0)
+    shares = (counts + 0.1) / (counts + 0.1).sum()
+    assert np.exp(untrained.log_probabilities(every_token)) == pytest.approx(shares, rel=1e-5)
+
+    weights, windows = draw.normal(0, 0.5, len(untrained.weights)), draw.integers(shape.n_ids, size=(40, 5))
+    assert np.exp(WindowNetwork(shape, weights).log_probabilities(every_token)).sum() == pytest.approx(1)
+
+    def loss(shift: np.ndarray) -> float:
+        return -WindowNetwork(shape, weights + shift).log_probabilities(windows).mean()
+
+    slopes = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(len(weights))]
+    assert WindowNetwork(shape, weights).gradient(windows) == pytest.approx(slopes, abs=1e-6)
