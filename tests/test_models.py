@@ -1,10 +1,12 @@
 """Models are accurate on held-out sites, repeatable, and the same after saving."""
 
 import json
+import time
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from sunweave.models.boosted import TrainingSet, score
@@ -20,6 +22,7 @@ from sunweave.queries import models, sql, streams
 from sunweave.queries.tables import Tables
 from sunweave.sources.versions import MissingOutputError
 from tests.accuracy import assert_accurate, assert_complete_submission, assert_rows_of
+from tests.builders import plan_of
 from tests.compare import assert_same_rows, run_sql
 
 LOCATED_VAL = sql.clustered(sql.VAL_SIDE)
@@ -207,3 +210,22 @@ def test_the_nowcast_is_close_to_the_batch_forecast(spark, data_dir):
     assert sorted(live.index) == sorted(batch.index)
     assert (live.prediction.isna() == live.obs_time.isna()).all()
     assert (live.prediction - batch.prediction).abs().mean() < 0.1 * batch.prediction.mean()
+
+
+def test_large_fits_take_turns_and_leave_the_memory_to_the_binned_rows(spark, made_up_rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("sunweave.models.boosted._SMALL_ROWS_PER_CORE", 1, raising=False)
+    rows, spans, fit = made_up_rows.where("row_id > 0"), [], GBTRegressor.fit
+    layout = FeatureLayout.fit(rows)
+
+    def timed_fit(estimator, points):
+        started, trees = time.monotonic(), fit(estimator, points)
+        spans.append((started, time.monotonic(), plan_of(points)))
+        return trees
+
+    monkeypatch.setattr(GBTRegressor, "fit", timed_fit)
+    settings = {name: settings_for(name, n_trees=2) for name in ("squared", "leafwise")}
+    trained = train_models(rows, layout, settings, ModelStore(spark, str(tmp_path)))
+    (_, first_end, plan), (second_start, *_) = sorted(spans)
+    assert first_end <= second_start and "StorageLevel(disk, 1 replicas)" in plan
+    with TrainingSet(rows.repartition(3).sortWithinPartitions("nins"), layout) as shuffled:
+        assert_same_rows(score(rows, [shuffled.fit("squared", settings["squared"])]), score(rows, trained[:1]))
