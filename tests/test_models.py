@@ -1,6 +1,7 @@
 """Models are accurate on held-out sites, repeatable, and the same after saving."""
 
 import json
+import re
 import time
 
 import numpy as np
@@ -229,3 +230,12 @@ def test_large_fits_take_turns_and_leave_the_memory_to_the_binned_rows(spark, ma
     assert first_end <= second_start and "StorageLevel(disk, 1 replicas)" in plan
     with TrainingSet(rows.repartition(3).sortWithinPartitions("nins"), layout) as shuffled:
         assert_same_rows(score(rows, [shuffled.fit("squared", settings["squared"])]), score(rows, trained[:1]))
+
+
+@pytest.mark.parametrize("rows_per_core", [600_000, 2_200_000])
+def test_training_tasks_are_bounded_and_come_in_whole_waves(spark, rows_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(rows_per_core * cores).selectExpr("id AS row_id", "1D AS uv_idx", "1D AS nins")
+    plan = plan_of(TrainingSet(rows, FeatureLayout(["uv_idx"], {}))._points)
+    n_tasks = int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
+    assert n_tasks % cores == 0 and rows_per_core * cores / n_tasks <= 500_000
