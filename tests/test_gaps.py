@@ -10,6 +10,7 @@ from sunweave.operators.fills import fill_across_sites, fill_within_site
 from sunweave.operators.gaps import FillRule, fill_gaps
 from sunweave.operators.ordering import in_file_order, in_site_order
 from sunweave.session import small_table
+from sunweave.storage import checkpoint
 from tests.builders import at, column, n_rows_shuffled, observations, plan_of, use_small_blocks
 from tests.compare import assert_same_rows
 
@@ -160,3 +161,17 @@ def test_one_site_at_one_instant_is_spread_over_the_tasks_by_one_shuffle(spark,
     sizes = filled.groupBy(F.spark_partition_id()).agg(F.count("v").alias("n")).collect()
     assert sum(size.n for size in sizes) == 20_000
     assert max(size.n for size in sizes) < 20_000 / 5
+
+
+@pytest.mark.parametrize("rule", RULES.values(), ids=RULES)
+def test_complete_rows_of_a_wide_table_stay_where_they_are(spark, small_blocks, rule):
+    rows = random_rows(7)
+    others = {f"other.{number}": F.col("row_id") + number for number in range(10)}
+    wide = checkpoint(as_table(spark, rows).withColumns(others).repartition(2))
+    filled = fill_gaps(wide, ["dense", "text"], rule)
+    left_alone = {row["row_id"]: row["rare"] for row in rows}
+    expected = [{**row, "rare": left_alone[row["row_id"]]} for row in filled_one_by_one(rows, rule)]
+    found = filled.collect()
+    assert sorted(found) == sorted(as_table(spark, expected).withColumns(others).collect())
+    complete = wide.dropna(subset=["dense", "text"]).collect()
+    assert filled.columns == wide.columns and complete and found[: len(complete)] == complete
