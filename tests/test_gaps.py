@@ -175,3 +175,12 @@ def test_complete_rows_of_a_wide_table_stay_where_they_are(spark, small_blocks,
     assert sorted(found) == sorted(as_table(spark, expected).withColumns(others).collect())
     complete = wide.dropna(subset=["dense", "text"]).collect()
     assert filled.columns == wide.columns and complete and found[: len(complete)] == complete
+
+
+def test_rows_that_grow_wide_are_filled_in_smaller_blocks(spark, monkeypatch):
+    monkeypatch.setattr("sunweave.operators.blocks.MOST_VALUES_PER_BLOCK", 4_000, raising=False)
+    rows = spark.range(1000).selectExpr("id AS row_id", "0 AS site", "0 AS time", "nullif(id % 5, 0) AS dense")
+    derived = {f"derived_{number}": F.col("dense") + number for number in range(36)}
+    filled = fill_gaps(rows, ["dense", *derived], RULES["later in group"], lambda some: some.withColumns(derived))
+    sizes = filled.groupBy(F.spark_partition_id()).agg(F.count("derived_0").alias("n")).collect()
+    assert [size.n for size in sizes] == [100] * 10
