@@ -156,7 +156,7 @@ def hour_ordered_cluster_features_job(spark: SparkSession, data_dir: str) -> Dat
     tables = Tables(spark, data_dir)
     training, folder = _stored_split(tables)["train"], ClusterFolder(spark, tables.output("clusters"))
     folder.fit(training)
-    exported = pack(folder.export_in_hour_order(training), cluster_arrays(folder.centroids()))
+    exported = pack(folder.export_in_hour_order(training, "gzip"), cluster_arrays(folder.centroids()))
     return exported.select(*dict.fromkeys([ROW_ID, "position", *exported.columns]))
 
 

@@ -1,6 +1,7 @@
 """Feature tables with freshly fitted clusters, their options, and the coverage estimate."""
 
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,7 @@ from sunweave.operators.sites import located_sites, with_clusters
 from sunweave.plans.clustering import ClusterFolder
 from sunweave.queries import cluster_features, sql
 from sunweave.queries.tables import Tables
+from sunweave.sources.observations import Source
 from tests.builders import at, column, observations
 from tests.compare import assert_same_rows, run_sql
 
@@ -100,3 +102,15 @@ def test_a_huge_own_reading_leaves_the_peers_mean_alone(spark):
     readings = [{"pv_id": site, "obs_time": at(0), "nins": nins} for site, nins in targets.items()]
     peers = peer_means(observations(spark, readings).withColumn("cluster_no", F.lit(0)))
     assert column(peers, "peer_nins")[1] == (500.25 + 500.35) / 2
+
+
+def test_a_compressed_export_has_headers_and_is_in_position_order(spark, tmp_path, small_blocks):
+    readings = [{"pv_id": f"s{n % 3}", "coord1": 0.0, "coord2": 0.0, "obs_time": at(-n)} for n in range(60)]
+    observations(spark, readings).write.parquet(str(tmp_path / "in"))
+    folder = ClusterFolder(spark, str(tmp_path))
+    folder.adopt(Centroids({0: (0.0, 0.0)}))
+    exported = folder.export_in_hour_order(Source(spark, str(tmp_path / "in")), "gzip")
+    assert column(exported, "position") == list(reversed(range(60)))
+    texts = [gzip.decompress(part.read_bytes()).decode() for part in sorted(tmp_path.glob("hour_ordered/*/*.csv.gz"))]
+    assert len(texts) > 1
+    assert [int(row["position"]) for text in texts for row in csv.DictReader(text.splitlines())] == list(range(60))
