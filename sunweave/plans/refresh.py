@@ -40,7 +40,7 @@ class ObservationHistory:
         """Start the history from ``rows``, unless it exists. Rows without a site or time go to the quarantine."""
         run_together(
             self.spark,
-            lambda: self.readings.create(lambda: first_readings(rows)),
+            lambda: self.readings.create(lambda: first_readings(rows), rebalance=False),
             lambda: self.rejected_rows.append(rows.where(~has_reading_key()), "initial"),
         )
 

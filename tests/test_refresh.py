@@ -7,12 +7,13 @@ import pytest
 
 from sunweave.operators.lookup import Lookup
 from sunweave.operators.refill import CHANGED, FIRST_VALUES, SiteFill
+from sunweave.operators.revisions import first_readings
 from sunweave.plans.refresh import ObservationHistory
 from sunweave.queries import revisions
 from sunweave.queries.tables import Tables
 from sunweave.session import small_table
 from sunweave.sources.filled import FilledTable
-from tests.builders import at, column, messages, observations
+from tests.builders import at, column, messages, observations, plan_of
 from tests.compare import assert_same_rows, run_sql
 
 READING = "pv_id string, obs_time timestamp_ntz, n int, a double, b double, c double"
@@ -126,3 +127,11 @@ def test_far_apart_corrections_read_and_write_only_their_own_days_and_can_be_und
     assert sorted(day for path, day in day_files().items() if path not in before) == [3, 3, 3, 16, 16, 16]
     assert column(history.means.read(), "nins", "obs_hour") == [5.0 if day == 16 else 1.0 for day in range(20)]
     assert column(history.filled.read(), "changed", "obs_time") == [day == 16 for day in range(20)]
+
+
+def test_the_history_is_sorted_in_blocks_not_in_the_tasks_that_read_it(spark, small_blocks):
+    rows = observations(spark, [{"pv_id": "a", "obs_time": at(n % 70), "nins": float(n)} for n in range(140)])
+    history = first_readings(rows)
+    assert "Sort" not in plan_of(history).partition("Exchange")[2]
+    assert column(history, "nins", "obs_time") == list(range(70))
+    assert history.selectExpr("spark_partition_id() AS task").groupBy("task").count().where("count = 10").count() == 7
