@@ -4,6 +4,9 @@ The neighbours' embeddings are concatenated and pass one hidden layer. The outpu
 picks a class, and each class picks a token or a subclass. More tokens make the tree deeper, not wider, so the cost of
 one grows with the logarithm of their number. The tree's places are numbered level by level from the root, 0; the tokens
 take the last places in the order of their ids, so the lowest ids have the shortest paths.
+
+Every path passes the root and a class. In a tree with subclasses, these two pick a group of their choices and then one
+within it, which takes twice the square root of their number in logits.
 """
 
 import math
@@ -16,7 +19,10 @@ from sunweave.llm.arrays import ranges
 
 # A pass over so many logits stays in the processor's cache.
 _LOGITS_AT_ONCE = 2**17
-_WEIGHTS_AT_ONCE = 2**16
+_WEIGHTS_AT_ONCE = 2**15
+_USES_PER_UPDATE = 2
+_MOST_STEPS_PER_UPDATE = 8
+_WINDOWS_PER_GATHERED_STEP = 4096
 
 
 @dataclass(frozen=True)
@@ -39,16 +45,39 @@ class NetworkShape:
         """The number of tokens. This number itself stands for the void beyond either end of a text."""
         return self.n_softmaxes * (self.n_classes - 1) + 1
 
+    @property
+    def n_groups(self) -> int:
+        """The number of equal groups into which the choices of the root and of each class fall."""
+        most = math.isqrt(self.n_classes) if self.n_subclasses else 1
+        return max(n for n in range(1, most + 1) if self.n_classes % n == 0)
+
     def layers(self) -> dict[str, tuple[int, ...]]:
-        """The dimensions of each layer's weights."""
+        """The dimensions of each layer's weights. The last row of a softmax is its bias."""
+        in_group = self.n_classes // self.n_groups
         return {
             "embeddings": (self.n_ids + 1, self.embedding),
             "hidden": (2 * self.radius * self.embedding, self.hidden),
             "hidden_bias": (self.hidden,),
-            "classes": (self.hidden, self.n_classes),
-            "class_bias": (self.n_classes,),
-            "members": (self.n_softmaxes - 1, self.hidden, self.n_classes),
-            "member_bias": (self.n_softmaxes - 1, self.n_classes),
+            "class_groups": (1, self.hidden + 1, self.n_groups),
+            "classes": (self.n_groups, self.hidden + 1, in_group),
+            "member_groups": (self.n_classes, self.hidden + 1, self.n_groups),
+            "members": (self.n_classes * self.n_groups, self.hidden + 1, in_group),
+            "submembers": (self.n_subclasses, self.hidden + 1, self.n_classes),
+        }
+
+    def choice_counts(self, counts: np.ndarray) -> dict[str, np.ndarray]:
+        """By layer, how often each softmax makes each of its choices, given how often each token occurs."""
+        totals = np.concatenate([np.zeros(self.n_softmaxes), counts])
+        choices = totals[1:].reshape(-1, self.n_classes)
+        for place in reversed(range(self.n_softmaxes)):
+            totals[place] = choices[place].sum()
+        grouped = choices[: 1 + self.n_classes].reshape(1 + self.n_classes, self.n_groups, -1)
+        return {
+            "class_groups": grouped[:1].sum(axis=2),
+            "classes": grouped[0],
+            "member_groups": grouped[1:].sum(axis=2),
+            "members": np.concatenate(grouped[1:]),
+            "submembers": choices[1 + self.n_classes :],
         }
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -75,12 +104,8 @@ class WindowNetwork:
         layers, random = network.split(network.weights), np.random.default_rng(seed)
         layers["embeddings"][:] = random.normal(0, 0.1, layers["embeddings"].shape)
         layers["hidden"][:] = random.normal(0, len(layers["hidden"]) ** -0.5, layers["hidden"].shape)
-        totals = np.concatenate([np.zeros(shape.n_softmaxes), counts + 0.1])
-        choices = totals[1:].reshape(-1, shape.n_classes)
-        for place in reversed(range(shape.n_softmaxes)):
-            totals[place] = choices[place].sum()
-        log_shares = np.log(choices / totals[: shape.n_softmaxes, None])
-        layers["class_bias"][:], layers["member_bias"][:] = log_shares[0], log_shares[1:]
+        for name, choices in shape.choice_counts(counts + 0.1).items():
+            layers[name][:, -1] = np.log(choices / choices.sum(axis=1, keepdims=True))
         return network
 
     def split(self, vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -92,7 +117,7 @@ class WindowNetwork:
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each window's token's probability given its neighbours."""
         result, layers = np.empty(len(windows)), self.split(self.weights)
-        order, ordered = self._by_class(windows)
+        order, ordered = self._by_group(windows)
         for rows in self._passes(len(windows)):
             result[order[rows]] = _Pass(layers, ordered[rows]).log_probabilities()
         return result
@@ -107,19 +132,39 @@ class WindowNetwork:
         """The network after one pass of Adam over the windows in random order, with a falling learning rate."""
         network = WindowNetwork(self.shape, self.weights.copy())
         order = np.random.default_rng(seed).permutation(len(windows))
-        # A step touches every weight, so a network with more ids takes larger batches.
+        # A step's cost grows with the weights, so a network with more ids takes larger batches.
         n_steps = math.ceil(len(windows) / np.clip(len(windows) // 128, 64, max(2048, self.shape.n_ids // 2)))
         gradients, means, squares = np.zeros((3, len(self.weights)), self.weights.dtype)
+        parts = self._update_periods(windows, n_steps)
         for step in range(1, n_steps + 1):
             network._add_gradient(windows.take(order[step - 1 :: n_steps], axis=0), gradients)
             size = rate * (1 - 0.8 * step / n_steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            for part in _slices(len(self.weights), _WEIGHTS_AT_ONCE):
-                _adam_step(network.weights[part], gradients[part], means[part], squares[part], size)
+            for part, period in parts:
+                if (n_steps - step) % period == 0:
+                    _adam_step(network.weights[part], gradients[part], means[part], squares[part], size, period)
         return network
 
-    def _by_class(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        classes = (windows[:, -1].astype(np.intp) + self.shape.n_softmaxes - 1) // self.shape.n_classes
-        order = np.argsort(classes.astype(np.min_scalar_type(self.shape.n_softmaxes)), kind="stable")
+    def _update_periods(self, windows: np.ndarray, n_steps: int) -> list[tuple[slice, int]]:
+        """The weights in parts, each with the number of steps whose gradients it gathers for one update.
+
+        In a large batch, a rare token's gradient lies far below Adam's epsilon, so its weights move in proportion to
+        the sum of the gradients, whenever they are applied. A part is thus updated only as often as its tokens occur.
+        """
+        longest = np.clip(len(windows) // max(1, n_steps) // _WINDOWS_PER_GATHERED_STEP, 1, _MOST_STEPS_PER_UPDATE)
+
+        def period(uses: np.ndarray) -> np.ndarray:
+            return np.clip(_USES_PER_UPDATE * n_steps // np.maximum(uses, 1), 1, longest)
+
+        periods = np.ones(len(self.weights), np.uint8)
+        layers, counts = self.split(periods), np.bincount(windows[:, -1], minlength=self.shape.n_ids)
+        layers["embeddings"][:-1] = period(counts)[:, None]
+        layers["submembers"][:] = period(self.shape.choice_counts(counts)["submembers"])[:, None]
+        return [(part, int(periods[part].min())) for part in _slices(len(periods), _WEIGHTS_AT_ONCE)]
+
+    def _by_group(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shape = self.shape
+        groups = (windows[:, -1].astype(np.intp) + shape.n_subclasses) // (shape.n_classes // shape.n_groups)
+        order = np.argsort(groups.astype(np.min_scalar_type(shape.n_softmaxes * shape.n_groups)), kind="stable")
         return order, windows.take(order, axis=0).astype(np.intp)
 
     def _passes(self, n_windows: int) -> Iterator[slice]:
@@ -127,7 +172,7 @@ class WindowNetwork:
 
     def _add_gradient(self, windows: np.ndarray, gradient: np.ndarray) -> None:
         layers, by_layer = self.split(self.weights), self.split(gradient)
-        _, ordered = self._by_class(windows)
+        _, ordered = self._by_group(windows)
         for rows in self._passes(len(windows)):
             _Pass(layers, ordered[rows]).add_gradient(by_layer, 1 / len(windows))
 
@@ -136,48 +181,46 @@ def _slices(length: int, step: int) -> Iterator[slice]:
     return (slice(first, first + step) for first in range(0, length, step))
 
 
-def _adam_step(weights: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, size: float) -> None:
-    """Update the moments and the weights, and clear the gradient; in place, so that all stay in the cache."""
-    # The tiny constants keep idle weights' moments away from subnormal numbers, which are very slow.
-    change = gradient + 1e-12
+def _adam_step(
+    weights: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, size: float, n_steps: int
+) -> None:
+    """Apply the summed gradient of ``n_steps`` and clear it; in place, so that all stay in the cache.
+
+    The moments are kept as decaying sums. The factors that make means of them go into the size and the epsilon.
+    """
+    mean_decay, square_decay = 0.9**n_steps, 0.99**n_steps
+    unit = math.sqrt((1 - square_decay) / n_steps)
+    mean *= mean_decay
+    mean += gradient
     gradient *= gradient
-    gradient += 1e-24
-    for moment, latest, share in ((mean, change, 0.1), (square, gradient, 0.01)):
-        latest -= moment
-        latest *= share
-        moment += latest
+    square *= square_decay
+    square += gradient
     spread = np.sqrt(square, out=gradient)
-    spread += 1e-4
-    np.multiply(mean, size, out=change)
-    change /= spread
+    spread += 1e-4 / unit
+    change = np.divide(mean, spread, out=gradient)
+    change *= size * (1 - mean_decay) / unit
     weights -= change
-    gradient[:] = 0
+    # Unlike zero, this keeps idle weights' moments away from subnormal numbers, which are very slow.
+    gradient.fill(1e-12)
 
 
-def _softmaxes(layers: dict[str, np.ndarray], at_root: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and the biases, or their gradients, by softmax: of the root alone, or of all the others."""
-    if at_root:
-        return layers["classes"][None], layers["class_bias"][None]
-    return layers["members"], layers["member_bias"]
+class _Choice:
+    """One step on the paths of the windows from ``first`` on, by the softmaxes of the layer ``name``.
 
+    ``outputs`` numbers the choices through all these softmaxes. Windows that share a softmax should be neighbours.
+    """
 
-class _Choice:
-    """One step on the paths of the windows from ``first`` on: that to ``places``, whose parents are in rising order."""
-
-    def __init__(self, layers: dict[str, np.ndarray], hidden: np.ndarray, first: int, places: np.ndarray):
-        width = len(layers["class_bias"])
-        parents, answers = np.divmod(places - 1, width)
-        self.first, self.hidden, self.at_root = first, hidden[first:], parents[0] == 0
-        self.weights, biases = _softmaxes(layers, self.at_root)
-        numbers = np.maximum(parents - 1, 0)
-        starts = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1).tolist()]
-        self.rows_of = dict(zip(numbers[starts].tolist(), map(slice, starts, [*starts[1:], None])))
-        self.answers = np.arange(0, width * len(places), width) + answers
-
-        logits = np.empty((len(places), width), hidden.dtype)
-        for number, rows in self.rows_of.items():
+    def __init__(self, layers: dict[str, np.ndarray], name: str, hidden: np.ndarray, first: int, outputs: np.ndarray):
+        self.name, self.weights, self.first, self.hidden = name, layers[name], first, hidden[first:]
+        width = self.weights.shape[2]
+        self.numbers = outputs // width
+        starts = [0, *(np.flatnonzero(self.numbers[1:] != self.numbers[:-1]) + 1).tolist()]
+        self.runs = list(zip(self.numbers[starts].tolist(), map(slice, starts, [*starts[1:], None])))
+        self.answers = (np.arange(len(outputs)) - self.numbers) * width + outputs
+
+        logits = np.empty((len(outputs), width), hidden.dtype)
+        for number, rows in self.runs:
             self.hidden[rows].dot(self.weights[number], logits[rows])
-        logits += biases[numbers[0]] if len(starts) == 1 else biases.take(numbers, axis=0)
         # The hidden layer is bounded, so the logits are too small for the exponential to overflow.
         self.odds = np.exp(logits, out=logits)
         self.sums = self.odds @ np.ones(width, hidden.dtype)
@@ -188,22 +231,18 @@ class _Choice:
     def add_gradient(self, by_layer: dict[str, np.ndarray], weight: float) -> np.ndarray:
         """Add the gradient of these softmaxes and return that of the hidden layer. This uses up the step."""
         self.odds.reshape(-1)[self.answers] -= self.sums
-        # The errors are the odds times these scales, which are cheaper to apply to the narrow hidden layer.
-        scales = weight / self.sums
-        spread = np.repeat(scales, self.hidden.shape[1]).reshape(self.hidden.shape)
-        scaled, hidden_errors = self.hidden * spread, np.empty_like(self.hidden)
-        by_weights, by_biases = _softmaxes(by_layer, self.at_root)
-        for number, rows in self.rows_of.items():
-            odds, by_weight, by_bias = self.odds[rows], by_weights[number], by_biases[number]
-            by_weight += scaled[rows].T.dot(odds)
-            by_bias += scales[rows].dot(odds)
-            odds.dot(self.weights[number].T, hidden_errors[rows])
-        hidden_errors *= spread
+        self.odds *= np.repeat(weight / self.sums, self.odds.shape[1]).reshape(self.odds.shape)
+        by_weights, backwards = by_layer[self.name], self.weights[:, :-1].mT
+        hidden_errors = np.empty((len(self.odds), backwards.shape[2]), self.odds.dtype)
+        for number, rows in self.runs:
+            errors, by_weight = self.odds[rows], by_weights[number]
+            by_weight += self.hidden[rows].T.dot(errors)
+            errors.dot(backwards[number], hidden_errors[rows])
         return hidden_errors
 
 
 class _Pass:
-    """One pass over windows that are sorted by the class or subclass that holds their token."""
+    """One pass over windows that are sorted by the group, in a class or subclass, that holds their token."""
 
     def __init__(self, layers: dict[str, np.ndarray], windows: np.ndarray):
         self.layers, self.neighbours, self.tokens = layers, windows[:, :-1], windows[:, -1]
@@ -213,13 +252,17 @@ class _Pass:
         np.tanh(self.hidden, out=self.hidden)
 
     def choices(self) -> Iterator[_Choice]:
-        """The steps from the tokens up to the root. The first windows have the shortest paths, and wait below it."""
-        width = len(self.layers["class_bias"])
-        places = self.tokens + len(self.layers["members"]) + 1
-        while (first := np.count_nonzero(places <= width)) < len(places):
-            yield _Choice(self.layers, self.hidden, first, places[first:])
-            places[first:] = (places[first:] - 1) // width
-        yield _Choice(self.layers, self.hidden, 0, places)
+        """The steps from the tokens up to the root. The first windows have the shortest paths, and wait in a class."""
+        width, _, n_groups = self.layers["member_groups"].shape
+        with_one = np.concatenate([self.hidden, np.ones_like(self.hidden[:, :1])], axis=1)
+        # These count the places from the first member of a class, so a subclass has its own number.
+        outputs = self.tokens + len(self.layers["submembers"])
+        while (first := np.count_nonzero(outputs < width**2)) < len(outputs):
+            yield (choice := _Choice(self.layers, "submembers", with_one, first, outputs[first:] - width**2))
+            outputs[first:] = choice.numbers
+        for name in ("members", "member_groups", "classes", "class_groups") if n_groups > 1 else ("members", "classes"):
+            yield (choice := _Choice(self.layers, name, with_one, 0, outputs))
+            outputs = choice.numbers
 
     def log_probabilities(self) -> np.ndarray:
         logs = np.zeros(len(self.hidden), self.hidden.dtype)
@@ -229,13 +272,12 @@ class _Pass:
 
     def add_gradient(self, by_layer: dict[str, np.ndarray], weight: float) -> None:
         """Add ``weight`` times the gradient of each window's negative log-probability."""
-        choices = self.choices()
-        hidden_errors = next(choices).add_gradient(by_layer, weight)
-        for choice in choices:
+        hidden_errors = np.zeros_like(self.hidden)
+        for choice in self.choices():
             hidden_errors[choice.first :] += choice.add_gradient(by_layer, weight)
         hidden_errors *= 1 - self.hidden**2
         by_layer["hidden"] += self.inputs.T @ hidden_errors
-        by_layer["hidden_bias"] += hidden_errors.sum(axis=0)
+        by_layer["hidden_bias"] += np.ones_like(hidden_errors[:, 0]) @ hidden_errors
         _add_to_rows(by_layer["embeddings"], self.neighbours, hidden_errors @ self.layers["hidden"].T)
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sunweave.llm import queries
+from sunweave.llm import queries, window_network
 from sunweave.llm.masked_lm import MaskedTraining, score_pseudo_likelihood, train_masked_model
 from sunweave.llm.window_network import NetworkShape, WindowNetwork
 from sunweave.llm.words import Words
@@ -148,3 +148,47 @@ def test_paths_of_unequal_length_give_a_distribution_and_its_gradient(n_subclass
 
     slopes = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(len(weights))]
     assert WindowNetwork(shape, weights).gradient(windows) == pytest.approx(slopes, abs=1e-6)
+
+
+@pytest.mark.parametrize("n_classes, n_subclasses", [(4, 1), (4, 21), (6, 2)])
+def test_choosing_by_groups_gives_a_distribution_and_its_gradient(n_classes, n_subclasses):
+    shape, draw = NetworkShape(1, 2, 2, n_classes, n_subclasses), np.random.default_rng(3)
+    counts = draw.integers(50, size=shape.n_ids)
+    every_token = np.array([[9, 2, token] for token in range(shape.n_ids)])
+    untrained = WindowNetwork.from_counts(shape, counts, seed=0)
+    shares = (counts + 0.1) / (counts + 0.1).sum()
+    assert np.exp(untrained.log_probabilities(every_token)) == pytest.approx(shares, rel=1e-5)
+
+    weights, windows = draw.normal(0, 0.5, len(untrained.weights)), draw.integers(shape.n_ids, size=(60, 3))
+    assert np.exp(WindowNetwork(shape, weights).log_probabilities(every_token)).sum() == pytest.approx(1)
+
+    def loss(shift: np.ndarray) -> float:
+        return -WindowNetwork(shape, weights + shift).log_probabilities(windows).mean()
+
+    slopes = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(len(weights))]
+    assert WindowNetwork(shape, weights).gradient(windows) == pytest.approx(slopes, abs=1e-6)
+
+
+def test_a_frequent_token_of_a_large_vocabulary_takes_few_logits(monkeypatch):
+    shape, sizes, exp = NetworkShape(n_subclasses=200), [], np.exp
+    large = WindowNetwork.from_counts(shape, np.ones(shape.n_ids), seed=0)
+    monkeypatch.setattr(np, "exp", lambda logits, **options: sizes.append(logits.size) or exp(logits, **options))
+    large.log_probabilities(np.array([[9, 2, 5, 0, 7]]))
+    assert sum(sizes) == 32
+
+
+def test_rare_tokens_take_fewer_updates_and_learn_as_much(monkeypatch):
+    shape, sizes, step = NetworkShape(n_subclasses=200), [], window_network._adam_step
+    ids = np.random.default_rng(4).zipf(1.3, 30_000) % shape.n_ids
+    windows = shape.windows(ids, np.array([0, len(ids)]))
+    start = WindowNetwork.from_counts(shape, np.ones(shape.n_ids), seed=0)
+    monkeypatch.setattr(window_network, "_adam_step", lambda part, *rest: sizes.append(len(part)) or step(part, *rest))
+
+    def gain() -> float:
+        sizes.clear()
+        return (start.trained(windows, 0.002, 0).log_probabilities(windows) - start.log_probabilities(windows)).mean()
+
+    at_every_step, n_updates = gain(), sum(sizes)
+    monkeypatch.setattr(window_network, "_WINDOWS_PER_GATHERED_STEP", 16, raising=False)
+    assert gain() == pytest.approx(at_every_step, rel=0.02) and at_every_step > 1
+    assert sum(sizes) < n_updates / 2
