@@ -239,3 +239,24 @@ def test_training_tasks_are_bounded_and_come_in_whole_waves(spark, rows_per_core
     plan = plan_of(TrainingSet(rows, FeatureLayout(["uv_idx"], {}))._points)
     n_tasks = int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
     assert n_tasks % cores == 0 and rows_per_core * cores / n_tasks <= 500_000
+
+
+def test_a_large_set_takes_a_byte_per_value_and_fits_as_well(spark, monkeypatch):
+    noise = {f"noise_{n}": F.rand(n) for n in range(38)}
+    rows = spark.range(4000).selectExpr("id AS row_id", "id % 4 AS cluster_no", "id / 4D AS uv_idx").withColumns(noise)
+    rows = rows.withColumn("nins", F.expr("uv_idx + 500 * (cluster_no % 2)"))
+    layout = FeatureLayout(["cluster_code", "uv_idx", *noise], {}, range(4), 0)
+    settings = settings_for("absolute", n_trees=1, max_depth=4)
+
+    def on_disk() -> dict[int, int]:
+        return {kept.id(): kept.diskSize() for kept in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    (exact,) = TrainingSet(rows, layout).fit("small", settings).staged_errors(rows)
+    monkeypatch.setattr("sunweave.models.boosted._SMALL_ROWS_PER_CORE", 1)
+    earlier = on_disk()
+    with TrainingSet(rows, layout) as large:
+        assert large.fit("large", settings).staged_errors(rows) == pytest.approx([exact], rel=0.02)
+        assert 0 < sum(size for number, size in on_disk().items() if number not in earlier) < 4000 * (40 + 30)
+        for max_bins, n_values in ((256, 256), (257, 4000)):
+            points = large._labelled_points(settings_for("squared", max_bins=max_bins), 1.0).collect()
+            assert len(points) == 4000 and len({vector[1] for _, vector in points}) == n_values
