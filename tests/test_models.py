@@ -260,3 +260,23 @@ def test_a_large_set_takes_a_byte_per_value_and_fits_as_well(spark, monkeypatch)
         for max_bins, n_values in ((256, 256), (257, 4000)):
             points = large._labelled_points(settings_for("squared", max_bins=max_bins), 1.0).collect()
             assert len(points) == 4000 and len({vector[1] for _, vector in points}) == n_values
+
+
+def test_a_large_fit_lets_go_of_earlier_shuffles(spark, made_up_rows, training_set, monkeypatch):
+    monkeypatch.setattr("sunweave.models.boosted._SMALL_ROWS_PER_CORE", 1)
+    large = TrainingSet(made_up_rows, training_set.layout)
+    shuffled = spark.range(9).repartition(2).select(F.rand(0))
+    shuffled.collect()
+    source = shuffled._jdf.rdd()
+    while source.getClass().getSimpleName() != "ShuffledRowRDD":
+        source = source.dependencies().head().rdd()
+    number, outputs = source.dependency().shuffleId(), spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    # What has lived through a full collection is only freed by another one.
+    spark._jvm.System.gc()
+    assert outputs.containsShuffle(number)
+    del shuffled, source
+    large.fit("squared", settings_for("squared", n_trees=1, max_depth=1))
+    deadline = time.monotonic() + 60
+    while outputs.containsShuffle(number) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not outputs.containsShuffle(number)
