@@ -1,5 +1,7 @@
 """Holding out sites and clustering them."""
 
+import gzip
+
 import numpy as np
 import pytest
 
@@ -114,3 +116,11 @@ def test_the_sweep_describes_each_fit(spark, data_dir):
         assert len(clusters) == k and (np.bincount(distances.argmin(axis=1)) == clusters.n_sites).all()
         assert clusters.sum_sq.sum() == pytest.approx(distances.min(axis=1).sum())
     assert sweep.groupby("k").sum_sq.sum().is_monotonic_decreasing
+
+
+def test_a_compressed_split_has_the_same_lines_in_less_room(spark, data_dir, tmp_path):
+    for file_format in ("csv", "csv.gz"):
+        split_sites(Tables(spark, data_dir).source("pv_train"), str(tmp_path), file_format=file_format)
+    plain, packed = ([path.read_bytes() for path in tmp_path.glob(f"train/*/*.{end}")] for end in ("csv", "csv.gz"))
+    assert sorted(b"".join(map(gzip.decompress, packed)).splitlines()) == sorted(b"".join(plain).splitlines())
+    assert sum(map(len, packed)) < sum(map(len, plain)) / 2
