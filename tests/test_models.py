@@ -21,6 +21,7 @@ from sunweave.plans.experiments import cross_validate
 from sunweave.plans.training import train_models
 from sunweave.queries import models, sql, streams
 from sunweave.queries.tables import Tables
+from sunweave.sources.observations import read_observations
 from sunweave.sources.versions import MissingOutputError
 from tests.accuracy import assert_accurate, assert_complete_submission, assert_rows_of
 from tests.builders import plan_of
@@ -280,3 +281,10 @@ def test_a_large_fit_lets_go_of_earlier_shuffles(spark, made_up_rows, training_s
     while outputs.containsShuffle(number) and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not outputs.containsShuffle(number)
+
+
+def test_the_run_that_later_jobs_build_on_keeps_its_split_compressed(spark, data_dir):
+    run = models.fitted_run(Tables(spark, data_dir))
+    run.split()
+    files = read_observations(spark, f"{run.split_dir}/train").inputFiles()
+    assert {path.rpartition(".")[2] for path in files} == {"gz"}
