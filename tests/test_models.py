@@ -17,7 +17,7 @@ from sunweave.operators.alignment import FeatureLayout
 from sunweave.operators.blending import FAMILIES
 from sunweave.operators.holdout import site_folds
 from sunweave.plans.clustering import ClusterFolder
-from sunweave.plans.experiments import cross_validate
+from sunweave.plans.experiments import _join_in_runs, cross_validate
 from sunweave.plans.training import train_models
 from sunweave.queries import models, sql, streams
 from sunweave.queries.tables import Tables
@@ -288,3 +288,11 @@ def test_the_run_that_later_jobs_build_on_keeps_its_split_compressed(spark, data
     run.split()
     files = read_observations(spark, f"{run.split_dir}/train").inputFiles()
     assert {path.rpartition(".")[2] for path in files} == {"gz"}
+
+
+def test_peer_means_are_joined_without_sorting_or_scattering_the_rows(spark, made_up_rows, small_blocks):
+    peers = spark.range(0, 4000, 3).selectExpr("id AS row_id", "2D * id AS peer_nins")
+    joined = _join_in_runs(made_up_rows, peers)
+    assert "Sort" not in plan_of(joined) and plan_of(joined).count("Exchange") == 2
+    assert_same_rows(joined, made_up_rows.join(peers, "row_id", "left"))
+    assert joined.selectExpr("spark_partition_id()", "row_id div 8").distinct().count() == 3000 / 8
