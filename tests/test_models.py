@@ -296,3 +296,22 @@ def test_peer_means_are_joined_without_sorting_or_scattering_the_rows(spark, mad
     assert "Sort" not in plan_of(joined) and plan_of(joined).count("Exchange") == 2
     assert_same_rows(joined, made_up_rows.join(peers, "row_id", "left"))
     assert joined.selectExpr("spark_partition_id()", "row_id div 8").distinct().count() == 3000 / 8
+
+
+@pytest.mark.parametrize("rows_per_core, n_at_once", [(800_000, 2), (1, 1)])
+def test_folds_run_side_by_side_only_if_they_fit_in_memory(spark, data_dir, monkeypatch, rows_per_core, n_at_once):
+    running, seen = [], []
+
+    def stop_early(rows):
+        running.append(rows)
+        time.sleep(2)
+        seen.append(len(running))
+        running.pop()
+        raise InterruptedError
+
+    monkeypatch.setattr("sunweave.plans.experiments._FOLD_ROWS_PER_CORE", rows_per_core, raising=False)
+    monkeypatch.setattr("sunweave.plans.experiments.hourly_means", stop_early)
+    tables = Tables(spark, data_dir)
+    with pytest.raises(InterruptedError):
+        cross_validate(tables.train, tables.centroids, settings_for("squared"), n_folds=2)
+    assert max(seen) == n_at_once
