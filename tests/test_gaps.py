@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunweave.operators.blocks import BLOCK, MOST_ROWS_PER_BLOCK, Blocks, block_count, number_rows
 from sunweave.operators.fills import fill_across_sites, fill_within_site
-from sunweave.operators.gaps import FillRule, fill_gaps
+from sunweave.operators.gaps import FillRule, _leading_patterns, fill_gaps
 from sunweave.operators.ordering import in_file_order, in_site_order
 from sunweave.session import small_table
 from sunweave.storage import checkpoint
@@ -184,3 +184,14 @@ def test_rows_that_grow_wide_are_filled_in_smaller_blocks(spark, monkeypatch):
     filled = fill_gaps(rows, ["dense", *derived], RULES["later in group"], lambda some: some.withColumns(derived))
     sizes = filled.groupBy(F.spark_partition_id()).agg(F.count("derived_0").alias("n")).collect()
     assert [size.n for size in sizes] == [100] * 10
+
+
+def test_donors_are_found_without_sorting_what_a_task_reads(spark):
+    times, ids = (at(-10**6), at(0), at(1 / 3.6e9), None), (-(2**63), -1, 0, 2**63 - 1, None)
+    keys = [(time, row_id) for time in times for row_id in ids]
+    for some in (keys, keys[8:11], keys[16:19]):
+        rows = small_table(spark, [(row_id, "a", time, 1.0, None, None, None) for time, row_id in some[::-1]], SCHEMA)
+        patterns = _leading_patterns(rows, VALUES, Blocks(rows, ("site", "time", "row_id"), n_blocks=1))
+        assert "Sort" not in plan_of(patterns).rpartition("Exchange")[2]
+        ((first, last),) = patterns.select("first", "last").collect()
+        assert [(end.value_1, end.value_2) for end in (first, last)] == [some[0], some[-1]]
