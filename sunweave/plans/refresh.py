@@ -76,8 +76,4 @@ class ObservationHistory:
 
     def refresh_fill(self) -> None:
         """Store the readings filled within their sites or, if they exist, repair the rows that merges have affected."""
-
-        def repaired(changes: DataFrame) -> DataFrame:
-            return self.filled.repairs(checkpoint(self.readings.matching(changes.select(*READING_KEY).distinct())))
-
-        self.filled.follow(self.readings, self.filled.fill.initial, repaired)
+        self.filled.follow(self.readings, self.filled.fill.initial, self.filled.repairs, rebalance=False)

@@ -13,7 +13,8 @@ from sunweave.queries import revisions
 from sunweave.queries.tables import Tables
 from sunweave.session import small_table
 from sunweave.sources.filled import FilledTable
-from tests.builders import at, column, messages, observations, plan_of
+from sunweave.sources.stored import KeyedTable
+from tests.builders import at, column, messages, n_rows_shuffled, observations, plan_of
 from tests.compare import assert_same_rows, run_sql
 
 READING = "pv_id string, obs_time timestamp_ntz, n int, a double, b double, c double"
@@ -135,3 +136,43 @@ def test_the_history_is_sorted_in_blocks_not_in_the_tasks_that_read_it(spark, sm
     assert "Sort" not in plan_of(history).partition("Exchange")[2]
     assert column(history, "nins", "obs_time") == list(range(70))
     assert history.selectExpr("spark_partition_id() AS task").groupBy("task").count().where("count = 10").count() == 7
+
+
+def sparse_readings(spark):
+    """Five sites with eight days of readings; ``b`` is measured days apart and ``c`` only once."""
+    return spark.range(4000).selectExpr(
+        "string(id % 5) AS pv_id",
+        "timestamp_ntz '2024-06-01' + make_dt_interval(0, 0, 3 * int(id)) AS obs_time",
+        "if(id % 7 < 4, double(id), null) AS a",
+        "if(id % 333 = 0, double(id), null) AS b",
+        "if(id = 2000, 1D, null) AS c",
+    )
+
+
+def test_the_first_fill_leaves_each_task_with_few_days(spark, small_blocks):
+    readings = sparse_readings(spark)
+    filled = SiteFill(["a", "b", "c"]).initial(readings)
+    assert filled.selectExpr("spark_partition_id()", "date(obs_time)").distinct().count() < 7 + 9
+    assert_same_rows(filled, SiteFill(["a", "b", "c"], ["n"]).initial(readings.selectExpr("*", "0 AS n")).drop("n"))
+
+
+def test_large_updates_do_not_shuffle_the_rows_that_they_leave_alone(spark, tmp_path, monkeypatch, no_broadcast):
+    monkeypatch.setattr("sunweave.sources.stored._SMALL_UPDATE_BYTES", 0, raising=False)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(5000).selectExpr("id", "0 AS value"))
+    table.upsert(spark.range(4950, 5050).selectExpr("id", "1 AS value"))
+    assert n_rows_shuffled(table.read()) < 200
+    assert n_rows_shuffled(table.matching(spark.range(10))) < 200
+    assert column(table.read(), "value", "id") == [0] * 4950 + [1] * 100
+
+
+def test_repairs_stay_exact_with_crowded_key_filters(spark, tmp_path, monkeypatch, no_broadcast, small_blocks):
+    monkeypatch.setattr("sunweave.sources.stored._SMALL_UPDATE_BYTES", 0)
+    monkeypatch.setattr("sunweave.operators.lookup._MOST_FILTER_WORDS", 1)
+    fill, readings = SiteFill(["a", "b", "c"]), sparse_readings(spark)
+    late = "pv_id < '3' AND day(obs_time) = 5 AND hour(obs_time) < 5"
+    table = FilledTable(spark, str(tmp_path), fill.keys, fill)
+    wrong = readings.where(f"{late} AND a IS NULL").fillna(-1.0)
+    table.upsert(fill.initial(readings.where(f"NOT ({late})").union(wrong)))
+    table.upsert(table.repairs(readings.where(late)))
+    assert_same_rows(table.read().drop(CHANGED, FIRST_VALUES), fill.initial(readings).drop(CHANGED, FIRST_VALUES))
