@@ -315,3 +315,49 @@ def test_folds_run_side_by_side_only_if_they_fit_in_memory(spark, data_dir, monk
     with pytest.raises(InterruptedError):
         cross_validate(tables.train, tables.centroids, settings_for("squared"), n_folds=2)
     assert max(seen) == n_at_once
+
+
+@pytest.fixture
+def from_bins(monkeypatch):
+    """Treat every new training set as too large for MLlib's copies."""
+    monkeypatch.setattr("sunweave.models.boosted._MOST_ROWS_FOR_MLLIB", 0, raising=False)
+
+
+@pytest.mark.parametrize("family, log_target", [("squared", True), ("absolute", False)])
+def test_very_many_rows_fit_as_well_without_wide_copies(
+    spark, made_up_rows, training_set, from_bins, monkeypatch, tmp_path, family, log_target
+):
+    settings = settings_for(family, n_trees=3, max_depth=3, log_target=log_target)
+    expected = training_set.fit(family, settings)
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *arguments: pytest.fail("MLlib must not copy the rows"))
+    store = ModelStore(spark, str(tmp_path))
+    (model,) = train_models(made_up_rows, training_set.layout, {family: settings}, store)
+    assert model.label_unit == expected.label_unit
+    assert model.staged_errors(made_up_rows) == pytest.approx(expected.staged_errors(made_up_rows), rel=0.15)
+    assert_same_rows(score(made_up_rows, store.load_all()), score(made_up_rows, [model]))
+    assert store.importances(family).where("importance = 0").collect() == [("constant", 0.0, 3)]
+
+
+def test_trees_from_bins_equal_those_of_mllib_where_every_value_has_a_bin(made_up_rows, training_set, monkeypatch):
+    rows = made_up_rows.withColumn("uv_idx", F.floor(F.col("uv_idx") / 50).cast("double"))
+    settings = settings_for("leafwise", n_trees=3, max_depth=3, row_share=1.0, feature_share=1.0)
+    expected = TrainingSet(rows, training_set.layout).fit("leafwise", settings)
+    monkeypatch.setattr("sunweave.models.boosted._MOST_ROWS_FOR_MLLIB", 0)
+    model = TrainingSet(rows, training_set.layout).fit("leafwise", settings)
+    assert model.staged_errors(rows) == pytest.approx(expected.staged_errors(rows))
+    assert np.allclose(model.trees.featureImportances.toArray(), expected.trees.featureImportances.toArray())
+    assert_same_rows(score(rows, [model]), score(rows, [expected]))
+
+
+def test_trees_from_bins_keep_to_the_leaf_limit_however_rows_are_stored_and_summed(
+    made_up_rows, training_set, from_bins, monkeypatch
+):
+    settings = settings_for("leafwise", "full", n_trees=2, max_leaves=8)
+    with TrainingSet(made_up_rows.coalesce(1), training_set.layout) as whole:
+        expected = whole.fit("leafwise", settings)
+    monkeypatch.setattr("sunweave.models.histograms._UNSHUFFLED_SUMS_BYTES", 1)
+    monkeypatch.setattr("sunweave.models.histograms._TREES_PER_CHECKPOINT", 1)
+    with TrainingSet(made_up_rows.repartition(3).sortWithinPartitions("nins"), training_set.layout) as shuffled:
+        model = shuffled.fit("leafwise", settings)
+    assert all(3 < (tree.numNodes + 1) // 2 <= 8 for tree in model.trees.trees)
+    assert model.trees.toDebugString == expected.trees.toDebugString
