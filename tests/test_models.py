@@ -361,3 +361,20 @@ def test_trees_from_bins_keep_to_the_leaf_limit_however_rows_are_stored_and_summ
         model = shuffled.fit("leafwise", settings)
     assert all(3 < (tree.numNodes + 1) // 2 <= 8 for tree in model.trees.trees)
     assert model.trees.toDebugString == expected.trees.toDebugString
+
+
+def test_a_step_that_built_large_tables_releases_their_shuffles(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("sunweave.plans.forecast._LARGE_TABLES_BYTES", 0, raising=False)
+    context, last_shuffles = spark.sparkContext._jsc.sc(), []
+
+    def after_the_write(*arguments):
+        last_shuffles.append(context.newShuffleId() - 1)
+        # What has lived through a full collection is only freed by another one.
+        spark._jvm.System.gc()
+
+    monkeypatch.setattr("sunweave.plans.clustering.verify_rows_kept", after_the_write)
+    Tables(spark, data_dir).forecast("released", val_ratio=0, test_path=None).cluster()
+    (number,), outputs, deadline = last_shuffles, context.env().mapOutputTracker(), time.monotonic() + 30
+    while outputs.containsShuffle(number) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not outputs.containsShuffle(number)
