@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from sunweave.sources.stored import Snapshot
+from sunweave.storage import spill
 from tests.compare import assert_same_rows
 
 
@@ -34,3 +35,9 @@ def test_a_snapshot_compresses_what_its_sites_share(spark, readings, tmp_path):
     snapshot.build_once(lambda: rows, "first")
     assert stored_bytes(snapshot.read()) < 0.6 * plain_bytes(rows, tmp_path, "zstd")
     assert_same_rows(snapshot.read(), rows)
+
+
+def test_a_copy_for_several_scans_is_compact(readings, tmp_path):
+    copy = spill(readings, "input")
+    assert stored_bytes(copy) < 0.6 * plain_bytes(readings, tmp_path)
+    assert_same_rows(copy, readings)
