@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from sunweave.models import histograms
 from sunweave.models.boosted import TrainingSet, score
 from sunweave.models.settings import SIZES, settings_for
 from sunweave.models.store import ModelStore
@@ -378,3 +379,18 @@ def test_a_step_that_built_large_tables_releases_their_shuffles(spark, data_dir,
     while outputs.containsShuffle(number) and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not outputs.containsShuffle(number)
+
+
+def test_a_level_frees_the_shuffle_of_its_sums_at_once(spark, made_up_rows, training_set, from_bins, monkeypatch):
+    context, sums, is_kept = spark.sparkContext._jsc.sc(), histograms._Grower.sums, []
+
+    def watched_sums(*arguments):
+        summed = sums(*arguments)
+        is_kept.append(context.env().mapOutputTracker().containsShuffle(context.newShuffleId() - 1))
+        return summed
+
+    monkeypatch.setattr(histograms, "_UNSHUFFLED_SUMS_BYTES", 1)
+    monkeypatch.setattr(histograms._Grower, "sums", watched_sums)
+    with TrainingSet(made_up_rows.coalesce(2), training_set.layout) as binned:
+        binned.fit("squared", settings_for("squared", n_trees=1, max_depth=3))
+    assert is_kept == [False] * 3
