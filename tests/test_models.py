@@ -394,3 +394,16 @@ def test_a_level_frees_the_shuffle_of_its_sums_at_once(spark, made_up_rows, trai
     with TrainingSet(made_up_rows.coalesce(2), training_set.layout) as binned:
         binned.fit("squared", settings_for("squared", n_trees=1, max_depth=3))
     assert is_kept == [False] * 3
+
+
+@pytest.mark.parametrize("shape", [(1, 1, 2), (4, 16, 32), (5, 3, 33), (3, 1, 128)])
+def test_features_summed_in_pairs_keep_their_own_sums(shape):
+    (n_features, n_leaves, n_bins), draw = shape, np.random.default_rng(0)
+    bins, rows = draw.integers(n_bins, size=(n_features, 900), dtype=np.uint8), np.arange(0, 900, 3)
+    leaves, values = draw.integers(n_leaves, size=300), 1 + 1j * draw.integers(-99, 99, size=300)
+    expected = np.zeros(shape, complex)
+    for row, leaf, value in zip(rows, leaves, values):
+        expected[range(n_features), leaf, bins[:, row]] += 2 * value
+    blocks = [histograms._Terms(bins, rows, leaves * n_bins, values)] * 2
+    assert np.array_equal(histograms._sum_in_pairs(blocks, *shape), expected)
+    assert np.array_equal(histograms._sum_singly(blocks, *shape), expected)
