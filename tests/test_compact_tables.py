@@ -5,6 +5,8 @@ from urllib.parse import urlparse
 
 import pytest
 
+from sunweave.plans.split import read_split, split_sites
+from sunweave.sources.observations import Source
 from sunweave.sources.stored import Snapshot
 from sunweave.storage import spill
 from tests.compare import assert_same_rows
@@ -41,3 +43,12 @@ def test_a_copy_for_several_scans_is_compact(readings, tmp_path):
     copy = spill(readings, "input")
     assert stored_bytes(copy) < 0.6 * plain_bytes(readings, tmp_path)
     assert_same_rows(copy, readings)
+
+
+def test_a_parquet_split_is_smaller_than_its_source(spark, readings, tmp_path, monkeypatch):
+    monkeypatch.setattr("sunweave.plans.split.use_all_cores", lambda scan, key: scan)
+    source_bytes, source = plain_bytes(readings, tmp_path), Source(spark, str(tmp_path / "plain"))
+    split_sites(source, str(tmp_path / "split"), file_format="parquet")
+    train, val = (side.rows for side in read_split(spark, str(tmp_path / "split")).values())
+    assert stored_bytes(train) + stored_bytes(val) < 0.6 * source_bytes
+    assert_same_rows(train.unionByName(val), source.rows)
