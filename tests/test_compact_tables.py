@@ -7,7 +7,7 @@ import pytest
 
 from sunweave.plans.split import read_split, split_sites
 from sunweave.sources.observations import Source
-from sunweave.sources.stored import Snapshot
+from sunweave.sources.stored import KeyedTable, Snapshot
 from sunweave.storage import spill
 from tests.compare import assert_same_rows
 
@@ -52,3 +52,10 @@ def test_a_parquet_split_is_smaller_than_its_source(spark, readings, tmp_path, m
     train, val = (side.rows for side in read_split(spark, str(tmp_path / "split")).values())
     assert stored_bytes(train) + stored_bytes(val) < 0.6 * source_bytes
     assert_same_rows(train.unionByName(val), source.rows)
+
+
+def test_a_keyed_table_is_compact(spark, readings, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["row_id"])
+    table.create(lambda: readings, rebalance=False)
+    assert stored_bytes(table.read()) < 0.6 * plain_bytes(readings, tmp_path)
+    assert_same_rows(table.read(), readings)
