@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from sunweave.plans.split import read_split, split_sites
+from sunweave.queries.models import leak_free_model_job
 from sunweave.sources.observations import Source
 from sunweave.sources.stored import KeyedTable, Snapshot
 from sunweave.storage import spill
@@ -59,3 +60,16 @@ def test_a_keyed_table_is_compact(spark, readings, tmp_path):
     table.create(lambda: readings, rebalance=False)
     assert stored_bytes(table.read()) < 0.6 * plain_bytes(readings, tmp_path)
     assert_same_rows(table.read(), readings)
+
+
+def test_the_leak_is_measured_on_a_compact_copy(spark, data_dir, monkeypatch):
+    files = []
+
+    def stop_before_training(rows, *arguments):
+        files.extend(rows.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr("sunweave.plans.experiments.TrainingSet", stop_before_training)
+    with pytest.raises(InterruptedError):
+        leak_free_model_job(spark, data_dir)
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
