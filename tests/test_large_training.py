@@ -1,5 +1,7 @@
 """Very many rows are kept once for all fits, and summed with as few additions as possible. The rows are made up."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from sunweave.models import histograms
 from sunweave.models.boosted import TrainingSet
 from sunweave.models.settings import settings_for
 from sunweave.operators.alignment import FeatureLayout
+from sunweave.operators.blending import FAMILIES
+from sunweave.session import run_for_each
 
 LAYOUT = FeatureLayout([f"noise_{n}" for n in range(60)], {})
 
@@ -44,3 +48,22 @@ def test_residuals_are_never_paired_with_other_rows(noisy_rows, monkeypatch):
     monkeypatch.setattr(histograms, "_after_tree", for_other_rows)
     with pytest.raises(Exception, match="came back in another order"):
         TrainingSet(noisy_rows, LAYOUT).fit("squared", settings_for("squared", n_trees=2, max_depth=1))
+
+
+def test_the_families_grow_side_by_side_into_the_same_trees(spark, noisy_rows, monkeypatch):
+    monkeypatch.setattr("sunweave.models.boosted._SMALL_ROWS_PER_CORE", 1)
+    all_started, label_unit = threading.Barrier(len(FAMILIES)), TrainingSet._label_unit
+
+    def wait_for_the_others(*arguments):
+        all_started.wait(timeout=30)
+        return label_unit(*arguments)
+
+    with TrainingSet(noisy_rows, LAYOUT) as training_set:
+
+        def trees_of(family: str) -> str:
+            settings = settings_for(family, n_trees=2, max_depth=2, log_target=True)
+            return training_set.fit(family, settings).trees.toDebugString
+
+        alone = trees_of("squared")
+        monkeypatch.setattr(TrainingSet, "_label_unit", wait_for_the_others)
+        assert run_for_each(spark, trees_of, FAMILIES)["squared"] == alone
