@@ -2,11 +2,13 @@
 
 import threading
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sunweave.models import histograms
 from sunweave.models.boosted import TrainingSet
+from sunweave.models.bundles import bundle, unbundle
 from sunweave.models.settings import settings_for
 from sunweave.operators.alignment import FeatureLayout
 from sunweave.operators.blending import FAMILIES
@@ -67,3 +69,30 @@ def test_the_families_grow_side_by_side_into_the_same_trees(spark, noisy_rows, m
         alone = trees_of("squared")
         monkeypatch.setattr(TrainingSet, "_label_unit", wait_for_the_others)
         assert run_for_each(spark, trees_of, FAMILIES)["squared"] == alone
+
+
+@pytest.mark.parametrize("n_leaves, most_terms", [(1, 50), (4, 200), (300, 1000)])
+def test_features_of_the_hour_are_summed_once_per_hour_and_leaf(n_leaves, most_terms):
+    draw = np.random.default_rng(0)
+    by_hour = draw.integers(256, size=(30, 50), dtype=np.uint8)[:, draw.integers(50, size=3000)]
+    noise = draw.integers(256, size=(4, 3000), dtype=np.uint8)
+    lines = np.concatenate([noise[:3], by_hour, noise[3:]])
+    bundles = bundle(lines)
+    assert [own.features for own in bundles] == [list(range(3, 33)), [0, 1, 2, 33]]
+    assert np.array_equal(unbundle(bundles), lines) and np.array_equal(unbundle(bundles, [33, 4]), lines[[33, 4]])
+
+    rows, leaves = np.arange(0, 3000, 3), draw.integers(n_leaves, size=1000)
+    values, expected = 1 + 1j * draw.integers(-99, 99, size=1000), np.zeros((34, n_leaves, 256), complex)
+    for row, leaf, value in zip(rows, leaves, values):
+        expected[range(34), leaf, lines[:, row]] += value
+    terms = [histograms._terms(own, rows, leaves, values, n_leaves, 256) for own in bundles]
+    assert len(terms[0].values) <= most_terms
+    for own, own_terms in zip(bundles, terms):
+        summed = histograms._sum_singly([own_terms], len(own.features), n_leaves, 256)
+        assert np.array_equal(summed, expected[own.features])
+
+
+@pytest.mark.parametrize("shape", [(1, 1), (9, 1), (9, 100)])
+def test_constant_features_and_single_rows_survive_bundling(shape):
+    lines = np.full(shape, 255, np.uint8)
+    assert np.array_equal(unbundle(bundle(lines)), lines)
