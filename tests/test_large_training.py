@@ -96,3 +96,10 @@ def test_features_of_the_hour_are_summed_once_per_hour_and_leaf(n_leaves, most_t
 def test_constant_features_and_single_rows_survive_bundling(shape):
     lines = np.full(shape, 255, np.uint8)
     assert np.array_equal(unbundle(bundle(lines)), lines)
+
+
+def test_a_level_takes_one_task_per_core_however_many_files_there_are(spark, noisy_rows):
+    cores = spark.sparkContext.defaultParallelism
+    blocks = TrainingSet(noisy_rows.repartition(5 * cores), LAYOUT)._binned.blocks
+    assert blocks.getNumPartitions() == cores
+    assert blocks.map(lambda block: len(block.hashes)).sum() == 4000
