@@ -9,7 +9,10 @@ from sunweave.models.boosted import TrainingSet
 from sunweave.models.settings import settings_for
 from sunweave.operators.alignment import FeatureLayout
 from sunweave.plans.inference import infer
+from sunweave.plans.submissions import write_model_submissions, write_submission
 from sunweave.plans.training import predict, validate
+from sunweave.sources.observations import SubmissionForm
+from sunweave.storage import shared_folder
 from tests.compare import assert_same_rows
 
 
@@ -37,8 +40,22 @@ def stored_bytes(table) -> int:
     return sum(Path(urlparse(name).path).stat().st_size for name in table.inputFiles())
 
 
+def scratch_names(spark) -> set[str]:
+    return {path.name for path in Path(urlparse(shared_folder(spark)).path).iterdir()}
+
+
 def test_scored_rows_are_kept_compressed(readings, models, tmp_path):
     result, expected = infer(models, readings, readings, None, str(tmp_path), "searched"), predict(readings, models)
     for scored in (result.test, result.validation.rows, validate(readings, models).rows):
         assert 0 < stored_bytes(scored) < 6000 * 8
         assert_same_rows(scored.select(*expected.columns), expected)
+
+
+def test_a_submission_leaves_no_copy_of_its_form_behind(spark, readings, tmp_path):
+    form = SubmissionForm(readings.select("row_id", "pv_id", "nins"), ["row_id", "pv_id", "nins"])
+    predictions, earlier = readings.selectExpr("row_id", "uv_idx AS prediction"), scratch_names(spark)
+    blend = write_submission(form, predictions, str(tmp_path / "blend"))
+    each = write_model_submissions(form, predictions, {"only": "prediction"}, str(tmp_path / "each"))
+    assert scratch_names(spark) <= earlier
+    for written in (blend, each.drop("model_name")):
+        assert_same_rows(written, readings.selectExpr("row_id", "pv_id", "uv_idx AS nins"))
