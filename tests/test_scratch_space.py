@@ -8,7 +8,10 @@ import pytest
 from sunweave.models.boosted import TrainingSet
 from sunweave.models.settings import settings_for
 from sunweave.operators.alignment import FeatureLayout
+from sunweave.plans.config import RunConfig
+from sunweave.plans.forecast import ForecastRun
 from sunweave.plans.inference import infer
+from sunweave.plans.ingest import ingest_deliveries
 from sunweave.plans.submissions import write_model_submissions, write_submission
 from sunweave.plans.training import predict, validate
 from sunweave.sources.observations import SubmissionForm
@@ -59,3 +62,20 @@ def test_a_submission_leaves_no_copy_of_its_form_behind(spark, readings, tmp_pat
     assert scratch_names(spark) <= earlier
     for written in (blend, each.drop("model_name")):
         assert_same_rows(written, readings.selectExpr("row_id", "pv_id", "uv_idx AS nins"))
+
+
+def test_the_parsed_copy_of_a_csv_split_goes_with_the_cluster_step(spark, readings, tmp_path):
+    readings.write.parquet(train_path := str(tmp_path / "train"))
+    run = ForecastRun(spark, RunConfig(train_path, str(tmp_path / "run"), split_format="csv.gz", n_clusters=2))
+    earlier = scratch_names(spark)
+    run.run_steps(["split", "cluster"])
+    assert not [name for name in scratch_names(spark) - earlier if name.startswith("input")]
+    assert [run.clustered(side).rows.count() for side in ("train", "val")] == [5400, 600]
+    assert run.clusters.with_clusters(run.sources()["val"]).count() == 600
+
+
+def test_ingested_lines_leave_no_parsed_copy_behind(spark, data_dir, tmp_path):
+    lines, earlier = spark.read.parquet(f"{data_dir}/pv_csv_lines.parquet"), scratch_names(spark)
+    n_accepted = ingest_deliveries(lines, str(tmp_path)).observations.read().count()
+    folders = (Path(urlparse(shared_folder(spark)).path, name) for name in scratch_names(spark) - earlier)
+    assert sum(path.stat().st_size for folder in folders for path in folder.rglob("part-*")) < 200 * n_accepted
