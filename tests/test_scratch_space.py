@@ -5,17 +5,23 @@ from urllib.parse import urlparse
 
 import pytest
 
+from sunweave.functions.centroids import Centroids
 from sunweave.models.boosted import TrainingSet
 from sunweave.models.settings import settings_for
 from sunweave.operators.alignment import FeatureLayout
+from sunweave.operators.sites import site_clusters
 from sunweave.plans.config import RunConfig
 from sunweave.plans.forecast import ForecastRun
 from sunweave.plans.inference import infer
 from sunweave.plans.ingest import ingest_deliveries
 from sunweave.plans.submissions import write_model_submissions, write_submission
 from sunweave.plans.training import predict, validate
+from sunweave.schema import FEED_TYPES, UNLABELLED_TYPES
 from sunweave.sources.observations import SubmissionForm
 from sunweave.storage import shared_folder
+from sunweave.streaming.feed import LiveClusterMeans
+from sunweave.streaming.nowcast import Nowcast
+from sunweave.streaming.runner import read_stream, wait_for
 from tests.compare import assert_same_rows
 
 
@@ -79,3 +85,23 @@ def test_ingested_lines_leave_no_parsed_copy_behind(spark, data_dir, tmp_path):
     n_accepted = ingest_deliveries(lines, str(tmp_path)).observations.read().count()
     folders = (Path(urlparse(shared_folder(spark)).path, name) for name in scratch_names(spark) - earlier)
     assert sum(path.stat().st_size for folder in folders for path in folder.rglob("part-*")) < 200 * n_accepted
+
+
+def test_the_nowcast_keeps_a_batch_compressed_until_it_is_stored(spark, readings, models, tmp_path, monkeypatch):
+    readings.write.parquet(unlabelled := str(tmp_path / "readings"))
+    readings.withColumnRenamed("row_id", "msg_id").write.parquet(feed := str(tmp_path / "feed"))
+    centroids, update, sizes, releases = Centroids({0: (36.0, 128.0)}), Nowcast._update, [], []
+
+    def watched_update(job, batch, tag):
+        sizes.append(stored_bytes(batch))
+        update(job, batch, tag)
+
+    monkeypatch.setattr(Nowcast, "_update", watched_update)
+    monkeypatch.setattr("sunweave.streaming.nowcast._LARGE_BATCH_BYTES", 0, raising=False)
+    monkeypatch.setattr("sunweave.streaming.nowcast.release_shuffles", releases.append, raising=False)
+    means = LiveClusterMeans(spark, str(tmp_path / "means"), site_clusters(readings, centroids))
+    job = Nowcast(spark, str(tmp_path / "nowcast"), models, centroids, means)
+    wait_for(*job.follow(read_stream(spark, unlabelled, UNLABELLED_TYPES), read_stream(spark, feed, FEED_TYPES)))
+    assert 0 < sum(sizes) < 12_000 * 30 and len(releases) == len(sizes)
+    assert not [name for name in scratch_names(spark) if name.startswith("batch")]
+    assert_same_rows(job.read().select("row_id", "p_squared"), predict(readings, models).select("row_id", "p_squared"))
