@@ -6,16 +6,18 @@ one grows with the logarithm of their number. The tree's places are numbered lev
 take the last places in the order of their ids, so the lowest ids have the shortest paths.
 
 Every path passes the root and a class. In a tree with subclasses, these two pick a group of their choices and then one
-within it, which takes twice the square root of their number in logits.
+within it, which takes twice the square root of their number in logits. For a large batch, these four narrow softmaxes
+are joined side by side, so that a window takes one matrix product for all of them.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from sunweave.llm.arrays import ranges
+from sunweave.llm.arrays import bounds_of, ranges
 
 # A pass over so many logits stays in the processor's cache.
 _LOGITS_AT_ONCE = 2**17
@@ -23,6 +25,12 @@ _WEIGHTS_AT_ONCE = 2**15
 _USES_PER_UPDATE = 2
 _MOST_STEPS_PER_UPDATE = 8
 _WINDOWS_PER_GATHERED_STEP = 4096
+# Joining softmaxes copies their weights, which pays from this many windows for each joined matrix.
+_WINDOWS_PER_JOINED_MATRIX = 8
+# A matrix product first copies its factors, which costs more than multiplying this many rows one by one.
+_FEW_ROWS = 12
+# Up to this many short runs are multiplied in less time than it takes to stack them.
+_FEW_RUNS = 64
 
 
 @dataclass(frozen=True)
@@ -82,12 +90,13 @@ class NetworkShape:
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token of the texts between ``bounds``, the ids of its neighbours and then its own."""
-        places = ranges(bounds[:-1] + self.radius * np.arange(1, len(bounds)), np.diff(bounds))
-        padded = np.full(len(ids) + self.radius * len(bounds), self.n_ids, ids.dtype)
-        padded[places] = ids
+        is_token = np.ones(len(ids) + self.radius * len(bounds), bool)
+        is_token[ranges(bounds + self.radius * np.arange(len(bounds)), np.full(len(bounds), self.radius))] = False
+        padded = np.full(len(is_token), self.n_ids, ids.dtype)
+        padded[is_token] = ids
         windows = np.empty((len(ids), 2 * self.radius + 1), ids.dtype)
         for column, step in enumerate((*range(-self.radius, 0), *range(1, self.radius + 1), 0)):
-            windows[:, column] = padded[places + step]
+            windows[:, column] = padded[np.roll(is_token, step)]
         return windows
 
 
@@ -118,8 +127,9 @@ class WindowNetwork:
         """The natural logarithm of each window's token's probability given its neighbours."""
         result, layers = np.empty(len(windows)), self.split(self.weights)
         order, ordered = self._by_group(windows)
+        tiers = self._tiers(layers, len(windows))
         for rows in self._passes(len(windows)):
-            result[order[rows]] = _Pass(layers, ordered[rows]).log_probabilities()
+            result[order[rows]] = _Pass(layers, tiers, ordered[rows]).log_probabilities()
         return result
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
@@ -131,7 +141,7 @@ class WindowNetwork:
     def trained(self, windows: np.ndarray, rate: float, seed: int) -> "WindowNetwork":
         """The network after one pass of Adam over the windows in random order, with a falling learning rate."""
         network = WindowNetwork(self.shape, self.weights.copy())
-        order = np.random.default_rng(seed).permutation(len(windows))
+        order = np.random.default_rng(seed).permutation(len(windows)).astype(np.min_scalar_type(len(windows)))
         # A step's cost grows with the weights, so a network with more ids takes larger batches.
         n_steps = math.ceil(len(windows) / np.clip(len(windows) // 128, 64, max(2048, self.shape.n_ids // 2)))
         gradients, means, squares = np.zeros((3, len(self.weights)), self.weights.dtype)
@@ -168,13 +178,29 @@ class WindowNetwork:
         return order, windows.take(order, axis=0).astype(np.intp)
 
     def _passes(self, n_windows: int) -> Iterator[slice]:
-        return _slices(n_windows, max(64, _LOGITS_AT_ONCE // self.shape.n_classes))
+        width, n_groups = self.shape.n_classes, self.shape.n_groups
+        logits_per_level = n_groups + width // n_groups if n_groups > 1 else width
+        return _slices(n_windows, max(64, _LOGITS_AT_ONCE // logits_per_level))
+
+    def _tiers(self, layers: dict[str, np.ndarray], n_windows: int) -> list["_Tier"]:
+        """The softmax layers from the subclasses up to the root, as a batch of this size takes them."""
+        if self.shape.n_groups == 1:
+            upper = [["members"], ["classes"]]
+        elif n_windows < _WINDOWS_PER_JOINED_MATRIX * len(layers["members"]):
+            upper = [["members"], ["member_groups"], ["classes"], ["class_groups"]]
+        else:
+            upper = [["members", "member_groups", "classes", "class_groups"]]
+        return [_Tier({name: layers[name] for name in names}) for names in (["submembers"], *upper)]
 
     def _add_gradient(self, windows: np.ndarray, gradient: np.ndarray) -> None:
         layers, by_layer = self.split(self.weights), self.split(gradient)
         _, ordered = self._by_group(windows)
+        tiers = self._tiers(layers, len(windows))
+        by_tier = {tier: tier.open_gradient(by_layer) for tier in tiers}
         for rows in self._passes(len(windows)):
-            _Pass(layers, ordered[rows]).add_gradient(by_layer, 1 / len(windows))
+            _Pass(layers, tiers, ordered[rows]).add_gradient(by_layer, by_tier, 1 / len(windows))
+        for tier in tiers:
+            tier.close_gradient(by_tier[tier], by_layer)
 
 
 def _slices(length: int, step: int) -> Iterator[slice]:
@@ -204,48 +230,113 @@ def _adam_step(
     gradient.fill(1e-12)
 
 
+class _Tier:
+    """A layer of softmaxes, each with those of the further ``layers`` that lie on its path joined to its side.
+
+    ``softmaxes`` marks the columns of each softmax in a matrix of ``weights``. ``columns`` holds, for every path
+    through these layers, the column that it takes in each.
+    """
+
+    def __init__(self, layers: dict[str, np.ndarray]):
+        (self.name, self.weights), *above = layers.items()
+        widths = [layer.shape[2] for layer in layers.values()]
+        self.width, self.is_joined, bounds = widths[0], bool(above), bounds_of(widths)
+        self.parts = {name: slice(*ends) for name, ends in zip(layers, pairwise(bounds))}
+        self.softmaxes = np.eye(len(widths), dtype=self.weights.dtype).repeat(widths, axis=0)
+        self.columns = np.indices(widths).T.reshape(-1, len(widths)) + bounds[:-1]
+        if self.is_joined:
+            self.weights = np.empty((1, self.weights.shape[1], bounds[-1]), self.weights.dtype)
+            for name, layer in reversed(layers.items()):
+                self.weights = self.weights.repeat(len(layer) // len(self.weights), axis=0)
+                self.weights[:, :, self.parts[name]] = layer
+
+    def open_gradient(self, by_layer: dict[str, np.ndarray]) -> np.ndarray:
+        """The array to which the gradient of ``weights`` is added."""
+        return np.zeros_like(self.weights) if self.is_joined else by_layer[self.name]
+
+    def close_gradient(self, gradient: np.ndarray, by_layer: dict[str, np.ndarray]) -> None:
+        """Give every joined softmax the sum of its copies' gradients."""
+        if self.is_joined:
+            for name, part in self.parts.items():
+                if len(gradient) > len(by_layer[name]):
+                    gradient = gradient.reshape(len(by_layer[name]), -1, *gradient.shape[1:]).sum(axis=1)
+                by_layer[name] += gradient[:, :, part]
+
+
+class _Products:
+    """The ``logits`` of each row of ``hidden`` by the matrix of ``weights`` that ``numbers`` names.
+
+    A long run of equal numbers takes a product of its own. Rare tokens make thousands of short runs, and those of one
+    length are stacked and multiplied in one call.
+    """
+
+    def __init__(self, hidden: np.ndarray, weights: np.ndarray, numbers: np.ndarray):
+        self.logits, self.n_inputs = np.empty((len(hidden), weights.shape[2]), hidden.dtype), weights.shape[1] - 1
+        bounds = np.concatenate([[0], np.flatnonzero(numbers[1:] != numbers[:-1]) + 1, [len(numbers)]])
+        starts, ends = bounds[:-1], bounds[1:]
+        numbers, lengths = numbers[starts], ends - starts
+        # A stack adds to each matrix's gradient only once, so a number with several runs stays out.
+        is_short = (lengths <= _FEW_ROWS) & (np.bincount(numbers)[numbers] == 1)
+        is_stacked = is_short & (np.count_nonzero(is_short) > _FEW_RUNS)
+        self.runs, self.stacks = [], []
+        for number, start, end in np.stack([numbers, starts, ends], axis=1)[~is_stacked].tolist():
+            inputs, own, logits = hidden[start:end], weights[number], self.logits[start:end]
+            inputs.dot(own, logits)
+            self.runs.append((number, slice(start, end), inputs, own, logits))
+        for length in np.flatnonzero(np.bincount(lengths[is_stacked])):
+            chosen = np.flatnonzero(is_stacked & (lengths == length))
+            rows = starts[chosen, None] + np.arange(length)
+            inputs, own = hidden.take(rows, axis=0), weights.take(numbers[chosen], axis=0)
+            self.logits[rows] = (inputs[:, :, None] @ own[:, None])[:, :, 0]
+            self.stacks.append((numbers[chosen], rows, inputs, own))
+
+    def add_gradient(self, by_weights: np.ndarray) -> np.ndarray:
+        """Add the weights' gradient and return the hidden layer's, once ``logits`` is overwritten with its own."""
+        hidden_errors = np.empty((len(self.logits), self.n_inputs), self.logits.dtype)
+        for number, rows, inputs, own, errors in self.runs:
+            by_weight = by_weights[number]
+            by_weight += inputs.T.dot(errors)
+            errors.dot(own[:-1].T, hidden_errors[rows])
+        for numbers, rows, inputs, own in self.stacks:
+            errors = self.logits.take(rows, axis=0)
+            # Runs of one row give outer products, at which numpy's stacked matrix product is slow.
+            sums = inputs.mT @ errors if rows.shape[1] > 1 else np.einsum("nri,nrj->nij", inputs, errors)
+            by_weights[numbers] += sums
+            hidden_errors[rows] = (own[:, None, :-1] @ errors[..., None])[..., 0]
+        return hidden_errors
+
+
 class _Choice:
-    """One step on the paths of the windows from ``first`` on, by the softmaxes of the layer ``name``.
+    """The steps that the paths of the windows from ``first`` on take in one tier.
 
-    ``outputs`` numbers the choices through all these softmaxes. Windows that share a softmax should be neighbours.
+    ``outputs`` numbers the choices through its first layer. Windows that share a softmax should be neighbours.
     """
 
-    def __init__(self, layers: dict[str, np.ndarray], name: str, hidden: np.ndarray, first: int, outputs: np.ndarray):
-        self.name, self.weights, self.first, self.hidden = name, layers[name], first, hidden[first:]
-        width = self.weights.shape[2]
-        self.numbers = outputs // width
-        starts = [0, *(np.flatnonzero(self.numbers[1:] != self.numbers[:-1]) + 1).tolist()]
-        self.runs = list(zip(self.numbers[starts].tolist(), map(slice, starts, [*starts[1:], None])))
-        self.answers = (np.arange(len(outputs)) - self.numbers) * width + outputs
-
-        logits = np.empty((len(outputs), width), hidden.dtype)
-        for number, rows in self.runs:
-            self.hidden[rows].dot(self.weights[number], logits[rows])
+    def __init__(self, tier: _Tier, hidden: np.ndarray, first: int, outputs: np.ndarray):
+        self.tier, self.first, self.numbers = tier, first, outputs // tier.width
+        self.products = _Products(hidden[first:], tier.weights, self.numbers)
         # The hidden layer is bounded, so the logits are too small for the exponential to overflow.
-        self.odds = np.exp(logits, out=logits)
-        self.sums = self.odds @ np.ones(width, hidden.dtype)
+        self.odds = np.exp(self.products.logits, out=self.products.logits)
+        self.sums = self.odds @ tier.softmaxes
+        self.answers = tier.columns.take(outputs % len(tier.columns), axis=0).ravel()
+        self.answers += np.arange(0, self.odds.size, self.odds.shape[1]).repeat(self.sums.shape[1])
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self.odds.take(self.answers) / self.sums)
-
-    def add_gradient(self, by_layer: dict[str, np.ndarray], weight: float) -> np.ndarray:
-        """Add the gradient of these softmaxes and return that of the hidden layer. This uses up the step."""
-        self.odds.reshape(-1)[self.answers] -= self.sums
-        self.odds *= np.repeat(weight / self.sums, self.odds.shape[1]).reshape(self.odds.shape)
-        by_weights, backwards = by_layer[self.name], self.weights[:, :-1].mT
-        hidden_errors = np.empty((len(self.odds), backwards.shape[2]), self.odds.dtype)
-        for number, rows in self.runs:
-            errors, by_weight = self.odds[rows], by_weights[number]
-            by_weight += self.hidden[rows].T.dot(errors)
-            errors.dot(backwards[number], hidden_errors[rows])
-        return hidden_errors
+        logs = np.log(self.odds.take(self.answers).reshape(self.sums.shape) / self.sums)
+        return logs.dot(np.ones_like(logs[0]))
+
+    def add_gradient(self, by_weights: np.ndarray, weight: float) -> np.ndarray:
+        """Add the gradient of these softmaxes and return that of the hidden layer. This uses up the steps."""
+        np.subtract.at(self.odds.reshape(-1), self.answers, self.sums.ravel())
+        self.odds *= (weight / self.sums).dot(self.tier.softmaxes.T)
+        return self.products.add_gradient(by_weights)
 
 
 class _Pass:
     """One pass over windows that are sorted by the group, in a class or subclass, that holds their token."""
 
-    def __init__(self, layers: dict[str, np.ndarray], windows: np.ndarray):
-        self.layers, self.neighbours, self.tokens = layers, windows[:, :-1], windows[:, -1]
+    def __init__(self, layers: dict[str, np.ndarray], tiers: list[_Tier], windows: np.ndarray):
+        self.layers, self.tiers, self.neighbours, self.tokens = layers, tiers, windows[:, :-1].ravel(), windows[:, -1]
         self.inputs = layers["embeddings"].take(self.neighbours, axis=0).reshape(len(windows), -1)
         self.hidden = self.inputs @ layers["hidden"]
         self.hidden += layers["hidden_bias"]
@@ -253,15 +344,16 @@ class _Pass:
 
     def choices(self) -> Iterator[_Choice]:
         """The steps from the tokens up to the root. The first windows have the shortest paths, and wait in a class."""
-        width, _, n_groups = self.layers["member_groups"].shape
+        subclasses, *upper = self.tiers
+        n_members = subclasses.width**2
         with_one = np.concatenate([self.hidden, np.ones_like(self.hidden[:, :1])], axis=1)
         # These count the places from the first member of a class, so a subclass has its own number.
-        outputs = self.tokens + len(self.layers["submembers"])
-        while (first := np.count_nonzero(outputs < width**2)) < len(outputs):
-            yield (choice := _Choice(self.layers, "submembers", with_one, first, outputs[first:] - width**2))
+        outputs = self.tokens + len(subclasses.weights)
+        while (first := np.count_nonzero(outputs < n_members)) < len(outputs):
+            yield (choice := _Choice(subclasses, with_one, first, outputs[first:] - n_members))
             outputs[first:] = choice.numbers
-        for name in ("members", "member_groups", "classes", "class_groups") if n_groups > 1 else ("members", "classes"):
-            yield (choice := _Choice(self.layers, name, with_one, 0, outputs))
+        for tier in upper:
+            yield (choice := _Choice(tier, with_one, 0, outputs))
             outputs = choice.numbers
 
     def log_probabilities(self) -> np.ndarray:
@@ -270,15 +362,17 @@ class _Pass:
             logs[choice.first :] += choice.log_probabilities()
         return logs
 
-    def add_gradient(self, by_layer: dict[str, np.ndarray], weight: float) -> None:
-        """Add ``weight`` times the gradient of each window's negative log-probability."""
-        hidden_errors = np.zeros_like(self.hidden)
-        for choice in self.choices():
-            hidden_errors[choice.first :] += choice.add_gradient(by_layer, weight)
-        hidden_errors *= 1 - self.hidden**2
+    def add_gradient(self, by_layer: dict[str, np.ndarray], by_tier: dict[_Tier, np.ndarray], weight: float) -> None:
+        """Add ``weight`` times the gradient of each window's negative log-probability. This uses up the pass."""
+        *lower, hidden_errors = [choice.add_gradient(by_tier[choice.tier], weight) for choice in self.choices()]
+        for errors in lower:
+            hidden_errors[-len(errors) :] += errors
+        slopes = np.square(self.hidden, out=self.hidden)
+        hidden_errors *= np.subtract(1, slopes, out=slopes)
         by_layer["hidden"] += self.inputs.T @ hidden_errors
         by_layer["hidden_bias"] += np.ones_like(hidden_errors[:, 0]) @ hidden_errors
-        _add_to_rows(by_layer["embeddings"], self.neighbours, hidden_errors @ self.layers["hidden"].T)
+        input_errors = np.matmul(hidden_errors, self.layers["hidden"].T, out=self.inputs)
+        _add_to_rows(by_layer["embeddings"], self.neighbours, input_errors.reshape(len(self.neighbours), -1))
 
 
 def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -286,7 +380,5 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> Non
     if table.shape[1] % 2 == 0:
         pair = np.result_type(table.dtype, np.complex64)
         table, values = table.view(pair), values.view(pair)
-    width = table.shape[1]
-    places = np.repeat(rows * width, width)
-    places += np.tile(np.arange(width), rows.size)
-    np.add.at(table.reshape(-1), places, values.ravel())
+    for column, own in zip(table.T, values.T):
+        np.add.at(column, rows, own)

@@ -1,5 +1,6 @@
 """The network is a proper distribution with the right gradient, and learns a made-up grammar from both sides."""
 
+import cProfile
 import random
 from dataclasses import replace
 
@@ -192,3 +193,52 @@ def test_rare_tokens_take_fewer_updates_and_learn_as_much(monkeypatch):
     monkeypatch.setattr(window_network, "_WINDOWS_PER_GATHERED_STEP", 16, raising=False)
     assert gain() == pytest.approx(at_every_step, rel=0.02) and at_every_step > 1
     assert sum(sizes) < n_updates / 2
+
+
+def test_a_large_batch_takes_fewer_separate_products_than_there_are_subclasses():
+    shape = NetworkShape(n_subclasses=2000)
+    large = WindowNetwork.from_counts(shape, np.ones(shape.n_ids), seed=0)
+    with cProfile.Profile() as profile:
+        large.gradient(np.random.default_rng(5).integers(shape.n_ids, size=(10_000, 5)))
+    assert 0 < sum(entry.callcount for entry in profile.getstats() if "'dot'" in str(entry.code)) < shape.n_subclasses
+
+
+@pytest.mark.parametrize("n_classes, n_subclasses", [(5, 150), (6, 2), (8, 29), (4, 200), (9, 150)])
+def test_a_large_batch_gives_the_scores_and_the_gradient_of_its_windows_alone(n_classes, n_subclasses):
+    shape, draw = NetworkShape(1, 4, 3, n_classes, n_subclasses), np.random.default_rng(6)
+    size = len(WindowNetwork.from_counts(shape, np.ones(shape.n_ids), seed=0).weights)
+    large, windows = WindowNetwork(shape, draw.normal(0, 0.5, size)), draw.integers(shape.n_ids, size=(400, 3))
+    windows[:50, -1] = shape.n_ids // 2
+    scores = np.concatenate([large.log_probabilities(alone) for alone in windows[:, None]])
+    gradient = np.mean([large.gradient(alone) for alone in windows[:, None]], axis=0)
+    assert np.abs(large.log_probabilities(windows) - scores).max() < 1e-12
+    assert np.abs(large.gradient(windows) - gradient).max() < 1e-12
+
+
+def test_a_softmax_that_both_ends_of_a_batch_pass_learns_from_both():
+    shape = NetworkShape(n_subclasses=3)
+    large = WindowNetwork.from_counts(shape, np.ones(shape.n_ids), seed=0)
+    windows = np.array([[9, 2, 5, 0, token] for token in (*range(0, 800, 8), shape.n_ids - 1)])
+    gradient = sum(large.gradient(alone) for alone in windows[:, None]) / len(windows)
+    assert np.abs(large.gradient(windows) - gradient).max() < 1e-5
+
+
+@pytest.mark.filterwarnings("error")
+def test_many_windows_score_as_few_do_even_with_saturated_units():
+    shape, draw = NetworkShape(n_subclasses=20), np.random.default_rng(7)
+    large = WindowNetwork.from_counts(shape, np.ones(shape.n_ids), seed=0)
+    large.weights += draw.normal(0, 0.2, len(large.weights))
+    large.split(large.weights)["hidden_bias"][:2] = -100, 100
+    windows = draw.integers(shape.n_ids, size=(12_000, 5))
+    scores = np.concatenate([large.log_probabilities(few) for few in np.split(windows, 12)])
+    assert np.abs(large.log_probabilities(windows) - scores).max() < 1e-5
+
+
+def test_windows_end_where_their_text_does():
+    void = TINY.n_ids
+    assert TINY.windows(np.array([1, 2, 3, 4]), np.array([0, 0, 1, 1, 4, 4])).tolist() == [
+        [void, void, void, void, 1],
+        [void, void, 3, 4, 2],
+        [void, 2, 4, void, 3],
+        [2, 3, void, void, 4],
+    ]
